@@ -7,7 +7,7 @@ distinct values: its part of that table is broadcast only if it measures small.
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,7 @@ from farerank.operators.frames import SCORING, TRAIN, columns_of_type, present,
 from farerank.operators.groups import Order, rank_within
 from farerank.operators.lookups import Lookup, row_bytes
 from farerank.operators.profiling import COLUMN_NAME, HIGH_CARDINALITY, profile_columns
-from farerank.sources.storage import materialise
+from farerank.sources.storage import materialise, read_json, write_json
 
 VALUE = "value"
 N_HUBS = 10
@@ -113,15 +113,24 @@ class ValueNumbers:
 
     @classmethod
     def of(cls, table: DataFrame, number: str) -> "ValueNumbers":
-        """Store the ``number`` that ``table`` gives each value."""
-        return cls.measure(materialise(table.select(COLUMN_NAME, VALUE, F.col(number).alias("number")), "values"))
-
-    @classmethod
-    def measure(cls, stored: DataFrame) -> "ValueNumbers":
-        """Use a table that is already stored."""
+        """Store and measure the ``number`` that ``table`` gives each value."""
+        stored = materialise(table.select(COLUMN_NAME, VALUE, F.col(number).cast("bigint").alias("number")), "values")
         sizes = stored.groupBy(COLUMN_NAME).agg(F.count("*"), F.sum(row_bytes(stored))).collect()
         return cls(stored, {name: n for name, n, _ in sizes}, {name: n_bytes for name, _, n_bytes in sizes})
 
+    def save(self, folder: str, **settings: object) -> None:
+        """Write the table to a new folder, along with the ``settings`` of whatever uses it."""
+        self.table.write.parquet(f"{folder}/values.parquet")
+        record = {"n_values": self.n_values, "n_bytes": self.n_bytes, "settings": settings}
+        write_json(self.table.sparkSession, f"{folder}/values.json", record)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> tuple["ValueNumbers", dict]:
+        """The table and the settings that :meth:`save` wrote."""
+        record = read_json(spark, f"{folder}/values.json")
+        reader = spark.read.schema(f"{COLUMN_NAME} string, {VALUE} string, number bigint")
+        return cls(reader.parquet(f"{folder}/values.parquet"), record["n_values"], record["n_bytes"]), record["settings"]
+
     def look_up(self, rows: DataFrame, name: str, output: str) -> DataFrame:
         """Append the number of each row's value in column ``name``, or null."""
         part = self.table.where(F.col(COLUMN_NAME) == name)
@@ -215,6 +224,18 @@ class CategoryEncoder:
         """Replace every encoded column by a double."""
         return self.labels.transform(self.frequencies.transform(table, number_type="double"), number_type="double")
 
+    def save(self, folder: str) -> None:
+        """Write the encoder to a new folder."""
+        self.frequencies.counts.save(f"{folder}/counts", columns=self.frequencies.columns)
+        self.labels.codes.save(f"{folder}/codes", columns=self.labels.columns)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CategoryEncoder":
+        """Read what :meth:`save` wrote."""
+        counts, counted = ValueNumbers.load(spark, f"{folder}/counts")
+        codes, coded = ValueNumbers.load(spark, f"{folder}/codes")
+        return cls(FrequencyEncoder(tuple(counted["columns"]), counts), LabelEncoder(tuple(coded["columns"]), codes))
+
 
 @dataclass(frozen=True)
 class DepartureFrequency:
@@ -225,14 +246,9 @@ class DepartureFrequency:
 
     @classmethod
     def fit(cls, train: DataFrame, n_hubs: int = N_HUBS) -> "DepartureFrequency":
-        """Count the training offers per departure airport."""
-        return cls.from_counts(FrequencyEncoder.fit(train, [c.OUTBOUND_AIRPORT]).counts, n_hubs)
-
-    @classmethod
-    def from_counts(cls, counts: ValueNumbers, n_hubs: int = N_HUBS) -> "DepartureFrequency":
-        """Reuse counts that cover the departure airport."""
-        airports = counts.table.where(F.col(COLUMN_NAME) == c.OUTBOUND_AIRPORT)
-        return cls(counts, tuple(row[VALUE] for row in airports.orderBy(F.desc("number"), VALUE).take(n_hubs)))
+        """Count the training offers per departure airport; ties for a place among the hubs go by name."""
+        counts = FrequencyEncoder.fit(train, [c.OUTBOUND_AIRPORT]).counts
+        return cls(counts, tuple(row[VALUE] for row in counts.table.orderBy(F.desc("number"), VALUE).take(n_hubs)))
 
     def transform(self, offers: DataFrame) -> DataFrame:
         """Append ``dep_freq``, which is 1 for a null or unseen airport, and ``dep_is_hub``."""
@@ -242,3 +258,13 @@ class DepartureFrequency:
                 "dep_is_hub": flag(F.col(c.OUTBOUND_AIRPORT).isin(list(self.hubs))),
             }
         )
+
+    def save(self, folder: str) -> None:
+        """Write the counts and hubs to a new folder."""
+        self.counts.save(folder, hubs=self.hubs)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "DepartureFrequency":
+        """Read what :meth:`save` wrote."""
+        counts, settings = ValueNumbers.load(spark, folder)
+        return cls(counts, tuple(settings["hubs"]))

@@ -40,7 +40,11 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute ``table`` once, store it and measure it."""
-        stored = materialise(table, "lookup")
+        return cls.measure(materialise(table, "lookup"))
+
+    @classmethod
+    def measure(cls, stored: DataFrame) -> "Lookup":
+        """Use a table that is already stored."""
         return cls(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
 
     def join(

@@ -82,14 +82,15 @@ def outcomes_from_scores(
     return searches.join(chosen_leaders, list(keys), "left").select(*searches.columns, chosen_rank.alias("chosen_rank"))
 
 
-def hit_rate(outcomes: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
-    """``n_searches``, ``n_eligible``, ``n_hits`` and ``hit_rate``, overall or for each value of ``by``."""
+def hit_rate(outcomes: DataFrame, by: Sequence[str] = (), **details: Column) -> DataFrame:
+    """``n_searches``, ``n_eligible``, ``n_hits``, ``hit_rate`` and any further aggregates, overall or ``by`` keys."""
     return (
         outcomes.groupBy(*by)
         .agg(
             F.count("*").alias("n_searches"),
             F.count_if(is_eligible()).alias("n_eligible"),
             F.count_if(is_eligible() & is_hit()).alias("n_hits"),
+            *named(details),
         )
         .withColumn("hit_rate", share(F.col("n_hits"), F.col("n_eligible")))
     )

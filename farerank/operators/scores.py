@@ -1,5 +1,7 @@
 """From model scores to ranks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +41,16 @@ def attach_scores(offers: DataFrame, scores: DataFrame) -> DataFrame:
     return offers.join(per_offer, c.ID, "left")
 
 
-def latest_fold_scores(log: DataFrame) -> DataFrame:
-    """For each offer and fold of a batch or streaming log, the latest instant and the highest finite score at it.
+def latest_fold_scores(log: DataFrame, keys: Sequence[str] = (c.ID,)) -> DataFrame:
+    """For each offer and fold of a score log, the latest instant and the highest finite score at it.
 
     The score is null if that instant has none: a correction withdraws an earlier score even if it is unusable.
     """
     latest = F.max(F.struct(SCORED_AT, finite(c.SCORE).alias(c.SCORE)))
-    return log.groupBy(c.ID, c.FOLD).agg(latest.alias("_latest")).select(c.ID, c.FOLD, "_latest.*")
+    return log.groupBy(*keys, c.FOLD).agg(latest.alias("_latest")).select(*keys, c.FOLD, "_latest.*")
 
 
-def average_folds(fold_scores: DataFrame, keys: tuple[str, ...] = (c.ID,)) -> DataFrame:
+def average_folds(fold_scores: DataFrame, keys: Sequence[str] = (c.ID,)) -> DataFrame:
     """From one row per offer and fold model, each offer's ``n_folds``, mean ``score`` and ``score_range``."""
     # Adding in sorted order gives equal offers equal means to the last bit, so that they tie as they should.
     scores = F.col("_scores")

@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farerank import columns as c
 from farerank.operators import metrics, scores
+from farerank.queries.inputs import scored_offers
 from farerank.sources import rankings
 from farerank.sources.storage import scratch_path
 from farerank.sources.tables import Tables
 
 
-def scored_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All training offers with their held-out ``score``, which is null where there is none."""
-    tables = Tables(spark, data_dir)
-    return scores.attach_scores(tables.train_offers, tables.holdout_scores)
-
-
 def rank_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training offer's rank within its search, by held-out score."""
     return scores.rank_by_score(scored_offers(spark, data_dir).select(c.ID, c.SEARCH, c.SCORE))

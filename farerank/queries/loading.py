@@ -8,7 +8,7 @@ from farerank import columns as c
 from farerank.operators import audits, sampling
 from farerank.operators.frames import stack_sides
 from farerank.operators.schema import NarrowTypes, align_features
-from farerank.sources import offers
+from farerank.queries.inputs import offer_tables
 from farerank.sources.storage import scratch_path
 from farerank.sources.tables import Tables
 
@@ -18,12 +18,6 @@ log = logging.getLogger(__name__)
 UNALIGNED_COLUMNS = (*c.TRAVELLER_PROFILE, c.LOYALTY, "free_cancel")
 
 
-def offer_tables(spark: SparkSession, data_dir: str) -> offers.OfferTables:
-    """The listed columns of a folder's whole training and scoring tables."""
-    tables = Tables(spark, data_dir)
-    return offers.load_offers(spark, tables.path("train_offers"), tables.path("scoring_offers"))
-
-
 def load_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed columns of all training and scoring offers, unparsed, with null for every missing number."""
     loaded = offer_tables(spark, data_dir)

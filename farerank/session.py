@@ -1,10 +1,12 @@
-"""Starting a Spark session, and making this package importable on its executors."""
+"""Starting a Spark session, sending this package to its executors, and running its jobs side by side."""
 
 import io
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from farerank.sources import storage
@@ -44,3 +46,10 @@ def ship_package(spark: SparkSession) -> None:
     storage.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _applications_with_package.add(context.applicationId)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs at the same time, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]

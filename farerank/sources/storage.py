@@ -4,6 +4,7 @@ Everything goes through Hadoop's file system interface into the folder named by
 so nothing that a job depends on is lost with an executor.
 """
 
+import json
 import tempfile
 import uuid
 from pathlib import Path
@@ -58,12 +59,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """Read a small file."""
+def write_json(spark: SparkSession, path: str, record: dict) -> None:
+    """Create a small JSON file. Fails if it exists."""
+    write_bytes(spark, path, json.dumps(record, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a small JSON file."""
     files, source = _locate(spark, path)
     stream = files.open(source)
     try:
-        return bytes(stream.readAllBytes())
+        return json.loads(stream.readAllBytes())
     finally:
         stream.close()
 
