@@ -13,7 +13,8 @@ MINUTES_PATTERN = r"\A\d+(?:\.\d+)?\z"
 
 def parse_minutes(text: Column) -> Column:
     """Duration text as minutes, ignoring seconds. Any other text, such as ``1.02:30:00``, is null."""
-    clock_hours, clock_minutes = (F.split_part(text, F.lit(":"), F.lit(part)).try_cast("int") for part in (1, 2))
+    clock_hours = F.substring_index(text, ":", 1).try_cast("int")
+    clock_minutes = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("int")
     iso_hours, iso_minutes = (
         F.concat(F.lit("0"), F.regexp_extract(text, ISO_PATTERN, group)).cast("double") for group in (1, 2)
     )

@@ -84,7 +84,7 @@ def price_per_minute(stored: Collection[str]) -> Features:
     minutes = total(F.col(name) for name in c.LEG_DURATIONS)
     per_minute = F.lit(0.0)
     if c.PRICE in stored and c.TAXES in stored:
-        per_minute = F.coalesce(ratio(F.col(c.PRICE), minutes + DURATION_EPSILON), per_minute)
+        per_minute = F.coalesce(ratio(as_number(c.PRICE), minutes + DURATION_EPSILON), per_minute)
     return {"total_flight_duration": minutes, "price_per_duration": per_minute}
 
 
@@ -145,7 +145,7 @@ def baggage_total() -> Features:
 
 def baggage_flags(stored: Collection[str]) -> Features:
     """Whether each leg includes a bag. In a table without return allowances the outbound leg is the whole trip."""
-    outbound, back = (flag(F.col(name) > 0) if name in stored else None for name in c.BAGGAGE_ALLOWANCES)
+    outbound, back = (flag(as_number(name) > 0) if name in stored else None for name in c.BAGGAGE_ALLOWANCES)
     if outbound is None:
         outbound = _constant_flag(UNKNOWN)
     return {

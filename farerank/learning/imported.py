@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from farerank import columns as c
 from farerank import settings
 from farerank.functions.numbers import finite
+from farerank.functions.vectors import vector
 from farerank.learning.trees import Tree, feature_values, total_prediction, trees_from_nodes
 from farerank.operators.frames import columns_of_type, small_table
 from farerank.operators.lookups import Lookup, row_bytes
@@ -27,7 +28,7 @@ PATIENCE = 50
 # The most boosting rounds that one pass evaluates, so that a curve which ends early costs little.
 ROUNDS_PER_PASS = 128
 
-_SUBTOTAL = "_subtotal"
+_SUBTOTAL, _VALUES = "subtotal", "values"
 _CURVE_SCHEMA = "tree_no int, n_eligible bigint, n_hits bigint, hit_rate double, is_best boolean"
 
 
@@ -95,8 +96,7 @@ class ImportedEnsemble:
 
     def _hits_by_round(self, rows: DataFrame) -> Iterator[tuple[int, int, int]]:
         """Ranks nothing: a search is a hit unless at least three of its offers are ahead of the chosen one."""
-        compared = list(dict.fromkeys((c.ID, _SUBTOTAL, *self.features)))
-        chosen = F.struct(*(F.col(name).alias(f"chosen_{name}") for name in compared))
+        chosen = F.struct(*(F.col(name).alias(f"chosen_{name}") for name in (c.ID, _SUBTOTAL, _VALUES)))
         previous = None
         for part in self._parts(ROUNDS_PER_PASS):
             if previous:
@@ -124,7 +124,7 @@ class ImportedEnsemble:
 
     def _inputs(self, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
         ship_package(offers.sparkSession)
-        return offers.select(*dict.fromkeys((*keys, *self.features)), F.lit(0.0).alias(_SUBTOTAL))
+        return offers.select(*keys, vector(self.features).alias(_VALUES), F.lit(0.0).alias(_SUBTOTAL))
 
     def _parts(self, max_rounds: int) -> Iterator["_Part"]:
         limit = settings.max_broadcast_bytes(self.nodes.sparkSession)
@@ -155,10 +155,10 @@ class _Part:
         features, trees = self.features, [tree for trees in self.rounds.values() for tree in trees]
 
         @F.arrow_udf("double")
-        def predict(ids: pa.Array, *columns: pa.Array) -> pa.Array:
-            return pa.array(total_prediction(trees, feature_values(features, columns), len(ids)))
+        def predict(vectors: pa.Array) -> pa.Array:
+            return pa.array(total_prediction(trees, feature_values(features, vectors), len(vectors)))
 
-        return rows.withColumn(_SUBTOTAL, F.col(_SUBTOTAL) + predict(c.ID, *features))
+        return rows.withColumn(_SUBTOTAL, F.col(_SUBTOTAL) + predict(_VALUES))
 
     def ahead_counter(self, n_folds: int):
         return partial(_count_ahead, self.rounds, self.features, n_folds)
@@ -173,10 +173,10 @@ def _count_ahead(
         targets, samples, target_of = np.unique(chosen_ids, return_index=True, return_inverse=True)
         wins_ties = batch[c.ID].to_numpy() < chosen_ids
         # Each chosen offer is scored once, as an extra row behind the batch's own.
-        names = (_SUBTOTAL, *features)
-        columns = (pa.concat_arrays([batch[name], batch[f"chosen_{name}"].take(samples)]) for name in names)
-        values = feature_values(names, columns)
-        totals, counts = values[_SUBTOTAL], []
+        subtotals, vectors = (
+            pa.concat_arrays([batch[name], batch[f"chosen_{name}"].take(samples)]) for name in (_SUBTOTAL, _VALUES)
+        )
+        totals, values, counts = subtotals.to_numpy(), feature_values(features, vectors), []
         for trees in rounds.values():
             totals = totals + total_prediction(trees, values, len(totals))
             scores = totals / n_folds

@@ -26,8 +26,9 @@ MAX_PASSES = 100
 def trade_off_features(offers: DataFrame) -> DataFrame:
     """The keys, the label and the ``TRADE_OFFS`` of raw offers. An unpriced offer counts as the dearest."""
     stored = offers.columns
-    own = blocks.travel_time() | blocks.policy_compliance(stored) | blocks.baggage_flags(stored) | blocks.loyalty(stored)
-    compared = compare_within_search(parse_offers(offers).withColumns(own), by_price, by_duration)
+    comfort = blocks.policy_compliance(stored) | blocks.baggage_flags(stored) | blocks.loyalty(stored)
+    described = parse_offers(offers).withColumns(blocks.travel_time() | comfort)
+    compared = compare_within_search(described, by_price, by_duration)
     return compared.fillna(1.0, "price_pct_rank").select(c.ID, c.SEARCH, c.LABEL, *TRADE_OFFS)
 
 

@@ -11,6 +11,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from farerank.functions.vectors import to_matrix
+
 ROOT = 1
 
 NODE_SCHEMA = (
@@ -71,13 +73,9 @@ class Tree:
         return np.array([*self.leaves.values(), 0.0]).take(self.locate(features, self.leaves))
 
 
-def feature_values(names: Iterable[str], columns: Iterable[pa.Array]) -> dict[str, np.ndarray]:
-    """Arrow columns as doubles in which null and infinities are NaN."""
-    values = {}
-    for name, column in zip(names, columns, strict=True):
-        numbers = column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
-        values[name] = np.where(np.isinf(numbers), np.nan, numbers)
-    return values
+def feature_values(names: Iterable[str], vectors: pa.ListArray) -> FeatureValues:
+    """The values in a batch of ``vector(names)``."""
+    return dict(zip(names, to_matrix(vectors), strict=True))
 
 
 def total_prediction(trees: Iterable[Tree], features: FeatureValues, n_rows: int) -> np.ndarray:

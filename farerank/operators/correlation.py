@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farerank.functions.numbers import as_number, ratio
+from farerank.functions.vectors import to_matrix, vector
+from farerank.operators.frames import small_table
 from farerank.session import ship_package
 
 # If a sum of squares shrinks by more than this factor when its mean is taken out, too few digits are left.
@@ -21,17 +23,21 @@ CANCELLATION_LIMIT = 1e-4
 _MOMENTS_SCHEMA = "a int, b int, n bigint, mean_a double, mean_b double, ss_a double, ss_b double, sp double"
 
 
-def correlation_matrix(table: DataFrame, names: Sequence[str]) -> DataFrame:
+def correlation_matrix(table: DataFrame, names: Sequence[str], diagonal: bool = False) -> DataFrame:
     """``n_pairs`` and ``abs_correlation`` for each ``column_a`` and each ``column_b`` that is named after it.
 
-    The correlation is null if either column is constant on the rows that have both.
+    The correlation is null if either column is constant on the rows that have both. With ``diagonal``, each column
+    is also paired with itself.
     """
     spark = table.sparkSession
+    if not names:
+        return small_table(spark, [], "column_a string, column_b string, n_pairs bigint, abs_correlation double")
     ship_package(spark)
-    numbers = table.select(*(F.col(name).cast("double") for name in names or [table.columns[0]]))
     # One row without values gives every pair a result, even if the table is empty.
-    blank = spark.range(1, numPartitions=1).select(*(F.lit(None).cast("double") for _ in numbers.columns))
-    partial = numbers.union(blank).mapInArrow(_partition_moments, _MOMENTS_SCHEMA)
+    blank = small_table(spark, [([None] * len(names),)], "numbers array<double>")
+    partial = table.select(vector(names)).union(blank).mapInArrow(_partition_moments, _MOMENTS_SCHEMA)
+    if not diagonal:
+        partial = partial.where(F.col("a") < F.col("b"))
 
     # Means are measured from that of the pair's largest part, so that a constant column stays exactly constant.
     n, pair = F.col("n"), Window.partitionBy("a", "b")
@@ -44,12 +50,13 @@ def correlation_matrix(table: DataFrame, names: Sequence[str]) -> DataFrame:
     correlation = _pearson(
         pooled("sp", "mean_a", "mean_b"), pooled("ss_a", "mean_a", "mean_a"), pooled("ss_b", "mean_b", "mean_b")
     )
-    labels = F.lit(list(names)).cast("array<string>")
-    return (
-        offsets.groupBy("a", "b")
-        .agg(F.sum(n).alias("n_pairs"), F.abs(correlation).alias("abs_correlation"))
-        .select(F.get(labels, "a").alias("column_a"), F.get(labels, "b").alias("column_b"), "n_pairs", "abs_correlation")
-    )
+    labels = F.lit(list(names))
+    return offsets.groupBy("a", "b").agg(
+        labels[F.col("a")].alias("column_a"),
+        labels[F.col("b")].alias("column_b"),
+        F.sum(n).alias("n_pairs"),
+        F.abs(correlation).alias("abs_correlation"),
+    ).drop("a", "b")
 
 
 def pair_correlation(table: DataFrame, first: str, second: str) -> DataFrame:
@@ -91,18 +98,18 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     moments = None
     with np.errstate(over="ignore", invalid="ignore"):
         for batch in batches:
-            part = _batch_moments(np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+            part = _batch_moments(to_matrix(batch[0]))
             moments = part if moments is None else moments.merge(part)
     if moments is not None:
-        a, b = (index.astype(np.int32) for index in np.triu_indices(len(moments.n), k=1))
+        a, b = (index.astype(np.int32) for index in np.triu_indices(len(moments.n)))
         n, mean, squares, products = moments
         arrays = [a, b, n[a, b].astype(np.int64), mean[a, b], mean[b, a], squares[a, b], squares[b, a], products[a, b]]
         yield pa.record_batch(arrays, names=["a", "b", "n", "mean_a", "mean_b", "ss_a", "ss_b", "sp"])
 
 
 def _batch_moments(values: np.ndarray) -> _Moments:
-    """The moments of a columns-by-rows array in which missing values are not finite."""
-    known = np.isfinite(values)
+    """The moments of a columns-by-rows array in which missing values are NaN."""
+    known = ~np.isnan(values)
     origin = np.where(known.any(axis=1), values[np.arange(len(values)), known.argmax(axis=1)], 0.0)[:, None]
     shifted = np.where(known, values - origin, 0.0)
     weights = known.astype(np.float64)
@@ -115,7 +122,7 @@ def _batch_moments(values: np.ndarray) -> _Moments:
 
     # Where column i hardly varies on the rows that have j, the subtraction above leaves noise: redo just those.
     imprecise = moments.squares < CANCELLATION_LIMIT * raw_squares
-    for i, j in np.argwhere(np.triu(imprecise | imprecise.T, k=1)):
+    for i, j in np.argwhere(np.triu(imprecise | imprecise.T)):
         rows = np.flatnonzero(known[i] & known[j])
         pair = np.stack([values[i].take(rows), values[j].take(rows)])
         mean = pair[:, 0] + (pair - pair[:, :1]).mean(axis=1)

@@ -1,17 +1,20 @@
 """Making text features numeric.
 
 All columns are counted in one shuffle, and what is learned stays in a table. A column may have any number of
-distinct values: its part of that table is broadcast only if it measures small.
+distinct values. By its measured size, its part of that table becomes a map literal, a broadcast or a shuffle join.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farerank import columns as c
+from farerank import settings
 from farerank.functions.numbers import flag
 from farerank.operators.frames import SCORING, TRAIN, columns_of_type, present, stack_sides
 from farerank.operators.groups import Order, rank_within
@@ -25,6 +28,10 @@ N_HUBS = 10
 # The code of null, and of any value that the vocabulary lacks.
 NO_CODE = -1
 
+# A map literal is searched from its start, which beats a join only while it is short.
+MAX_INLINE_VALUES = 512
+MAX_INLINE_BYTES = 128 * 1024
+
 
 def category_cells(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``column_name`` and ``value`` per non-null cell of the named columns, batch or streaming."""
@@ -118,24 +125,41 @@ class ValueNumbers:
         sizes = stored.groupBy(COLUMN_NAME).agg(F.count("*"), F.sum(row_bytes(stored))).collect()
         return cls(stored, {name: n for name, n, _ in sizes}, {name: n_bytes for name, _, n_bytes in sizes})
 
-    def save(self, folder: str, **settings: object) -> None:
-        """Write the table to a new folder, along with the ``settings`` of whatever uses it."""
+    def look_up(self, rows: DataFrame, outputs: Mapping[str, str], finish: Callable[[Column], Column]) -> DataFrame:
+        """For each column named in ``outputs``, set its output to ``finish(number)``; an unknown value's is null."""
+        joined, numbers = rows, {}
+        for name, output in outputs.items():
+            if name in self._literals:
+                number = F.from_json(F.lit(self._literals[name]), "map<string, bigint>")[F.col(name).cast("string")]
+            else:
+                part = self.table.where(F.col(COLUMN_NAME) == name).select(VALUE, "number").toDF(name, f"_{name}")
+                joined, number = Lookup(part, self.n_bytes.get(name, 0)).join(joined, [name]), F.col(f"_{name}")
+            numbers[output] = finish(number)
+        return joined.withColumns(numbers).drop(*joined.columns[len(rows.columns) :])
+
+    def save(self, folder: str, **notes: object) -> None:
+        """Write the table to a new folder, along with ``notes`` for whatever uses it."""
         self.table.write.parquet(f"{folder}/values.parquet")
-        record = {"n_values": self.n_values, "n_bytes": self.n_bytes, "settings": settings}
+        record = {"n_values": self.n_values, "n_bytes": self.n_bytes, "notes": notes}
         write_json(self.table.sparkSession, f"{folder}/values.json", record)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> tuple["ValueNumbers", dict]:
-        """The table and the settings that :meth:`save` wrote."""
+        """The table and the notes that :meth:`save` wrote."""
         record = read_json(spark, f"{folder}/values.json")
         reader = spark.read.schema(f"{COLUMN_NAME} string, {VALUE} string, number bigint")
-        return cls(reader.parquet(f"{folder}/values.parquet"), record["n_values"], record["n_bytes"]), record["settings"]
+        return cls(reader.parquet(f"{folder}/values.parquet"), record["n_values"], record["n_bytes"]), record["notes"]
 
-    def look_up(self, rows: DataFrame, name: str, output: str) -> DataFrame:
-        """Append the number of each row's value in column ``name``, or null."""
-        part = self.table.where(F.col(COLUMN_NAME) == name)
-        numbers = part.select(F.col(VALUE).alias(name), F.col("number").alias(output))
-        return Lookup(numbers, self.n_bytes.get(name, 0)).join(rows, [name])
+    @cached_property
+    def _literals(self) -> dict[str, str]:
+        """The short parts as JSON objects. The highest numbers come first, so common values are found at once."""
+        max_bytes = min(MAX_INLINE_BYTES, settings.max_broadcast_bytes(self.table.sparkSession))
+        few_values = (name for name, n_values in self.n_values.items() if n_values <= MAX_INLINE_VALUES)
+        short = {name: {} for name in few_values if self.n_bytes[name] <= max_bytes}
+        entries = self.table.where(F.col(COLUMN_NAME).isin(list(short))).collect()
+        for name, value, number in sorted(entries, key=lambda entry: (-entry.number, entry[VALUE])):
+            short[name][value] = number
+        return {name: json.dumps(numbers) for name, numbers in short.items()}
 
 
 @dataclass(frozen=True)
@@ -152,13 +176,12 @@ class FrequencyEncoder:
 
     def transform(self, table: DataFrame, log: bool = True, number_type: str = "float") -> DataFrame:
         """Replace each column by ``ln(1 + count)``, or by the plain count unless ``log``."""
-        names = present(table, self.columns)
-        joined, encoded = table, {}
-        for name in names:
-            joined = self.counts.look_up(joined, name, f"_{name}_count")
-            count = F.coalesce(f"_{name}_count", F.lit(1))
-            encoded[name] = (F.log1p(count) if log else count).cast(number_type)
-        return joined.withColumns(encoded).select(*table.columns)
+
+        def encode(count: Column) -> Column:
+            count = F.coalesce(count, F.lit(1))
+            return (F.log1p(count) if log else count).cast(number_type)
+
+        return self.counts.look_up(table, {name: name for name in present(table, self.columns)}, encode)
 
 
 @dataclass(frozen=True)
@@ -175,11 +198,8 @@ class LabelEncoder:
 
     def transform(self, table: DataFrame, number_type: str = "int") -> DataFrame:
         """Replace each column by its codes, with -1 for null and for values outside the vocabulary."""
-        joined, encoded = table, {}
-        for name in present(table, self.columns):
-            joined = self.codes.look_up(joined, name, f"_{name}_code")
-            encoded[name] = F.coalesce(f"_{name}_code", F.lit(NO_CODE)).cast(number_type)
-        return joined.withColumns(encoded).select(*table.columns)
+        outputs = {name: name for name in present(table, self.columns)}
+        return self.codes.look_up(table, outputs, lambda code: F.coalesce(code, F.lit(NO_CODE)).cast(number_type))
 
 
 @dataclass(frozen=True)
@@ -252,12 +272,8 @@ class DepartureFrequency:
 
     def transform(self, offers: DataFrame) -> DataFrame:
         """Append ``dep_freq``, which is 1 for a null or unseen airport, and ``dep_is_hub``."""
-        return self.counts.look_up(offers, c.OUTBOUND_AIRPORT, "dep_freq").withColumns(
-            {
-                "dep_freq": F.coalesce("dep_freq", F.lit(1)),
-                "dep_is_hub": flag(F.col(c.OUTBOUND_AIRPORT).isin(list(self.hubs))),
-            }
-        )
+        counted = self.counts.look_up(offers, {c.OUTBOUND_AIRPORT: "dep_freq"}, lambda n: F.coalesce(n, F.lit(1)))
+        return counted.withColumn("dep_is_hub", flag(F.col(c.OUTBOUND_AIRPORT).isin(list(self.hubs))))
 
     def save(self, folder: str) -> None:
         """Write the counts and hubs to a new folder."""
@@ -266,5 +282,5 @@ class DepartureFrequency:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DepartureFrequency":
         """Read what :meth:`save` wrote."""
-        counts, settings = ValueNumbers.load(spark, folder)
-        return cls(counts, tuple(settings["hubs"]))
+        counts, notes = ValueNumbers.load(spark, folder)
+        return cls(counts, tuple(notes["hubs"]))

@@ -55,11 +55,11 @@ def add_offer_features(offers: DataFrame) -> DataFrame:
     timed = parse_offers(offers).withColumns(blocks.travel_time())
     stored = timed.columns
 
-    # Searches are compared first, so that the shuffle does not carry the other features.
-    supplied = {name: f"_supplied_{name}" for name in present(timed, (*STANDING_FEATURES, "group_size"))}
-    compared = compare_within_search(timed.withColumnsRenamed(supplied), by_price, by_duration).select(
-        *(F.col(supplied[name]).alias(name) if name in supplied else name for name in stored),
-        F.struct(*STANDING_FEATURES, "group_size").alias("_search"),
+    # Searches are compared first, so that the shuffle does not carry the other features. Each offer travels
+    # through the windows as one struct, which is copied as a whole instead of column by column.
+    packed = timed.select(c.ID, c.SEARCH, c.PRICE, "total_duration", F.struct("*").alias("_offer"))
+    compared = compare_within_search(packed, by_price, by_duration).select(
+        "_offer.*", F.struct(*STANDING_FEATURES, "group_size").alias("_search")
     )
     search = F.col("_search")
     features = {

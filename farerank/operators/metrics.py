@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farerank import columns as c
 from farerank.functions.numbers import share
 from farerank.operators.frames import named, require_columns, union_all
-from farerank.operators.groups import Groups, Order, first_rows, within_groups
+from farerank.operators.groups import Groups, first_rows, within_groups
 from farerank.operators.missing import MISSING_CATEGORY
 from farerank.operators.scores import best_score_first, cheapest_first
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farerank import columns as c
-from farerank.functions.numbers import finite, flag, is_one
-from farerank.operators.frames import numeric_columns, present
-from farerank.operators.profiling import COLUMN_NAME, as_numbers, nullify_non_finite, profile_columns
+from farerank.functions.numbers import as_number, finite, flag, is_one
+from farerank.operators.frames import columns_of_type, numeric_columns, present
+from farerank.operators.profiling import as_numbers, nullify_non_finite, profile_columns
 
 FLAG_SUFFIX = "_missing"
 
@@ -65,7 +65,10 @@ def binary_profile(table: DataFrame) -> DataFrame:
 
 def binary_columns(table: DataFrame) -> list[str]:
     """The columns that hold nothing but 0, 1 and missing values."""
-    return [row[COLUMN_NAME] for row in binary_profile(table).collect() if row.is_binary]
+    names = numeric_columns(table)
+    others = (F.count_if(~as_number(name).isin(0.0, 1.0)) for name in names)
+    _, *n_other = table.agg(F.count("*"), *others).first()
+    return [name for name, count in zip(names, n_other) if count == 0]
 
 
 def fill_binary(table: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -84,10 +87,7 @@ def add_missing_flags(table: DataFrame, names: Iterable[str] | None = None) -> D
 
     A flag that the table already has is kept, because its column may have been filled since.
     """
-    names = incomplete_columns(table) if names is None else present(table, names)
-    stored = set(table.columns)
-    flags = {flag_name(name): F.isnull(name).cast("tinyint") for name in names if flag_name(name) not in stored}
-    return nullify_non_finite(table).withColumns(flags)
+    return impute(table, {}, names)
 
 
 def impute(
@@ -97,13 +97,17 @@ def impute(
 
     Tree models learn where to send a missing value, so only columns with a natural default are filled.
     """
-    table = add_missing_flags(table, flagged)
     types = dict(table.dtypes)
-    filled = {}
+    values = {name: finite(name) for name in columns_of_type(table, T.DoubleType, T.FloatType)}
+    flags = {
+        flag_name(name): F.isnull(values.get(name, name)).cast("tinyint")
+        for name in (incomplete_columns(table) if flagged is None else present(table, flagged))
+        if flag_name(name) not in types
+    }
     for name in present(table, fills):
-        value = F.coalesce(name, F.lit(fills[name]).cast(types[name]))
-        filled[name] = value.cast("tinyint") if name in ZERO_FILLED else value
-    return table.withColumns(filled)
+        filled = F.coalesce(values.get(name, name), F.lit(fills[name]).cast(types[name]))
+        values[name] = filled.cast("tinyint") if name in ZERO_FILLED else filled
+    return table.withColumns(values | flags)
 
 
 def describe_missing(table: DataFrame) -> DataFrame:

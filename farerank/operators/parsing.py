@@ -11,7 +11,7 @@ from farerank.functions.durations import parse_minutes, valid_minutes
 from farerank.functions.numbers import parse_number, total
 from farerank.functions.times import parse_local_time, parse_utc_offset
 from farerank.operators.frames import columns_of_type, named, present
-from farerank.operators.profiling import COLUMN_NAME, nullify_non_finite, profile_columns
+from farerank.operators.profiling import COLUMN_NAME, profile_columns
 
 OFFSET_SUFFIX = "_offset"
 
@@ -20,11 +20,11 @@ UNREADABLE = -1.0
 
 
 def parse_offers(offers: DataFrame) -> DataFrame:
-    """Offers with wall-clock times, durations in minutes and null for every missing number.
+    """Offers with wall-clock times and with durations in minutes.
 
     Absent columns are skipped and typed ones are kept, so parsing twice changes nothing.
     """
-    return nullify_non_finite(offers).withColumns(_parsed(offers, (*c.TIMES, *c.DURATIONS)))
+    return offers.withColumns(_parsed(offers, (*c.TIMES, *c.DURATIONS)))
 
 
 def normalise_timestamps(offers: DataFrame, names: Sequence[str] = c.TIMES) -> DataFrame:

@@ -1,15 +1,15 @@
 """Dropping columns that tell a model nothing new. Only training rows decide; the result applies to any table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farerank import columns as c
 from farerank.operators.correlation import correlation_matrix, pair_correlation
 from farerank.operators.frames import numeric_columns, small_table
-from farerank.operators.profiling import COLUMN_NAME, distinct_counts, nullify_non_finite
+from farerank.operators.profiling import COLUMN_NAME, distinct_counts
 
 # A column goes if it has at most this many values, or correlates at least this strongly with an earlier one.
 LOW_VARIANCE_THRESHOLD = 1
@@ -18,6 +18,8 @@ CORRELATION_THRESHOLD = 0.99
 # Taxes go if they correlate more strongly than this with the price's distance from its search's median.
 TAXES_THRESHOLD = 0.95
 
+_EVERY_ROW = "_every_row"
+
 
 @dataclass(frozen=True)
 class Pruning:
@@ -41,9 +43,7 @@ def prune_low_variance(train: DataFrame, names: Sequence[str], threshold: int =
 
 def prune_correlated(train: DataFrame, names: Sequence[str], threshold: float = CORRELATION_THRESHOLD) -> Pruning:
     """Drop each column that nearly repeats an earlier one, even if that one is dropped as well."""
-    position = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("column_a"))
-    clashes = correlation_matrix(train, names).where(F.col("abs_correlation") >= threshold)
-    repeats = dict(clashes.groupBy("column_b").agg(F.min_by("column_a", position)).collect())
+    repeats = _earliest_partners(correlation_matrix(train, names).where(_clashes(threshold)).collect(), names)
     rows = [(name, name in repeats, repeats.get(name)) for name in names]
     report = small_table(train.sparkSession, rows, f"{COLUMN_NAME} string, dropped boolean, dropped_for string")
     return Pruning(tuple(name for name in names if name in repeats), report)
@@ -63,25 +63,36 @@ def clean_features(
     low_variance_threshold: int = LOW_VARIANCE_THRESHOLD,
     correlation_threshold: float = CORRELATION_THRESHOLD,
 ) -> Pruning:
-    """Drop constant features, then near-duplicates among the rest, and report each ``feature``'s ``verdict``."""
+    """Drop constant features, then near-duplicates among the rest, and report each ``feature``'s ``verdict``.
+
+    For numeric features and the default low-variance threshold this takes a single pass, which shuffles no values:
+    a column is constant if it is empty, or if it is complete and has no correlation even with itself.
+    """
+    numeric = numeric_columns(train.select(*names))
+    matrix = correlation_matrix(train.withColumn(_EVERY_ROW, F.lit(0)), [*numeric, _EVERY_ROW], diagonal=True)
+    pairs = matrix.where((F.col("column_a") == F.col("column_b")) | _clashes(correlation_threshold)).collect()
+
+    constant, to_count = [], list(names)
     if low_variance_threshold == 1:
-        constant = constant_columns(train, names)
-    else:
-        constant = prune_low_variance(train, names, low_variance_threshold).dropped
-    varying = numeric_columns(train.select(*names), excluding=constant)
-    repeated = prune_correlated(train, varying, correlation_threshold).dropped
+        itself = {pair.column_a: pair for pair in pairs if pair.column_a == pair.column_b}
+        empty_or_complete = (0, itself[_EVERY_ROW].n_pairs)
+        constant = [n for n in numeric if itself[n].abs_correlation is None and itself[n].n_pairs in empty_or_complete]
+        to_count = [name for name in names if name not in numeric]
+    if to_count:
+        constant += prune_low_variance(train, to_count, low_variance_threshold).dropped
+
+    repeated = _earliest_partners(pairs, [name for name in numeric if name not in constant])
     verdicts = {**dict.fromkeys(constant, "low_var"), **dict.fromkeys(repeated, "high_corr")}
     rows = [(name, verdicts.get(name, "kept")) for name in names]
     return Pruning(tuple(verdicts), small_table(train.sparkSession, rows, "feature string, verdict string"))
 
 
-def constant_columns(table: DataFrame, names: Sequence[str]) -> tuple[str, ...]:
-    """The columns with at most one value, null being one. Unlike counting values, this shuffles none of them."""
+def _clashes(threshold: float) -> Column:
+    return F.col("abs_correlation") >= threshold
 
-    def is_constant(name: str) -> Column:
-        return (F.count(name) == 0) | ((F.count(name) == F.count("*")) & (F.min(name) == F.max(name)))
 
-    if not names:
-        return ()
-    verdicts = nullify_non_finite(table.select(*names)).agg(*map(is_constant, names)).first()
-    return tuple(name for name, constant in zip(names, verdicts) if constant)
+def _earliest_partners(clashes: Iterable[Row], names: Sequence[str]) -> dict[str, str]:
+    """For each of ``names`` that clashes with an earlier one, the earliest of those."""
+    pairs = {(clash.column_a, clash.column_b) for clash in clashes}
+    partners = {later: [name for name in names[:i] if (name, later) in pairs] for i, later in enumerate(names)}
+    return {later: earlier[0] for later, earlier in partners.items() if earlier}

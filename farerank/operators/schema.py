@@ -26,19 +26,20 @@ def feature_columns(table: DataFrame, drop: Collection[str] = ()) -> list[str]:
 def align_to(table: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types.
 
-    Columns that ``table`` lacks are null, as are NaN, infinities and values that the type cannot hold.
+    Columns that ``table`` lacks are null, as are values that the type cannot hold.
     """
-    stored = set(table.columns)
-    aligned = (
-        (F.col(field.name) if field.name in stored else F.lit(None)).try_cast(field.dataType).alias(field.name)
+    stored = {field.name: field.dataType for field in table.schema}
+    drifted = {
+        field.name: (F.col(field.name) if field.name in stored else F.lit(None)).try_cast(field.dataType)
         for field in schema
-    )
-    return nullify_non_finite(table.select(*aligned))
+        if stored.get(field.name) != field.dataType
+    }
+    return table.withColumns(drifted).select(*schema.names)
 
 
 def align_features(scoring: DataFrame, train: DataFrame, drop: Collection[str] = ()) -> DataFrame:
-    """The scoring offers' keys, followed by exactly the training table's features."""
-    return align_to(scoring, train.select(c.ID, c.SEARCH, *feature_columns(train, drop)).schema)
+    """The scoring offers' keys, followed by exactly the training features, with null for NaN and infinities."""
+    return nullify_non_finite(align_to(scoring, train.select(c.ID, c.SEARCH, *feature_columns(train, drop)).schema))
 
 
 @dataclass(frozen=True)

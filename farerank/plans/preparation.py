@@ -111,9 +111,11 @@ class Preprocessor:
         """Fit to the training offers and return them preprocessed, backed by a stored table."""
         inputs = train.select(*columns_of_type(train, T.NumericType, excluding=KEYS))
         draft = cls(holiday_days(calendar), missing.binary_columns(inputs), [], missing.DEFAULT_FILLS, list(drop))
-        derived = storage.materialise(draft._derive(train), "features")
-        fitted = replace(draft, flagged=missing.incomplete_columns(derived.drop(*KEYS)))
-        return fitted, fitted._finish(derived, train.columns)
+        derived = draft._derive(train)
+        nullable = [field.name for field in derived.schema if field.nullable and field.name not in KEYS]
+        stored = storage.materialise(derived, "features")
+        fitted = replace(draft, flagged=missing.incomplete_columns(stored.select(*nullable)))
+        return fitted, fitted._finish(stored, train.columns)
 
     def transform(self, offers: DataFrame) -> DataFrame:
         """Preprocess any offers. A row depends only on the offers of its own search."""

@@ -43,11 +43,11 @@ WITH scoped AS (
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY scope, ranker_id ORDER BY score DESC NULLS LAST, Id) AS predicted_rank
     FROM scoped),
-rates AS (
-    SELECT scope, {HIT_RATE_COLUMNS}
-    FROM (SELECT scope, {OUTCOME_COLUMNS} FROM ranked GROUP BY scope, ranker_id) GROUP BY scope)
-SELECT * FROM rates
-UNION ALL SELECT 'mean', NULL, NULL, avg(hit_rate) FROM rates WHERE scope <> 'pooled'
+outcomes AS (SELECT scope, {OUTCOME_COLUMNS} FROM ranked GROUP BY scope, ranker_id),
+folds AS (SELECT scope, {HIT_RATE_COLUMNS} FROM outcomes WHERE scope <> 'pooled' GROUP BY scope)
+SELECT * FROM folds
+UNION ALL SELECT 'mean', NULL, NULL, avg(hit_rate) FROM folds
+UNION ALL SELECT 'pooled', {HIT_RATE_COLUMNS} FROM outcomes WHERE scope = 'pooled'
 """
 
 SEGMENT_HIT_RATES = f"""

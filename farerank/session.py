@@ -19,16 +19,24 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for each of thousands of expressions slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates several hundred classes, and one that is evicted has to be compiled and warmed up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Training makes many short exchanges with Python workers, each of which a TCP socket would delay.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 _applications_with_package: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, ``spark-submit`` decides where."""
-    builder = SparkSession.builder.appName("farerank").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("farerank").config(map=RECOMMENDED_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def ship_package(spark: SparkSession) -> None:

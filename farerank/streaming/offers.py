@@ -29,12 +29,13 @@ def clean_offers(offers: DataFrame, folder: str, interval: str | None = None) ->
     Both are Spark file sinks, which write each row exactly once.
     """
     counted = offers.withColumn("n_unparsed", count_unparsed(offers, CLEANED_TEXT))
-    clean = parse_offers(counted).select(c.ID, c.SEARCH, c.REQUEST_TIME, *CLEANED_TEXT, c.PRICE, "n_unparsed")
+    parsed = parse_offers(counted).withColumn(c.PRICE, finite(c.PRICE))
+    clean = parsed.select(c.ID, c.SEARCH, c.REQUEST_TIME, *CLEANED_TEXT, c.PRICE, "n_unparsed")
     outputs = {"clean": clean, "quarantine": counted.where(F.col("n_unparsed") > 0)}
-    queries = [
-        start(rows.writeStream.format("parquet").option("path", f"{folder}/{name}"), f"{folder}/{name}-checkpoint", interval)
-        for name, rows in outputs.items()
-    ]
+    queries = []
+    for name, rows in outputs.items():
+        writer = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
+        queries.append(start(writer, f"{folder}/{name}-checkpoint", interval))
     return StreamJob(queries, lambda: offers.sparkSession.read.schema(clean.schema).parquet(f"{folder}/clean"))
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from farerank import settings
 from farerank.session import build_session
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import session_settings
 
 
@@ -37,6 +38,16 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def tight_limits(spark):
     """Makes every group of more than 20 rows oversized and every lookup too large to broadcast."""

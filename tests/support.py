@@ -6,6 +6,9 @@ from pathlib import Path
 
 import duckdb
 
+from farerank import columns as c
+from farerank.operators.frames import small_table
+
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -37,7 +40,26 @@ def session_settings(spark, values):
 def numbered(spark, schema, *rows):
     """A table of the rows (or single values), with an ``Id`` that counts them from 1."""
     records = [(index, *(row if isinstance(row, tuple) else (row,))) for index, row in enumerate(rows, start=1)]
-    return spark.createDataFrame(records, f"Id bigint, {schema}")
+    return small_table(spark, records, f"Id bigint, {schema}")
+
+
+def four_offers(spark):
+    """Two searches of two offers, with numeric keys and durations and without any times."""
+    columns = {
+        c.ID: [1, 2, 3, 4],
+        c.SEARCH: [1, 1, 2, 2],
+        c.LABEL: [0, 1, 0, 1],
+        c.PRICE: [100, 150, 200, 120],
+        c.TAXES: [10, 15, 20, 12],
+        "legs0_duration": [60, 80, 90, 100],
+        "legs1_duration": [70, 60, 80, 90],
+        c.ROUTE: ["MOWLED"] * 4,
+        **dict.fromkeys((c.OUTBOUND_AIRPORT, c.RETURN_AIRPORT), ["SVO", "LED", "SVO", "AER"]),
+        **dict.fromkeys((c.OUTBOUND_CARRIER, c.LOYALTY), ["SU", "SU", "U6", "TK"]),
+        **dict.fromkeys((*c.BAGGAGE_ALLOWANCES, c.VIP, c.POLICY), [1, 0, None, 0]),
+        **dict.fromkeys((*c.FEE_AMOUNTS, *c.CABIN_CLASSES), [1, 2, 4, 1]),
+    }
+    return spark.createDataFrame(list(zip(*columns.values())), list(columns))
 
 
 def values(table, *names, by="Id"):
