@@ -1,19 +1,27 @@
-"""A pairwise linear ranker: a readable baseline that shows how travellers trade price against time and comfort."""
+"""A pairwise linear ranker: a readable baseline that shows how travellers trade price against time and comfort.
 
-from collections.abc import Sequence
+Its loss is a sum over the pairs of a chosen offer and a rival. Those of ordinary searches are walked through; those
+of crowded ones are summed through :mod:`farerank.learning.stand_ins`.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farerank import columns as c
 from farerank.functions import features as blocks
 from farerank.functions.numbers import logistic, total
 from farerank.learning.pairs import IS_CHOSEN, pairs_in, rival_tiles
+from farerank.learning.stand_ins import MAX_CHOSEN, stand_ins, unit_of
+from farerank.operators.frames import named, union_all
 from farerank.operators.parsing import parse_offers
 from farerank.operators.search_features import by_duration, by_price, compare_within_search
+from farerank.operators.skew import HotKeys
 from farerank.sources.storage import materialise
 
 TRADE_OFFS = ("price_pct_rank", "duration_pct_rank", "is_compliant", "baggage_leg0_included", "ff_matches_carrier")
@@ -22,12 +30,17 @@ TRADE_OFFS = ("price_pct_rank", "duration_pct_rank", "is_compliant", "baggage_le
 FINAL_STEP = 1e-6
 MAX_PASSES = 100
 
+# Given weights, rows that each sum up some pairs with one score ``margin``: their number ``n``, their feature gaps
+# ``gap_<i>`` (chosen minus rival), and the products ``gap_<i>_<j>`` of these.
+PairSums = Callable[[np.ndarray], DataFrame]
+
 
 def trade_off_features(offers: DataFrame) -> DataFrame:
     """The keys, the label and the ``TRADE_OFFS`` of raw offers. An unpriced offer counts as the dearest."""
     stored = offers.columns
     comfort = blocks.policy_compliance(stored) | blocks.baggage_flags(stored) | blocks.loyalty(stored)
-    described = parse_offers(offers).withColumns(blocks.travel_time() | comfort)
+    own = blocks.travel_time() | comfort
+    described = parse_offers(offers).select(c.ID, c.SEARCH, c.LABEL, c.PRICE, *named(own))
     compared = compare_within_search(described, by_price, by_duration)
     return compared.fillna(1.0, "price_pct_rank").select(c.ID, c.SEARCH, c.LABEL, *TRADE_OFFS)
 
@@ -43,20 +56,22 @@ class LinearRanker:
     def fit(cls, matrix: DataFrame, features: Sequence[str], l2: float = 1.0) -> "LinearRanker":
         """Minimise the logistic loss of all chosen-against-rival pairs plus ``l2 / 2`` times the squared weights.
 
-        The loss is strictly convex, so the result is unique. Each Newton step is one aggregate over cached tiles.
-        The features must not be null.
+        The loss is strictly convex, so the result is unique. Each Newton step is one aggregate. The features must
+        not be null.
         """
         is_chosen = F.col(c.LABEL).eqNullSafe(1).alias(IS_CHOSEN)
-        numbers = (F.col(name).cast("double") for name in features)
-        distinct_offers = matrix.groupBy(c.SEARCH, is_chosen, *numbers).agg(F.count("*").alias("_copies"))
-        tiles = rival_tiles(materialise(distinct_offers, "distinct-offers")).persist()
+        numbers = (F.col(name).cast("double").alias(f"x_{i}") for i, name in enumerate(features))
+        offers = materialise(matrix.groupBy(c.SEARCH, is_chosen, *numbers).agg(F.count("*").alias("n")), "offers")
+        crowded = HotKeys.find(offers.where(IS_CHOSEN), [c.SEARCH], MAX_CHOSEN)
+        tiles = rival_tiles(offers.where(~crowded.is_hot)).persist()
         try:
-            gaps = ((F.col("chosen")[name] - F.col("rival")[name]).alias(name) for name in features)
-            pairs = pairs_in(tiles).select((F.col("chosen._copies") * F.col("rival._copies")).alias("_copies"), *gaps)
-            weights, n_pairs = _minimise(pairs, features, l2)
+            sources = [_single_pairs(tiles, len(features))]
+            if crowded:
+                sources.append(_stand_in_pairs(offers.where(crowded.is_hot), len(features)))
+            weights = _Loss(sources, len(features), l2).minimise()
         finally:
             tiles.unpersist()
-        return cls(dict(zip(features, weights.tolist())), n_pairs)
+        return cls(dict(zip(features, weights.tolist())), _count_pairs(offers))
 
     def transform(self, matrix: DataFrame) -> DataFrame:
         """Append each offer's ``score``."""
@@ -69,42 +84,104 @@ class _Point(NamedTuple):
     weights: np.ndarray
     loss: float
     step: np.ndarray
-    n_pairs: int
 
 
-def _minimise(pairs: DataFrame, features: Sequence[str], l2: float) -> tuple[np.ndarray, int]:
-    point = _evaluate(pairs, features, np.zeros(len(features)), l2)
-    step = point.step
-    for _ in range(MAX_PASSES):
-        if np.abs(step).max() < FINAL_STEP:
-            return point.weights + step, point.n_pairs
-        trial = _evaluate(pairs, features, point.weights + step, l2)
-        # Close to the minimum the loss is flat to within rounding, which must not be taken for an overshoot.
-        if trial.loss <= point.loss * (1 + 1e-10):
-            point, step = trial, trial.step
-        else:
-            step = step / 2
-    raise ArithmeticError(f"The linear ranker did not converge in {MAX_PASSES} passes")
-
-
-def _evaluate(pairs: DataFrame, features: Sequence[str], weights: np.ndarray, l2: float) -> _Point:
-    gaps, copies = [F.col(name) for name in features], F.col("_copies")
-    margin, misordered = F.col("_margin"), F.col("_misordered")
-    upper = np.triu_indices(len(gaps))
-    n_pairs, loss, pulls, curvatures = (
-        pairs.withColumn("_margin", total(float(weight) * gap for weight, gap in zip(weights, gaps)))
-        .withColumn("_misordered", logistic(-margin))
-        .agg(
-            F.sum(copies),
-            F.sum(copies * (F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))))),
-            F.array(*(F.sum(copies * misordered * gap) for gap in gaps)),
-            F.array(*(F.sum(copies * misordered * (1 - misordered) * gaps[i] * gaps[j]) for i, j in zip(*upper))),
+class _Loss:
+    """The penalised loss as a function of the weights."""
+
+    def __init__(self, sources: Sequence[PairSums], n_features: int, l2: float):
+        self._sources = sources
+        self._n_features = n_features
+        self._l2 = l2
+        margin, misordered = F.col("margin"), F.col("misordered")
+        curvature = misordered * (1 - misordered)
+        self._totals = (
+            F.sum(F.col("n") * (F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))))),
+            F.array(*(F.sum(misordered * F.col(f"gap_{i}")) for i in range(n_features))),
+            F.array(*(F.sum(curvature * F.col(f"gap_{i}_{j}")) for i, j in _upper_triangle(n_features))),
         )
-        .first()
+
+    def minimise(self) -> np.ndarray:
+        point = self._at(np.zeros(self._n_features))
+        step = point.step
+        for _ in range(MAX_PASSES):
+            if np.abs(step).max() < FINAL_STEP:
+                return point.weights + step
+            trial = self._at(point.weights + step)
+            # Close to the minimum the loss is flat to within rounding, which must not be taken for an overshoot.
+            if trial.loss <= point.loss * (1 + 1e-10):
+                point, step = trial, trial.step
+            else:
+                step = step / 2
+        raise ArithmeticError(f"The linear ranker did not converge in {MAX_PASSES} passes")
+
+    def _at(self, weights: np.ndarray) -> _Point:
+        pairs = union_all(source(weights) for source in self._sources)
+        totals = pairs.withColumn("misordered", logistic(-F.col("margin"))).agg(*self._totals)
+        loss, pulls, curvatures = totals.first()
+        if loss is None:
+            return _Point(weights, 0.0, -weights)
+        hessian, upper = np.empty((len(weights), len(weights))), np.triu_indices(len(weights))
+        hessian[upper] = hessian.T[upper] = curvatures
+        step = np.linalg.solve(hessian + self._l2 * np.eye(len(weights)), np.array(pulls) - self._l2 * weights)
+        return _Point(weights, loss + self._l2 * weights @ weights / 2, step)
+
+
+def _count_pairs(offers: DataFrame) -> int:
+    chosen, rivals = (F.sum(F.when(F.col(IS_CHOSEN) == side, F.col("n"))) for side in (True, False))
+    return offers.groupBy(c.SEARCH).agg((chosen * rivals).alias("n")).agg(F.sum("n")).first()[0] or 0
+
+
+def _single_pairs(tiles: DataFrame, n_features: int) -> PairSums:
+    n = F.col("chosen.n").cast("double") * F.col("rival.n")
+    gaps = [F.col(f"chosen.x_{i}") - F.col(f"rival.x_{i}") for i in range(n_features)]
+    sums = named(
+        {"n": n}
+        | {f"gap_{i}": n * gap for i, gap in enumerate(gaps)}
+        | {f"gap_{i}_{j}": n * gaps[i] * gaps[j] for i, j in _upper_triangle(n_features)}
     )
-    if not n_pairs:
-        return _Point(weights, 0.0, -weights, 0)
-    hessian = np.empty((len(gaps), len(gaps)))
-    hessian[upper] = hessian.T[upper] = curvatures
-    step = np.linalg.solve(hessian + l2 * np.eye(len(gaps)), np.array(pulls) - l2 * weights)
-    return _Point(weights, loss + l2 * weights @ weights / 2, step, n_pairs)
+    pairs = pairs_in(tiles)
+    return lambda weights: pairs.select(_weighted(weights, gaps).alias("margin"), *sums)
+
+
+def _stand_in_pairs(offers: DataFrame, n_features: int) -> PairSums:
+    features = [F.col(f"x_{i}") for i in range(n_features)]
+    shares = stand_ins(F.col(c.SCORE), F.col("unit"))
+    n = F.col("n") * F.col("share")
+    moments = named(
+        {"n": F.sum(n)}
+        | {f"x_{i}": F.sum(n * feature) for i, feature in enumerate(features)}
+        | {f"x_{i}_{j}": F.sum(n * features[i] * features[j]) for i, j in _upper_triangle(n_features)}
+    )
+
+    def both(of_chosen: str, of_rival: str) -> Column:
+        return F.col(f"chosen.{of_chosen}") * F.col(f"rival.{of_rival}")
+
+    def gap_product(first: str, second: str, product: str) -> Column:
+        return both(product, "n") + both("n", product) - both(first, second) - both(second, first)
+
+    sums = named(
+        {"margin": F.col("chosen.point") - F.col("rival.point"), "n": both("n", "n")}
+        | {f"gap_{i}": both(f"x_{i}", "n") - both("n", f"x_{i}") for i in range(n_features)}
+        | {f"gap_{i}_{j}": gap_product(f"x_{i}", f"x_{j}", f"x_{i}_{j}") for i, j in _upper_triangle(n_features)}
+    )
+
+    def pair_sums(weights: np.ndarray) -> DataFrame:
+        collapsed = (
+            offers.withColumn(c.SCORE, _weighted(weights, features))
+            .withColumn("unit", unit_of(F.col(c.SCORE)))
+            .select("*", F.inline(shares))
+            .groupBy(c.SEARCH, IS_CHOSEN, "point")
+            .agg(*moments)
+        )
+        return pairs_in(rival_tiles(materialise(collapsed, "stand-ins"))).select(*sums)
+
+    return pair_sums
+
+
+def _weighted(weights: np.ndarray, values: Sequence[Column]) -> Column:
+    return total(weight * value for weight, value in zip(weights.tolist(), values))
+
+
+def _upper_triangle(size: int) -> list[tuple[int, int]]:
+    return list(combinations_with_replacement(range(size), 2))

@@ -265,9 +265,10 @@ class DepartureFrequency:
     hubs: tuple[str, ...]
 
     @classmethod
-    def fit(cls, train: DataFrame, n_hubs: int = N_HUBS) -> "DepartureFrequency":
-        """Count the training offers per departure airport; ties for a place among the hubs go by name."""
-        counts = FrequencyEncoder.fit(train, [c.OUTBOUND_AIRPORT]).counts
+    def fit(cls, train: DataFrame, n_hubs: int = N_HUBS, counts: ValueNumbers | None = None) -> "DepartureFrequency":
+        """Count the training offers per departure airport, unless ``counts`` has them. Hubs tie by name."""
+        if counts is None or c.OUTBOUND_AIRPORT not in counts.n_values:
+            counts = FrequencyEncoder.fit(train, [c.OUTBOUND_AIRPORT]).counts
         return cls(counts, tuple(row[VALUE] for row in counts.table.orderBy(F.desc("number"), VALUE).take(n_hubs)))
 
     def transform(self, offers: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from farerank import settings
 from farerank.columns import ID
 from farerank.operators.frames import named
 from farerank.operators.lookups import Lookup
+from farerank.operators.skew import HotKeys
 from farerank.sources.storage import materialise
 
 
@@ -52,15 +53,13 @@ def within_groups(rows: DataFrame, keys: Sequence[str], derive: Callable[[Groups
     """
     spark = rows.sparkSession
     keys = list(keys)
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > settings.max_group_rows(spark))
-    if oversized.isEmpty():
+    oversized = HotKeys.find(rows.dropna(subset=keys), keys, settings.max_group_rows(spark))
+    if not oversized:
         return derive(_WindowedGroups(keys), rows)
 
-    lookup = Lookup.of(oversized)
-    n_slices = settings.partitions_for(spark, lookup.table.agg(F.sum("count")).first()[0])
-    ordinary = derive(_WindowedGroups(keys), lookup.join(rows, keys, "left_anti"))
-    sliced = derive(_SlicedGroups(keys, n_slices), lookup.join(rows, keys, "left_semi"))
-    return ordinary.unionByName(sliced)
+    n_slices = settings.partitions_for(spark, sum(oversized.n_rows.values()))
+    ordinary = derive(_WindowedGroups(keys), rows.where(~oversized.is_hot))
+    return ordinary.unionByName(derive(_SlicedGroups(keys, n_slices), rows.where(oversized.is_hot)))
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Order, position: str) -> DataFrame:

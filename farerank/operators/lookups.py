@@ -1,5 +1,6 @@
 """Joining many rows to a table that has one row per key, however large the table and however skewed the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,11 +11,12 @@ from pyspark.sql import types as T
 from farerank import settings
 from farerank.columns import ID
 from farerank.functions.numbers import total
+from farerank.operators.frames import small_table
+from farerank.operators.skew import HotKeys
 from farerank.sources.storage import materialise
 
-# Only this many of the most frequent keys need salt: any other key holds less than 1 / MAX_SALTED_KEYS of the
-# rows. The same number bounds the pieces per key.
-MAX_SALTED_KEYS = 10_000
+# The most tasks that the rows of one key are spread over.
+MAX_PIECES = 10_000
 
 FIELD_BYTES = 8
 
@@ -64,20 +66,15 @@ class Lookup:
         return joined.select(*rows.columns, *added)
 
     def _salted_join(self, rows: DataFrame, keys: Sequence[str], how: str, rows_per_task: int) -> DataFrame:
-        key_hash = F.xxhash64(*keys).alias("_key_hash")
-        hot_keys = materialise(
-            rows.groupBy(key_hash)
-            .count()
-            .where(F.col("count") > rows_per_task)
-            .orderBy(F.desc("count"))
-            .limit(MAX_SALTED_KEYS)
-            .select("_key_hash", F.ceil(F.col("count") / rows_per_task).alias("_pieces")),
-            "hot-keys",
-        )
-        pieces = F.least(F.coalesce("_pieces", F.lit(1)), F.lit(MAX_SALTED_KEYS))
+        hot = HotKeys.find(rows, keys, rows_per_task)
+        if not hot:
+            return rows.join(self.table, list(keys), how)
+        counts = ((key, min(math.ceil(n_rows / rows_per_task), MAX_PIECES)) for key, n_rows in hot.n_rows.items())
+        hot_pieces = F.broadcast(small_table(rows.sparkSession, counts, "_key_hash bigint, _pieces int"))
+        pieces = F.coalesce("_pieces", F.lit(1))
 
         def salted(table: DataFrame, salt: Column) -> DataFrame:
-            marked = table.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+            marked = table.withColumn("_key_hash", hot.key_hash).join(hot_pieces, "_key_hash", "left")
             return marked.select(*table.columns, salt.alias("_salt"))
 
         # The salt comes from the row's content, so a task that is run again sends each row the same way.

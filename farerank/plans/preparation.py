@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from farerank import columns as c
 from farerank.operators import missing, pruning
-from farerank.operators.encoding import CategoryEncoder, DepartureFrequency
+from farerank.operators.encoding import CategoryEncoder, DepartureFrequency, ValueNumbers
 from farerank.operators.features import add_offer_features, add_trip_features, holiday_days
 from farerank.operators.frames import columns_of_type, numeric_columns, present
 from farerank.operators.parsing import coerce_numeric
@@ -141,9 +141,11 @@ class MatrixLayout:
     features: T.StructType
 
     @classmethod
-    def fit(cls, preprocessed: DataFrame, options: PreparationOptions = DEFAULT_OPTIONS) -> "MatrixLayout":
-        """Count departures, and choose the features from the preprocessed training offers."""
-        departures = DepartureFrequency.fit(preprocessed)
+    def fit(
+        cls, preprocessed: DataFrame, options: PreparationOptions = DEFAULT_OPTIONS, counts: ValueNumbers | None = None
+    ) -> "MatrixLayout":
+        """Choose the features of the preprocessed training offers. Category ``counts``, if given, save a pass."""
+        departures = DepartureFrequency.fit(preprocessed, counts=counts)
         dropped = options.drop
         if {c.TAXES, "price_from_median"} <= set(preprocessed.columns):
             dropped += pruning.prune_taxes(preprocessed, options.taxes_threshold).dropped
@@ -213,10 +215,10 @@ def prepare_training(
 ) -> PreparedOffers:
     """Preprocess, lay out, encode and prune the training offers, learning each step from them."""
     preprocessor, preprocessed = Preprocessor.fit_transform(train, calendar, options.drop)
-    layout = MatrixLayout.fit(preprocessed, options)
-    laid_out = layout.transform(preprocessed)
-    encoder = CategoryEncoder.fit(preprocessed, names=columns_of_type(laid_out, T.StringType, excluding=KEYS))
-    encoded = _encode(encoder, laid_out)
+    text = columns_of_type(preprocessed, T.StringType, excluding=(*c.NON_FEATURES, *options.drop))
+    encoder = CategoryEncoder.fit(preprocessed, names=text)
+    layout = MatrixLayout.fit(preprocessed, options, encoder.frequencies.counts)
+    encoded = _encode(encoder, layout.transform(preprocessed))
     cleaning = pruning.clean_features(
         encoded, layout.features.names, options.low_variance_threshold, options.correlation_threshold
     )

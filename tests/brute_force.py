@@ -41,7 +41,7 @@ def lambdas(offers, scores, cutoff):
         ideal = sum(pay[: sum(offer["selected"] == 1 for offer in search)])
         for chosen, rival in ((a["Id"], b["Id"]) for a, b in pairs(search)):
             weight = abs(earned[chosen] - earned[rival]) / ideal * min(1, cutoff / len(search))
-            misordered = 1 / (1 + math.exp(scores[chosen] - scores[rival]))
+            misordered = 1 / (1 + math.exp(min(scores[chosen] - scores[rival], 700)))
             result[chosen] += weight * misordered * np.array([1, 1 - misordered])
             result[rival] += weight * misordered * np.array([-1, 1 - misordered])
     return result
@@ -60,7 +60,9 @@ def tree_predictions(offers, features, categorical, gradients, params):
         for name in features if depth < params.max_depth else ():
             found = sorted({offer[name] for offer in rows} - {None})
             sizes = range(1, len(found) + 1)
-            subsets = [s for n in sizes for s in (itertools.combinations(found, n) if name in categorical else [found[:n]])]
+            subsets = [found[:size] for size in sizes]
+            if name in categorical:
+                subsets = [subset for size in sizes for subset in itertools.combinations(found, size)]
             for going_left in ({*subset, *missing} for subset in subsets for missing in ((), (None,))):
                 left = [offer for offer in rows if offer[name] in going_left]
                 right = [offer for offer in rows if offer[name] not in going_left]

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from farerank import columns as c
 from farerank.operators import encoding
@@ -45,7 +44,7 @@ def test_columns_without_values_and_tables_without_text(spark):
 
 @pytest.mark.parametrize(("n_values", "n_joins"), [(10, 0), (encoding.MAX_INLINE_VALUES + 1, 1)])
 def test_only_long_vocabularies_are_joined(spark, n_values, n_joins):
-    train = spark.range(2 * n_values).select(F.col("id").alias(c.ID), (F.col("id") % n_values).cast("string").alias("v"))
+    train = numbered(spark, "v string", *[str(value) for value in range(n_values)] * 2)
     encoded = FrequencyEncoder.fit(train, ["v"]).transform(train, log=False)
     assert physical_plan(encoded).count("Join") == n_joins
     assert encoded.columns == train.columns

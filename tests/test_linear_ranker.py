@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from farerank import settings
+from farerank.learning import linear
 from farerank.learning.linear import TRADE_OFFS, LinearRanker, trade_off_features
 from farerank.learning.ml import HitRateEvaluator
 from farerank.queries import evaluation, training
@@ -18,8 +19,11 @@ def feature_gaps(matrix):
     return np.array([[chosen[name] - rival[name] for name in TRADE_OFFS] for chosen, rival in pairs])
 
 
-@pytest.mark.parametrize("tile_side", [1024, 4])
-def test_the_gradient_over_all_pairs_vanishes(spark, odd_data, tile_side):
+@pytest.mark.parametrize(
+    ("tile_side", "max_chosen"), [(1024, 1000), (4, 1000), (1024, 1)], ids=["whole", "tiled", "stand-ins"]
+)
+def test_the_gradient_over_all_pairs_vanishes(spark, odd_data, monkeypatch, tile_side, max_chosen):
+    monkeypatch.setattr(linear, "MAX_CHOSEN", max_chosen)
     matrix = trade_off_features(Tables(spark, odd_data).train_offers)
     with session_settings(spark, {settings.MAX_GROUP_ROWS: tile_side}):
         ranker = LinearRanker.fit(matrix, TRADE_OFFS)
