@@ -18,6 +18,7 @@ OUTBOUND_DEPARTURE = "legs0_departureAt"
 RETURN_DEPARTURE = "legs1_departureAt"
 LEG_TIMES = (OUTBOUND_DEPARTURE, "legs0_arrivalAt", RETURN_DEPARTURE, "legs1_arrivalAt")
 TIMES = (REQUEST_TIME, *LEG_TIMES)
+OFFSETS = {name: f"{name}_offset" for name in TIMES}
 
 LEG_DURATIONS = ("legs0_duration", "legs1_duration")
 SEGMENT_DURATIONS = (
@@ -53,7 +54,7 @@ FARE_FAMILY = "fareFamily"
 
 # Identifiers, the label, the route and the raw times: carried along, never shown to a model.
 IDENTIFIERS = (ID, SEARCH, LABEL, TRAVELLER, COMPANY)
-NON_FEATURES = (*IDENTIFIERS, ROUTE, *TIMES)
+NON_FEATURES = (*IDENTIFIERS, ROUTE, *TIMES, *OFFSETS.values())
 
 # Columns that the library adds.
 SIDE = "side"

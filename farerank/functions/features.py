@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farerank import columns as c
 from farerank.functions.numbers import as_number, flag, is_one, ratio, total, total_of_present
-from farerank.functions.times import days_between
+from farerank.functions.times import MINUTES_PER_DAY, days_between
 
 Features = dict[str, Column]
 
@@ -64,10 +64,17 @@ def holiday_flags(stored: Collection[str], holidays: Collection[int]) -> Feature
 
 
 def booking_lead(stored: Collection[str]) -> Features:
-    """Days from the request to the outbound departure; negative if the departure comes first."""
+    """Days from the request to the outbound departure; negative if the departure comes first.
+
+    The times are compared as written, unless the table has a UTC offset for both.
+    """
     if c.REQUEST_TIME not in stored or c.OUTBOUND_DEPARTURE not in stored:
         return {"booking_lead_days": F.lit(None).cast("double")}
-    return {"booking_lead_days": days_between(F.col(c.REQUEST_TIME), F.col(c.OUTBOUND_DEPARTURE))}
+    days = days_between(F.col(c.REQUEST_TIME), F.col(c.OUTBOUND_DEPARTURE))
+    request_offset, departure_offset = c.OFFSETS[c.REQUEST_TIME], c.OFFSETS[c.OUTBOUND_DEPARTURE]
+    if request_offset in stored and departure_offset in stored:
+        days -= F.coalesce((F.col(departure_offset) - F.col(request_offset)) / MINUTES_PER_DAY, F.lit(0.0))
+    return {"booking_lead_days": days}
 
 
 def travel_time() -> Features:
@@ -176,9 +183,13 @@ def memberships(
     }
 
 
+def segment_airports(stored: Sequence[str], leg: int) -> list[str]:
+    """The columns that name where the flights of a leg start."""
+    return [name for name in stored if re.fullmatch(rf"legs{leg}_segments\d+_departureFrom_airport_iata", name)]
+
+
 def _segments(stored: Sequence[str], leg: int) -> Column:
-    airports = (name for name in stored if re.fullmatch(rf"legs{leg}_segments\d+_departureFrom_airport_iata", name))
-    return total(F.col(name).isNotNull().cast("int") for name in airports)
+    return total(F.col(name).isNotNull().cast("int") for name in segment_airports(stored, leg))
 
 
 def _has_return() -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
+MINUTES_PER_DAY = 24 * 60
+SECONDS_PER_DAY = 60 * MINUTES_PER_DAY
 LOCAL_TIME_LENGTH = len("2025-06-15T15:40:00")
 
 # Accepted text: a date and time of day, then nothing, Z, +03:00, or a suffix such as " UTC+5" or " UTC-0330".

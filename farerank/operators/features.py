@@ -12,7 +12,7 @@ from farerank.operators.missing import categorise_profile, fill_binary
 from farerank.operators.parsing import parse_offers
 from farerank.operators.search_features import by_duration, by_price, compare_within_search
 
-OFFER_FEATURE_INPUTS = (
+REQUIRED_INPUTS = (
     c.ID,
     c.SEARCH,
     c.PRICE,
@@ -39,6 +39,13 @@ STANDING_FEATURES = (
 )
 
 
+def offer_feature_inputs(offers: DataFrame) -> list[str]:
+    """The columns of ``offers`` that :func:`add_offer_features` reads."""
+    airports = (name for leg in (0, 1) for name in blocks.segment_airports(offers.columns, leg))
+    inputs = {*REQUIRED_INPUTS, c.TAXES, c.OUTBOUND_CARRIER, *c.LEG_TIMES, *c.SEGMENT_DURATIONS, *airports}
+    return [name for name in offers.columns if name in inputs]
+
+
 def append_features(table: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     """Append features in one projection. A column that the table already has wins over a feature of its name."""
     stored = set(table.columns)
@@ -51,7 +58,7 @@ def add_offer_features(offers: DataFrame) -> DataFrame:
     The order of the features is part of the result: of two correlated features, pruning keeps the earlier.
     ``total_duration`` and ``duration_ratio`` are always computed; any other existing column is left alone.
     """
-    require_columns(offers, OFFER_FEATURE_INPUTS, "the offers")
+    require_columns(offers, REQUIRED_INPUTS, "the offers")
     timed = parse_offers(offers).withColumns(blocks.travel_time())
     stored = timed.columns
 

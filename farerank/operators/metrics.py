@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farerank import columns as c
-from farerank.functions.numbers import share
+from farerank.functions.numbers import finite, share
 from farerank.operators.frames import named, require_columns, union_all
-from farerank.operators.groups import Groups, first_rows, within_groups
+from farerank.operators.groups import Groups, Order, first_rows, within_groups
 from farerank.operators.missing import MISSING_CATEGORY
 from farerank.operators.scores import best_score_first, cheapest_first
+from farerank.sources.storage import materialise
 
 # A hit is a rank of at most TOP_K, in a search of at least MIN_SEARCH_SIZE offers.
 TOP_K = 3
@@ -75,8 +76,7 @@ def outcomes_from_scores(
     )
     leaders = first_rows(scored, keys, best_score_first(score), depth, "chosen_rank")
     chosen_leaders = leaders.groupBy(*keys).agg(
-        chosen_id().alias("_leader_id"),
-        F.min_by("chosen_rank", F.when(F.col(c.LABEL) == 1, F.col(c.ID))).alias("_leader_rank"),
+        chosen_id().alias("_leader_id"), _of_chosen("chosen_rank").alias("_leader_rank")
     )
     chosen_rank = F.when(F.col("_leader_id") == F.col("chosen_id"), F.col("_leader_rank"))
     return searches.join(chosen_leaders, list(keys), "left").select(*searches.columns, chosen_rank.alias("chosen_rank"))
@@ -98,13 +98,27 @@ def hit_rate(outcomes: DataFrame, by: Sequence[str] = (), **details: Column) ->
 
 def fold_report(scored: DataFrame) -> DataFrame:
     """HitRate@3 of out-of-fold scores: within each ``fold``, as the mean of the folds, and pooled."""
-    per_fold = hit_rate(outcomes_from_scores(scored, keys=(c.SEARCH, c.FOLD)), by=[c.FOLD])
-    scopes = (
-        per_fold.withColumn("scope", F.concat(F.lit("fold_"), F.col(c.FOLD).cast("string"))),
-        per_fold.agg(F.avg("hit_rate").alias("hit_rate"), F.lit("mean").alias("scope")),
-        hit_rate(outcomes_from_scores(scored)).withColumn("scope", F.lit("pooled")),
+
+    def rank_both_ways(groups: Groups, offers: DataFrame) -> DataFrame:
+        fold_by_fold = Order(F.struct(c.FOLD, finite(c.SCORE).alias(c.SCORE)), descending=True)
+        return groups.rank(groups.rank(offers, best_score_first(), "_pooled"), fold_by_fold, "_by_fold")
+
+    def scope(name: Column, position: str) -> Column:
+        return F.struct(name.alias("scope"), F.col(position).alias("position"))
+
+    offers = scored.select(c.ID, c.SEARCH, c.LABEL, c.FOLD, c.SCORE).where(F.isnotnull(c.SEARCH))
+    scopes = F.array(scope(F.concat_ws("_", F.lit("fold"), c.FOLD), "_by_fold"), scope(F.lit("pooled"), "_pooled"))
+    outcomes = (
+        within_groups(offers, [c.SEARCH], rank_both_ways)
+        .select(c.ID, c.SEARCH, c.LABEL, F.inline(scopes))
+        .groupBy(c.SEARCH, "scope")
+        .agg(F.count("*").alias("n_offers"), (_of_chosen("position") - F.min("position") + 1).alias("chosen_rank"))
     )
-    return union_all(scopes).select("scope", "n_eligible", "n_hits", "hit_rate")
+    outcomes, is_pooled = materialise(outcomes, "outcomes"), F.col("scope") == "pooled"
+    per_fold = hit_rate(outcomes.where(~is_pooled), by=["scope"])
+    mean = per_fold.agg(F.lit("mean").alias("scope"), F.avg("hit_rate").alias("hit_rate"))
+    pooled = hit_rate(outcomes.where(is_pooled), scope=F.lit("pooled"))
+    return union_all([per_fold, mean, pooled]).select("scope", "n_eligible", "n_hits", "hit_rate")
 
 
 def hit_rate_by_segment(scored: DataFrame, dimensions: Mapping[str, str] = SEGMENT_DIMENSIONS) -> DataFrame:
@@ -140,7 +154,6 @@ def compare_with_cheapest(scored: DataFrame) -> DataFrame:
     def rank_both_ways(groups: Groups, offers: DataFrame) -> DataFrame:
         return groups.rank(groups.rank(offers, best_score_first(), "model_rank"), cheapest_first(), "cheapest_rank")
 
-    chosen = F.when(F.col(c.LABEL) == 1, F.col(c.ID))
     model_hit, cheapest_hit = is_hit("model_rank"), is_hit("cheapest_rank")
     outcome = (
         F.when(model_hit & cheapest_hit, "both")
@@ -154,7 +167,7 @@ def compare_with_cheapest(scored: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_offers"),
             chosen_id().alias("chosen_id"),
-            *(F.min_by(rank, chosen).cast("int").alias(rank) for rank in ("model_rank", "cheapest_rank")),
+            *(_of_chosen(rank).cast("int").alias(rank) for rank in ("model_rank", "cheapest_rank")),
         )
         .where(is_eligible() & F.isnotnull(c.SEARCH))
         .withColumn("outcome", outcome)
@@ -183,3 +196,8 @@ def hit_rate_intervals(comparison: DataFrame, confidence: float = 0.95) -> DataF
 
     rows = F.array(row("model", model, 0.0), row("cheapest", cheapest, 0.0), row("difference", model - cheapest, -1.0))
     return comparison.agg(rows.alias("_rows")).select(F.inline("_rows"))
+
+
+def _of_chosen(name: str) -> Column:
+    """The aggregate that picks the chosen offer's value of a column."""
+    return F.min_by(name, F.when(F.col(c.LABEL) == 1, F.col(c.ID)))

@@ -13,8 +13,6 @@ from farerank.functions.times import parse_local_time, parse_utc_offset
 from farerank.operators.frames import columns_of_type, named, present
 from farerank.operators.profiling import COLUMN_NAME, profile_columns
 
-OFFSET_SUFFIX = "_offset"
-
 # Stands for text that is not a number.
 UNREADABLE = -1.0
 
@@ -27,15 +25,15 @@ def parse_offers(offers: DataFrame) -> DataFrame:
     return offers.withColumns(_parsed(offers, (*c.TIMES, *c.DURATIONS)))
 
 
-def normalise_timestamps(offers: DataFrame, names: Sequence[str] = c.TIMES) -> DataFrame:
+def normalise_timestamps(offers: DataFrame) -> DataFrame:
     """Parse the time columns, keeping the UTC offset of each text column in ``<name>_offset`` right after it."""
-    times = _times(offers, names)
+    times = _times(offers, c.TIMES)
     text = columns_of_type(offers, T.StringType)
     output = {}
     for name in offers.columns:
         output[name] = times.get(name, F.col(name))
         if name in times and name in text:
-            output[name + OFFSET_SUFFIX] = parse_utc_offset(F.col(name))
+            output[c.OFFSETS[name]] = parse_utc_offset(F.col(name))
     return offers.select(*named(output))
 
 

@@ -14,8 +14,8 @@ from farerank import columns as c
 from farerank.operators import missing, pruning
 from farerank.operators.encoding import CategoryEncoder, DepartureFrequency, ValueNumbers
 from farerank.operators.features import add_offer_features, add_trip_features, holiday_days
-from farerank.operators.frames import columns_of_type, numeric_columns, present
-from farerank.operators.parsing import coerce_numeric
+from farerank.operators.frames import columns_of_type, numeric_columns, present, require_columns
+from farerank.operators.parsing import coerce_numeric, normalise_timestamps
 from farerank.operators.schema import align_to, feature_columns
 from farerank.sources import storage
 
@@ -91,6 +91,7 @@ class Preprocessor:
     """Parses offers, derives all features, flags and fills what is missing, and drops the listed columns.
 
     Attributes:
+        inputs: The raw columns, besides the label. Others are ignored, since they would change what features mean.
         holidays: Public holidays, in days since 1970-01-01.
         binary: Numeric inputs that held only 0 and 1 in training, so that a null means 0.
         flagged: Columns that had a missing value in training, and so get a flag.
@@ -98,6 +99,7 @@ class Preprocessor:
         dropped: Columns to leave out. Their flags stay unless they are listed too.
     """
 
+    inputs: list[str]
     holidays: list[int]
     binary: list[str]
     flagged: list[str]
@@ -109,8 +111,14 @@ class Preprocessor:
         cls, train: DataFrame, calendar: DataFrame | None = None, drop: Collection[str] = UNINFORMATIVE_COLUMNS
     ) -> tuple["Preprocessor", DataFrame]:
         """Fit to the training offers and return them preprocessed, backed by a stored table."""
-        inputs = train.select(*columns_of_type(train, T.NumericType, excluding=KEYS))
-        draft = cls(holiday_days(calendar), missing.binary_columns(inputs), [], missing.DEFAULT_FILLS, list(drop))
+        draft = cls(
+            inputs=[name for name in train.columns if name != c.LABEL],
+            holidays=holiday_days(calendar),
+            binary=missing.binary_columns(train.select(*columns_of_type(train, T.NumericType, excluding=KEYS))),
+            flagged=[],
+            fills=missing.DEFAULT_FILLS,
+            dropped=list(drop),
+        )
         derived = draft._derive(train)
         nullable = [field.name for field in derived.schema if field.nullable and field.name not in KEYS]
         stored = storage.materialise(derived, "features")
@@ -119,11 +127,15 @@ class Preprocessor:
 
     def transform(self, offers: DataFrame) -> DataFrame:
         """Preprocess any offers. A row depends only on the offers of its own search."""
-        return self._finish(self._derive(offers), offers.columns)
+        require_columns(offers, self.inputs, "the offers")
+        loaded = [name for name in offers.columns if name in self.inputs or name == c.LABEL]
+        return self._finish(self._derive(offers.select(*loaded)), loaded)
 
     def _derive(self, offers: DataFrame) -> DataFrame:
         filled = missing.impute(missing.fill_categories(offers), dict.fromkeys(self.binary, 0), flagged=())
-        return add_trip_features(add_offer_features(filled), self.holidays)
+        # Offsets matter only for the lead time, and only if the request can have one too.
+        timed = normalise_timestamps(filled) if c.REQUEST_TIME in columns_of_type(filled, T.StringType) else filled
+        return add_trip_features(add_offer_features(timed), self.holidays).drop(*c.OFFSETS.values())
 
     def _finish(self, derived: DataFrame, loaded: list[str]) -> DataFrame:
         """Impute and order the columns. Of two correlated columns, pruning will keep the earlier."""

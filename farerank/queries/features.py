@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farerank import columns as c
 from farerank.functions import features as blocks
-from farerank.operators.features import add_offer_features, add_trip_features, holiday_days
+from farerank.operators.features import add_offer_features, add_trip_features, holiday_days, offer_feature_inputs
 from farerank.operators.frames import named, present
 from farerank.operators.parsing import parse_offers
 from farerank.operators.search_features import by_duration, by_price, compare_within_search
@@ -13,7 +13,8 @@ from farerank.sources.tables import Tables
 
 def offer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All price, duration, itinerary, loyalty and time-of-day features, on their own and within the search."""
-    offers = Tables(spark, data_dir).train_offers
+    stored = Tables(spark, data_dir).train_offers
+    offers = stored.select(*offer_feature_inputs(stored))
     featured = add_offer_features(offers)
     return featured.select(c.ID, c.SEARCH, *present(offers, c.DURATIONS), *featured.columns[len(offers.columns) :])
 

@@ -32,10 +32,16 @@ def scan_scoring_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_searches(
-    spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = sampling.DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fraction: float = 0.5,
+    seed: int = sampling.DEFAULT_SEED,
 ) -> DataFrame:
-    """Which searches of each table a seeded sample of whole searches keeps."""
+    """Which searches of each table a seeded sample keeps. Both sampled tables go to ``output_dir``, if given."""
     tables = Tables(spark, data_dir)
+    if output_dir:
+        tables.write_offers(output_dir, lambda offers: sampling.sample_searches(offers, fraction, seed))
     sides = (tables.train_offers, tables.scoring_offers)
     return stack_sides(*(sampling.sampling_report(side, fraction, seed) for side in sides))
 

@@ -1,4 +1,7 @@
-"""Column statistics of the offer tables, and the pruning that they justify."""
+"""Column statistics of the offer tables, and the pruning that they justify.
+
+Given an ``output_dir``, a pruning job also writes both offer tables there without the dropped columns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,16 +12,25 @@ from farerank.operators.search_features import by_price, compare_within_search
 from farerank.sources.tables import Tables
 
 
-def prune_low_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_low_variance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The number of distinct values of each training column, and which are dropped for having only one."""
-    train = Tables(spark, data_dir).train_offers
-    return pruning.prune_low_variance(train, train.drop(c.ID, c.SEARCH, c.LABEL).columns).report
+    tables = Tables(spark, data_dir)
+    train = tables.train_offers
+    return _apply(pruning.prune_low_variance(train, train.drop(c.ID, c.SEARCH, c.LABEL).columns), tables, output_dir)
 
 
-def prune_correlated_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_correlated_pair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether taxes are dropped for saying the same as the price's distance from its search's median."""
-    prices = Tables(spark, data_dir).train_offers.select(c.ID, c.SEARCH, c.PRICE, c.TAXES)
-    return pruning.prune_taxes(compare_within_search(prices, by_price)).report
+    tables = Tables(spark, data_dir)
+    prices = tables.train_offers.select(c.ID, c.SEARCH, c.PRICE, c.TAXES)
+    return _apply(pruning.prune_taxes(compare_within_search(prices, by_price)), tables, output_dir)
+
+
+def prune_correlated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which numeric columns are dropped for nearly repeating an earlier one, and which one that is."""
+    tables = Tables(spark, data_dir)
+    train = tables.train_offers
+    return _apply(pruning.prune_correlated(train, numeric_columns(train, excluding=c.IDENTIFIERS)), tables, output_dir)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +39,6 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_matrix(train, numeric_columns(train, excluding=c.IDENTIFIERS))
 
 
-def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which numeric columns are dropped for nearly repeating an earlier one, and which one that is."""
-    train = Tables(spark, data_dir).train_offers
-    return pruning.prune_correlated(train, numeric_columns(train, excluding=c.IDENTIFIERS)).report
-
-
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null share, mean and spread of each numeric column in training and in scoring."""
     tables = Tables(spark, data_dir)
@@ -53,3 +59,9 @@ def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_route_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the low, typical and high price of every route."""
     return profiling.route_price_quantiles(Tables(spark, data_dir).train_offers)
+
+
+def _apply(decision: pruning.Pruning, tables: Tables, output_dir: str | None) -> DataFrame:
+    if output_dir:
+        tables.write_offers(output_dir, decision.transform)
+    return decision.report

@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 from farerank import columns as c
 from farerank.learning import gradients, linear
 from farerank.learning.params import RankerParams
-from farerank.operators import metrics
 from farerank.operators.frames import small_table, stack_sides
+from farerank.operators.sampling import DEFAULT_FOLDS
 from farerank.operators.scores import rank_by_score
 from farerank.plans import ranking, selection
 from farerank.plans.backtest import backtest
 from farerank.plans.cross_validation import cross_validate, resume_cross_validation, train_on_one_split
-from farerank.plans.preparation import MatrixLayout, PreparedOffers, Preprocessor, prepare_training
+from farerank.plans.preparation import (
+    DEFAULT_OPTIONS,
+    MatrixLayout,
+    PreparationOptions,
+    PreparedOffers,
+    Preprocessor,
+    prepare_training,
+)
 from farerank.queries.inputs import offer_tables, scored_offers
 from farerank.sources.offers import read_offers
 from farerank.sources.storage import scratch_path
@@ -43,9 +50,17 @@ def prepare_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_sides(layout.transform(train), layout.transform(preprocessor.transform(offers.scoring)))
 
 
-def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feature of the encoded matrix, whether it is kept, constant or a near-duplicate of an earlier one."""
-    return _prepared(spark, data_dir).verdicts
+def clean_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: PreparationOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """For each feature of the encoded matrix, whether it is kept, constant or a near-duplicate of an earlier one.
+
+    The training and scoring matrices of the kept features go to ``output_dir``, if given.
+    """
+    prepared = _prepared(spark, data_dir, options)
+    if output_dir:
+        Tables(spark, data_dir).write_offers(output_dir, prepared.preparation.transform)
+    return prepared.verdicts
 
 
 def train_ranker(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
@@ -79,10 +94,12 @@ def feature_importance(spark: SparkSession, data_dir: str, params: RankerParams
     return validation.feature_importance().drop("n_splits")
 
 
-def cross_validate_ranker(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
-    """Train a ranker per fold, and give each scoring offer their five scores and the mean."""
-    offers = offer_tables(spark, data_dir)
-    model, _ = ranking.fit_ranking_model(offers.train, Tables(spark, data_dir).holiday_calendar, params)
+def cross_validate_ranker(
+    spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN, n_folds: int = DEFAULT_FOLDS
+) -> DataFrame:
+    """Train a ranker per fold, log their HitRate@3, and give each scoring offer their scores and the mean."""
+    offers, calendar = offer_tables(spark, data_dir), Tables(spark, data_dir).holiday_calendar
+    model, _ = ranking.fit_ranking_model(offers.train, calendar, params, n_folds=n_folds)
     return model.score(offers.scoring)
 
 
@@ -123,12 +140,7 @@ def resume_training(
     prepared = _prepared(spark, data_dir)
     store_dir, categorical = store_dir or scratch_path(spark, "folds"), prepared.preparation.categorical
     resume_cross_validation(prepared.matrix, store_dir, params, categorical=categorical, max_new_folds=2)
-    validation = resume_cross_validation(prepared.matrix, store_dir, params, categorical=categorical)
-
-    outcomes = metrics.outcomes_from_scores(validation.out_of_fold_scores(), keys=(c.SEARCH, c.FOLD))
-    report = metrics.hit_rate(outcomes, by=[c.FOLD], n_offers=F.sum("n_offers"))
-    reused = F.col(c.FOLD).isin(list(validation.reused_folds)).alias("reused")
-    return report.select(c.FOLD, reused, "n_offers", "n_eligible", "n_hits", "hit_rate")
+    return resume_cross_validation(prepared.matrix, store_dir, params, categorical=categorical).measure_folds()
 
 
 def tune_ranker(
@@ -168,6 +180,6 @@ def linear_ranker_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "feature string, weight double, n_pairs bigint")
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> PreparedOffers:
+def _prepared(spark: SparkSession, data_dir: str, options: PreparationOptions = DEFAULT_OPTIONS) -> PreparedOffers:
     tables = Tables(spark, data_dir)
-    return prepare_training(read_offers(spark, tables.path("train_offers")), tables.holiday_calendar)
+    return prepare_training(read_offers(spark, tables.path("train_offers")), tables.holiday_calendar, options)

@@ -7,6 +7,9 @@ so nothing that a job depends on is lost with an executor.
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
 
 _scratch_folders: dict[str, str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def unique_path(folder: str, label: str) -> str:
@@ -33,10 +37,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return unique_path(_scratch_folders[application], label)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialise` writes inside the block when it ends, so that none pile up."""
+    folder = scratch_path(spark, "short-lived")
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        files, own_folder = _locate(spark, folder)
+        files.delete(own_folder, True)
+
+
 def materialise(table: DataFrame, label: str) -> DataFrame:
     """Write ``table`` to scratch storage and read it back, so that later steps need not compute it again."""
     spark = table.sparkSession
-    path = scratch_path(spark, label)
+    folder = _short_lived_folder.get()
+    path = unique_path(folder, label) if folder else scratch_path(spark, label)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 

@@ -1,5 +1,6 @@
 """The input tables of a data folder. Each is ``<name>.parquet``: one Parquet file or a folder of them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -57,6 +58,12 @@ class Tables:
         """The table with its stored schema."""
         return self.spark.read.parquet(self.path(name))
 
+    def write_offers(self, folder: str, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Write both offer tables, transformed, to another data folder. Fails if they are already there."""
+        target = Tables(self.spark, folder)
+        transform(self.train_offers).write.parquet(target.path("train_offers"))
+        transform(self.scoring_offers).write.parquet(target.path("scoring_offers"))
+
     def stream(self, name: str, schema: T.StructType) -> DataFrame:
         """The table as a stream of its files."""
         # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.

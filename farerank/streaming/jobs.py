@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farerank.sources.storage import short_lived_tables
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -44,4 +46,9 @@ def start_batches(
     stream: DataFrame, store: Callable[[DataFrame, int], object], folder: str, interval: str | None
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``store``, along with the batch's number."""
-    return start(stream.writeStream.outputMode("update").foreachBatch(store), f"{folder}/checkpoint", interval)
+
+    def process(batch: DataFrame, number: int) -> None:
+        with short_lived_tables(batch.sparkSession):
+            store(batch, number)
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(process), f"{folder}/checkpoint", interval)

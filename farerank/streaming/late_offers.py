@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farerank import columns as c
 from farerank.operators.search_features import by_price, compare_within_search
 from farerank.sources.keyed_table import KeyedTable
+from farerank.sources.storage import short_lived_tables
 
 PRICE_FEATURES = (
     "Id bigint, ranker_id string, totalPrice double, group_size bigint, price_rank int, price_from_median double, "
@@ -29,9 +30,10 @@ def merge_offers(table: KeyedTable, batch: DataFrame) -> None:
     repriced, but it stays in its search.
     """
     arrived = batch.select(*_INPUTS)
-    stored = table.read(matching=arrived.select(c.SEARCH)).select(*_INPUTS)
-    offers = stored.join(arrived, c.ID, "left_anti").unionByName(arrived)
-    table.upsert(compare_within_search(offers, by_price), table.next_version())
+    with short_lived_tables(batch.sparkSession):
+        stored = table.read(matching=arrived.select(c.SEARCH)).select(*_INPUTS)
+        offers = stored.join(arrived, c.ID, "left_anti").unionByName(arrived)
+        table.upsert(compare_within_search(offers, by_price), table.next_version())
 
 
 def backfill(table: KeyedTable, offers: DataFrame, n_batches: int) -> None:

@@ -57,6 +57,12 @@ def test_hubs_tie_by_name(spark):
     assert values(flagged, "dep_freq", "dep_is_hub") == [(1, 1), (1, 0), (2, 1), (1, 0), (1, 0)]
 
 
+def test_hubs_from_shared_counts_are_departure_airports(spark):
+    train = numbered(spark, f"{AIRPORT}, carrier string", ("A", "SU"), ("A", "SU"), ("B", "SU"))
+    counts = FrequencyEncoder.fit(train, [c.OUTBOUND_AIRPORT, "carrier"]).counts
+    assert DepartureFrequency.fit(train, n_hubs=1, counts=counts).hubs == ("A",)
+
+
 def test_a_saved_encoder_encodes_alike(spark, tmp_path):
     train = numbered(spark, f"{AIRPORT}, kind string", ("A", "x"), ("A", "y"), ("B", None))
     encoder = CategoryEncoder.fit(train)

@@ -8,6 +8,8 @@ import pytest
 
 from farerank.operators import pruning
 from farerank.operators.correlation import correlation_matrix
+from farerank.queries.statistics import prune_low_variance
+from farerank.sources.tables import Tables
 from tests.support import assert_same_rows, numbered, session_settings, values
 
 
@@ -76,3 +78,12 @@ def test_a_dropped_column_still_drops_later_ones(spark):
 def test_taxes_go_only_above_the_threshold(spark, taxes, threshold, dropped):
     table = table_of(spark, taxes=taxes, price_from_median=[10, 20, 30])
     assert pruning.prune_taxes(table, threshold).dropped == dropped
+
+
+def test_both_tables_are_written_without_the_dropped_columns(spark, odd_data, tmp_path):
+    report = prune_low_variance(spark, odd_data, str(tmp_path))
+    dropped = values(report.where("dropped"), "column_name", by="column_name")
+    assert dropped == ["pricingInfo_passengerCount"]
+    for name in ("train_offers", "scoring_offers"):
+        stored, written = (Tables(spark, folder).read(name) for folder in (odd_data, str(tmp_path)))
+        assert (written.columns, written.count()) == (stored.drop(*dropped).columns, stored.count())

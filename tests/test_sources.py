@@ -62,3 +62,12 @@ def test_only_complete_folders_are_found(spark, tmp_path):
     assert storage.last_complete(spark, folder, "fold-1") is None
     storage.mark_complete(spark, finished)
     assert storage.last_complete(spark, folder, "fold-1") == finished
+
+
+def test_short_lived_tables_go_and_others_stay(spark):
+    lasting = storage.materialise(spark.range(3), "numbers")
+    with storage.short_lived_tables(spark):
+        folder = storage.materialise(lasting, "copy").inputFiles()[0].rpartition("/")[0]
+        assert storage.is_complete(spark, folder)
+    assert storage.list_names(spark, folder) == []
+    assert lasting.count() == 3
