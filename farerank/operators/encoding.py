@@ -63,7 +63,8 @@ def category_statistics(train: DataFrame, scoring: DataFrame | None, names: Sequ
 def vocabulary(statistics: DataFrame) -> DataFrame:
     """Number each column's values from 0 in order of first appearance, all training values first."""
     unseen = F.col("n_train") == 0
-    return rank_within(statistics, [COLUMN_NAME], Order(unseen, tie_break="first_id"), "_position").select(
+    stored = materialise(statistics, "categories")
+    return rank_within(stored, [COLUMN_NAME], Order(unseen, tie_break="first_id"), "_position").select(
         COLUMN_NAME,
         VALUE,
         (F.col("_position") - 1).cast("int").alias("code"),

@@ -22,13 +22,15 @@ FIELD_BYTES = 8
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The size of each row of a table of numbers, text, binary values and arrays of numbers."""
+    """The size of each row of a table of numbers, text, binary values and arrays of numbers or numeric structs."""
     sizes = [F.lit(FIELD_BYTES * (len(table.columns) + 1)).cast("bigint")]
     for field in table.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
         elif isinstance(field.dataType, T.ArrayType):
-            sizes.append(FIELD_BYTES * F.coalesce(F.array_size(field.name), F.lit(0)))
+            element = field.dataType.elementType
+            element_bytes = FIELD_BYTES * (len(element) + 2 if isinstance(element, T.StructType) else 1)
+            sizes.append(element_bytes * F.coalesce(F.array_size(field.name), F.lit(0)))
     return total(sizes)
 
 

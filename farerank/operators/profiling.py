@@ -18,8 +18,11 @@ HIGH_CARDINALITY = 50
 # Distinct-count sketches have 2 ** SKETCH_BITS buckets, for a standard error below 1%.
 SKETCH_BITS = 15
 
-# Quantile sketches misplace a value by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 1000
+# Quantile sketches keep this many values per level, and misplace a quantile by less than 0.1% of the rows.
+QUANTILE_SKETCH_SIZE = 4096
+
+# Sketches are merged in this many shards first, so that no task has to read the sketches of all other tasks.
+SKETCH_SHARDS = 512
 
 
 def profile_columns(
@@ -65,36 +68,42 @@ def distinct_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
 def approximate_cardinality(table: DataFrame, threshold: int = HIGH_CARDINALITY) -> DataFrame:
     """The number of values of every column and an estimate of how many are distinct, without shuffling them."""
 
-    def statistics(name: str) -> dict[str, Column]:
+    def sketch(name: str) -> Column:
         # Hashing first lets the sketch take every type, and the empty string, which it would skip.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
-        return {"n_values": F.count(name), "approx_distinct": estimate}
+        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
+        return F.struct(F.count(name).alias("n"), F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch")).alias(name)
+
+    def merged(name: str) -> dict[str, Column]:
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"]))
+        return {"n_values": F.coalesce(F.sum(F.col(name)["n"]), F.lit(0)), "approx_distinct": estimate}
 
-    profile = profile_columns(nullify_non_finite(table), table.columns, statistics)
+    shards = nullify_non_finite(table).groupBy(_shard()).agg(*map(sketch, table.columns))
+    profile = profile_columns(shards, table.columns, merged)
     return profile.withColumn("is_high_cardinality", F.col("approx_distinct") > threshold)
 
 
 def quantile_cuts(table: DataFrame, names: Sequence[str], n_bins: int) -> DataFrame:
     """The ``n_bins - 1`` values that split each numeric column into bins of about equal size."""
-    levels = F.lit([cut / n_bins for cut in range(1, n_bins)])
-    profile = profile_columns(
-        as_numbers(table, names),
-        names,
-        lambda name: {"n_values": F.count(name), "_cuts": F.percentile_approx(name, levels, QUANTILE_ACCURACY)},
-    )
-    cuts = profile.select(COLUMN_NAME, "n_values", F.posexplode("_cuts").alias("_index", "cut_value"))
+
+    def merged(name: str) -> dict[str, Column]:
+        n_values, cuts = _count_and_quantiles(name, [cut / n_bins for cut in range(1, n_bins)])
+        return {"n_values": n_values, "_cuts": cuts}
+
+    shards = as_numbers(table, names).groupBy(_shard()).agg(*map(_quantile_sketch, names))
+    cuts = profile_columns(shards, names, merged).select("*", F.posexplode("_cuts").alias("_index", "cut_value"))
     return cuts.select(COLUMN_NAME, (F.col("_index") + 1).alias("cut_no"), "n_values", "cut_value")
 
 
 def route_price_quantiles(offers: DataFrame, percentiles: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Approximate price percentiles of every route. Tasks shuffle a sketch per route, never the prices."""
-    levels = [percentile / 100 for percentile in percentiles]
+    n_prices, prices = _count_and_quantiles(c.PRICE, [percentile / 100 for percentile in percentiles])
     return (
         offers.select(c.ROUTE, as_number(c.PRICE).alias(c.PRICE))
         .dropna()
+        .groupBy(c.ROUTE, _shard())
+        .agg(_quantile_sketch(c.PRICE))
         .groupBy(c.ROUTE)
-        .agg(F.count("*").alias("n_prices"), F.percentile_approx(c.PRICE, levels, QUANTILE_ACCURACY).alias("_prices"))
+        .agg(n_prices.alias("n_prices"), prices.alias("_prices"))
         .select(c.ROUTE, "n_prices", *(F.col("_prices")[i].alias(f"p{p}") for i, p in enumerate(percentiles)))
     )
 
@@ -119,6 +128,21 @@ def numeric_drift(train: DataFrame, scoring: DataFrame) -> DataFrame:
     return summary(TRAIN, train).join(summary(SCORING, scoring), COLUMN_NAME)
 
 
+def _shard() -> Column:
+    return (F.spark_partition_id() % SKETCH_SHARDS).alias("_shard")
+
+
+def _quantile_sketch(name: str) -> Column:
+    return F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name)
+
+
+def _count_and_quantiles(sketches: str, levels: list[float]) -> tuple[Column, Column]:
+    """Aggregates over a column of sketches: the exact number of values, and their quantiles if there are any."""
+    merged = F.kll_merge_agg_double(sketches, QUANTILE_SKETCH_SIZE)
+    n_values = F.kll_sketch_get_n_double(merged)
+    return n_values, F.when(n_values > 0, F.kll_sketch_get_quantile_double(merged, F.lit(levels)))
+
+
 def _comparable_type(stored: T.DataType) -> str:
     """The cheapest of three common types that tells all values of ``stored`` apart."""
     if isinstance(stored, (T.IntegralType, T.BooleanType)):

@@ -43,7 +43,7 @@ def search_folds(offers: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
     largest_first = Order(F.col("n_offers"), descending=True, tie_break=c.SEARCH)
     turn = (F.col("_position") - 1) % (2 * n_folds)
     fold = F.least(turn + 1, 2 * n_folds - turn).cast("int")
-    numbered = number_rows(_searches(offers), largest_first, "_position")
+    numbered = number_rows(_stored_searches(offers), largest_first, "_position")
     return numbered.select(c.SEARCH, "n_offers", fold.alias(c.FOLD))
 
 
@@ -52,12 +52,9 @@ def assign_folds(offers: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
     return Lookup.of(search_folds(offers, n_folds)).join(offers, [c.SEARCH])
 
 
-def _searches(offers: DataFrame) -> DataFrame:
-    return offers.where(F.isnotnull(c.SEARCH)).groupBy(c.SEARCH).agg(F.count("*").alias("n_offers"))
-
-
 def _stored_searches(offers: DataFrame) -> DataFrame:
-    return materialise(_searches(offers), "searches")
+    searches = offers.where(F.isnotnull(c.SEARCH)).groupBy(c.SEARCH).agg(F.count("*").alias("n_offers"))
+    return materialise(searches, "searches")
 
 
 def _draw(searches: DataFrame, fraction: float, seed: int) -> tuple[Column, int]:
