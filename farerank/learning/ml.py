@@ -1,7 +1,7 @@
 """The ranker and its metric as ``pyspark.ml`` components, for use in a ``Pipeline`` or a ``CrossValidator``.
 
-Give ``CrossValidator`` a ``foldCol`` made from :func:`farerank.operators.sampling.assign_folds`: its own random
-folds would split searches.
+The random folds of ``CrossValidator`` would split searches. Give it ``foldCol="fold"`` instead, with the folds of
+:func:`farerank.operators.sampling.assign_folds` counted from 0.
 """
 
 from dataclasses import replace

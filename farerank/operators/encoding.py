@@ -1,7 +1,7 @@
 """Making text features numeric.
 
-All columns are counted in one shuffle, and what is learned stays in a table. A column may have any number of
-distinct values. By its measured size, its part of that table becomes a map literal, a broadcast or a shuffle join.
+What an encoder learns stays in a table, so a column may have any number of distinct values. By its measured size, its
+part of that table becomes a map literal, a broadcast or a shuffle join.
 """
 
 import json
@@ -9,22 +9,19 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farerank import columns as c
 from farerank import settings
 from farerank.functions.numbers import flag
-from farerank.operators.frames import SCORING, TRAIN, columns_of_type, present, stack_sides
-from farerank.operators.groups import Order, rank_within
+from farerank.operators.categories import N_HUBS, VALUE, category_counts, category_statistics, vocabulary
+from farerank.operators.frames import columns_of_type, present
 from farerank.operators.lookups import Lookup, row_bytes
-from farerank.operators.profiling import COLUMN_NAME, HIGH_CARDINALITY, profile_columns
+from farerank.operators.profiling import COLUMN_NAME, HIGH_CARDINALITY
 from farerank.sources.storage import materialise, read_json, write_json
 
-VALUE = "value"
-N_HUBS = 10
-
 # The code of null, and of any value that the vocabulary lacks.
 NO_CODE = -1
 
@@ -33,84 +30,6 @@ MAX_INLINE_VALUES = 512
 MAX_INLINE_BYTES = 128 * 1024
 
 
-def category_cells(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``column_name`` and ``value`` per non-null cell of the named columns, batch or streaming."""
-    cells = [F.struct(F.lit(name).alias(COLUMN_NAME), F.col(name).cast("string").alias(VALUE)) for name in names]
-    typed_cells = F.array(*cells).cast(f"array<struct<{COLUMN_NAME}: string, {VALUE}: string>>")
-    return table.select(*keep, F.inline(typed_cells)).where(F.isnotnull(VALUE))
-
-
-def category_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The ``n_rows`` of every non-null value of the named columns, batch or streaming."""
-    return category_cells(table, names).groupBy(COLUMN_NAME, VALUE).agg(F.count("*").alias("n_rows"))
-
-
-def category_statistics(train: DataFrame, scoring: DataFrame | None, names: Sequence[str]) -> DataFrame:
-    """For every non-null value of the named columns, its row count on either side and where it first appears."""
-    sides = [None if table is None else table.select(c.ID, *present(table, names)) for table in (train, scoring)]
-    in_train = F.col(c.SIDE) == TRAIN
-    return (
-        category_cells(stack_sides(*sides), names, keep=[c.SIDE, c.ID])
-        .groupBy(COLUMN_NAME, VALUE)
-        .agg(
-            F.count_if(in_train).alias("n_train"),
-            F.count_if(~in_train).alias("n_scoring"),
-            F.coalesce(F.min(F.when(in_train, F.col(c.ID))), F.min(c.ID)).alias("first_id"),
-        )
-    )
-
-
-def vocabulary(statistics: DataFrame) -> DataFrame:
-    """Number each column's values from 0 in order of first appearance, all training values first."""
-    unseen = F.col("n_train") == 0
-    stored = materialise(statistics, "categories")
-    return rank_within(stored, [COLUMN_NAME], Order(unseen, tie_break="first_id"), "_position").select(
-        COLUMN_NAME,
-        VALUE,
-        (F.col("_position") - 1).cast("int").alias("code"),
-        F.when(unseen, SCORING).otherwise(TRAIN).alias("first_side"),
-        "first_id",
-    )
-
-
-def category_drift(train: DataFrame, scoring: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per column, how much of the scoring table training never saw, and the total variation between the two."""
-    statistics = materialise(category_statistics(train, scoring, names), "categories")
-    n_train, n_scoring = F.col("n_train"), F.col("n_scoring")
-    totals = statistics.groupBy(COLUMN_NAME).agg(F.sum(n_train).alias("_train"), F.sum(n_scoring).alias("_scoring"))
-    gap = F.abs(F.try_divide(n_train, "_train") - F.try_divide(n_scoring, "_scoring"))
-
-    def measures(name: str) -> dict[str, Column]:
-        own = F.col(COLUMN_NAME) == name
-        return {
-            "n_train_values": F.count_if(own & (n_train > 0)),
-            "n_scoring_values": F.count_if(own & (n_scoring > 0)),
-            "n_unseen_values": F.count_if(own & (n_train == 0)),
-            "n_unseen_rows": F.coalesce(F.sum(F.when(own & (n_train == 0), n_scoring)), F.lit(0)),
-            "distance": F.sum(F.when(own, gap)) / 2,
-        }
-
-    # The totals have at most one row per name.
-    return profile_columns(statistics.join(F.broadcast(totals), COLUMN_NAME), names, measures)
-
-
-def top_values(table: DataFrame, name: str, n: int = N_HUBS) -> DataFrame:
-    """The ``n`` most frequent non-null values of a column with their ``n_rows`` and ``place``; ties go by value."""
-    order = (F.desc("n_rows"), F.asc(VALUE))
-    counts = table.where(F.isnotnull(name)).groupBy(F.col(name).alias(VALUE)).agg(F.count("*").alias("n_rows"))
-    return counts.orderBy(*order).limit(n).withColumn("place", F.row_number().over(Window.orderBy(*order)))
-
-
-def carriers_present(offers: DataFrame) -> DataFrame:
-    """Every carrier that sells the first flight of a leg, and on which of the two legs it occurs."""
-    legs = {"on_outbound": c.OUTBOUND_CARRIER, "on_return": c.RETURN_CARRIER}
-    return (
-        category_cells(offers, present(offers, legs.values()))
-        .groupBy(F.col(VALUE).alias("carrier"))
-        .agg(*(F.bool_or(F.col(COLUMN_NAME) == name).alias(leg) for leg, name in legs.items()))
-    )
-
-
 @dataclass(frozen=True)
 class ValueNumbers:
     """A stored table of ``column_name``, ``value`` and ``number``, with the extent of each column's part."""
@@ -122,7 +41,12 @@ class ValueNumbers:
     @classmethod
     def of(cls, table: DataFrame, number: str) -> "ValueNumbers":
         """Store and measure the ``number`` that ``table`` gives each value."""
-        stored = materialise(table.select(COLUMN_NAME, VALUE, F.col(number).cast("bigint").alias("number")), "values")
+        return cls.measure(materialise(table, "values"), number)
+
+    @classmethod
+    def measure(cls, table: DataFrame, number: str) -> "ValueNumbers":
+        """Use the ``number`` of a table that is already stored."""
+        stored = table.select(COLUMN_NAME, VALUE, F.col(number).cast("bigint").alias("number"))
         sizes = stored.groupBy(COLUMN_NAME).agg(F.count("*"), F.sum(row_bytes(stored))).collect()
         return cls(stored, {name: n for name, n, _ in sizes}, {name: n_bytes for name, _, n_bytes in sizes})
 
@@ -229,12 +153,15 @@ class CategoryEncoder:
             names = columns_of_type(train, T.StringType, excluding=c.NON_FEATURES)
         if by_frequency is None:
             by_frequency = [name for name in names if name.endswith("_iata") or "Carrier_code" in name]
-        counts = FrequencyEncoder.fit(train, names).counts
+        statistics = category_statistics(train, scoring, names)
+        counts = ValueNumbers.measure(statistics.where(F.col("n_train") > 0), "n_train")
         labelled = [name for name in names if name not in by_frequency and counts.n_values.get(name, 0) <= threshold]
         frequencies = FrequencyEncoder(tuple(name for name in names if name not in labelled), counts)
-        if not labelled:
-            return cls(frequencies, LabelEncoder((), ValueNumbers(counts.table.limit(0), {}, {})))
-        return cls(frequencies, LabelEncoder.fit(train, scoring, labelled))
+        if labelled:
+            codes = ValueNumbers.of(vocabulary(statistics.where(F.col(COLUMN_NAME).isin(labelled))), "code")
+        else:
+            codes = ValueNumbers(counts.table.limit(0), {}, {})
+        return cls(frequencies, LabelEncoder(tuple(labelled), codes))
 
     @property
     def categorical(self) -> tuple[str, ...]:

@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from farerank import columns as c
 from farerank.functions.numbers import as_number, finite, flag, is_one
-from farerank.operators.frames import columns_of_type, numeric_columns, present
-from farerank.operators.profiling import as_numbers, nullify_non_finite, profile_columns
+from farerank.operators.frames import as_numbers, columns_of_type, nullify_non_finite, numeric_columns, present
+from farerank.operators.profiling import profile_columns
 
 FLAG_SUFFIX = "_missing"
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farerank import columns as c
-from farerank.functions.numbers import as_number, finite
-from farerank.operators.frames import SCORING, TRAIN, columns_of_type, named, numeric_columns
+from farerank.functions.numbers import as_number
+from farerank.operators.frames import SCORING, TRAIN, as_numbers, named, nullify_non_finite, numeric_columns
 
 COLUMN_NAME = "column_name"
 
@@ -36,16 +36,6 @@ def profile_columns(
     return table.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
 
 
-def nullify_non_finite(table: DataFrame) -> DataFrame:
-    """Turn NaN and infinities into null in every floating-point column."""
-    return table.withColumns({name: finite(name) for name in columns_of_type(table, T.DoubleType, T.FloatType)})
-
-
-def as_numbers(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Just the named numeric or boolean columns, as finite doubles."""
-    return table.select(*(as_number(name).alias(name) for name in names))
-
-
 def distinct_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """The exact ``n_distinct`` of each column, counting null as a value if it occurs."""
     types = {field.name: field.dataType for field in table.schema}

@@ -48,8 +48,8 @@ def search_folds(offers: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
 
 
 def assign_folds(offers: DataFrame, n_folds: int = DEFAULT_FOLDS) -> DataFrame:
-    """Append the ``n_offers`` and ``fold`` of each offer's search, as given by :func:`search_folds`."""
-    return Lookup.of(search_folds(offers, n_folds)).join(offers, [c.SEARCH])
+    """Set each offer's ``fold`` to that of its search, as given by :func:`search_folds`."""
+    return Lookup.of(search_folds(offers, n_folds).drop("n_offers")).join(offers.drop(c.FOLD), [c.SEARCH])
 
 
 def _stored_searches(offers: DataFrame) -> DataFrame:

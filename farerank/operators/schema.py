@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from farerank import columns as c
 from farerank.functions.numbers import finite
-from farerank.operators.frames import columns_of_type, present, small_table
-from farerank.operators.profiling import COLUMN_NAME, nullify_non_finite, profile_columns
+from farerank.operators.frames import columns_of_type, nullify_non_finite, present, small_table
+from farerank.operators.profiling import COLUMN_NAME, profile_columns
 
 # Narrower types in the order they are tried, with the limits that must strictly enclose a column's values.
 INTEGER_LIMITS = {"tinyint": np.iinfo(np.int8), "smallint": np.iinfo(np.int16), "int": np.iinfo(np.int32)}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farerank import columns as c
-from farerank.operators import encoding
+from farerank.operators import categories, encoding
 from farerank.operators.frames import stack_sides
 from farerank.sources.tables import Tables
 
@@ -15,31 +15,32 @@ TEXT_FEATURES = (*c.AIRPORTS_AND_CARRIERS, c.AIRCRAFT, c.FLIGHT_NUMBER, c.FARE_F
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of training offers per airport and per carrier, for each column that names one."""
-    return encoding.category_counts(Tables(spark, data_dir).train_offers, c.AIRPORTS_AND_CARRIERS)
+    return categories.category_counts(Tables(spark, data_dir).train_offers, c.AIRPORTS_AND_CARRIERS)
 
 
 def top_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten airports from which most training offers depart."""
-    hubs = encoding.top_values(Tables(spark, data_dir).train_offers, c.OUTBOUND_AIRPORT)
+    hubs = categories.top_values(Tables(spark, data_dir).train_offers, c.OUTBOUND_AIRPORT)
     return hubs.toDF("airport", "n_offers", "hub_rank")
 
 
 def carriers_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers that sell the first flight of an outbound or return leg in training."""
-    return encoding.carriers_present(Tables(spark, data_dir).train_offers)
+    return categories.carriers_present(Tables(spark, data_dir).train_offers)
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code of every fare brand and aircraft, in order of first appearance, training before scoring."""
     tables = Tables(spark, data_dir)
-    return encoding.vocabulary(encoding.category_statistics(tables.train_offers, tables.scoring_offers, LABEL_COLUMNS))
+    statistics = categories.category_statistics(tables.train_offers, tables.scoring_offers, LABEL_COLUMNS)
+    return categories.vocabulary(statistics)
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the fare brands, airports and carriers of the scoring offers have moved away from training."""
     tables = Tables(spark, data_dir)
     names = (c.FARE_FAMILY, *c.AIRPORTS_AND_CARRIERS)
-    return encoding.category_drift(tables.train_offers, tables.scoring_offers, names)
+    return categories.category_drift(tables.train_offers, tables.scoring_offers, names)
 
 
 def departure_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

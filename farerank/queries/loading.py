@@ -1,14 +1,17 @@
 """Loading, sampling and auditing the offer tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farerank import columns as c
 from farerank.operators import audits, sampling
 from farerank.operators.frames import stack_sides
+from farerank.operators.lookups import Lookup
 from farerank.operators.schema import NarrowTypes, align_features
 from farerank.queries.inputs import offer_tables
+from farerank.session import run_together
 from farerank.sources.storage import scratch_path
 from farerank.sources.tables import Tables
 
@@ -43,12 +46,14 @@ def sample_searches(
     if output_dir:
         tables.write_offers(output_dir, lambda offers: sampling.sample_searches(offers, fraction, seed))
     sides = (tables.train_offers, tables.scoring_offers)
-    return stack_sides(*(sampling.sampling_report(side, fraction, seed) for side in sides))
+    draws = (partial(sampling.sampling_report, side, fraction, seed) for side in sides)
+    return stack_sides(*run_together(spark, *draws))
 
 
 def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation fold of every training offer. Folds hold whole searches and similar row counts."""
-    return sampling.assign_folds(Tables(spark, data_dir).train_offers.select(c.ID, c.SEARCH))
+    offers = Tables(spark, data_dir).train_offers.select(c.ID, c.SEARCH)
+    return Lookup.of(sampling.search_folds(offers)).join(offers, [c.SEARCH])
 
 
 def align_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from farerank import columns as c
 from farerank.operators.audits import search_sizes
-from farerank.operators.frames import require_columns
-from farerank.operators.profiling import nullify_non_finite
+from farerank.operators.frames import nullify_non_finite, require_columns
 from farerank.operators.sampling import DEFAULT_SEED, sample_searches
 from farerank.sources.schemas import LISTED_TYPES
 

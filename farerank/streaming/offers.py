@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farerank import columns as c
 from farerank.functions.numbers import finite
-from farerank.operators.encoding import VALUE, category_counts
+from farerank.operators.categories import VALUE, category_counts
 from farerank.operators.metrics import is_eligible
 from farerank.operators.parsing import count_unparsed, parse_offers
 from farerank.operators.profiling import COLUMN_NAME
