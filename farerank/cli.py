@@ -1,4 +1,4 @@
-"""The command line: rank offers in one go, fit a model, rank with a saved model, or check a ranking."""
+"""The command line: rank offers in one go, fit a model, rank with it, check a ranking or run any other job."""
 
 import argparse
 import json
@@ -12,6 +12,7 @@ from farerank.learning.params import RankerParams
 from farerank.operators import audits
 from farerank.operators.sampling import DEFAULT_FOLDS, DEFAULT_SEED, sample_searches
 from farerank.plans import ranking
+from farerank.queries import catalog
 from farerank.session import build_session
 from farerank.sources.offers import read_offers
 from farerank.sources.rankings import write_ranking
@@ -24,7 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.DEBUG if options.verbose else logging.INFO)
-    return options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+    spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
+    return options.run(spark, options)
 
 
 def _rank(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -70,6 +72,15 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1 if n_searches or n_offers else 0
 
 
+def _job(spark: SparkSession, options: argparse.Namespace) -> int:
+    result = catalog.jobs()[options.name](spark, options.data, **options.arguments)
+    if options.result:
+        result.write.parquet(options.result)
+    else:
+        result.show(truncate=False)
+    return 0
+
+
 def _params(text: str) -> RankerParams:
     try:
         return RankerParams(**json.loads(text))
@@ -77,6 +88,11 @@ def _params(text: str) -> RankerParams:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     training, scoring, output, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     training.add_argument("--train", required=True, help="Parquet table of labelled offers")
@@ -94,6 +110,9 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="farerank", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting; repeatable"
+    )
     parser.add_argument("--verbose", action="store_true", help="log the held-out hits after every tree")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -105,4 +124,10 @@ def _parser() -> argparse.ArgumentParser:
     check = commands.add_parser("check", parents=[scoring], help="verify a ranking; exits with 1 if it is faulty")
     check.add_argument("--ranking", required=True, help="Parquet table of Id, ranker_id and selected")
     check.set_defaults(run=_check)
+    job = commands.add_parser("job", help="run a ready-made job on a folder of tables")
+    job.add_argument("name", choices=catalog.jobs(), metavar="name", help="one of: %(choices)s")
+    job.add_argument("--data", required=True, help="folder of Parquet tables")
+    job.add_argument("--arguments", type=json.loads, default="{}", help='further arguments, as in {"output_dir": "x"}')
+    job.add_argument("--result", help="write the result to this new Parquet table instead of showing its first rows")
+    job.set_defaults(run=_job)
     return parser

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farerank import columns as c
 from farerank.operators import categories, encoding
 from farerank.operators.frames import stack_sides
+from farerank.queries.inputs import open_folder
 from farerank.sources.tables import Tables
 
 LABEL_COLUMNS = (c.FARE_FAMILY, c.AIRCRAFT)
@@ -15,58 +16,58 @@ TEXT_FEATURES = (*c.AIRPORTS_AND_CARRIERS, c.AIRCRAFT, c.FLIGHT_NUMBER, c.FARE_F
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of training offers per airport and per carrier, for each column that names one."""
-    return categories.category_counts(Tables(spark, data_dir).train_offers, c.AIRPORTS_AND_CARRIERS)
+    return categories.category_counts(open_folder(spark, data_dir).train_offers, c.AIRPORTS_AND_CARRIERS)
 
 
 def top_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten airports from which most training offers depart."""
-    hubs = categories.top_values(Tables(spark, data_dir).train_offers, c.OUTBOUND_AIRPORT)
+    hubs = categories.top_values(open_folder(spark, data_dir).train_offers, c.OUTBOUND_AIRPORT)
     return hubs.toDF("airport", "n_offers", "hub_rank")
 
 
 def carriers_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers that sell the first flight of an outbound or return leg in training."""
-    return categories.carriers_present(Tables(spark, data_dir).train_offers)
+    return categories.carriers_present(open_folder(spark, data_dir).train_offers)
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code of every fare brand and aircraft, in order of first appearance, training before scoring."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     statistics = categories.category_statistics(tables.train_offers, tables.scoring_offers, LABEL_COLUMNS)
     return categories.vocabulary(statistics)
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the fare brands, airports and carriers of the scoring offers have moved away from training."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     names = (c.FARE_FAMILY, *c.AIRPORTS_AND_CARRIERS)
     return categories.category_drift(tables.train_offers, tables.scoring_offers, names)
 
 
 def departure_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the offers of both tables, how busy the departure airport is in training and whether it is a hub."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     departures = encoding.DepartureFrequency.fit(tables.train_offers)
     return departures.transform(_both_sides(tables, [c.OUTBOUND_AIRPORT])).drop(c.OUTBOUND_AIRPORT)
 
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports and carriers of both tables as the logarithm of their training frequency."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     encoder = encoding.FrequencyEncoder.fit(tables.train_offers, c.AIRPORTS_AND_CARRIERS)
     return encoder.transform(_both_sides(tables, c.AIRPORTS_AND_CARRIERS))
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare brands and aircraft of both tables as codes from one shared vocabulary."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     encoder = encoding.LabelEncoder.fit(tables.train_offers, tables.scoring_offers, LABEL_COLUMNS)
     return encoder.transform(_both_sides(tables, LABEL_COLUMNS))
 
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text features of both tables as numbers, each encoded by frequency or by label as suits it."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     encoder = encoding.CategoryEncoder.fit(tables.train_offers, tables.scoring_offers, TEXT_FEATURES)
     return encoder.transform(_both_sides(tables, TEXT_FEATURES))
 

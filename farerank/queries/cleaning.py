@@ -6,7 +6,7 @@ from farerank import columns as c
 from farerank.functions import features as blocks
 from farerank.operators import missing, parsing
 from farerank.operators.frames import present, stack_sides
-from farerank.sources.tables import Tables
+from farerank.queries.inputs import open_folder
 
 YES_NO_COLUMNS = (c.POLICY, "sex", c.VIP, *c.BOOKING_FLAGS, "has_baggage")
 CATEGORY_COLUMNS = (c.ROUTE, c.FARE_FAMILY, c.AIRCRAFT)
@@ -23,53 +23,53 @@ IMPUTATION_RULES = {
 
 def normalise_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training offer's leg times as local times, with their UTC offsets."""
-    return parsing.normalise_timestamps(Tables(spark, data_dir).train_offers.select(c.ID, *c.TIMES))
+    return parsing.normalise_timestamps(open_folder(spark, data_dir).train_offers.select(c.ID, *c.TIMES))
 
 
 def normalise_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training offer's leg and segment durations in minutes, with a flag for each that is missing."""
-    minutes = parsing.normalise_durations(Tables(spark, data_dir).train_offers.select(c.ID, *c.DURATIONS))
+    minutes = parsing.normalise_durations(open_folder(spark, data_dir).train_offers.select(c.ID, *c.DURATIONS))
     return missing.add_missing_flags(minutes, c.DURATIONS)
 
 
 def duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the leg durations of each table are null, zero or -1, and their range."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return stack_sides(*map(parsing.duration_profile, (tables.train_offers, tables.scoring_offers)))
 
 
 def unparsed_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and duration texts of each table that parsing would silently turn into null."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return stack_sides(*map(parsing.unparsed_values, (tables.train_offers, tables.scoring_offers)))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str, name: str = c.FLIGHT_NUMBER) -> DataFrame:
     """A text column of both tables as numbers, with -1 for what is not one."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     offers = stack_sides(tables.train_offers, tables.scoring_offers)
     return parsing.coerce_numeric(offers.select(c.SIDE, c.ID, name), [name])
 
 
 def detect_binary_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which numeric and boolean training columns hold only 0 and 1."""
-    return missing.binary_profile(Tables(spark, data_dir).train_offers)
+    return missing.binary_profile(open_folder(spark, data_dir).train_offers)
 
 
 def fill_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training offer's yes/no columns as 0/1 flags without nulls."""
-    filled = missing.fill_binary(Tables(spark, data_dir).train_offers, YES_NO_COLUMNS)
+    filled = missing.fill_binary(open_folder(spark, data_dir).train_offers, YES_NO_COLUMNS)
     return filled.select(c.ID, *present(filled, YES_NO_COLUMNS))
 
 
 def missing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which values of each training offer are missing, according to its missing-value flags."""
-    return missing.describe_missing(Tables(spark, data_dir).train_offers)
+    return missing.describe_missing(open_folder(spark, data_dir).train_offers)
 
 
 def impute_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five features of each training offer, filled by per-column rules, with flags for what was missing."""
-    offers = parsing.parse_offers(Tables(spark, data_dir).train_offers)
+    offers = parsing.parse_offers(open_folder(spark, data_dir).train_offers)
     features = offers.withColumns(blocks.booking_lead(offers.columns) | blocks.price_ratios(offers.columns))
     fills = {name: fill for name, fill in IMPUTATION_RULES.items() if fill is not None}
     return missing.impute(features.select(c.ID, *IMPUTATION_RULES), fills, flagged=IMPUTATION_RULES)
@@ -77,7 +77,7 @@ def impute_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories and traveller profile of both tables as text, with an explicit value for null."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     offers = stack_sides(tables.train_offers, tables.scoring_offers)
     filled = missing.categorise_profile(missing.fill_categories(offers, CATEGORY_COLUMNS))
     return filled.select(c.SIDE, c.ID, c.LOYALTY, *CATEGORY_COLUMNS, *c.TRAVELLER_PROFILE)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farerank import columns as c
 from farerank.operators import metrics, scores
-from farerank.queries.inputs import scored_offers
+from farerank.queries.inputs import open_folder, scored_offers
 from farerank.sources import rankings
 from farerank.sources.storage import scratch_path
-from farerank.sources.tables import Tables
 
 
 def rank_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +16,7 @@ def rank_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scoring offer, the mean and range of the latest score that each fold model logged."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return scores.ensemble_logged_scores(tables.scoring_offers, tables.score_log)
 
 
@@ -29,7 +28,7 @@ def write_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def cheapest_first_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline HitRate@3: how often the chosen offer is among the three cheapest of its search."""
-    offers = Tables(spark, data_dir).train_offers.select(c.ID, c.SEARCH, c.LABEL, c.PRICE)
+    offers = open_folder(spark, data_dir).train_offers.select(c.ID, c.SEARCH, c.LABEL, c.PRICE)
     return metrics.hit_rate(metrics.outcomes_from_ranks(scores.rank_offers_by(offers, scores.cheapest_first())))
 
 
@@ -40,7 +39,7 @@ def hit_rate_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HitRate@3 of the offers that have a held-out score: per fold, averaged over folds, and pooled."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return metrics.fold_report(tables.train_offers.join(tables.holdout_scores, c.ID))
 
 

@@ -8,12 +8,12 @@ from farerank.operators.features import add_offer_features, add_trip_features, h
 from farerank.operators.frames import named, present
 from farerank.operators.parsing import parse_offers
 from farerank.operators.search_features import by_duration, by_price, compare_within_search
-from farerank.sources.tables import Tables
+from farerank.queries.inputs import open_folder
 
 
 def offer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All price, duration, itinerary, loyalty and time-of-day features, on their own and within the search."""
-    stored = Tables(spark, data_dir).train_offers
+    stored = open_folder(spark, data_dir).train_offers
     offers = stored.select(*offer_feature_inputs(stored))
     featured = add_offer_features(offers)
     return featured.select(c.ID, c.SEARCH, *present(offers, c.DURATIONS), *featured.columns[len(offers.columns) :])
@@ -21,7 +21,7 @@ def offer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All calendar, lead time, segment, policy, baggage and traveller features."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     offers = tables.train_offers
     featured = add_trip_features(offers, holiday_days(tables.holiday_calendar))
     rewritten = present(offers, (*c.TRAVELLER_PROFILE, *c.BOOKING_FLAGS))
@@ -43,7 +43,7 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the request and each departure and arrival fall on a public holiday."""
     offers = _parsed_offers(spark, data_dir)
-    holidays = holiday_days(Tables(spark, data_dir).holiday_calendar)
+    holidays = holiday_days(open_folder(spark, data_dir).holiday_calendar)
     return offers.select(c.ID, *named(blocks.holiday_flags(offers.columns, holidays)))
 
 
@@ -62,7 +62,7 @@ def duration_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_fee_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tax ratios, the log price and the fees for cancelling and changing."""
-    offers = Tables(spark, data_dir).train_offers
+    offers = open_folder(spark, data_dir).train_offers
     return offers.select(c.ID, *named(blocks.price_ratios(offers.columns) | blocks.fees()))
 
 
@@ -76,7 +76,7 @@ def itinerary_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loyalty_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traveller's loyalty programmes and status, and whether the offer's carrier runs such a programme."""
-    offers = Tables(spark, data_dir).train_offers
+    offers = open_folder(spark, data_dir).train_offers
     return offers.select(c.ID, *named(blocks.loyalty(offers.columns) | blocks.traveller_status()))
 
 
@@ -90,7 +90,7 @@ def fare_inclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def membership_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a major carrier sells the offer, and whether its route is a popular one."""
-    offers = Tables(spark, data_dir).train_offers
+    offers = open_folder(spark, data_dir).train_offers
     return offers.select(c.ID, *named(blocks.memberships(offers.columns)))
 
 
@@ -115,8 +115,8 @@ def duration_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_offers(Tables(spark, data_dir).train_offers)
+    return parse_offers(open_folder(spark, data_dir).train_offers)
 
 
 def _compared_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compare_within_search(Tables(spark, data_dir).train_offers.select(c.ID, c.SEARCH, c.PRICE), by_price)
+    return compare_within_search(open_folder(spark, data_dir).train_offers.select(c.ID, c.SEARCH, c.PRICE), by_price)

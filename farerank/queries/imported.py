@@ -7,22 +7,22 @@ from farerank.learning.importance import split_gains
 from farerank.learning.imported import ImportedEnsemble
 from farerank.operators.sampling import DEFAULT_FOLDS
 from farerank.operators.scores import rank_by_score
-from farerank.sources.tables import Tables
+from farerank.queries.inputs import open_folder
 
 
 def score_with_imported_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imported ensemble's score for every scoring offer, and in ``selected`` its rank within the search."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     scored = ImportedEnsemble.of(tables.tree_nodes, tables.scoring_offers).score(tables.scoring_offers)
     return rank_by_score(scored).withColumnRenamed(c.RANK, c.LABEL)
 
 
 def imported_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imported ensemble's features, ranked by their split gain averaged over its five folds."""
-    return split_gains(Tables(spark, data_dir).tree_nodes, range(1, DEFAULT_FOLDS + 1))
+    return split_gains(open_folder(spark, data_dir).tree_nodes, range(1, DEFAULT_FOLDS + 1))
 
 
 def imported_tree_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imported ensemble's HitRate@3 on the training offers after each tree, to show how many to keep."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return ImportedEnsemble.of(tables.tree_nodes, tables.train_offers).learning_curve(tables.train_offers)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farerank import columns as c
 from farerank.learning.imported import ImportedEnsemble
+from farerank.queries.inputs import open_folder
 from farerank.sources import schemas
 from farerank.sources.storage import scratch_path
-from farerank.sources.tables import Tables
 from farerank.streaming import late_offers, monitoring, offers, rankings
 
 
@@ -18,38 +18,38 @@ def merge_late_offers(
 ) -> DataFrame:
     """The training offers' within-search price features, built up batch by batch in order of arrival."""
     table = late_offers.price_feature_table(spark, output_dir or scratch_path(spark, "price-features"))
-    late_offers.backfill(table, Tables(spark, data_dir).train_offers, n_batches)
+    late_offers.backfill(table, open_folder(spark, data_dir).train_offers, n_batches)
     return table.read().drop(c.PRICE)
 
 
 def stream_offer_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The scoring offers, parsed as they arrive. Those with unreadable text are also kept raw, in quarantine."""
-    stream = Tables(spark, data_dir).stream("scoring_offers", schemas.SCORING_OFFERS)
+    stream = open_folder(spark, data_dir).stream("scoring_offers", schemas.SCORING_OFFERS)
     return offers.clean_offers(stream, output_dir or scratch_path(spark, "clean-offers")).finish()
 
 
 def stream_search_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The size, price range and cheapest offer of each scoring search, updated as its offers arrive."""
-    stream = Tables(spark, data_dir).stream("scoring_offers", schemas.SCORING_OFFERS)
+    stream = open_folder(spark, data_dir).stream("scoring_offers", schemas.SCORING_OFFERS)
     return offers.track_search_stats(stream, output_dir or scratch_path(spark, "search-stats")).finish()
 
 
 def stream_category_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The count and log frequency of each airport and carrier, updated as training offers arrive."""
-    stream = Tables(spark, data_dir).stream("train_offers", schemas.TRAIN_OFFERS)
+    stream = open_folder(spark, data_dir).stream("train_offers", schemas.TRAIN_OFFERS)
     return offers.track_category_counts(stream, output_dir or scratch_path(spark, "category-counts")).finish()
 
 
 def stream_ranking_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The mean score and rank of each scored offer, updated as the score log grows."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     log = tables.stream("score_log", schemas.SCORE_LOG)
     return rankings.track_ranking(log, tables.scoring_offers, output_dir or scratch_path(spark, "ranking")).finish()
 
 
 def stream_best_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each scoring search's three best offers by the imported ensemble, updated as offers arrive."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     stream = tables.stream("scoring_offers", schemas.SCORING_OFFERS)
     ensemble = ImportedEnsemble.of(tables.tree_nodes, stream)
     return rankings.track_best_offers(stream, ensemble, output_dir or scratch_path(spark, "shortlists")).finish()
@@ -57,7 +57,7 @@ def stream_best_offers(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def stream_daily_hit_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The held-out scores' HitRate@3 per request day, revised as training offers and their scores arrive."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     labelled = tables.stream("train_offers", schemas.TRAIN_OFFERS)
     scores = tables.stream("holdout_scores", schemas.HOLDOUT_SCORES)
     return monitoring.track_daily_hit_rate(labelled, scores, output_dir or scratch_path(spark, "hit-rates")).finish()

@@ -1,19 +1,26 @@
-"""Inputs that queries of several modules start from."""
+"""What the ready-made jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farerank.operators.scores import attach_scores
+from farerank.session import apply_runtime_settings
 from farerank.sources.offers import OfferTables, load_offers
 from farerank.sources.tables import Tables
 
 
+def open_folder(spark: SparkSession, data_dir: str) -> Tables:
+    """Get the session ready for a job, and return the job's tables."""
+    apply_runtime_settings(spark)
+    return Tables(spark, data_dir)
+
+
 def offer_tables(spark: SparkSession, data_dir: str) -> OfferTables:
     """The listed columns of a folder's whole training and scoring tables."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return load_offers(spark, tables.path("train_offers"), tables.path("scoring_offers"))
 
 
 def scored_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All training offers with their held-out ``score``, which is null where there is none."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return attach_scores(tables.train_offers, tables.holdout_scores)

@@ -10,10 +10,9 @@ from farerank.operators import audits, sampling
 from farerank.operators.frames import stack_sides
 from farerank.operators.lookups import Lookup
 from farerank.operators.schema import NarrowTypes, align_features
-from farerank.queries.inputs import offer_tables
+from farerank.queries.inputs import offer_tables, open_folder
 from farerank.session import run_together
 from farerank.sources.storage import scratch_path
-from farerank.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +41,7 @@ def sample_searches(
     seed: int = sampling.DEFAULT_SEED,
 ) -> DataFrame:
     """Which searches of each table a seeded sample keeps. Both sampled tables go to ``output_dir``, if given."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     if output_dir:
         tables.write_offers(output_dir, lambda offers: sampling.sample_searches(offers, fraction, seed))
     sides = (tables.train_offers, tables.scoring_offers)
@@ -52,19 +51,19 @@ def sample_searches(
 
 def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation fold of every training offer. Folds hold whole searches and similar row counts."""
-    offers = Tables(spark, data_dir).train_offers.select(c.ID, c.SEARCH)
+    offers = open_folder(spark, data_dir).train_offers.select(c.ID, c.SEARCH)
     return Lookup.of(sampling.search_folds(offers)).join(offers, [c.SEARCH])
 
 
 def align_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring offers with exactly the training table's features, however the two schemas have drifted."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return align_features(tables.scoring_offers, tables.train_offers, drop=UNALIGNED_COLUMNS)
 
 
 def narrow_numeric_types(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the training offers with the narrowest numeric types, and report each column's range and type."""
-    train = Tables(spark, data_dir).train_offers
+    train = open_folder(spark, data_dir).train_offers
     narrowing = NarrowTypes.fit(train)
     narrowing.transform(train).write.parquet(output_path or scratch_path(spark, "narrowed-offers"))
     return narrowing.report
@@ -72,21 +71,21 @@ def narrow_numeric_types(spark: SparkSession, data_dir: str, output_path: str |
 
 def group_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every search of both tables, and which are too small to count for the metric."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return stack_sides(*map(audits.audit_search_sizes, (tables.train_offers, tables.scoring_offers)))
 
 
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each training search has exactly one chosen offer, a rival for it and only valid labels."""
-    return audits.audit_labels(Tables(spark, data_dir).train_offers)
+    return audits.audit_labels(open_folder(spark, data_dir).train_offers)
 
 
 def validate_rank_permutation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the ranks of each search in the ranking template are exactly 1 to N."""
-    return audits.validate_ranks(Tables(spark, data_dir).ranking_template)
+    return audits.validate_ranks(open_folder(spark, data_dir).ranking_template)
 
 
 def reconcile_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the ranking template lists each scoring offer once, under its own search."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return audits.reconcile_template(tables.scoring_offers, tables.ranking_template)

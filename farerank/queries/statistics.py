@@ -9,56 +9,57 @@ from farerank import columns as c
 from farerank.operators import correlation, profiling, pruning
 from farerank.operators.frames import numeric_columns
 from farerank.operators.search_features import by_price, compare_within_search
+from farerank.queries.inputs import open_folder
 from farerank.sources.tables import Tables
 
 
 def prune_low_variance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The number of distinct values of each training column, and which are dropped for having only one."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     train = tables.train_offers
     return _apply(pruning.prune_low_variance(train, train.drop(c.ID, c.SEARCH, c.LABEL).columns), tables, output_dir)
 
 
 def prune_correlated_pair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether taxes are dropped for saying the same as the price's distance from its search's median."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     prices = tables.train_offers.select(c.ID, c.SEARCH, c.PRICE, c.TAXES)
     return _apply(pruning.prune_taxes(compare_within_search(prices, by_price)), tables, output_dir)
 
 
 def prune_correlated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which numeric columns are dropped for nearly repeating an earlier one, and which one that is."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     train = tables.train_offers
     return _apply(pruning.prune_correlated(train, numeric_columns(train, excluding=c.IDENTIFIERS)), tables, output_dir)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute correlation of every pair of numeric training columns, over the rows that have both."""
-    train = Tables(spark, data_dir).train_offers
+    train = open_folder(spark, data_dir).train_offers
     return correlation.correlation_matrix(train, numeric_columns(train, excluding=c.IDENTIFIERS))
 
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null share, mean and spread of each numeric column in training and in scoring."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return profiling.numeric_drift(tables.train_offers, tables.scoring_offers)
 
 
 def feature_bins(spark: SparkSession, data_dir: str, n_bins: int = 31) -> DataFrame:
     """Approximate cut points that split each numeric training column into bins of equal size."""
-    train = Tables(spark, data_dir).train_offers
+    train = open_folder(spark, data_dir).train_offers
     return profiling.quantile_cuts(train, numeric_columns(train, excluding=c.IDENTIFIERS), n_bins)
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the number of distinct values in every training column."""
-    return profiling.approximate_cardinality(Tables(spark, data_dir).train_offers)
+    return profiling.approximate_cardinality(open_folder(spark, data_dir).train_offers)
 
 
 def approx_route_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the low, typical and high price of every route."""
-    return profiling.route_price_quantiles(Tables(spark, data_dir).train_offers)
+    return profiling.route_price_quantiles(open_folder(spark, data_dir).train_offers)
 
 
 def _apply(decision: pruning.Pruning, tables: Tables, output_dir: str | None) -> DataFrame:

@@ -23,10 +23,9 @@ from farerank.plans.preparation import (
     Preprocessor,
     prepare_training,
 )
-from farerank.queries.inputs import offer_tables, scored_offers
+from farerank.queries.inputs import offer_tables, open_folder, scored_offers
 from farerank.sources.offers import read_offers
 from farerank.sources.storage import scratch_path
-from farerank.sources.tables import Tables
 
 # A short run: few trees at a high rate. Pass ``RankerParams()`` for the full one.
 SHORT_RUN = RankerParams(tree_limit=10, learning_rate=0.4)
@@ -38,14 +37,14 @@ STOPPING_RUN = replace(SHORT_RUN, tree_limit=40, patience=4)
 def preprocess_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers of both tables with all features, fills and missing-value flags, as learned from training."""
     offers = offer_tables(spark, data_dir)
-    preprocessor, train = Preprocessor.fit_transform(offers.train, Tables(spark, data_dir).holiday_calendar)
+    preprocessor, train = Preprocessor.fit_transform(offers.train, open_folder(spark, data_dir).holiday_calendar)
     return stack_sides(train, preprocessor.transform(offers.scoring))
 
 
 def prepare_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys, label and features of both tables in one shared layout, before text is encoded."""
     offers = offer_tables(spark, data_dir)
-    preprocessor, train = Preprocessor.fit_transform(offers.train, Tables(spark, data_dir).holiday_calendar)
+    preprocessor, train = Preprocessor.fit_transform(offers.train, open_folder(spark, data_dir).holiday_calendar)
     layout = MatrixLayout.fit(train)
     return stack_sides(layout.transform(train), layout.transform(preprocessor.transform(offers.scoring)))
 
@@ -59,7 +58,7 @@ def clean_features(
     """
     prepared = _prepared(spark, data_dir, options)
     if output_dir:
-        Tables(spark, data_dir).write_offers(output_dir, prepared.preparation.transform)
+        open_folder(spark, data_dir).write_offers(output_dir, prepared.preparation.transform)
     return prepared.verdicts
 
 
@@ -98,7 +97,7 @@ def cross_validate_ranker(
     spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN, n_folds: int = DEFAULT_FOLDS
 ) -> DataFrame:
     """Train a ranker per fold, log their HitRate@3, and give each scoring offer their scores and the mean."""
-    offers, calendar = offer_tables(spark, data_dir), Tables(spark, data_dir).holiday_calendar
+    offers, calendar = offer_tables(spark, data_dir), open_folder(spark, data_dir).holiday_calendar
     model, _ = ranking.fit_ranking_model(offers.train, calendar, params, n_folds=n_folds)
     return model.score(offers.scoring)
 
@@ -107,7 +106,7 @@ def rank_offers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: RankerParams = SHORT_RUN
 ) -> DataFrame:
     """The whole run: learn from all training offers, then write and return every scoring offer's rank."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     run = ranking.rank_offers(
         spark,
         tables.path("train_offers"),
@@ -124,7 +123,7 @@ def score_with_saved_ranker(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, params: RankerParams = SHORT_RUN
 ) -> DataFrame:
     """Fit and save a model, then rank the scoring offers with the loaded copy, beside the original's scores."""
-    tables, offers = Tables(spark, data_dir), offer_tables(spark, data_dir)
+    tables, offers = open_folder(spark, data_dir), offer_tables(spark, data_dir)
     model_dir = model_dir or scratch_path(spark, "models")
     model, _ = ranking.fit_ranking_model(offers.train, tables.holiday_calendar, params)
     model.save(spark, model_dir)
@@ -164,7 +163,7 @@ def eliminate_features(spark: SparkSession, data_dir: str, params: RankerParams
 
 def backtest_ranker(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
     """For each of the last three months, how a ranker from earlier months does against cheapest-first."""
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return backtest(read_offers(spark, tables.path("train_offers")), tables.holiday_calendar, params)
 
 
@@ -175,11 +174,12 @@ def lambdarank_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_ranker_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that a pairwise linear ranker gives price, duration, policy, baggage and loyalty."""
-    ranker = linear.LinearRanker.fit(linear.trade_off_features(Tables(spark, data_dir).train_offers), linear.TRADE_OFFS)
+    matrix = linear.trade_off_features(open_folder(spark, data_dir).train_offers)
+    ranker = linear.LinearRanker.fit(matrix, linear.TRADE_OFFS)
     rows = [(name, weight, ranker.n_pairs) for name, weight in ranker.weights.items()]
     return small_table(spark, rows, "feature string, weight double, n_pairs bigint")
 
 
 def _prepared(spark: SparkSession, data_dir: str, options: PreparationOptions = DEFAULT_OPTIONS) -> PreparedOffers:
-    tables = Tables(spark, data_dir)
+    tables = open_folder(spark, data_dir)
     return prepare_training(read_offers(spark, tables.path("train_offers")), tables.holiday_calendar, options)

@@ -11,17 +11,21 @@ from pyspark.sql import SparkSession
 
 from farerank.sources import storage
 
+# The JVM does not compile longer methods. Without this limit, wide projections are interpreted at half the speed.
+RUNTIME_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_SETTINGS = {
+    **RUNTIME_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
-    # The JVM does not compile longer methods, and wide feature projections exceed that length.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for each of thousands of expressions slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run generates several hundred classes, and one that is evicted has to be compiled and warmed up again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Isolating sessions makes executors look names up remotely whenever they compile such a class.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Training leaves a checkpoint behind every few trees.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -39,6 +43,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def apply_runtime_settings(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere those ``RUNTIME_SETTINGS`` that it leaves unset."""
+    for key, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they can run its Arrow functions."""
     context = spark.sparkContext

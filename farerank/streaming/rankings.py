@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from farerank import columns as c
 from farerank.learning.imported import ImportedEnsemble
 from farerank.operators.groups import first_rows
+from farerank.operators.lookups import Lookup
 from farerank.operators.metrics import TOP_K
 from farerank.operators.scores import average_folds, best_score_first, latest_fold_scores, rank_by_score
 from farerank.sources.keyed_table import KeyedTable
+from farerank.sources.storage import materialise
 from farerank.streaming.jobs import StreamJob, start_batches
 
 FOLD_SCORES = "Id bigint, ranker_id string, fold int, scored_at timestamp_ntz, score double"
@@ -26,7 +28,8 @@ def track_ranking(log: DataFrame, offers: DataFrame, folder: str, interval: str
     ranking = KeyedTable(offers.sparkSession, f"{folder}/ranking", RANKING, [c.ID])
 
     def store(batch: DataFrame, version: int) -> None:
-        arrived = offers.select(*_OFFER).join(latest_fold_scores(batch), c.ID)
+        scored_offers = Lookup.of(batch.select(c.ID).distinct()).join(offers.select(*_OFFER), [c.ID], "left_semi")
+        arrived = materialise(scored_offers.join(latest_fold_scores(batch), c.ID), "arrived")
         known = fold_scores.read(matching=arrived.select(c.SEARCH), before=version)
         touched = fold_scores.upsert(latest_fold_scores(known.unionByName(arrived), _OFFER), version)
         ranking.upsert(rank_by_score(average_folds(touched, _OFFER)).withColumnRenamed(c.RANK, c.LABEL), version)

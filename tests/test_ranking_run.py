@@ -130,3 +130,9 @@ def test_the_command_line_fits_scores_and_checks(spark, tiny_data, tmp_path):
     assert cli.main(["check", scoring, f"--ranking={tables.path('train_offers')}"]) == 1
     headers = Counter(part.read_text().partition("\n")[0] for part in Path(tmp_path, "ranking.csv").glob("*.csv"))
     assert list(headers) == ["Id,ranker_id,selected"]
+
+
+def test_the_command_line_runs_a_ready_made_job(spark, tiny_data, tmp_path):
+    arguments = ["job", "feature_bins", f"--data={tiny_data}", '--arguments={"n_bins": 4}', f"--result={tmp_path}/cuts"]
+    assert cli.main(arguments) == 0
+    assert set(values(spark.read.parquet(f"{tmp_path}/cuts"), "cut_no", by="cut_no")) == {1, 2, 3}

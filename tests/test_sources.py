@@ -4,10 +4,12 @@ import pytest
 
 from farerank import columns as c
 from farerank.operators.scores import rank_by_score
+from farerank.queries.inputs import open_folder
+from farerank.session import RUNTIME_SETTINGS
 from farerank.sources import storage
 from farerank.sources.offers import LISTED_COLUMNS, load_offers
 from farerank.sources.rankings import write_ranking
-from tests.support import assert_same_rows, numbered, physical_plan
+from tests.support import assert_same_rows, numbered, physical_plan, session_settings
 
 
 def paths(data_dir):
@@ -71,3 +73,13 @@ def test_short_lived_tables_go_and_others_stay(spark):
         assert storage.is_complete(spark, folder)
     assert storage.list_names(spark, folder) == []
     assert lasting.count() == 3
+
+
+def test_a_job_leaves_the_callers_own_settings_alone(spark, tiny_data):
+    (key,) = RUNTIME_SETTINGS
+    with session_settings(spark, {key: 12345}):
+        open_folder(spark, tiny_data)
+        assert spark.conf.get(key) == "12345"
+        spark.conf.unset(key)
+        open_folder(spark, tiny_data)
+        assert spark.conf.get(key) == RUNTIME_SETTINGS[key]
