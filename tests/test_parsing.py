@@ -1,6 +1,8 @@
 """Reading times, durations and numbers from text. The malformed texts are made up for the tests."""
 
-from datetime import datetime
+import random
+import re
+from datetime import datetime, time
 
 from farerank.operators import parsing
 from tests.support import numbered, values
@@ -22,6 +24,31 @@ def test_invalid_times_have_neither_time_nor_offset(spark):
     assert values(parsed, "legs1_arrivalAt", "legs1_arrivalAt_offset") == [(None, None)] * len(texts)
 
 
+def read_with_python(text):
+    suffix = r"Z|([+-])(\d\d):(\d\d)| UTC([+-])(\d\d?)(?::?(\d\d))?"
+    match = re.fullmatch(rf"(\d{{4}})-(\d\d)-(\d\d)[T ](\d\d):(\d\d):(\d\d)({suffix})?", text, re.ASCII)
+    if not match:
+        return None, None
+    sign, hours, minutes = (match[group] or match[group + 3] or "0" for group in (8, 9, 10))
+    try:
+        offset = time(int(hours), int(minutes))
+        local = datetime(*map(int, match.groups()[:6]))
+    except ValueError:
+        return None, None
+    return local, match[7] and (60 * offset.hour + offset.minute) * (-1 if sign == "-" else 1)
+
+
+def test_damaged_times_are_read_as_python_reads_them(spark):
+    draw, texts = random.Random(4), []
+    for suffix in ("", "Z", "-03:30", " UTC+5", " UTC+1245") * 1000:
+        text = list(f"2024-02-29T20:50:00{suffix}")
+        for position in draw.sample(range(len(text)), draw.randint(1, 2)):
+            text[position] = draw.choice([*"0123456789" * 3, *"T :+-Z", "", "00"])
+        texts.append("".join(text))
+    parsed = parsing.normalise_timestamps(numbered(spark, "requestDate string", *texts))
+    assert values(parsed, "requestDate", "requestDate_offset") == list(map(read_with_python, texts))
+
+
 def test_a_time_in_a_daylight_saving_gap_stays_as_written(spark):
     parsed = parsing.parse_offers(numbered(spark, "legs0_arrivalAt string", "2025-03-09 02:30:00"))
     assert values(parsed, "legs0_arrivalAt") == [datetime(2025, 3, 9, 2, 30)]

@@ -22,6 +22,7 @@ from farerank.queries import (
     training,
     training_sql,
 )
+from farerank.session import run_together
 from tests.support import assert_matches_sql
 
 SQL = {
@@ -110,11 +111,12 @@ def name_of(query):
     return query.__name__
 
 
-@pytest.mark.parametrize("tables", ["tiny_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("query", SQL, ids=name_of)
-def test_query_matches_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), SQL[query], data_dir)
+def test_query_matches_sql(spark, tiny_data, odd_data, empty_data, query):
+    def compare_on(data_dir):
+        assert_matches_sql(query(spark, data_dir), SQL[query], data_dir)
+
+    run_together(spark, lambda: compare_on(tiny_data), lambda: compare_on(odd_data), lambda: compare_on(empty_data))
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=name_of)

@@ -15,9 +15,10 @@ from farerank import columns as c
 from farerank.learning.params import RankerParams
 from farerank.operators import audits, metrics
 from farerank.operators.sampling import sample_searches
-from farerank.operators.scores import cheapest_first, rank_offers_by
+from farerank.operators.scores import best_score_first, cheapest_first, rank_offers_by
 from farerank.plans import ranking
 from farerank.queries import training
+from farerank.sources.offers import read_offers
 from farerank.sources.tables import Tables
 from tests import brute_force
 from tests.support import assert_same_rows, values
@@ -98,6 +99,25 @@ def test_awkward_offers_all_get_finite_scores_and_ranks(spark, odd_data):
         assert [offer[c.LABEL] for offer in brute_force.ranked(search, scores)] == list(range(1, len(search) + 1))
 
 
+def test_a_single_ranker_beats_cheapest_first_on_its_held_out_fold(spark, small_data):
+    offers = Tables(spark, small_data).train_offers
+    scored = training.train_ranker(spark, small_data, SHORT)
+    assert scored.count() == offers.count()
+    held_out = scored.where("held_out").join(offers.select(c.ID, c.PRICE), c.ID)
+    assert scored.where("NOT held_out").join(held_out, c.SEARCH, "left_semi").isEmpty()
+    by_model, by_price = (hit_rate(rank_offers_by(held_out, order)) for order in (best_score_first(), cheapest_first()))
+    assert by_model.n_eligible >= 100
+    assert by_model.n_hits > by_price.n_hits
+
+
+def test_price_matters_most_if_the_cheapest_offer_is_always_chosen(spark, small_data):
+    ranked = rank_offers_by(read_offers(spark, f"{small_data}/train_offers.parquet"), cheapest_first())
+    relabelled = ranked.withColumn(c.LABEL, (F.col(c.RANK) == 1).cast("bigint")).drop(c.RANK)
+    _, validation = ranking.fit_ranking_model(relabelled, params=SHORTEST)
+    leading = validation.feature_importance().where("importance_rank = 1").first().feature
+    assert leading in ("price_rank", "is_cheapest")
+
+
 def test_a_run_on_empty_tables_writes_an_empty_ranking(spark, empty_data):
     assert training.rank_offers(spark, empty_data, params=SHORTEST).collect() == []
 

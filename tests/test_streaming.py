@@ -9,13 +9,16 @@ import pytest
 
 from farerank import columns as c
 from farerank.queries import incremental, incremental_sql
-from farerank.sources import keyed_table
+from farerank.sources import keyed_table, schemas
 from farerank.sources.keyed_table import KeyedTable
+from farerank.sources.tables import stream_parquet
 from farerank.streaming.late_offers import merge_offers, price_feature_table
+from farerank.streaming.offers import track_search_stats
 from tests.odd_tables import SCHEMAS, odd_tables
-from tests.support import assert_matches_sql, numbered, values
+from tests.support import assert_matches_sql, numbered, session_settings, values
 
 N_DELIVERIES = 3
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Each query with its SQL and the tables that it reads as streams.
 STREAMS = {
@@ -37,7 +40,8 @@ def deliver(data_dir: Path, delivery: int, streamed: list[str]) -> None:
             continue
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), folder / f"part-{delivery}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), folder / "_incoming")
+        (folder / "_incoming").rename(folder / f"part-{delivery}.parquet")
 
 
 def lose_last_commit(output_dir: Path) -> None:
@@ -59,6 +63,22 @@ def test_restarts_and_replays_lose_and_double_nothing(spark, tmp_path, query):
             lose_last_commit(output_dir)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACTION_INTERVAL", 2)
+    data_dir = tmp_path / "data"
+    deliver(data_dir, 0, ["scoring_offers"])
+    offers = stream_parquet(spark, f"{data_dir}/scoring_offers.parquet", schemas.SCORING_OFFERS, files_per_batch=1)
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+        job = track_search_stats(offers, str(tmp_path / "output"), interval="100 milliseconds")
+    try:
+        for delivery in range(1, N_DELIVERIES):
+            deliver(data_dir, delivery, ["scoring_offers"])
+        job.queries[0].processAllAvailable()
+        assert_matches_sql(job.read(), incremental_sql.SEARCH_STATS, data_dir)
+    finally:
+        job.stop()
+
+
 def test_offers_with_unreadable_text_are_also_kept_raw(spark, tiny_data, tmp_path):
     clean = incremental.stream_offer_cleaning(spark, tiny_data, str(tmp_path))
     raw = spark.read.parquet(f"{tiny_data}/scoring_offers.parquet")
