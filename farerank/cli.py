@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seeds the sampling of searches")
     training.add_argument("--folds", type=int, default=DEFAULT_FOLDS, help="number of cross-validation folds")
     training.add_argument("--params", type=_params, default="{}", help='ranker parameters, as in {"tree_limit": 200}')
-    training.add_argument("--resume-dir", help="keep finished folds here, and reuse them after an interruption")
+    training.add_argument("--resume-dir", help="keep the training's progress here, and carry on from it")
     scoring.add_argument("--scoring", required=True, help="Parquet table of the offers to rank")
     output.add_argument("--output", required=True, help="folder for ranking.parquet and ranking.csv")
     model.add_argument("--model", required=True, help="folder of saved models")

@@ -36,8 +36,8 @@ _CURVE_SCHEMA = "tree_no int, n_eligible bigint, n_hits bigint, hit_rate double,
 class ImportedEnsemble:
     """One model per ``fold``, each a sequence of trees by ``tree_no``; an offer's score is the models' mean.
 
-    The trees are sent to the executors in parts of a measured size. An ensemble that exceeds the broadcast limit
-    takes one pass over the offers per part.
+    The trees are measured before they are sent to the executors. An ensemble that exceeds the broadcast limit is
+    cut into parts between its boosting rounds, and takes one pass over the offers per part.
 
     Attributes:
         nodes: The node table. A split on a column that the offers lack has no threshold.
@@ -64,11 +64,12 @@ class ImportedEnsemble:
             F.when(is_readable, finite("threshold")).alias("threshold"),
             finite("leaf_value").alias("leaf_value"),
         )
-        rounds = nodes.groupBy("tree_no").agg(
+        summaries = (
             F.sum(row_bytes(nodes)).alias("n_bytes"),
             F.collect_set(c.FOLD).alias("folds"),
             F.collect_set(F.when(is_readable, F.col("feature"))).alias("features"),
-        ).collect()
+        )
+        rounds = nodes.groupBy("tree_no").agg(*summaries).collect()
         return cls(
             nodes=nodes,
             features=tuple(sorted({name for row in rounds for name in row.features})),
@@ -96,29 +97,14 @@ class ImportedEnsemble:
 
     def _hits_by_round(self, rows: DataFrame) -> Iterator[tuple[int, int, int]]:
         """Ranks nothing: a search is a hit unless at least three of its offers are ahead of the chosen one."""
-        chosen = F.struct(*(F.col(name).alias(f"chosen_{name}") for name in (c.ID, _SUBTOTAL, _VALUES)))
         previous = None
         for part in self._parts(ROUNDS_PER_PASS):
             if previous:
                 rows = materialise(previous.add_to(rows), "subtotals")
-            searches = Lookup.of(
-                rows.groupBy(c.SEARCH)
-                .agg(F.count("*").alias("n_offers"), F.min(F.when(F.col(c.LABEL) == 1, chosen)).alias("_chosen"))
-                .where(is_eligible() & F.isnotnull(c.SEARCH))
-                .select(c.SEARCH, "_chosen.*")
-            )
+            searches = Lookup.of(_eligible_searches(rows))
             n_eligible, n_with_choice = searches.table.agg(F.count("*"), F.count(f"chosen_{c.ID}")).first()
-            misses = dict(
-                searches.join(rows, [c.SEARCH], "inner")
-                .where(F.isnotnull(f"chosen_{c.ID}"))
-                .mapInArrow(part.ahead_counter(self.n_folds), "chosen_id bigint, tree_no int, n_ahead bigint")
-                .groupBy("chosen_id", "tree_no")
-                .agg(F.sum("n_ahead").alias("n_ahead"))
-                .where(F.col("n_ahead") >= TOP_K)
-                .groupBy("tree_no")
-                .count()
-                .collect()
-            )
+            rivals = searches.join(rows, [c.SEARCH], "inner").where(F.isnotnull(f"chosen_{c.ID}"))
+            misses = part.count_misses(rivals, self.n_folds)
             yield from ((tree_no, n_eligible, n_with_choice - misses.get(tree_no, 0)) for tree_no in part.rounds)
             previous = part
 
@@ -160,8 +146,28 @@ class _Part:
 
         return rows.withColumn(_SUBTOTAL, F.col(_SUBTOTAL) + predict(_VALUES))
 
-    def ahead_counter(self, n_folds: int):
-        return partial(_count_ahead, self.rounds, self.features, n_folds)
+    def count_misses(self, rivals: DataFrame, n_folds: int) -> dict[int, int]:
+        count_ahead = partial(_count_ahead, self.rounds, self.features, n_folds)
+        return dict(
+            rivals.mapInArrow(count_ahead, "chosen_id bigint, tree_no int, n_ahead bigint")
+            .groupBy("chosen_id", "tree_no")
+            .agg(F.sum("n_ahead").alias("n_ahead"))
+            .where(F.col("n_ahead") >= TOP_K)
+            .groupBy("tree_no")
+            .count()
+            .collect()
+        )
+
+
+def _eligible_searches(rows: DataFrame) -> DataFrame:
+    """Each eligible search with its chosen offer's columns, which are null if it has none."""
+    chosen = F.struct(*(F.col(name).alias(f"chosen_{name}") for name in (c.ID, _SUBTOTAL, _VALUES)))
+    return (
+        rows.groupBy(c.SEARCH)
+        .agg(F.count("*").alias("n_offers"), F.min(F.when(F.col(c.LABEL) == 1, chosen)).alias("_chosen"))
+        .where(is_eligible() & F.isnotnull(c.SEARCH))
+        .select(c.SEARCH, "_chosen.*")
+    )
 
 
 def _count_ahead(

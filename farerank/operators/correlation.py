@@ -47,16 +47,15 @@ def correlation_matrix(table: DataFrame, names: Sequence[str], diagonal: bool =
         between = F.sum(n * F.col(first) * F.col(second))
         return F.sum(within) + between - F.try_divide(F.sum(n * F.col(first)) * F.sum(n * F.col(second)), F.sum(n))
 
-    correlation = _pearson(
-        pooled("sp", "mean_a", "mean_b"), pooled("ss_a", "mean_a", "mean_a"), pooled("ss_b", "mean_b", "mean_b")
+    squares_a, squares_b = pooled("ss_a", "mean_a", "mean_a"), pooled("ss_b", "mean_b", "mean_b")
+    # A column that varies correlates with itself even if its squares overflow.
+    varies_with_itself = (F.col("a") == F.col("b")) & (squares_a != 0)
+    pearson = _pearson(pooled("sp", "mean_a", "mean_b"), squares_a, squares_b)
+    pairs = offsets.groupBy("a", "b").agg(
+        F.sum(n).alias("n_pairs"), F.when(varies_with_itself, 1.0).otherwise(F.abs(pearson)).alias("abs_correlation")
     )
     labels = F.lit(list(names))
-    return offsets.groupBy("a", "b").agg(
-        labels[F.col("a")].alias("column_a"),
-        labels[F.col("b")].alias("column_b"),
-        F.sum(n).alias("n_pairs"),
-        F.abs(correlation).alias("abs_correlation"),
-    ).drop("a", "b")
+    return pairs.select(*(F.get(labels, side).alias(f"column_{side}") for side in "ab"), "n_pairs", "abs_correlation")
 
 
 def pair_correlation(table: DataFrame, first: str, second: str) -> DataFrame:

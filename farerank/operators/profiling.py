@@ -30,8 +30,7 @@ def profile_columns(
 ) -> DataFrame:
     """One row per name, with ``column_name`` and the aggregates that ``statistics(name)`` describes."""
     if not names:
-        placeholder = table.limit(0).select(F.lit(0.0).alias("_none"))
-        return profile_columns(placeholder, ["_none"], statistics).limit(0)
+        raise ValueError("There are no columns to profile")
     rows = [F.struct(F.lit(name).alias(COLUMN_NAME), *named(statistics(name))) for name in names]
     return table.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
 

@@ -51,12 +51,14 @@ def test_constant_and_duplicate_features_are_dropped(spark):
         "first": [1, 2, 3, 4],
         "double": [2, 4, 6, 8],
         "other": [1, 2, 1, 2],
+        "huge": [1, 1e300, 3, 1],
+        "huge_single": [1e300] * 4,
     }
     table = table_of(spark, **columns)
     cleaning = pruning.clean_features(table, list(columns))
-    verdicts = ["low_var", "low_var", "kept", "kept", "high_corr", "kept"]
+    verdicts = ["low_var", "low_var", "kept", "kept", "high_corr", "kept", "kept", "low_var"]
     assert dict(cleaning.report.collect()) == dict(zip(columns, verdicts))
-    assert cleaning.transform(table.drop("double")).columns == ["Id", "gappy", "first", "other"]
+    assert cleaning.transform(table.drop("double")).columns == ["Id", "gappy", "first", "other", "huge"]
 
 
 def test_both_thresholds_are_parameters(spark):
