@@ -58,15 +58,15 @@ def approximate_cardinality(table: DataFrame, threshold: int = HIGH_CARDINALITY)
     """The number of values of every column and an estimate of how many are distinct, without shuffling them."""
 
     def sketch(name: str) -> Column:
-        # Hashing first lets the sketch take every type, and the empty string, which it would skip.
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        return F.struct(F.count(name).alias("n"), F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch")).alias(name)
+        return F.struct(F.count(name).alias("n"), F.hll_sketch_agg(name, SKETCH_BITS).alias("sketch")).alias(name)
 
     def merged(name: str) -> dict[str, Column]:
         estimate = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"]))
         return {"n_values": F.coalesce(F.sum(F.col(name)["n"]), F.lit(0)), "approx_distinct": estimate}
 
-    shards = nullify_non_finite(table).groupBy(_shard()).agg(*map(sketch, table.columns))
+    # Hashing first lets the sketch take every type, and the empty string, which it would skip.
+    hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in table.columns)
+    shards = nullify_non_finite(table).select(*hashes).groupBy(_shard()).agg(*map(sketch, table.columns))
     profile = profile_columns(shards, table.columns, merged)
     return profile.withColumn("is_high_cardinality", F.col("approx_distinct") > threshold)
 
