@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from farerank import columns as c
 from farerank import settings
 from farerank.functions.numbers import finite, logistic, share
-from farerank.learning.objective import discounts
 from farerank.learning.pairs import IS_CHOSEN, pairs_in, rival_tiles
 from farerank.learning.stand_ins import MAX_CHOSEN, MAX_SCORE, POINTS, stand_ins, unit_of
 from farerank.operators.frames import named
@@ -39,8 +38,12 @@ def _factors(chosen_score: Column, rival_score: Column) -> dict[str, Column]:
     return {"push": misordered, "curvature": misordered * (1 - misordered)}
 
 
+def _discount(rank: Column) -> Column:
+    return 1 / F.log2(1 + rank)
+
+
 def _with_discount(groups: Groups, offers: DataFrame) -> DataFrame:
-    return groups.rank(offers, best_score_first(), "rank").withColumn("discount", 1 / F.log2(1 + F.col("rank")))
+    return groups.rank(offers, best_score_first(), "rank").withColumn("discount", _discount(F.col("rank")))
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
@@ -50,13 +53,14 @@ def _add_up(parts: DataFrame) -> DataFrame:
 
 
 def _pair_by_pair(offers: DataFrame) -> DataFrame:
-    """For searches with at most ``MAX_CHOSEN`` chosen offers, which every rival can be given as an array."""
+    """For searches with few chosen offers, which every rival can be given as an array."""
 
     def with_partners(groups: Groups, rows: DataFrame) -> DataFrame:
         chosen = F.when(F.col(IS_CHOSEN), F.struct(c.ID, c.SCORE, "discount"))
         return groups.aggregate(_with_discount(groups, rows), partners=F.collect_list(chosen))
 
-    ideal = F.get(F.lit(discounts(MAX_CHOSEN).cumsum()), F.size("partners") - 1)
+    best_discounts = F.transform("partners", lambda _, index: _discount(index + 1))
+    ideal = F.aggregate(best_discounts, F.lit(0.0), lambda subtotal, discount: subtotal + discount)
     pairs = within_groups(offers, [c.SEARCH], with_partners).select(
         "*", ideal.alias("ideal"), F.explode_outer(F.when(~F.col(IS_CHOSEN), F.col("partners"))).alias("partner")
     )

@@ -7,6 +7,7 @@ import pytest
 
 from farerank import settings
 from farerank.learning import gradients
+from farerank.operators import skew
 from tests import brute_force
 from tests.support import numbered, session_settings
 
@@ -21,11 +22,12 @@ def scored(spark):
 
 
 @pytest.mark.parametrize(
-    ("max_chosen", "max_group_rows"),
-    [(1000, 1000), (32, 1000), (1, 100)],
-    ids=["pair by pair", "stand-ins where dense", "stand-ins and slices"],
+    ("max_hot_keys", "max_chosen", "max_group_rows"),
+    [(0, 32, 1000), (100, 32, 1000), (100, 1, 100), (1, 1, 10)],
+    ids=["pair by pair", "stand-ins where dense", "stand-ins and slices", "more hot keys than are tracked"],
 )
-def test_gradients_match_the_sum_over_all_pairs(spark, scored, monkeypatch, max_chosen, max_group_rows):
+def test_gradients_match_the_sum_over_all_pairs(spark, scored, monkeypatch, max_hot_keys, max_chosen, max_group_rows):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
     monkeypatch.setattr(gradients, "MAX_CHOSEN", max_chosen)
     with session_settings(spark, {settings.MAX_GROUP_ROWS: max_group_rows}):
         actual = sorted(gradients.lambdarank_gradients(scored).collect())
