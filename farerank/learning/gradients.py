@@ -20,6 +20,9 @@ from farerank.operators.scores import best_score_first
 from farerank.operators.skew import HotKeys
 from farerank.sources.storage import materialise
 
+# Where chosen offers have more distinct scores than this within one unit, stand-ins are cheaper than the scores.
+MAX_SCORES_PER_UNIT = 100
+
 _LEVEL = [c.SEARCH, "level", "point", IS_CHOSEN]
 
 
@@ -106,7 +109,8 @@ def _shares(offers: DataFrame) -> DataFrame:
 
     score = F.col(c.SCORE)
     offers = offers.withColumn("unit", unit_of(score))
-    dense = HotKeys.find(offers.where(IS_CHOSEN), [c.SEARCH, "unit"], MAX_CHOSEN)
+    chosen_scores = offers.where(IS_CHOSEN).select(c.SEARCH, "unit", c.SCORE).distinct()
+    dense = HotKeys.find(chosen_scores, [c.SEARCH, "unit"], MAX_SCORES_PER_UNIT)
     itself = F.array(F.struct(score.alias("point"), F.lit(1.0).alias("share")))
     shares = F.when(dense.is_hot & (F.abs(score) < MAX_SCORE), stand_ins(score, F.col("unit"))).otherwise(itself)
     return within_groups(offers, [c.SEARCH], with_totals).select("*", F.inline(shares))

@@ -29,6 +29,7 @@ def scored(spark):
 def test_gradients_match_the_sum_over_all_pairs(spark, scored, monkeypatch, max_hot_keys, max_chosen, max_group_rows):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
     monkeypatch.setattr(gradients, "MAX_CHOSEN", max_chosen)
+    monkeypatch.setattr(gradients, "MAX_SCORES_PER_UNIT", max_chosen)
     with session_settings(spark, {settings.MAX_GROUP_ROWS: max_group_rows}):
         actual = sorted(gradients.lambdarank_gradients(scored).collect())
     offers = [row.asDict() for row in scored.collect()]

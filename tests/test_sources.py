@@ -1,5 +1,7 @@
 """Loading offers, writing rankings and using shared storage."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from farerank import columns as c
@@ -83,3 +85,9 @@ def test_a_job_leaves_the_callers_own_settings_alone(spark, tiny_data):
         spark.conf.unset(key)
         open_folder(spark, tiny_data)
         assert spark.conf.get(key) == RUNTIME_SETTINGS[key]
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(applicationId="on-a-cluster", master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=storage.CHECKPOINT_DIR):
+        storage.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "numbers")
