@@ -108,7 +108,7 @@ def _shares(offers: DataFrame) -> DataFrame:
         return groups.aggregate(rows, ideal=F.sum(F.when(F.col("rank") <= F.col("n_chosen"), F.col("discount"))))
 
     score = F.col(c.SCORE)
-    offers = offers.withColumn("unit", unit_of(score))
+    offers = materialise(offers.withColumn("unit", unit_of(score)), "crowded")
     chosen_scores = offers.where(IS_CHOSEN).select(c.SEARCH, "unit", c.SCORE).distinct()
     dense = HotKeys.find(chosen_scores, [c.SEARCH, "unit"], MAX_SCORES_PER_UNIT)
     itself = F.array(F.struct(score.alias("point"), F.lit(1.0).alias("share")))
