@@ -73,7 +73,8 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = catalog.jobs()[options.name](spark, options.data, **options.arguments)
+    arguments = options.arguments | ({"params": options.params} if options.params else {})
+    result = catalog.jobs()[options.name](spark, options.data, **arguments)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -128,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=catalog.jobs(), metavar="name", help="one of: %(choices)s")
     job.add_argument("--data", required=True, help="folder of Parquet tables")
     job.add_argument("--arguments", type=json.loads, default="{}", help='further arguments, as in {"output_dir": "x"}')
+    job.add_argument("--params", type=_params, help="ranker parameters, for a job that trains")
     job.add_argument("--result", help="write the result to this new Parquet table instead of showing its first rows")
     job.set_defaults(run=_job)
     return parser

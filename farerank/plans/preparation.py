@@ -179,11 +179,6 @@ class Preparation:
     encoder: CategoryEncoder
     features: tuple[str, ...]
 
-    @property
-    def categorical(self) -> list[str]:
-        """The features whose numbers are unordered labels."""
-        return [name for name in self.features if name in self.encoder.categorical]
-
     def transform(self, offers: DataFrame) -> DataFrame:
         """The matrix of any raw offers: keys, the label if there is one, and the kept features as numbers."""
         encoded = _encode(self.encoder, self.layout.transform(self.preprocessor.transform(offers)))
@@ -221,6 +216,11 @@ class PreparedOffers:
     matrix: DataFrame
     verdicts: DataFrame
 
+    @property
+    def categorical(self) -> list[str]:
+        """The features whose numbers are unordered labels."""
+        return [name for name in self.preparation.features if name in self.preparation.encoder.categorical]
+
 
 def prepare_training(
     train: DataFrame, calendar: DataFrame | None = None, options: PreparationOptions = DEFAULT_OPTIONS

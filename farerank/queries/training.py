@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from farerank import columns as c
 from farerank.learning import gradients, linear
 from farerank.learning.params import RankerParams
+from farerank.learning.ranker import Ranker
 from farerank.operators.frames import small_table, stack_sides
 from farerank.operators.sampling import DEFAULT_FOLDS
 from farerank.operators.scores import rank_by_score
 from farerank.plans import ranking, selection
 from farerank.plans.backtest import backtest
-from farerank.plans.cross_validation import cross_validate, resume_cross_validation, train_on_one_split
+from farerank.plans.cross_validation import resume_cross_validation, train_on_one_split
 from farerank.plans.preparation import (
     DEFAULT_OPTIONS,
     MatrixLayout,
@@ -62,43 +63,57 @@ def clean_features(
     return prepared.verdicts
 
 
-def train_ranker(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
-    """Train one ranker on four of five folds, keeping all its trees, and score every training offer."""
-    prepared = _prepared(spark, data_dir)
-    ranker, folded = train_on_one_split(
-        prepared.matrix, replace(params, patience=None), categorical=prepared.preparation.categorical
-    )
+def train_ranker(
+    spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN, ranker_dir: str | None = None
+) -> DataFrame:
+    """Train one ranker on four of five folds, keeping all its trees, and score every training offer.
+
+    The ranker and its parameters are saved in ``ranker_dir``, if given.
+    """
+    ranker, folded = _single_ranker(spark, data_dir, replace(params, patience=None), ranker_dir)
     held_out = (F.col(c.FOLD) == ranker.held_out).alias("held_out")
     return ranker.transform(folded).select(c.ID, c.SEARCH, c.LABEL, held_out, c.SCORE)
 
 
-def early_stopping(spark: SparkSession, data_dir: str, params: RankerParams = STOPPING_RUN) -> DataFrame:
-    """Train one ranker until its held-out HitRate@3 stops improving, and return the learning curve."""
-    prepared = _prepared(spark, data_dir)
-    ranker, _ = train_on_one_split(prepared.matrix, params, categorical=prepared.preparation.categorical)
+def early_stopping(
+    spark: SparkSession, data_dir: str, params: RankerParams = STOPPING_RUN, ranker_dir: str | None = None
+) -> DataFrame:
+    """Train one ranker until its held-out HitRate@3 stops improving, and return the learning curve.
+
+    The ranker, cut back to its best tree, is saved in ``ranker_dir``, if given.
+    """
+    ranker, _ = _single_ranker(spark, data_dir, params, ranker_dir)
     return ranker.learning_curve(spark)
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
     """Score and rank every training offer with the ranker that held out its search."""
-    prepared = _prepared(spark, data_dir)
-    validation = cross_validate(prepared.matrix, params, categorical=prepared.preparation.categorical)
+    _, validation = ranking.fit_ranking_model(*_offers_and_calendar(spark, data_dir), params)
     return rank_by_score(validation.out_of_fold_scores())
 
 
 def feature_importance(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
     """Rank the features by the split gain that they earn in the five fold rankers."""
-    prepared = _prepared(spark, data_dir)
-    validation = cross_validate(prepared.matrix, params, categorical=prepared.preparation.categorical)
+    _, validation = ranking.fit_ranking_model(*_offers_and_calendar(spark, data_dir), params)
     return validation.feature_importance().drop("n_splits")
 
 
 def cross_validate_ranker(
-    spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN, n_folds: int = DEFAULT_FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    params: RankerParams = SHORT_RUN,
+    n_folds: int = DEFAULT_FOLDS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Train a ranker per fold, log their HitRate@3, and give each scoring offer their scores and the mean."""
+    """Train a ranker per fold, log their HitRate@3, and give each scoring offer their scores and the mean.
+
+    The hit rates and the features' split gains are written to ``output_dir``, if given.
+    """
     offers, calendar = offer_tables(spark, data_dir), open_folder(spark, data_dir).holiday_calendar
-    model, _ = ranking.fit_ranking_model(offers.train, calendar, params, n_folds=n_folds)
+    model, validation = ranking.fit_ranking_model(offers.train, calendar, params, n_folds=n_folds)
+    if output_dir:
+        validation.report().write.parquet(f"{output_dir}/hit_rates.parquet")
+        validation.feature_importance().write.parquet(f"{output_dir}/feature_importance.parquet")
     return model.score(offers.scoring)
 
 
@@ -137,7 +152,7 @@ def resume_training(
 ) -> DataFrame:
     """Cross-validate in two sittings, stopping after two folds, and report each fold and whether it was reused."""
     prepared = _prepared(spark, data_dir)
-    store_dir, categorical = store_dir or scratch_path(spark, "folds"), prepared.preparation.categorical
+    store_dir, categorical = store_dir or scratch_path(spark, "folds"), prepared.categorical
     resume_cross_validation(prepared.matrix, store_dir, params, categorical=categorical, max_new_folds=2)
     return resume_cross_validation(prepared.matrix, store_dir, params, categorical=categorical).measure_folds()
 
@@ -151,20 +166,18 @@ def tune_ranker(
 ) -> DataFrame:
     """The cross-validated HitRate@3 of each combination of tree depth and leaf size, and which is best."""
     prepared = _prepared(spark, data_dir)
-    categorical = prepared.preparation.categorical
-    return selection.tune_tree_shape(prepared.matrix, params, depths, leaf_sizes, categorical=categorical)
+    return selection.tune_tree_shape(prepared.matrix, params, depths, leaf_sizes, categorical=prepared.categorical)
 
 
 def eliminate_features(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
     """Which features can be dropped before the cross-validated HitRate@3 suffers."""
     prepared = _prepared(spark, data_dir)
-    return selection.eliminate_features(prepared.matrix, params, categorical=prepared.preparation.categorical)
+    return selection.eliminate_features(prepared.matrix, params, categorical=prepared.categorical)
 
 
 def backtest_ranker(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
     """For each of the last three months, how a ranker from earlier months does against cheapest-first."""
-    tables = open_folder(spark, data_dir)
-    return backtest(read_offers(spark, tables.path("train_offers")), tables.holiday_calendar, params)
+    return backtest(*_offers_and_calendar(spark, data_dir), params)
 
 
 def lambdarank_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +193,20 @@ def linear_ranker_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "feature string, weight double, n_pairs bigint")
 
 
-def _prepared(spark: SparkSession, data_dir: str, options: PreparationOptions = DEFAULT_OPTIONS) -> PreparedOffers:
+def _offers_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = open_folder(spark, data_dir)
-    return prepare_training(read_offers(spark, tables.path("train_offers")), tables.holiday_calendar, options)
+    return read_offers(spark, tables.path("train_offers")), tables.holiday_calendar
+
+
+def _prepared(spark: SparkSession, data_dir: str, options: PreparationOptions = DEFAULT_OPTIONS) -> PreparedOffers:
+    return prepare_training(*_offers_and_calendar(spark, data_dir), options)
+
+
+def _single_ranker(
+    spark: SparkSession, data_dir: str, params: RankerParams, ranker_dir: str | None
+) -> tuple[Ranker, DataFrame]:
+    prepared = _prepared(spark, data_dir)
+    ranker, folded = train_on_one_split(prepared.matrix, params, categorical=prepared.categorical)
+    if ranker_dir:
+        ranker.save(spark, ranker_dir)
+    return ranker, folded

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farerank import cli
 from farerank import columns as c
 from farerank.learning.params import RankerParams
+from farerank.learning.ranker import Ranker
 from farerank.operators import audits, metrics
 from farerank.operators.sampling import sample_searches
 from farerank.operators.scores import best_score_first, cheapest_first, rank_offers_by
@@ -118,6 +119,15 @@ def test_price_matters_most_if_the_cheapest_offer_is_always_chosen(spark, small_
     assert leading in ("price_rank", "is_cheapest")
 
 
+def test_cross_validation_delivers_fold_scores_hit_rates_and_gains(spark, odd_data, tmp_path):
+    scored = training.cross_validate_ranker(spark, odd_data, SHORTEST, n_folds=2, output_dir=str(tmp_path))
+    assert scored.columns == [c.ID, c.SEARCH, "fold_1", "fold_2", c.SCORE]
+    assert all(row.score == (row.fold_1 + row.fold_2) / 2 for row in scored.collect())
+    written = Tables(spark, str(tmp_path))
+    assert values(written.read("hit_rates"), "scope", by="scope") == ["fold_1", "fold_2", "mean", "pooled"]
+    assert written.read("feature_importance").where("average > 0").count() > 0
+
+
 def test_a_run_on_empty_tables_writes_an_empty_ranking(spark, empty_data):
     assert training.rank_offers(spark, empty_data, params=SHORTEST).collect() == []
 
@@ -156,3 +166,12 @@ def test_the_command_line_runs_a_ready_made_job(spark, tiny_data, tmp_path):
     arguments = ["job", "feature_bins", f"--data={tiny_data}", '--arguments={"n_bins": 4}', f"--result={tmp_path}/cuts"]
     assert cli.main(arguments) == 0
     assert set(values(spark.read.parquet(f"{tmp_path}/cuts"), "cut_no", by="cut_no")) == {1, 2, 3}
+
+
+def test_the_command_line_passes_parameters_to_a_training_job(spark, tiny_data, tmp_path):
+    params, arguments = {"max_depth": 1, "patience": 2}, {"ranker_dir": f"{tmp_path}/ranker"}
+    options = [f"--params={json.dumps(params)}", f"--arguments={json.dumps(arguments)}", f"--result={tmp_path}/curve"]
+    assert cli.main(["job", "early_stopping", f"--data={tiny_data}", *options]) == 0
+    is_best = values(spark.read.parquet(f"{tmp_path}/curve"), "is_best", by="round_no")
+    assert is_best[-3:] == [True, False, False]
+    assert len(Ranker.load(spark, f"{tmp_path}/ranker").trees) == len(is_best) - 2
