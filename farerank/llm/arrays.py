@@ -84,10 +84,10 @@ class Ragged:
         return cls(np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets_of(lengths))
 
     @classmethod
-    def of_lists(cls, lists: pa.Array) -> "Ragged":
-        """The elements of lists of numbers. A null has none."""
+    def of_lists(cls, lists: pa.Array, missing: int = 0) -> "Ragged":
+        """The elements of lists of integers. A null list has none, and a null element is ``missing``."""
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return cls(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
+        return cls(lists.flatten().fill_null(missing).to_numpy(), offsets_of(lengths))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

@@ -3,13 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farerank.llm import secret_scan, sharding, token_store, top_k
-from farerank.llm.corpus import DOC_ID, TEXT
+from farerank.llm import (
+    decontamination,
+    line_templates,
+    pieces,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    token_store,
+    top_k,
+    toxicity,
+)
+from farerank.llm.corpus import DOC_ID, TEXT, text_or_empty
+from farerank.llm.piece_model import PieceModel
 from farerank.llm.tokenising import tokenizer_file
 from farerank.sources.storage import scratch_path
 from farerank.sources.tables import Tables
 
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 N_SHARDS = 24
@@ -19,6 +32,9 @@ VECTOR_SCALE = 64
 QUERY_EVERY = 20
 N_NEIGHBOURS = 20
 
+# White space other than a lone space. Matching those too would mean one replacement for every word.
+IRREGULAR_SPACE = r"[ \t-\r]{2,}|[\t-\r]"
+
 
 def token_offsets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
@@ -44,6 +60,24 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", sharding.shard_of(F.col(DOC_ID), sharding.equal_shards(N_SHARDS + 1)))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages that earlier ones hold, and a digest of those that it keeps."""
+    kept_words = F.trim(F.regexp_replace(text_or_empty(), IRREGULAR_SPACE, " "))
+    shortened = repeats.remove_repeats(_documents(spark, data_dir))
+    return shortened.select(DOC_ID, "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and the smallest id in its group of near copies."""
+    groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
+    return groups.withColumn(simhash.FINGERPRINT, F.lower(F.lpad(F.hex(simhash.FINGERPRINT), 16, "0")))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether they decode to its text again."""
+    return piece_ids(_documents(spark, data_dir), tokenizer_dir)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's findings by pattern, counted and digested, and a list of all its findings."""
 
@@ -68,5 +102,39 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.search(vectors.where(F.col(top_k.VEC_ID) % QUERY_EVERY == 0), vectors, N_NEIGHBOURS)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of the third that is ``held_out``."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col(DOC_ID).cast("string")) % 3 == 1
+    model = toxicity.ToxicityModel.fit(docs, Tables(spark, data_dir).read("labels").where(~held_out))
+    predicted = (F.col(toxicity.SCORE) >= toxicity.THRESHOLD).cast("int")
+    return model.score(docs).select(DOC_ID, held_out.alias("held_out"), toxicity.SCORE, predicted.alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is ``contaminated``, by how many benchmark items, and which one it resembles most."""
+    flagged = decontamination.flag_leaks(_documents(spark, data_dir), Tables(spark, data_dir).read("benchmark"))
+    leaks = F.col(decontamination.LEAKS)
+    closest = F.get(F.filter(leaks, lambda leak: leak["similarity"] == F.array_max(leaks["similarity"])), 0)
+    return flagged.select(
+        DOC_ID,
+        (F.size(leaks) > 0).alias("contaminated"),
+        F.size(leaks).cast("bigint").alias("n_items"),
+        closest[decontamination.ITEM_ID].alias(decontamination.ITEM_ID),
+        F.coalesce(closest["similarity"], F.lit(0.0)).alias("similarity"),
+    )
+
+
+def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without its boilerplate lines, and how many lines it had and lost."""
+    return line_templates.drop_template_lines(_documents(spark, data_dir))
+
+
+def piece_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """What :func:`sentence_pieces` reports, for any table of documents."""
+    encoded = pieces.encode_pieces(docs, PieceModel.load(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir)))
+    return encoded.select(DOC_ID, F.size(pieces.IDS).cast("bigint").alias("n_tokens"), pieces.IDS, "round_trips")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("documents").select(DOC_ID, TEXT)

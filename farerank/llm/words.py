@@ -24,18 +24,22 @@ def is_white_space(data: np.ndarray) -> np.ndarray:
 class Words:
     """The words of a batch of texts, which are the runs of anything but ASCII white space.
 
-    ``data`` holds every word followed by one space, word ``i`` begins at byte ``starts[i]``, and text ``t``
-    begins with word ``first[t]``.
+    Attributes:
+        data: Every word, followed by one space.
+        starts: Where each word begins in ``data``, and where the last one ends.
+        first: The number of the first word of each text, and the number of all words.
+        sources: Where each word begins in the bytes of the texts themselves.
     """
 
     data: np.ndarray
     starts: np.ndarray
     first: np.ndarray
+    sources: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Split the texts. A null has no words."""
-        padded = Ragged.of_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+        padded = Ragged.of_bytes(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " "))
         blank = is_white_space(padded.values)
         ends_word = blank.copy()
         ends_word[:1] = False
@@ -43,7 +47,10 @@ class Words:
         kept = ends_word | ~blank
         data, ends = padded.values[kept], np.flatnonzero(ends_word[kept])
         data[ends] = SPACE
-        return cls(data, np.append(0, ends + 1), np.searchsorted(np.flatnonzero(ends_word), padded.offsets))
+        starts, padded_ends = np.append(0, ends + 1), np.flatnonzero(ends_word)
+        first = np.searchsorted(padded_ends, padded.offsets)
+        padding = np.repeat(np.arange(len(texts)), np.diff(first))
+        return cls(data, starts, first, padded_ends - (ends - starts[:-1]) - padding)
 
     @property
     def counts(self) -> np.ndarray:
@@ -51,9 +58,9 @@ class Words:
         return np.diff(self.first)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """For every run of ``width`` words, its text and its position in that text."""
+        """For every run of ``width`` words within a text, the number of that text and of its first word."""
         n_windows = np.maximum(self.counts - width + 1, 0)
-        return np.repeat(np.arange(len(n_windows)), n_windows), ranges(0, n_windows)
+        return np.repeat(np.arange(len(n_windows)), n_windows), ranges(self.first[:-1], n_windows)
 
     def phrases(self, first_words: np.ndarray, width: np.ndarray | int) -> Iterator[bytes]:
         """The ``width`` words from each of ``first_words`` on, joined by single spaces."""
