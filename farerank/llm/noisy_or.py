@@ -6,41 +6,30 @@ from farerank.llm.arrays import Ragged
 
 STRENGTHS = np.array([0.25, 0.5, 0.65, 0.8, 0.9, 0.97, 0.99])
 
-# The log likelihood that a cue must add to be chosen. Chance alone rarely gives any of a few thousand cues as much.
-MIN_GAIN = 6.0
+# The log likelihood that a cue must add to be chosen.
+MIN_GAIN = 8.0
 
-# The cues that first explain the examples make others, just as telling, look needless. So the choice is repeated
-# without those already chosen.
-N_ROUNDS = 3
 
-
-def fit_noisy_or(positives: Ragged, negative_counts: np.ndarray, n_negatives: int) -> tuple[np.ndarray, float]:
+def fit_noisy_or(
+    positives: Ragged, negative_counts: np.ndarray, n_negatives: int, given: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The strength of each cue, 0 for most, and the chance that an example without any is positive.
 
-    ``positives`` lists the cues of each positive example. Of the negative examples, the likelihood needs only how
-    many hold each cue.
+    Starting from the ``given`` strengths, the cue and strength that raise the likelihood most are added, again and
+    again. ``positives`` lists the cues of each positive example. Of the negative examples, the likelihood needs only
+    how many hold each cue.
     """
-    strengths = np.zeros(len(negative_counts))
-    rate = 0.0
-    for _ in range(N_ROUNDS):
-        chosen, base_rate = _choose(positives.keep(strengths[positives.values] == 0), negative_counts, n_negatives)
-        strengths, rate = strengths + chosen, rate or base_rate
-    return strengths, rate
-
-
-def _choose(positives: Ragged, negative_counts: np.ndarray, n_negatives: int) -> tuple[np.ndarray, float]:
-    """Keep adding the cue and strength that raise the likelihood most."""
-    n_cues, examples, cues = len(negative_counts), positives.owners, positives.values
-    strengths, unexplained = np.zeros(n_cues), np.ones(len(positives))
+    strengths, examples, cues = given.copy(), positives.owners, positives.values
     # Half an imagined negative example keeps a rare cue from counting as certain.
     losses = np.outer(np.log1p(-STRENGTHS), negative_counts + 0.5)
     while True:
-        base_rate = min((unexplained.sum() + 0.5) / (unexplained.sum() + n_negatives + 1), 0.5)
+        unexplained = np.exp(np.bincount(examples, np.log1p(-strengths)[cues], len(positives)))
+        base_rate = (unexplained.sum() + 0.5) / (unexplained.sum() + n_negatives + 1)
         missed = (1 - base_rate) * unexplained
         wins = np.log1p(-np.outer(1 - STRENGTHS, missed)) - np.log1p(-missed)
-        gains = np.where(strengths == 0, losses + [np.bincount(cues, win[examples], n_cues) for win in wins], 0)
+        gains = losses + [np.bincount(cues, win[examples], len(strengths)) for win in wins]
+        gains[:, strengths > 0] = 0
         if gains.max(initial=0) < MIN_GAIN:
             return strengths, float(base_rate)
         level, cue = np.unravel_index(gains.argmax(), gains.shape)
         strengths[cue] = STRENGTHS[level]
-        unexplained[examples[cues == cue]] *= 1 - strengths[cue]

@@ -12,14 +12,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from farerank.llm.arrays import Ragged, offsets_of, starts_run
+from farerank.llm.arrays import Ragged, offsets_of, rolling_hashes, starts_run
 from farerank.llm.corpus import DOC_ID, TEXT, BatchFunction, append_computed, free_name, text_or_empty, text_slices
 from farerank.llm.deobfuscation import CharacterModel, split_units
 from farerank.llm.noisy_or import fit_noisy_or
-from farerank.llm.words import WordCache
+from farerank.llm.words import WordCache, Words
 from farerank.sources.storage import materialise
 
 SCORE = "score"
@@ -33,6 +33,15 @@ PREFIX_LENGTHS = (4, 5, 6, 7, 8)
 N_CANDIDATES = 2048
 MIN_TOXIC_EXAMPLES = 2
 
+# A cue speaks for itself if this share of its examples is toxic, and chance is that many nats less likely.
+TELLING_SHARE, TELLING_SURPRISE = 0.85, 14.0
+
+# Examples count once if they have the same label and the same smallest hash of a run of this many words.
+COPY_SHINGLE_WORDS = 2
+
+# A text without any cue is never rejected, however toxic the examples are.
+MAX_BASE_RATE = 0.5
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -54,9 +63,9 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn spelling from all of ``docs``, and cues from those that ``labels`` marks 0 or 1 by ``doc_id``.
 
-        At most ``max_labelled`` documents are used for the cues, drawn by a hash of their id. Equal texts are one
-        example, and of conflicting labels the majority holds, or on a tie "toxic". Null labels and ids are ignored.
-        Without any examples no cue is learned, and no text reaches the threshold.
+        At most ``max_labelled`` documents are used for the cues, drawn by a hash of their id. Copies and most near
+        copies are one example, or else their rare words would pass for cues. Of conflicting labels the majority holds,
+        or on a tie "toxic". Null labels and ids are ignored. Without examples, no text reaches the threshold.
         """
         characters = CharacterModel.fit(docs)
         examples = materialise(_examples(docs, labels, label, max_labelled), "toxicity-examples")
@@ -69,9 +78,10 @@ class ToxicityModel:
             return lambda texts: [match(texts).to_lists()]
 
         found = append_computed(examples.where("toxic"), start_matching, "cues array<smallint>", F.col(TEXT))
-        toxic_examples = Ragged.of_lists(found.select("cues").toArrow()["cues"].combine_chunks())
-        strengths, base_rate = fit_noisy_or(toxic_examples, clean_counts, n_clean)
-        return cls(characters, {names[cue]: float(strengths[cue]) for cue in np.flatnonzero(strengths)}, base_rate)
+        held = found.select(DOC_ID, "cues").toArrow().sort_by(DOC_ID)["cues"].combine_chunks()
+        strengths, base_rate = fit_noisy_or(Ragged.of_lists(held), clean_counts, n_clean, _telling(candidates))
+        cues = {names[cue]: float(strengths[cue]) for cue in np.flatnonzero(strengths)}
+        return cls(characters, cues, min(base_rate, MAX_BASE_RATE))
 
     def score(self, docs: DataFrame, output: str = SCORE) -> DataFrame:
         """Append the chance, from 0 to 1, that each text is toxic. Nothing but the text is read or shuffled.
@@ -87,7 +97,8 @@ class ToxicityModel:
 
             def scores(texts: pa.Array) -> list[np.ndarray]:
                 found = match(texts)
-                return [1 - (1 - self.base_rate) * np.exp(-np.bincount(found.owners, evidence[found.values], len(texts)))]
+                totals = np.bincount(found.owners, evidence[found.values], len(texts))
+                return [1 - (1 - self.base_rate) * np.exp(-totals)]
 
             return scores
 
@@ -105,10 +116,21 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, max_labelled: int)
     drawn = F.broadcast(known.orderBy(F.xxhash64(DOC_ID), DOC_ID).limit(max_labelled))
     texts = docs.select(DOC_ID, text_or_empty().alias(TEXT)).join(drawn, DOC_ID)
     one_per_id = texts.groupBy(DOC_ID, "mark").agg(F.min(TEXT).alias(TEXT))
-    return one_per_id.groupBy(TEXT).agg((F.avg("mark") >= 0.5).alias("toxic"))
+    signed = append_computed(one_per_id, lambda: _smallest_hashes, "signature bigint", F.col(TEXT))
+    copies = signed.groupBy("signature", (F.col("mark") >= 0.5).alias("toxic"))
+    return copies.agg(F.min(DOC_ID).alias(DOC_ID), F.min_by(TEXT, DOC_ID).alias(TEXT)).drop("signature")
+
+
+def _smallest_hashes(texts: pa.Array) -> list[np.ndarray]:
+    words = Words.of(texts)
+    rows, starts = words.windows(COPY_SHINGLE_WORDS)
+    smallest = rolling_hashes(words.data, words.starts[words.first[:-1]], words.starts[words.first[1:]])
+    shingles = rolling_hashes(words.data, words.starts[starts], words.starts[starts + COPY_SHINGLE_WORDS])
+    np.minimum.at(smallest, rows, shingles)
+    return [smallest.view(np.int64)]
 
 
-def _candidates(examples: DataFrame, characters: CharacterModel, n_toxic: int, n_clean: int) -> list:
+def _candidates(examples: DataFrame, characters: CharacterModel, n_toxic: int, n_clean: int) -> list[Row]:
     """The cues that are most clearly more common in toxic examples, by a likelihood-ratio test."""
     usual = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
@@ -121,11 +143,26 @@ def _candidates(examples: DataFrame, characters: CharacterModel, n_toxic: int, n
         .groupBy("cue")
         .agg(F.sum(toxic).alias("n_toxic"), F.sum(clean).alias("n_clean"))
         .where((toxic >= MIN_TOXIC_EXAMPLES) & (toxic > usual * (toxic + clean)))
-        .orderBy((surprise(toxic, usual) + surprise(clean, 1 - usual)).desc(), "cue")
+        .withColumn("surprise", surprise(toxic, usual) + surprise(clean, 1 - usual))
+        .orderBy(F.desc("surprise"), "cue")
         .take(N_CANDIDATES)
     )
 
 
+def _telling(candidates: Sequence[Row]) -> np.ndarray:
+    """The strength of each candidate that speaks for itself, and 0 for the others.
+
+    Insults come in company, so the likelihood alone would pick a few and find the rest needless. Of several
+    beginnings of one word, only the longest that loses no toxic example is kept.
+    """
+    shares = {row.cue: row.n_toxic / (row.n_toxic + row.n_clean + 1) for row in candidates}
+    telling = [row for row in candidates if shares[row.cue] >= TELLING_SHARE and row.surprise >= TELLING_SURPRISE]
+    too_short = {(row.cue[:-1], row.n_toxic) for row in telling if not row.cue.endswith(" ")}
+    kept = {row.cue for row in telling if (row.cue, row.n_toxic) not in too_short}
+    kept -= {cue for cue in kept if any(cue[:length] in kept for length in range(len(cue)))}
+    return np.array([share * (cue in kept) for cue, share in shares.items()])
+
+
 def _count_cues(characters: CharacterModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     restore = characters.start_restoring()
     for batch in text_slices(batches):

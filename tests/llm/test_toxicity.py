@@ -37,7 +37,7 @@ def scores(spark, model, texts):
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     expected = {
         "You 1D10T!": "you idiot!",
-        "such  an\ni d i o t, really": "such an idiot, really",
+        "such  an\ni d i o t, good grief": "such an idiot, good grief",
         "s.t.u.p.i.d l-o-s-e-r": "stupid loser",
         "stuuuupiiiid m0r00000n": "stupid moron",
         "$7up!d 1 0 s 3 r": "stupid loser",
