@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farerank.llm.corpus import TEXT, document_key, free_name
+from farerank.llm.corpus import DOC_ID, TEXT, document_key, free_name
 from farerank.llm.expressions import indices, let
 from farerank.operators.lookups import Lookup
 from farerank.sources.storage import materialise
@@ -35,12 +35,15 @@ class TemplateSettings:
         leading_tokens: The levels of the tree below the number of tokens.
         min_constant_share: Words are generalised only if this share of the line's tokens stays,
         min_constants: and at least this many.
+        keep_first: Whether the text with the smallest id keeps a recurring template. Otherwise a document that has
+            many near copies vanishes from the corpus along with them.
     """
 
     min_documents: int = 10
     leading_tokens: int = 2
     min_constant_share: float = 0.6
     min_constants: int = 4
+    keep_first: bool = False
 
     def __post_init__(self) -> None:
         counts_fit = self.min_documents >= 2 and self.leading_tokens >= 0 and self.min_constants >= 1
@@ -62,9 +65,11 @@ def drop_template_lines(
     name of an output. An empty table stays empty.
     """
     key, dropped = free_name(docs, "_key"), free_name(docs, "_dropped")
-    texts = docs.select(document_key().alias("doc"), TEXT)
+    texts = docs.select(document_key().alias("doc"), DOC_ID, TEXT)
     lines = materialise(_hashed_lines(texts, options), "lines")
-    doomed = Lookup.of(_recurring_shapes(texts, lines, options)).join(lines, _SHAPE, "left_semi")
+    doomed = Lookup.of(_recurring_shapes(texts, lines, options)).join(lines, _SHAPE, "inner")
+    if options.keep_first:
+        doomed = doomed.where(F.col("content") != F.col("first_content"))
     numbers = Lookup.of(doomed.groupBy(F.col("doc").alias(key)).agg(F.collect_set("line_no").alias(dropped)))
 
     def kept(all_lines: Column) -> Column:
@@ -95,25 +100,28 @@ def _with_tokens(lines: DataFrame) -> DataFrame:
 def _hashed_lines(texts: DataFrame, options: TemplateSettings) -> DataFrame:
     """For every line that is not blank, where it is, and hashes of its ``leaf``, its ``shape`` and its whole text."""
     hashed = texts.withColumn("content", F.xxhash64(TEXT))
-    lines = hashed.select("doc", "content", F.posexplode(_lines()).alias("line_no", "line"))
+    lines = hashed.select("doc", DOC_ID, "content", F.posexplode(_lines()).alias("line_no", "line"))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, options.leading_tokens))
     return _with_tokens(lines.where(F.col("line").rlike(r"\S"))).select(
-        "doc", "content", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape")
+        "doc", DOC_ID, "content", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape")
     )
 
 
 def _recurring_shapes(texts: DataFrame, lines: DataFrame, options: TemplateSettings) -> DataFrame:
-    """The shapes whose template is in enough different texts."""
+    """The shapes whose template is in enough different texts, and the first of those as ``first_content``."""
+    first = F.min(F.struct(F.isnull(DOC_ID), DOC_ID, "content"))["content"]
     busy_leaves = Lookup.of(lines.groupBy("leaf").count().where(F.col("count") >= options.min_documents).drop("count"))
     lines = busy_leaves.join(lines, ["leaf"], "left_semi")
     templates = Lookup.of(_templates(_examples(texts, lines), options))
     recurring = Lookup.of(
         templates.join(lines, _SHAPE, "inner")
+        .groupBy("leaf", "template", "content")
+        .agg(F.min(DOC_ID).alias(DOC_ID))
         .groupBy("leaf", "template")
-        .agg(F.count_distinct("content").alias("n_texts"))
+        .agg(F.count("*").alias("n_texts"), first.alias("first_content"))
         .where(F.col("n_texts") >= options.min_documents)
     )
-    return recurring.join(templates.table, ["leaf", "template"], "left_semi").select(*_SHAPE)
+    return recurring.join(templates.table, ["leaf", "template"], "inner").select(*_SHAPE, "first_content")
 
 
 def _examples(texts: DataFrame, lines: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ def test_a_template_must_recur_in_enough_different_texts(spark):
     assert cleaned(spark, texts) == [*texts[:-3], "p", "q", ""]
 
 
+def test_the_first_text_and_its_copies_may_keep_a_template(spark):
+    rows = [(None, "a\npage 1"), (1, "b\npage 2"), (2, "c\npage 3"), (3, "b\npage 2")]
+    assert cleaned(spark, rows, TemplateSettings(min_documents=3, keep_first=True)) == ["a", "b\npage 2", "c", "b\npage 2"]
+
+
 def test_awkward_rows(spark, tight_limits):
     many_lines = "\n".join(prose(i, 4) for i in range(5000))
     footed = [(None, "a"), (30, "b"), (30, "b"), (30, "c\nd"), (31, many_lines)]

@@ -25,7 +25,7 @@ def write_folder(spark, folder, docs, labels, items):
 def results(spark, tmp_path_factory):
     clean = [(i, prose(i, 60) + FOOTER) for i in range(100, 160)]
     toxic = [(i, f"{prose(i, 60)} idiot") for i in range(200, 212)]
-    planted = [(300, f"{prose(300, 60)} 1d10t"), (301, prose(100, 60)), (302, f"{prose(302, 40)} {QUESTION}")]
+    planted = [(300, f"{prose(300, 60)} 1d10t"), (301, prose(101, 60)), (302, f"{prose(302, 40)} {QUESTION}")]
     labels = [(i, 0) for i, _ in clean] + [(i, 1) for i, _ in toxic]
     docs = [*awkward_rows(), *clean, *toxic, *planted]
     folder = write_folder(spark, tmp_path_factory.mktemp("corpus"), docs, labels, [(1, QUESTION)])
@@ -50,8 +50,9 @@ def test_all_stages_but_the_last_return_the_columns_of_their_input(results):
     assert results["decontamination"].where("score <> 'kept' OR n_lines <> 'kept'").isEmpty()
 
 
-def test_boilerplate_is_gone_and_lengths_stay_true(results):
-    assert results["line_dedup"].where("text LIKE '%newsletter%' OR NOT n_chars <=> length(text)").isEmpty()
+def test_boilerplate_is_left_once_and_lengths_stay_true(results):
+    assert ids(results["line_dedup"].where("text LIKE '%newsletter%'")) == {100}
+    assert results["line_dedup"].where("NOT n_chars <=> length(text)").isEmpty()
 
 
 def test_the_last_stage_encodes_every_row_that_is_left(results):
