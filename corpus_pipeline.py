@@ -24,8 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines whose template recurs, and keep ``n_chars`` true. Every row stays, even if it is emptied."""
-    cleaned = line_templates.drop_template_lines(docs, count_lines=False)
+    """Remove the lines whose template recurs, and keep ``n_chars`` true. Every row stays, even if it is emptied.
+
+    The first text that has a template keeps it, so that one member of a large group of near copies stays whole.
+    """
+    options = line_templates.TemplateSettings(keep_first=True)
+    cleaned = line_templates.drop_template_lines(docs, options, count_lines=False)
     if N_CHARS not in docs.columns:
         return cleaned
     return cleaned.withColumn(N_CHARS, F.length(TEXT).cast(docs.schema[N_CHARS].dataType))
