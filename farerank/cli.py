@@ -4,6 +4,8 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,11 @@ from farerank.learning.params import RankerParams
 from farerank.operators import audits
 from farerank.operators.sampling import DEFAULT_FOLDS, DEFAULT_SEED, sample_searches
 from farerank.plans import ranking
+from farerank.plans.preparation import PreparationOptions
+from farerank.plans.selection import dropped_features
 from farerank.queries import catalog
 from farerank.session import build_session
-from farerank.sources.offers import read_offers
+from farerank.sources.offers import LISTED_COLUMNS, read_offers
 from farerank.sources.rankings import write_ranking
 
 log = logging.getLogger(__name__)
@@ -36,6 +40,8 @@ def _rank(spark: SparkSession, options: argparse.Namespace) -> int:
         options.scoring,
         options.output,
         calendar_path=options.holidays,
+        columns=_columns(options),
+        options=_preparation(spark, options),
         train_fraction=options.train_fraction,
         scoring_fraction=options.scoring_fraction,
         seed=options.seed,
@@ -49,10 +55,15 @@ def _rank(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _fit(spark: SparkSession, options: argparse.Namespace) -> int:
-    train = sample_searches(read_offers(spark, options.train), options.train_fraction, options.seed)
+    offers = read_offers(spark, options.train, _columns(options))
     calendar = spark.read.parquet(options.holidays) if options.holidays else None
     model, _ = ranking.fit_ranking_model(
-        train, calendar, options.params, n_folds=options.folds, resume_dir=options.resume_dir
+        sample_searches(offers, options.train_fraction, options.seed),
+        calendar,
+        options.params,
+        n_folds=options.folds,
+        options=_preparation(spark, options),
+        resume_dir=options.resume_dir,
     )
     log.info("Saved the model as %s", model.save(spark, options.model))
     return 0
@@ -73,7 +84,8 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:
-    arguments = options.arguments | ({"params": options.params} if options.params else {})
+    given = {"params": options.params, "options": options.preparation}
+    arguments = options.arguments | {name: value for name, value in given.items() if value}
     result = catalog.jobs()[options.name](spark, options.data, **arguments)
     if options.result:
         result.write.parquet(options.result)
@@ -82,9 +94,18 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _params(text: str) -> RankerParams:
+def _columns(options: argparse.Namespace) -> list[str]:
+    return list(dict.fromkeys([*options.columns, *options.extra_columns]))
+
+
+def _preparation(spark: SparkSession, options: argparse.Namespace) -> PreparationOptions:
+    eliminated = dropped_features(spark.read.parquet(options.drop_eliminated)) if options.drop_eliminated else []
+    return replace(options.preparation, drop=[*options.preparation.drop, *eliminated])
+
+
+def _from_json(kind: type, text: str) -> object:
     try:
-        return RankerParams(**json.loads(text))
+        return kind(**json.loads(text))
     except (TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 
@@ -96,6 +117,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     training, scoring, output, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    params, preparation = partial(_from_json, RankerParams), partial(_from_json, PreparationOptions)
     training.add_argument("--train", required=True, help="Parquet table of labelled offers")
     training.add_argument("--holidays", help="Parquet table with a holiday_date column")
     training.add_argument(
@@ -103,7 +125,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     training.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seeds the sampling of searches")
     training.add_argument("--folds", type=int, default=DEFAULT_FOLDS, help="number of cross-validation folds")
-    training.add_argument("--params", type=_params, default="{}", help='ranker parameters, as in {"tree_limit": 200}')
+    training.add_argument("--params", type=params, default="{}", help='ranker parameters, as in {"tree_limit": 200}')
+    training.add_argument("--columns", nargs="+", default=LISTED_COLUMNS, help="columns to read, if not the usual ones")
+    training.add_argument("--extra-columns", nargs="+", default=(), help="further columns to use as features")
+    training.add_argument(
+        "--preparation", type=preparation, default="{}", help='drop list, encoders and thresholds, as in {"drop": ["x"]}'
+    )
+    training.add_argument("--drop-eliminated", help="a result of eliminate_features whose dropped features go too")
     training.add_argument("--resume-dir", help="keep the training's progress here, and carry on from it")
     scoring.add_argument("--scoring", required=True, help="Parquet table of the offers to rank")
     output.add_argument("--output", required=True, help="folder for ranking.parquet and ranking.csv")
@@ -129,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=catalog.jobs(), metavar="name", help="one of: %(choices)s")
     job.add_argument("--data", required=True, help="folder of Parquet tables")
     job.add_argument("--arguments", type=json.loads, default="{}", help='further arguments, as in {"output_dir": "x"}')
-    job.add_argument("--params", type=_params, help="ranker parameters, for a job that trains")
+    job.add_argument("--params", type=params, help="ranker parameters, for a job that trains")
+    job.add_argument("--preparation", type=preparation, help="preparation settings, for a job that takes them")
     job.add_argument("--result", help="write the result to this new Parquet table instead of showing its first rows")
     job.set_defaults(run=_job)
     return parser

@@ -1,29 +1,20 @@
 """LambdaRank gradients as a table, so that any regression learner can improve an existing ranker.
 
-Every chosen offer pairs with every unchosen offer of its search, at any rank. With the discount
-``d(r) = 1 / log2(1 + r)``, a pair weighs ``w = |d(chosen rank) - d(rival rank)| / ideal DCG`` and is misordered with
-probability ``p = 1 / (1 + exp(chosen score - rival score))``. It adds ``p * w`` to the chosen offer's gradient, takes
-the same from the rival's, and adds ``p * (1 - p) * w`` to both hessians.
+:mod:`farerank.learning.objective` defines them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farerank import columns as c
-from farerank import settings
 from farerank.functions.numbers import finite, logistic, share
-from farerank.learning.pairs import IS_CHOSEN, pairs_in, rival_tiles
-from farerank.learning.stand_ins import MAX_CHOSEN, MAX_SCORE, POINTS, stand_ins, unit_of
-from farerank.operators.frames import named
+from farerank.learning.bands import gradients_in_bands
+from farerank.learning.objective import MAX_CHOSEN
+from farerank.learning.pairs import IS_CHOSEN
 from farerank.operators.groups import Groups, within_groups
 from farerank.operators.scores import best_score_first
 from farerank.operators.skew import HotKeys
-from farerank.sources.storage import materialise
-
-# Where chosen offers have more distinct scores than this within one unit, stand-ins are cheaper than the scores.
-MAX_SCORES_PER_UNIT = 100
-
-_LEVEL = [c.SEARCH, "level", "point", IS_CHOSEN]
+from farerank.sources.storage import materialise_measuring
 
 
 def lambdarank_gradients(scored: DataFrame) -> DataFrame:
@@ -31,36 +22,25 @@ def lambdarank_gradients(scored: DataFrame) -> DataFrame:
     score = F.coalesce(finite(c.SCORE), F.lit(0.0))
     offers = scored.select(c.ID, c.SEARCH, F.col(c.LABEL).eqNullSafe(1).alias(IS_CHOSEN), score.alias(c.SCORE))
     crowded = HotKeys.find(offers.where(IS_CHOSEN), [c.SEARCH], MAX_CHOSEN)
-    gradients = _add_up(_pair_by_pair(offers.where(~crowded.is_hot)))
-    return gradients.unionByName(_add_up(_level_by_level(offers.where(crowded.is_hot)))) if crowded else gradients
-
-
-def _factors(chosen_score: Column, rival_score: Column) -> dict[str, Column]:
-    """What a pair's weight is multiplied by for the gradient and for the hessian."""
-    misordered = logistic(rival_score - chosen_score)
-    return {"push": misordered, "curvature": misordered * (1 - misordered)}
+    if not crowded:
+        return _pair_by_pair(offers)
+    ordinary_offers, crowded_offers = crowded.split(offers)
+    stored, (n_offers,) = materialise_measuring(crowded_offers, "crowded", [F.count("*")])
+    listed = _pair_by_pair(ordinary_offers)
+    return listed.union(gradients_in_bands(stored, [c.SEARCH], n_offers).select(*listed.columns))
 
 
 def _discount(rank: Column) -> Column:
     return 1 / F.log2(1 + rank)
 
 
-def _with_discount(groups: Groups, offers: DataFrame) -> DataFrame:
-    return groups.rank(offers, best_score_first(), "rank").withColumn("discount", _discount(F.col("rank")))
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    """From any number of rows of ``push`` and ``curvature`` per offer, one row per offer."""
-    gradient = F.sum(F.when(F.col(IS_CHOSEN), F.col("push")).otherwise(-F.col("push")))
-    return parts.groupBy(c.ID, c.SEARCH).agg(gradient.alias("gradient"), F.sum("curvature").alias("hessian"))
-
-
 def _pair_by_pair(offers: DataFrame) -> DataFrame:
-    """For searches with few chosen offers, which every rival can be given as an array."""
+    """For searches with at most ``MAX_CHOSEN`` chosen offers, which every rival can be given as an array."""
 
     def with_partners(groups: Groups, rows: DataFrame) -> DataFrame:
+        ranked = groups.rank(rows, best_score_first(), "rank").withColumn("discount", _discount(F.col("rank")))
         chosen = F.when(F.col(IS_CHOSEN), F.struct(c.ID, c.SCORE, "discount"))
-        return groups.aggregate(_with_discount(groups, rows), partners=F.collect_list(chosen))
+        return groups.aggregate(ranked, partners=F.collect_list(chosen))
 
     best_discounts = F.transform("partners", lambda _, index: _discount(index + 1))
     ideal = F.aggregate(best_discounts, F.lit(0.0), lambda subtotal, discount: subtotal + discount)
@@ -69,94 +49,14 @@ def _pair_by_pair(offers: DataFrame) -> DataFrame:
     )
     partner = F.col("partner")
     gap = F.abs(partner["discount"] - F.col("discount"))
-    factors = _factors(partner[c.SCORE], F.col(c.SCORE))
+    misordered = logistic(F.col(c.SCORE) - partner[c.SCORE])
+    factors = {"push": misordered, "curvature": misordered * (1 - misordered)}
     both_offers = F.array(F.struct(c.ID, IS_CHOSEN), F.struct(partner[c.ID].alias(c.ID), F.lit(True).alias(IS_CHOSEN)))
+    gradient = F.sum(F.when(F.col(IS_CHOSEN), F.col("push")).otherwise(-F.col("push")))
     return (
         pairs.withColumns({name: share(factor * gap, F.col("ideal")) for name, factor in factors.items()})
         .select(c.SEARCH, *factors, F.inline(both_offers))
         .where(F.isnotnull(c.ID))
-    )
-
-
-def _level_by_level(offers: DataFrame) -> DataFrame:
-    """For crowded searches, whose pairs are too many to walk through.
-
-    Consecutive offers that have one score, or the same stand-ins, form a *level*. They all lie on one side of any
-    other level, so its count and its sum of discounts are all that they need of it. Pairs inside a level follow
-    from running sums.
-    """
-    shares = materialise(_with_levels(_shares(offers)), "shares")
-    levels = shares.groupBy(*_LEVEL).agg(
-        F.sum("share").alias("n"), F.sum(F.col("share") * F.col("discount")).alias("discount")
-    )
-    is_chosen, score, point = F.col(IS_CHOSEN), F.col(c.SCORE), F.col("point")
-    inside = _factors(F.when(is_chosen, score).otherwise(point), F.when(is_chosen, point).otherwise(score))
-
-    def total(name: str) -> Column:
-        outside = F.coalesce(F.col(f"{name}_discount") - F.col(f"{name}_n") * F.col("discount"), F.lit(0.0))
-        return share(F.col("share") * outside + inside[name] * F.col("gaps_inside"), F.col("ideal")).alias(name)
-
-    joined = shares.join(_sums_over_other_levels(materialise(levels, "levels")), _LEVEL, "left")
-    return joined.select(c.ID, c.SEARCH, IS_CHOSEN, *map(total, inside))
-
-
-def _shares(offers: DataFrame) -> DataFrame:
-    """Ranked offers as shares of scores: of stand-ins where chosen offers lie close together, else of their own."""
-
-    def with_totals(groups: Groups, rows: DataFrame) -> DataFrame:
-        rows = groups.aggregate(_with_discount(groups, rows), n_offers=F.count("*"), n_chosen=F.count_if(IS_CHOSEN))
-        return groups.aggregate(rows, ideal=F.sum(F.when(F.col("rank") <= F.col("n_chosen"), F.col("discount"))))
-
-    score = F.col(c.SCORE)
-    offers = materialise(offers.withColumn("unit", unit_of(score)), "crowded")
-    chosen_scores = offers.where(IS_CHOSEN).select(c.SEARCH, "unit", c.SCORE).distinct()
-    dense = HotKeys.find(chosen_scores, [c.SEARCH, "unit"], MAX_SCORES_PER_UNIT)
-    itself = F.array(F.struct(score.alias("point"), F.lit(1.0).alias("share")))
-    shares = F.when(dense.is_hot & (F.abs(score) < MAX_SCORE), stand_ins(score, F.col("unit"))).otherwise(itself)
-    return within_groups(offers, [c.SEARCH], with_totals).select("*", F.inline(shares))
-
-
-def _with_levels(shares: DataFrame) -> DataFrame:
-    """Name each ``level`` by its first rank, and sum the gaps in discount to the opponents inside it."""
-    # Levels are cut to a length that fits a window, and that keeps the pairs of levels fewer than the offers.
-    length = F.greatest(F.lit(settings.max_group_rows(shares.sparkSession)), len(POINTS) * F.sqrt("n_offers"))
-    ordered = Window.partitionBy(c.SEARCH, "band", "unit", "point").orderBy("rank")
-    above = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_chosen, discount = F.col(IS_CHOSEN), F.col("discount")
-
-    def gaps_to(opponents: Column) -> Column:
-        def above_minus_below(amount: Column) -> Column:
-            summed = F.sum(F.when(opponents, amount).otherwise(0.0))
-            return 2 * summed.over(above) - summed.over(whole)
-
-        return above_minus_below(F.col("share") * discount) - above_minus_below(F.col("share")) * discount
-
-    gaps_inside = F.when(is_chosen, gaps_to(~is_chosen)).otherwise(gaps_to(is_chosen))
-    banded = shares.withColumn("band", F.floor(F.col("rank") / length))
-    return banded.withColumns({"level": F.min("rank").over(whole), "gaps_inside": gaps_inside})
-
-
-def _sums_over_other_levels(levels: DataFrame) -> DataFrame:
-    """For each level, its opponents' counts and discounts times either factor; negative for opponents below it."""
-    chosen, rival = F.col("chosen"), F.col("rival")
-    factors = _factors(chosen["point"], rival["point"])
-
-    def terms(own: Column, other: Column) -> dict[str, Column]:
-        other_is_above = F.signum(own["level"] - other["level"])
-        return {
-            f"{name}_{amount}": other_is_above * factor * other[amount]
-            for name, factor in factors.items()
-            for amount in ("n", "discount")
-        }
-
-    def side(own: Column, other: Column, is_chosen: bool) -> Column:
-        key = {"level": own["level"], "point": own["point"], IS_CHOSEN: F.lit(is_chosen)}
-        return F.struct(*named(key | terms(own, other)))
-
-    return (
-        pairs_in(rival_tiles(levels))
-        .select(c.SEARCH, F.inline(F.array(side(chosen, rival, True), side(rival, chosen, False))))
-        .groupBy(*_LEVEL)
-        .agg(*(F.sum(name).alias(name) for name in terms(chosen, rival)))
+        .groupBy(c.ID, c.SEARCH)
+        .agg(gradient.alias("gradient"), F.sum("curvature").alias("hessian"))
     )

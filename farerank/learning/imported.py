@@ -15,7 +15,7 @@ from farerank import columns as c
 from farerank import settings
 from farerank.functions.numbers import finite
 from farerank.functions.vectors import vector
-from farerank.learning.trees import Tree, feature_values, total_prediction, trees_from_nodes
+from farerank.learning.trees import Tree, add_predictions, feature_values, trees_from_nodes
 from farerank.operators.frames import columns_of_type, small_table
 from farerank.operators.lookups import Lookup, row_bytes
 from farerank.operators.metrics import TOP_K, is_eligible
@@ -95,6 +95,10 @@ class ImportedEnsemble:
                 break
         return small_table(offers.sparkSession, [(*row, i == best) for i, row in enumerate(curve)], _CURVE_SCHEMA)
 
+    def trees_in_parts(self) -> Iterator[dict[tuple[int, int], Tree]]:
+        """The trees by ``(tree_no, fold)``, in ascending order and in parts that fit the broadcast limit."""
+        return (trees_from_nodes(part.nodes.toArrow()) for part in self._parts(len(self.round_bytes)))
+
     def _hits_by_round(self, rows: DataFrame) -> Iterator[tuple[int, int, int]]:
         """Ranks nothing: a search is a hit unless at least three of its offers are ahead of the chosen one."""
         previous = None
@@ -142,7 +146,7 @@ class _Part:
 
         @F.arrow_udf("double")
         def predict(vectors: pa.Array) -> pa.Array:
-            return pa.array(total_prediction(trees, feature_values(features, vectors), len(vectors)))
+            return pa.array(add_predictions(np.zeros(len(vectors)), trees, feature_values(features, vectors)))
 
         return rows.withColumn(_SUBTOTAL, F.col(_SUBTOTAL) + predict(_VALUES))
 
@@ -184,7 +188,7 @@ def _count_ahead(
         )
         totals, values, counts = subtotals.to_numpy(), feature_values(features, vectors), []
         for trees in rounds.values():
-            totals = totals + total_prediction(trees, values, len(totals))
+            totals = totals + add_predictions(np.zeros(len(totals)), trees, values)
             scores = totals / n_folds
             own, chosen = scores[:n], scores[n:].take(target_of)
             ahead = (own > chosen) | ((own == chosen) & wins_ties)

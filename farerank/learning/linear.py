@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from farerank import columns as c
 from farerank.functions import features as blocks
 from farerank.functions.numbers import logistic, total
+from farerank.learning.objective import MAX_CHOSEN
 from farerank.learning.pairs import IS_CHOSEN, pairs_in, rival_tiles
-from farerank.learning.stand_ins import MAX_CHOSEN, stand_ins, unit_of
+from farerank.learning.stand_ins import stand_ins, unit_of
 from farerank.operators.frames import named, union_all
 from farerank.operators.parsing import parse_offers
 from farerank.operators.search_features import by_duration, by_price, compare_within_search
@@ -63,11 +64,12 @@ class LinearRanker:
         numbers = (F.col(name).cast("double").alias(f"x_{i}") for i, name in enumerate(features))
         offers = materialise(matrix.groupBy(c.SEARCH, is_chosen, *numbers).agg(F.count("*").alias("n")), "offers")
         crowded = HotKeys.find(offers.where(IS_CHOSEN), [c.SEARCH], MAX_CHOSEN)
-        tiles = rival_tiles(offers.where(~crowded.is_hot)).persist()
+        ordinary_offers, crowded_offers = crowded.split(offers)
+        tiles = rival_tiles(ordinary_offers).persist()
         try:
             sources = [_single_pairs(tiles, len(features))]
             if crowded:
-                sources.append(_stand_in_pairs(offers.where(crowded.is_hot), len(features)))
+                sources.append(_stand_in_pairs(crowded_offers, len(features)))
             weights = _Loss(sources, len(features), l2).minimise()
         finally:
             tiles.unpersist()

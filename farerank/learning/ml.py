@@ -4,11 +4,21 @@ The random folds of ``CrossValidator`` would split searches. Give it ``foldCol="
 :func:`farerank.operators.sampling.assign_folds` counted from 0.
 """
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +30,50 @@ from farerank.learning.training_set import TrainingSet
 from farerank.operators import metrics
 
 
-class BoostedRankerModel(Model):
+class _Writer(MLWriter):
+    """Writes a stage's parameters as Spark's own stages do, and beside them a model's trees."""
+
+    def __init__(self, stage: Params):
+        super().__init__()
+        self._stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        given = {param.name: value for param, value in self._stage.extractParamMap().items()}
+        plain = {name: asdict(value) if isinstance(value, RankerParams) else value for name, value in given.items()}
+        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession, paramMap=plain)
+        if isinstance(self._stage, BoostedRankerModel):
+            self._stage.ranker.save(self.sparkSession, f"{path}/ranker")
+
+
+class _Reader(MLReader):
+    """Reads what :class:`_Writer` wrote."""
+
+    def __init__(self, kind: type):
+        super().__init__()
+        self._kind = kind
+
+    def load(self, path: str) -> Params:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        if issubclass(self._kind, BoostedRankerModel):
+            stage = self._kind(Ranker.load(self.sparkSession, f"{path}/ranker"))
+        else:
+            given = metadata["paramMap"]
+            stage = self._kind(**given | {"rankerParams": RankerParams(**given["rankerParams"])})
+        return stage._resetUid(metadata["uid"])
+
+
+class _Stored(MLReadable, MLWritable):
+    """Lets a stage be saved and loaded, alone or in a pipeline."""
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader(cls)
+
+
+class BoostedRankerModel(Model, _Stored):
     """Appends the ``score`` of a trained :class:`Ranker`."""
 
     def __init__(self, ranker: Ranker):
@@ -31,7 +84,7 @@ class BoostedRankerModel(Model):
         return self.ranker.transform(dataset)
 
 
-class BoostedRanker(Estimator[BoostedRankerModel]):
+class BoostedRanker(Estimator[BoostedRankerModel], _Stored):
     """Trains on all rows of a table of ``Id``, ``ranker_id``, ``selected`` and numeric features.
 
     Nothing is held out, so all ``tree_limit`` trees are grown.
@@ -42,8 +95,8 @@ class BoostedRanker(Estimator[BoostedRankerModel]):
 
     def __init__(self, **params: object):
         super().__init__()
-        self._setDefault(rankerParams=RankerParams(), categoricalCols=[])
-        self._set(**params)
+        self._setDefault(categoricalCols=[])
+        self._set(**{"rankerParams": RankerParams()} | params)
 
     def _fit(self, dataset: DataFrame) -> BoostedRankerModel:
         params = replace(self.getOrDefault(self.rankerParams), patience=None)
@@ -51,7 +104,7 @@ class BoostedRanker(Estimator[BoostedRankerModel]):
         return BoostedRankerModel(*train_rankers(data, [Candidate(params)]))
 
 
-class HitRateEvaluator(Evaluator):
+class HitRateEvaluator(Evaluator, DefaultParamsReadable, DefaultParamsWritable):
     """The HitRate@3 of a table of ``Id``, ``ranker_id``, ``selected`` and a score. Larger is better."""
 
     scoreCol = Param(Params._dummy(), "scoreCol", "the column to rank by, highest first", TypeConverters.toString)

@@ -13,15 +13,9 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A search with more chosen offers than this is crowded.
-MAX_CHOSEN = 32
-
 # Where the stand-ins lie within a unit of score. Twelve Chebyshev points interpolate the logistic to about 1e-14.
 POINTS = ((1 + np.polynomial.chebyshev.chebpts1(12)) / 2).tolist()
 
-# Beyond this, doubles are too coarse to place the stand-ins precisely.
-MAX_SCORE = 1e4
-
 
 def unit_of(score: Column) -> Column:
     """The whole number at which the score's unit starts. Unlike ``floor``, this works for scores of any size."""

@@ -3,6 +3,7 @@
 The root is node 1, and the children of node ``n`` are ``2n`` (left) and ``2n + 1``.
 """
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -51,6 +52,20 @@ class Tree:
     splits: dict[int, Split] = field(default_factory=dict)
     leaves: dict[int, float] = field(default_factory=dict)
 
+    @property
+    def n_bytes(self) -> int:
+        """The size of the tree as it is sent to an executor."""
+        return len(pickle.dumps(self))
+
+    @property
+    def ends(self) -> list[int]:
+        """The unsplit nodes that a path from the root leads to, whether they are leaves or absent."""
+        nodes = [ROOT]
+        for node in nodes:
+            if node in self.splits:
+                nodes += [2 * node, 2 * node + 1]
+        return [node for node in nodes if node not in self.splits]
+
     def locate(self, features: FeatureValues, nodes: Iterable[int]) -> np.ndarray:
         """For each offer, the position in ``nodes`` of the unsplit node that it ends in, or -1 for any other.
 
@@ -78,9 +93,8 @@ def feature_values(names: Iterable[str], vectors: pa.ListArray) -> FeatureValues
     return dict(zip(names, to_matrix(vectors), strict=True))
 
 
-def total_prediction(trees: Iterable[Tree], features: FeatureValues, n_rows: int) -> np.ndarray:
-    """The sum of the trees' predictions, added in their order."""
-    total = np.zeros(n_rows)
+def add_predictions(total: np.ndarray, trees: Iterable[Tree], features: FeatureValues) -> np.ndarray:
+    """Add the trees' predictions to ``total`` in their order, in place, and return it."""
     for tree in trees:
         total += tree.predict(features)
     return total

@@ -60,10 +60,16 @@ def correlation_matrix(table: DataFrame, names: Sequence[str], diagonal: bool =
 
 def pair_correlation(table: DataFrame, first: str, second: str) -> DataFrame:
     """One row with the ``n_pairs`` and signed ``correlation`` of two columns, null if either is constant."""
-    pairs = table.select(as_number(first).alias("x"), as_number(second).alias("y")).dropna()
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    correlation = _pearson(F.covar_pop("x", "y"), F.var_pop("x"), F.var_pop("y"))
-    return pairs.agg(F.count("*").alias("n_pairs"), F.when(both_vary, correlation).alias("correlation"))
+    n_pairs = F.count_if(as_number(first).isNotNull() & as_number(second).isNotNull())
+    return table.agg(n_pairs.alias("n_pairs"), correlation_of(first, second).alias("correlation"))
+
+
+def correlation_of(first: str, second: str) -> Column:
+    """The aggregate that gives the signed correlation of two columns, or null if either is constant."""
+    has_both = as_number(first).isNotNull() & as_number(second).isNotNull()
+    x, y = F.when(has_both, as_number(first)), F.when(has_both, as_number(second))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, _pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
 
 
 def _pearson(products: Column, squares_a: Column, squares_b: Column) -> Column:

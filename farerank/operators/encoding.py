@@ -62,6 +62,13 @@ class ValueNumbers:
             numbers[output] = finish(number)
         return joined.withColumns(numbers).drop(*joined.columns[len(rows.columns) :])
 
+    def highest(self, name: str, count: int) -> tuple[str, ...]:
+        """The ``count`` values of a column that have the highest numbers. Ties go by value."""
+        if name in self._literals:
+            return tuple(json.loads(self._literals[name]))[:count]
+        part = self.table.where(F.col(COLUMN_NAME) == name)
+        return tuple(row[VALUE] for row in part.orderBy(F.desc("number"), VALUE).take(count))
+
     def save(self, folder: str, **notes: object) -> None:
         """Write the table to a new folder, along with ``notes`` for whatever uses it."""
         self.table.write.parquet(f"{folder}/values.parquet")
@@ -153,7 +160,7 @@ class CategoryEncoder:
             names = columns_of_type(train, T.StringType, excluding=c.NON_FEATURES)
         if by_frequency is None:
             by_frequency = [name for name in names if name.endswith("_iata") or "Carrier_code" in name]
-        statistics = category_statistics(train, scoring, names)
+        statistics = category_statistics(train, None if set(names) <= set(by_frequency) else scoring, names)
         counts = ValueNumbers.measure(statistics.where(F.col("n_train") > 0), "n_train")
         labelled = [name for name in names if name not in by_frequency and counts.n_values.get(name, 0) <= threshold]
         frequencies = FrequencyEncoder(tuple(name for name in names if name not in labelled), counts)
@@ -197,8 +204,7 @@ class DepartureFrequency:
         """Count the training offers per departure airport, unless ``counts`` has them. Hubs tie by name."""
         if counts is None or c.OUTBOUND_AIRPORT not in counts.n_values:
             counts = FrequencyEncoder.fit(train, [c.OUTBOUND_AIRPORT]).counts
-        airports = counts.table.where(F.col(COLUMN_NAME) == c.OUTBOUND_AIRPORT)
-        return cls(counts, tuple(row[VALUE] for row in airports.orderBy(F.desc("number"), VALUE).take(n_hubs)))
+        return cls(counts, counts.highest(c.OUTBOUND_AIRPORT, n_hubs))
 
     def transform(self, offers: DataFrame) -> DataFrame:
         """Append ``dep_freq``, which is 1 for a null or unseen airport, and ``dep_is_hub``."""

@@ -52,7 +52,12 @@ def append_features(table: DataFrame, features: Mapping[str, Column]) -> DataFra
     return table.withColumns({name: value for name, value in features.items() if name not in stored})
 
 
-def add_offer_features(offers: DataFrame) -> DataFrame:
+def add_offer_features(
+    offers: DataFrame,
+    loyalty_carriers: Collection[str] = blocks.LOYALTY_CARRIERS,
+    major_carriers: Collection[str] = blocks.MAJOR_CARRIERS,
+    popular_routes: Collection[str] = blocks.POPULAR_ROUTES,
+) -> DataFrame:
     """Parse the offers and append their price, duration, itinerary, loyalty and time-of-day features.
 
     The order of the features is part of the result: of two correlated features, pruning keeps the earlier.
@@ -74,14 +79,14 @@ def add_offer_features(offers: DataFrame) -> DataFrame:
         "total_segments": blocks.segment_counts(stored)["total_segments"],
         **blocks.trip_type(),
         **{name: search[name] for name in STANDING_FEATURES},
-        **blocks.loyalty(stored),
+        **blocks.loyalty(stored, loyalty_carriers),
         **blocks.baggage_total(),
         **blocks.fees(),
         **blocks.time_of_day(stored),
         **blocks.direct_flags(stored),
         **blocks.traveller_status(),
         "group_size": search["group_size"],
-        **blocks.memberships(stored),
+        **blocks.memberships(stored, major_carriers, popular_routes),
         **blocks.cabin(),
     }
     return append_features(compared, features).drop("_search")
@@ -114,5 +119,5 @@ def holiday_days(calendar: DataFrame | None) -> list[int]:
     """
     if calendar is None:
         return []
-    days = calendar.select(F.unix_date("holiday_date").alias("day")).dropna().distinct()
+    days = calendar.select(F.unix_date("holiday_date").alias("day")).dropna().coalesce(1).distinct()
     return sorted(row.day for row in days.collect())

@@ -24,6 +24,11 @@ def require_columns(table: DataFrame, names: Iterable[str], description: str) ->
         raise ValueError(f"Missing from {description}: {', '.join(absent)}")
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that selects it even if it holds dots or backticks."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def present(table: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of ``names`` that ``table`` has, spelled exactly so."""
     stored = set(table.columns)

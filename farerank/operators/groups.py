@@ -19,6 +19,9 @@ from farerank.operators.lookups import Lookup
 from farerank.operators.skew import HotKeys
 from farerank.sources.storage import materialise
 
+# Slices are cut by a sample, and a derivation may put two rows in the place of one. So they are planned this small.
+SLICE_MARGIN = 3
+
 
 @dataclass(frozen=True, eq=False)
 class Order:
@@ -36,30 +39,49 @@ class Order:
 class Groups(Protocol):
     """Operations that append a value to every row, computed from the row's group."""
 
-    def rank(self, rows: DataFrame, order: Order, position: str, mean_position: str | None = None) -> DataFrame:
-        """Append the row's ``position`` from 1, and optionally the ``mean_position`` of the rows with its value.
+    def rank(
+        self, rows: DataFrame, order: Order, position: str, mean_position: str = "", n_values: str = ""
+    ) -> DataFrame:
+        """Append the row's ``position`` from 1.
 
-        The mean is null for a null value.
+        Optionally also the ``mean_position`` of the rows with its value, which is null for a null value, and the
+        group's number of non-null values as ``n_values``.
         """
 
     def aggregate(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Append aggregates over the whole group."""
 
+    def split_by(self, key: str) -> "Groups":
+        """The same operations on groups that a further key divides."""
+
+
+Derivation = Callable[[Groups, DataFrame], DataFrame]
 
-def within_groups(rows: DataFrame, keys: Sequence[str], derive: Callable[[Groups, DataFrame], DataFrame]) -> DataFrame:
+
+def within_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    derive: Derivation,
+    derive_oversized: Derivation | None = None,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Apply ``derive`` to all rows, grouped by ``keys``, without giving any task an oversized group.
 
-    Runs one counting job at once. Rows with a null key form a group that is never split.
+    Null is a key like any other. ``derive_oversized`` may reach the same result in a way that suits sliced groups
+    better. One counting job runs at once; it reads ``counted``, if that is given as a cheaper superset of the rows.
     """
-    spark = rows.sparkSession
     keys = list(keys)
-    oversized = HotKeys.find(rows.dropna(subset=keys), keys, settings.max_group_rows(spark))
+    oversized = HotKeys.find(rows if counted is None else counted, keys, settings.max_group_rows(rows.sparkSession))
     if not oversized:
         return derive(_WindowedGroups(keys), rows)
+    ordinary, hot = oversized.split(rows)
+    sliced = within_sliced_groups(hot, keys, derive_oversized or derive, oversized.n_rows)
+    return derive(_WindowedGroups(keys), ordinary).unionByName(sliced)
+
 
-    n_slices = settings.partitions_for(spark, sum(oversized.n_rows.values()))
-    ordinary = derive(_WindowedGroups(keys), rows.where(~oversized.is_hot))
-    return ordinary.unionByName(derive(_SlicedGroups(keys, n_slices), rows.where(oversized.is_hot)))
+def within_sliced_groups(rows: DataFrame, keys: Sequence[str], derive: Derivation, n_rows: int) -> DataFrame:
+    """Apply ``derive`` to about ``n_rows`` rows whose groups may all be oversized, without counting them first."""
+    return derive(_SlicedGroups(list(keys), settings.partitions_for(rows.sparkSession, SLICE_MARGIN * n_rows)), rows)
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Order, position: str) -> DataFrame:
@@ -88,12 +110,17 @@ class _WindowedGroups:
 
     keys: list[str]
 
-    def rank(self, rows: DataFrame, order: Order, position: str, mean_position: str | None = None) -> DataFrame:
+    def rank(
+        self, rows: DataFrame, order: Order, position: str, mean_position: str = "", n_values: str = ""
+    ) -> DataFrame:
         value = F.col("_value")
         group = Window.partitionBy(*self.keys)
-        ranked = rows.withColumn("_value", order.value).withColumn(
-            position, F.row_number().over(group.orderBy(order.direction(value), order.tie_break))
-        )
+        in_order = group.orderBy(order.direction(value), order.tie_break)
+        results = {position: F.row_number().over(in_order)}
+        if n_values:
+            whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            results[n_values] = F.count(value).over(whole)
+        ranked = rows.withColumn("_value", order.value).withColumns(results)
         if mean_position:
             by_value = group.orderBy(order.direction(value))
             first, last = F.rank().over(by_value), F.count("*").over(by_value)
@@ -104,6 +131,9 @@ class _WindowedGroups:
         group = Window.partitionBy(*self.keys)
         return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
 
+    def split_by(self, key: str) -> Groups:
+        return _WindowedGroups([*self.keys, key])
+
 
 @dataclass(frozen=True)
 class _SlicedGroups:
@@ -112,7 +142,9 @@ class _SlicedGroups:
     keys: list[str]
     n_slices: int
 
-    def rank(self, rows: DataFrame, order: Order, position: str, mean_position: str | None = None) -> DataFrame:
+    def rank(
+        self, rows: DataFrame, order: Order, position: str, mean_position: str = "", n_values: str = ""
+    ) -> DataFrame:
         sort_key = [*self.keys, order.direction(F.col("_value")), order.tie_break]
         # Range boundaries are drawn anew on every evaluation, so the slices are stored before they are counted.
         sliced = materialise(
@@ -121,21 +153,32 @@ class _SlicedGroups:
             .sortWithinPartitions(*sort_key)
             .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
             "slices",
+        ).withColumn("_group", self._group)
+        group = Window.partitionBy("_group")
+        totals = {"_shift": F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")}
+        if n_values:
+            totals[n_values] = F.sum("_values").over(group)
+        slices = Lookup.of(
+            sliced.groupBy("_group", "_slice")
+            .agg(F.count("*").alias("_rows"), F.count("_value").alias("_values"), F.max("_serial").alias("_last"))
+            .select("_group", "_slice", *named(totals))
         )
-        slice_keys = [*self.keys, "_slice"]
-        rows_so_far = F.sum("_rows").over(Window.partitionBy(*self.keys).orderBy("_slice"))
-        shifts = Lookup.of(
-            sliced.groupBy(*slice_keys)
-            .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-            .select(*slice_keys, (rows_so_far - F.col("_last")).alias("_shift"))
-        )
-        ranked = shifts.join(sliced, slice_keys).select(
-            *rows.columns, "_value", (F.col("_serial") + F.col("_shift")).alias(position)
-        )
+        ranked = slices.join(sliced, ["_group", "_slice"]).withColumn(position, F.col("_serial") + F.col("_shift"))
         if mean_position:
-            ties = _SlicedGroups([*self.keys, "_value"], self.n_slices)
-            ranked = ties.aggregate(ranked, **{mean_position: (F.min(position) + F.max(position)) / 2})
-        return ranked.drop("_value")
+            middle = F.when(F.count("*") > 1, (F.min(position) + F.max(position)) / 2).alias("_middle")
+            ties = Lookup.of(ranked.groupBy("_group", "_value").agg(middle).where(F.isnotnull("_middle")))
+            mean = F.when(F.isnotnull("_value"), F.coalesce("_middle", position))
+            ranked = ties.join(ranked, ["_group", "_value"]).withColumn(mean_position, mean)
+        return ranked.drop("_group", "_value", "_slice", "_serial", "_shift", "_middle")
 
     def aggregate(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        return Lookup.of(rows.groupBy(*self.keys).agg(*named(aggregates))).join(rows, self.keys)
+        grouped = rows.withColumn("_group", self._group)
+        return Lookup.of(grouped.groupBy("_group").agg(*named(aggregates))).join(grouped, ["_group"]).drop("_group")
+
+    def split_by(self, key: str) -> Groups:
+        return _SlicedGroups([*self.keys, key], self.n_slices)
+
+    @property
+    def _group(self) -> Column:
+        """The keys as one value. Unlike null columns, structs that hold nulls match in a join."""
+        return F.struct(*self.keys)

@@ -1,7 +1,6 @@
 """Joining many rows to a table that has one row per key, however large the table and however skewed the rows."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,28 +8,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farerank import settings
-from farerank.columns import ID
 from farerank.functions.numbers import total
-from farerank.operators.frames import small_table
-from farerank.operators.skew import HotKeys
-from farerank.sources.storage import materialise
-
-# The most tasks that the rows of one key are spread over.
-MAX_PIECES = 10_000
+from farerank.operators.frames import quoted
+from farerank.operators.skew import HotKeys, row_hash
+from farerank.sources.storage import materialise_measuring
 
 FIELD_BYTES = 8
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The size of each row of a table of numbers, text, binary values and arrays of numbers or numeric structs."""
-    sizes = [F.lit(FIELD_BYTES * (len(table.columns) + 1)).cast("bigint")]
-    for field in table.schema:
+    """The size of each row of a table of numbers, text, bytes, structs, and arrays of numbers or numeric structs."""
+    return _record_bytes(table.schema, lambda name: F.col(quoted(name)))
+
+
+def _record_bytes(record: T.StructType, value_of: Callable[[str], Column]) -> Column:
+    sizes = [F.lit(FIELD_BYTES * (len(record) + 1)).cast("bigint")]
+    for field in record:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+            sizes.append(F.coalesce(F.octet_length(value_of(field.name)), F.lit(0)))
+        elif isinstance(field.dataType, T.StructType):
+            sizes.append(_record_bytes(field.dataType, value_of(field.name).getField))
         elif isinstance(field.dataType, T.ArrayType):
             element = field.dataType.elementType
             element_bytes = FIELD_BYTES * (len(element) + 2 if isinstance(element, T.StructType) else 1)
-            sizes.append(element_bytes * F.coalesce(F.array_size(field.name), F.lit(0)))
+            sizes.append(element_bytes * F.coalesce(F.array_size(value_of(field.name)), F.lit(0)))
     return total(sizes)
 
 
@@ -44,43 +45,34 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute ``table`` once, store it and measure it."""
-        return cls.measure(materialise(table, "lookup"))
+        stored, (n_bytes,) = materialise_measuring(table, "lookup", [F.sum(row_bytes(table))])
+        return cls(stored, n_bytes or 0)
 
     @classmethod
     def measure(cls, stored: DataFrame) -> "Lookup":
         """Use a table that is already stored."""
         return cls(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
 
-    def join(
-        self, rows: DataFrame, keys: Sequence[str], how: str = "left", rows_per_task: int | None = None
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``rows`` to this table; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-        A table that measures small is broadcast. A larger one is shuffled, with every key of more than
-        ``rows_per_task`` rows spread over several tasks. The columns of ``rows`` keep their order.
+        A table that measures small is broadcast. A larger one is shuffled, with every hot key spread over several
+        tasks. The columns of ``rows`` keep their order.
         """
         spark = rows.sparkSession
         if self.n_bytes <= settings.max_broadcast_bytes(spark):
             joined = rows.join(F.broadcast(self.table), list(keys), how)
         else:
-            joined = self._salted_join(rows, keys, how, rows_per_task or settings.max_group_rows(spark))
+            joined = self._salted_join(rows, keys, how, settings.max_group_rows(spark))
         added = [name for name in self.table.columns if name not in keys] if how in ("left", "inner") else []
-        return joined.select(*rows.columns, *added)
+        return joined.select(*map(quoted, [*rows.columns, *added]))
 
     def _salted_join(self, rows: DataFrame, keys: Sequence[str], how: str, rows_per_task: int) -> DataFrame:
         hot = HotKeys.find(rows, keys, rows_per_task)
         if not hot:
             return rows.join(self.table, list(keys), how)
-        counts = ((key, min(math.ceil(n_rows / rows_per_task), MAX_PIECES)) for key, n_rows in hot.n_rows.items())
-        hot_pieces = F.broadcast(small_table(rows.sparkSession, counts, "_key_hash bigint, _pieces int"))
-        pieces = F.coalesce("_pieces", F.lit(1))
-
-        def salted(table: DataFrame, salt: Column) -> DataFrame:
-            marked = table.withColumn("_key_hash", hot.key_hash).join(hot_pieces, "_key_hash", "left")
-            return marked.select(*table.columns, salt.alias("_salt"))
-
-        # The salt comes from the row's content, so a task that is run again sends each row the same way.
-        identity = [ID] if ID in rows.columns and ID not in keys else rows.columns
-        spread = salted(rows, F.pmod(F.xxhash64(*identity), pieces))
-        copies = salted(self.table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return spread.join(copies, [*keys, "_salt"], how)
+        pieces, salt = "_lookup_pieces", "_lookup_salt"
+        spread = hot.with_pieces(rows, pieces).withColumn(salt, F.pmod(row_hash(rows, keys), F.col(pieces)))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
+        copies = hot.with_pieces(self.table, pieces).withColumn(salt, every_salt).drop(pieces)
+        return spread.join(copies, [*keys, salt], how)

@@ -96,8 +96,11 @@ def hit_rate(outcomes: DataFrame, by: Sequence[str] = (), **details: Column) ->
     )
 
 
-def fold_report(scored: DataFrame) -> DataFrame:
-    """HitRate@3 of out-of-fold scores: within each ``fold``, as the mean of the folds, and pooled."""
+def fold_report(scored: DataFrame, all_offers: DataFrame | None = None) -> DataFrame:
+    """HitRate@3 of out-of-fold scores: within each ``fold``, as the mean of the folds, and pooled.
+
+    If ``scored`` is a join, passing ``all_offers`` spares computing it once more to find the oversized searches.
+    """
 
     def rank_both_ways(groups: Groups, offers: DataFrame) -> DataFrame:
         fold_by_fold = Order(F.struct(c.FOLD, finite(c.SCORE).alias(c.SCORE)), descending=True)
@@ -109,7 +112,7 @@ def fold_report(scored: DataFrame) -> DataFrame:
     offers = scored.select(c.ID, c.SEARCH, c.LABEL, c.FOLD, c.SCORE).where(F.isnotnull(c.SEARCH))
     scopes = F.array(scope(F.concat_ws("_", F.lit("fold"), c.FOLD), "_by_fold"), scope(F.lit("pooled"), "_pooled"))
     outcomes = (
-        within_groups(offers, [c.SEARCH], rank_both_ways)
+        within_groups(offers, [c.SEARCH], rank_both_ways, counted=all_offers)
         .select(c.ID, c.SEARCH, c.LABEL, F.inline(scopes))
         .groupBy(c.SEARCH, "scope")
         .agg(F.count("*").alias("n_offers"), (_of_chosen("position") - F.min("position") + 1).alias("chosen_rank"))

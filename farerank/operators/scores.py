@@ -72,5 +72,11 @@ def ensemble_logged_scores(offers: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def mean_of(numbers: Column) -> Column:
-    """The mean of an array, added from left to right; null if it is empty."""
-    return F.try_divide(F.aggregate(numbers, F.lit(0.0), lambda subtotal, number: subtotal + number), F.size(numbers))
+    """The mean of an array, added from left to right; null if it is empty. It is finite even if the sum is not."""
+
+    def mean(scale: float) -> Column:
+        total = F.aggregate(numbers, F.lit(0.0), lambda subtotal, number: subtotal + number / scale)
+        return F.try_divide(total, F.size(numbers)) * scale
+
+    # Dividing by a power of two is exact, and no array is long enough to overflow after this one.
+    return F.coalesce(finite(mean(1.0)), mean(2.0**32))

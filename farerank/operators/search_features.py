@@ -5,15 +5,33 @@ price or duration alone.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farerank import columns as c
 from farerank.functions.numbers import as_number, flag
+from farerank.operators.frames import named
 from farerank.operators.groups import Groups, Order, within_groups
 
-Comparison = Callable[[Groups, DataFrame], DataFrame]
+Standing = Callable[[str], Column]
+
+# Where an offer stands among the values of its search, and what those are like.
+_STANDING = ("position", "mean_position", "n_values", "n_offers", "lowest", "highest", "lower_middle", "upper_middle")
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """A numeric ``column``, and the ``features`` that follow from an offer's value of it and its standing."""
+
+    column: str
+    features: Callable[[Column, Standing], dict[str, Column]]
+
+    @property
+    def value(self) -> Column:
+        """What is compared."""
+        return _in_a_search(as_number(self.column))
 
 
 def compare_within_search(offers: DataFrame, *comparisons: Comparison) -> DataFrame:
@@ -22,55 +40,70 @@ def compare_within_search(offers: DataFrame, *comparisons: Comparison) -> DataFr
     An offer without a search has nothing to be compared with: its flags are 0 and its other features null.
     """
 
-    def derive(groups: Groups, rows: DataFrame) -> DataFrame:
-        for compare in comparisons:
-            rows = compare(groups, rows)
-        return rows
+    def side_by_side(groups: Groups, rows: DataFrame) -> DataFrame:
+        for comparison in comparisons:
+            features = comparison.features(comparison.value, _working_column)
+            rows = _with_standing(groups, rows, comparison.value).withColumns(features)
+        return rows.drop(*(f"_{name}" for name in _STANDING))
+
+    def stacked(groups: Groups, rows: DataFrame) -> DataFrame:
+        """Sort just the ids and values, those of all comparisons at once, and join the outcome back."""
+        values = F.posexplode(F.array(*(comparison.value for comparison in comparisons))).alias("_nth", "_compared")
+        narrow = _with_standing(groups.split_by("_nth"), rows.select(c.ID, c.SEARCH, values), F.col("_compared"))
+        standing = F.struct(*named({name: _working_column(name) for name in _STANDING}))
+        standings = {f"_standing_{n}": F.max(F.when(F.col("_nth") == n, standing)) for n in range(len(comparisons))}
+        features = {}
+        for comparison, name in zip(comparisons, standings):
+            features |= comparison.features(comparison.value, F.col(name).getField)
+        return rows.join(narrow.groupBy(c.ID).agg(*named(standings)), c.ID).withColumns(features).drop(*standings)
+
+    return within_groups(offers, [c.SEARCH], side_by_side, derive_oversized=stacked)
+
+
+def _price_features(price: Column, standing: Standing) -> dict[str, Column]:
+    price_rank = F.when(price.isNotNull(), standing("position"))
+    return {
+        "group_size": _in_a_search(standing("n_offers")),
+        "price_rank": price_rank.cast("int"),
+        "totalPrice_rank_in_group": F.try_divide(price_rank, standing("n_offers")),
+        "price_pct_rank": F.try_divide(standing("mean_position"), standing("n_values")),
+        "price_from_median": price - (standing("lower_middle") / 2 + standing("upper_middle") / 2),
+        "is_cheapest": flag(price == standing("lowest")),
+        "is_most_expensive": flag(price == standing("highest")),
+    }
+
+
+def _duration_features(minutes: Column, standing: Standing) -> dict[str, Column]:
+    return {
+        "duration_rank": standing("mean_position"),
+        "duration_pct_rank": F.try_divide(standing("mean_position"), standing("n_values")),
+        "duration_diff_from_min": minutes - standing("lowest"),
+    }
+
+
+# The search's size, and the offer's price position, distance from the median and place at either extreme.
+by_price = Comparison(c.PRICE, _price_features)
 
-    return within_groups(offers, [c.SEARCH], derive)
+# The offer's tie-averaged position by duration, and its gap to the fastest offer.
+by_duration = Comparison("total_duration", _duration_features)
 
 
-def by_price(groups: Groups, offers: DataFrame) -> DataFrame:
-    """The search's size, and the offer's price position, distance from the median and place at either extreme."""
-    price = _in_a_search(as_number(c.PRICE))
-    position, n_priced = F.col("_position"), F.col("_n_priced")
-    rows = groups.rank(offers, Order(price), "_position", "_mean_position")
-    rows = groups.aggregate(
-        rows, _n_offers=F.count("*"), _n_priced=F.count(price), _lowest=F.min(price), _highest=F.max(price)
+def _with_standing(groups: Groups, rows: DataFrame, value: Column) -> DataFrame:
+    half = F.col("_n_values") / 2
+    in_the_middle = F.when(F.col("_position").between(half, half + 1), value)
+    return groups.aggregate(
+        groups.rank(rows, Order(value), "_position", "_mean_position", "_n_values"),
+        _n_offers=F.count("*"),
+        _lowest=F.min(value),
+        _highest=F.max(value),
+        _lower_middle=F.min(in_the_middle),
+        _upper_middle=F.max(in_the_middle),
     )
-    middle_price = F.when(position.between(n_priced / 2, n_priced / 2 + 1), price)
-    rows = groups.aggregate(rows, _lower_middle=F.min(middle_price), _upper_middle=F.max(middle_price))
 
-    price_rank = F.when(price.isNotNull(), position)
-    features = {
-        "group_size": _in_a_search(F.col("_n_offers")),
-        "price_rank": price_rank.cast("int"),
-        "totalPrice_rank_in_group": F.try_divide(price_rank, "_n_offers"),
-        "price_pct_rank": F.try_divide("_mean_position", n_priced),
-        "price_from_median": price - (F.col("_lower_middle") / 2 + F.col("_upper_middle") / 2),
-        "is_cheapest": flag(price == F.col("_lowest")),
-        "is_most_expensive": flag(price == F.col("_highest")),
-    }
-    return _keep(rows, offers, features)
-
-
-def by_duration(groups: Groups, offers: DataFrame) -> DataFrame:
-    """The offer's tie-averaged position by ``total_duration``, and its gap to the fastest offer."""
-    minutes = _in_a_search(F.col("total_duration"))
-    rows = groups.rank(offers, Order(minutes), "_position", "_mean_position")
-    rows = groups.aggregate(rows, _n_timed=F.count(minutes), _fastest=F.min(minutes))
-    features = {
-        "duration_rank": F.col("_mean_position"),
-        "duration_pct_rank": F.try_divide("_mean_position", "_n_timed"),
-        "duration_diff_from_min": minutes - F.col("_fastest"),
-    }
-    return _keep(rows, offers, features)
+
+def _working_column(name: str) -> Column:
+    return F.col(f"_{name}")
 
 
 def _in_a_search(value: Column) -> Column:
     return F.when(F.isnotnull(c.SEARCH), value)
-
-
-def _keep(rows: DataFrame, offers: DataFrame, features: dict[str, Column]) -> DataFrame:
-    """The columns of ``offers`` and the features, without the working columns of ``rows``."""
-    return rows.withColumns(features).drop(*(set(rows.columns) - set(offers.columns)))

@@ -1,42 +1,93 @@
-"""Finding the keys that are too frequent for one task."""
+"""Finding the keys that are too frequent for one task, however many of them there are."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Only the most frequent keys get special treatment. Any other key holds less than 1 / MAX_HOT_KEYS of the rows,
-# and takes the ordinary plan, which gives the same result.
-MAX_HOT_KEYS = 10_000
+from farerank import settings
+from farerank.columns import ID
+from farerank.operators.frames import quoted
+from farerank.sources.storage import materialise
+
+# Up to this many hot keys are written into the plan. More are kept in a table, with the same result.
+MAX_LISTED_KEYS = 100
+
+COUNT_ROW_BYTES = 24
+
+_HASH, _COUNT = "_hot_key_hash", "_hot_key_rows"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The row counts of a table's hot keys, by a hash of the key.
+    """The keys of a table that have more than ``max_rows`` rows, by a hash of the key. Null is a key like any other.
 
     Hashes keep this small whatever the keys are. A key that collides with a hot one is merely treated as hot.
+
+    Attributes:
+        counts: The rows of each hash, as a short list or as a stored table.
+        n_keys: The number of hot keys.
+        n_rows: The rows of all of them.
+        largest: The rows of the most frequent.
     """
 
     keys: Sequence[str]
-    n_rows: dict[int, int]
+    max_rows: int
+    counts: dict[int, int] | DataFrame
+    n_keys: int
+    n_rows: int
+    largest: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], max_rows: int) -> "HotKeys":
-        """Count the rows per key, reading no other column, and keep the keys with more than ``max_rows``."""
-        counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > max_rows)
-        return cls(keys, dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
+        """Count the rows per key, reading no other column."""
+        counted = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).agg(F.count("*").alias(_COUNT))
+        hot = counted.where(F.col(_COUNT) > max_rows)
+        listed = dict(hot.orderBy(_HASH).take(MAX_LISTED_KEYS + 1))
+        if len(listed) <= MAX_LISTED_KEYS:
+            return cls(keys, max_rows, listed, len(listed), sum(listed.values()), max(listed.values(), default=0))
+        stored = materialise(hot, "hot-keys")
+        return cls(keys, max_rows, stored, *stored.agg(F.count("*"), F.sum(_COUNT), F.max(_COUNT)).first())
 
     def __bool__(self) -> bool:
-        return bool(self.n_rows)
-
-    @property
-    def key_hash(self) -> Column:
-        """The hash of a row's key."""
-        return F.xxhash64(*self.keys)
-
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row's key is hot. Being a plain filter, this is applied before any costly projection."""
-        keys, hashes = ", ".join(f"`{key}`" for key in self.keys), ", ".join(f"{value}L" for value in self.n_rows)
-        return F.expr(f"xxhash64({keys}) IN ({hashes})") if self else F.lit(False)
+        return self.n_keys > 0
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        if isinstance(self.counts, dict):
+            # Being a plain filter, this is applied before any costly projection.
+            is_hot = F.xxhash64(*self.keys).isin(list(self.counts))
+            return rows.where(~is_hot), rows.where(is_hot)
+        marked = self.with_pieces(rows, _COUNT)
+        return marked.where(F.col(_COUNT) == 1).drop(_COUNT), marked.where(F.col(_COUNT) > 1).drop(_COUNT)
+
+    def with_pieces(self, rows: DataFrame, output: str) -> DataFrame:
+        """Append the number of pieces of ``max_rows`` that each row's key fills, which is 1 unless it is hot."""
+        hashed = rows.withColumn(_HASH, F.xxhash64(*self.keys))
+        if isinstance(self.counts, dict):
+            listed = F.map_from_arrays(F.lit(list(self.counts)), F.lit(list(self.counts.values())))
+            counted = hashed.withColumn(_COUNT, listed.cast("map<bigint,bigint>")[F.col(_HASH)])
+        elif self.n_keys * COUNT_ROW_BYTES <= settings.max_broadcast_bytes(rows.sparkSession):
+            counted = hashed.join(F.broadcast(self.counts), _HASH, "left")
+        else:
+            counted = _spread_join(hashed, self.counts, math.ceil(self.largest / self.max_rows))
+        n_pieces = F.coalesce(F.ceil(F.col(_COUNT) / self.max_rows), F.lit(1))
+        return counted.select(*map(quoted, rows.columns), n_pieces.alias(output))
+
+
+def row_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that differs between the rows of a key. It comes from their content, so it survives a task's retry."""
+    if ID in rows.columns and ID not in keys:
+        return F.xxhash64(ID)
+    plain = (T.NumericType, T.StringType, T.BinaryType, T.BooleanType, T.DatetimeType)
+    return F.xxhash64(*keys, *(quoted(field.name) for field in rows.schema if isinstance(field.dataType, plain)))
+
+
+def _spread_join(rows: DataFrame, counts: DataFrame, n_pieces: int) -> DataFrame:
+    """Join without knowing which keys are hot: spread all of them, and fetch the count once for each piece."""
+    piece = [_HASH, "_hot_key_piece"]
+    spread = rows.withColumn("_hot_key_piece", F.pmod(row_hash(rows, [_HASH]), F.lit(n_pieces)))
+    return spread.join(spread.select(*piece).distinct().join(counts, _HASH), piece, "left")

@@ -4,22 +4,25 @@ Every decision that depends on the data is made on the training offers and recor
 exactly the same columns with the same meaning.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farerank import columns as c
 from farerank.operators import missing, pruning
+from farerank.operators.correlation import correlation_of
 from farerank.operators.encoding import CategoryEncoder, DepartureFrequency, ValueNumbers
 from farerank.operators.features import add_offer_features, add_trip_features, holiday_days
-from farerank.operators.frames import columns_of_type, numeric_columns, present, require_columns
+from farerank.operators.frames import columns_of_type, nullify_non_finite, numeric_columns, present, require_columns
 from farerank.operators.parsing import coerce_numeric, normalise_timestamps
+from farerank.operators.profiling import HIGH_CARDINALITY
 from farerank.operators.schema import align_to, feature_columns
 from farerank.sources import storage
 
-# Columns that have never helped a ranker. ``eliminate_features`` finds candidates for this list.
+# Columns that preprocessing leaves out by default: most are the same for all offers of a search, or repeat another.
 UNINFORMATIVE_COLUMNS = (
     "sex",
     "nationality",
@@ -52,8 +55,8 @@ UNINFORMATIVE_COLUMNS = (
     "legs1_segments0_cabinClass_missing",
 )
 
-# Features that older tables may still carry, and that the current ones make redundant.
-RETIRED_FEATURES = (
+# Ready-made features that an input table may bring along, and that the matrix leaves out by default.
+REDUNDANT_FEATURES = (
     "free_cancel",
     "free_exchange",
     "ff_SU",
@@ -72,12 +75,28 @@ RETIRED_FEATURES = (
 
 KEYS = (c.ID, c.SEARCH, c.LABEL)
 
+# Taxes are redundant if these two correlate too strongly.
+_TAXES_AND_PRICE = (c.TAXES, "price_from_median")
+
 
 @dataclass(frozen=True)
 class PreparationOptions:
-    """What to drop by name, and the thresholds for dropping by evidence (see :mod:`farerank.operators.pruning`)."""
+    """How raw offers become a matrix. Names that no column has are ignored.
+
+    Attributes:
+        drop: Features to leave out of the matrix, such as those that ``eliminate_features`` drops.
+        preprocessing_drop: Columns to leave out even earlier, so that they are never stored.
+        frequency_encoded: Text columns to encode by frequency; by default the airports and carriers.
+        max_categories: Other text columns are encoded by label if they have at most this many training values.
+        taxes_threshold: Taxes go if they correlate more strongly than this with ``price_from_median``.
+        low_variance_threshold: A feature goes if it has at most this many values,
+        correlation_threshold: or if it correlates at least this strongly with an earlier one.
+    """
 
-    drop: tuple[str, ...] = (*UNINFORMATIVE_COLUMNS, *RETIRED_FEATURES)
+    drop: Collection[str] = REDUNDANT_FEATURES
+    preprocessing_drop: Collection[str] = UNINFORMATIVE_COLUMNS
+    frequency_encoded: Collection[str] | None = None
+    max_categories: int = HIGH_CARDINALITY
     taxes_threshold: float = pruning.TAXES_THRESHOLD
     low_variance_threshold: int = pruning.LOW_VARIANCE_THRESHOLD
     correlation_threshold: float = pruning.CORRELATION_THRESHOLD
@@ -107,44 +126,88 @@ class Preprocessor:
     dropped: list[str]
 
     @classmethod
-    def fit_transform(
-        cls, train: DataFrame, calendar: DataFrame | None = None, drop: Collection[str] = UNINFORMATIVE_COLUMNS
-    ) -> tuple["Preprocessor", DataFrame]:
-        """Fit to the training offers and return them preprocessed, backed by a stored table."""
-        draft = cls(
+    def draft(cls, train: DataFrame, holidays: list[int], drop: Collection[str]) -> "Preprocessor":
+        """A preprocessor that can :meth:`derive` features, but does not know yet which of them need a flag."""
+        return cls(
             inputs=[name for name in train.columns if name != c.LABEL],
-            holidays=holiday_days(calendar),
+            holidays=holidays,
             binary=missing.binary_columns(train.select(*columns_of_type(train, T.NumericType, excluding=KEYS))),
             flagged=[],
             fills=missing.DEFAULT_FILLS,
             dropped=list(drop),
         )
-        derived = draft._derive(train)
-        nullable = [field.name for field in derived.schema if field.nullable and field.name not in KEYS]
-        stored = storage.materialise(derived, "features")
-        fitted = replace(draft, flagged=missing.incomplete_columns(stored.select(*nullable)))
-        return fitted, fitted._finish(stored, train.columns)
+
+    @classmethod
+    def fit_transform(
+        cls, train: DataFrame, calendar: DataFrame | None = None, drop: Collection[str] = UNINFORMATIVE_COLUMNS
+    ) -> tuple["Preprocessor", DataFrame]:
+        """Fit to the training offers and return them preprocessed, backed by a stored table."""
+        derived = DerivedOffers.store(cls.draft(train, holiday_days(calendar), drop), train)
+        return derived.preprocessor, derived.preprocessed
 
     def transform(self, offers: DataFrame) -> DataFrame:
         """Preprocess any offers. A row depends only on the offers of its own search."""
-        require_columns(offers, self.inputs, "the offers")
-        loaded = [name for name in offers.columns if name in self.inputs or name == c.LABEL]
-        return self._finish(self._derive(offers.select(*loaded)), loaded)
+        return self.finish(self.derive(offers))
 
-    def _derive(self, offers: DataFrame) -> DataFrame:
-        filled = missing.impute(missing.fill_categories(offers), dict.fromkeys(self.binary, 0), flagged=())
+    def derive(self, offers: DataFrame) -> DataFrame:
+        """The inputs and all features. Of a dropped column, only whether it is missing is left."""
+        require_columns(offers, self.inputs, "the offers")
+        loaded = offers.select(*(name for name in offers.columns if name in self.inputs or name == c.LABEL))
+        filled = missing.impute(missing.fill_categories(loaded), dict.fromkeys(self.binary, 0), flagged=())
         # Offsets matter only for the lead time, and only if the request can have one too.
         timed = normalise_timestamps(filled) if c.REQUEST_TIME in columns_of_type(filled, T.StringType) else filled
-        return add_trip_features(add_offer_features(timed), self.holidays).drop(*c.OFFSETS.values())
+        derived = nullify_non_finite(add_trip_features(add_offer_features(timed), self.holidays))
+        traces = {name: F.when(F.isnotnull(name), True) for name in present(derived, self.dropped)}
+        return derived.withColumns(traces).drop(*c.OFFSETS.values())
+
+    def finish(self, derived: DataFrame) -> DataFrame:
+        """Impute and order the columns. Of two correlated columns, pruning will keep the earlier.
 
-    def _finish(self, derived: DataFrame, loaded: list[str]) -> DataFrame:
-        """Impute and order the columns. Of two correlated columns, pruning will keep the earlier."""
+        The order is: the inputs, the flags of durations, the features, the flags of filled features, and all other
+        flags in the order of their sources, whether those are kept or not.
+        """
         imputed = missing.impute(derived, self.fills, self.flagged)
-        sources = sorted(self.flagged, key=lambda name: (name not in self.fills, name in self.dropped))
+        loaded = [name for name in derived.columns if name in self.inputs or name == c.LABEL]
+        sources = sorted(self.flagged, key=lambda name: name not in self.fills)
         order = [*loaded, *map(missing.flag_name, c.DURATIONS), *derived.columns, *map(missing.flag_name, sources)]
         return imputed.select(*(name for name in present(imputed, dict.fromkeys(order)) if name not in self.dropped))
 
 
+@dataclass(frozen=True)
+class DerivedOffers:
+    """Stored training offers with their features, the preprocessor that fits them, and how taxes follow price."""
+
+    table: DataFrame
+    preprocessor: Preprocessor
+    taxes_correlation: float | None
+
+    @classmethod
+    def store(cls, draft: Preprocessor, train: DataFrame) -> "DerivedOffers":
+        """Derive and store the features, and measure them while they are written."""
+        derived = draft.derive(train)
+        return cls._measured(draft, *storage.materialise_measuring(derived, "features", cls._measures(derived)))
+
+    @classmethod
+    def measure(cls, draft: Preprocessor, stored: DataFrame) -> "DerivedOffers":
+        """Use what ``draft`` has derived already."""
+        return cls._measured(draft, stored, stored.agg(*cls._measures(stored)).first())
+
+    @property
+    def preprocessed(self) -> DataFrame:
+        """The offers, flagged and filled."""
+        return self.preprocessor.finish(self.table)
+
+    @staticmethod
+    def _measures(derived: DataFrame) -> list[Column]:
+        return [_taxes_correlation(derived), F.count("*"), *map(F.count, derived.columns)]
+
+    @classmethod
+    def _measured(cls, draft: Preprocessor, stored: DataFrame, measures: Sequence) -> "DerivedOffers":
+        taxes_correlation, n_rows, *n_values = measures
+        flagged = [name for name, count in zip(stored.columns, n_values) if count < n_rows and name not in KEYS]
+        return cls(stored, replace(draft, flagged=flagged), taxes_correlation)
+
+
 @dataclass(frozen=True)
 class MatrixLayout:
     """Turns preprocessed offers into their keys and features, the departure airport's traffic among them."""
@@ -153,16 +216,23 @@ class MatrixLayout:
     features: T.StructType
 
     @classmethod
-    def fit(
-        cls, preprocessed: DataFrame, options: PreparationOptions = DEFAULT_OPTIONS, counts: ValueNumbers | None = None
+    def fit(cls, preprocessed: DataFrame, options: PreparationOptions = DEFAULT_OPTIONS) -> "MatrixLayout":
+        """Choose the features of the preprocessed training offers."""
+        correlation = preprocessed.agg(_taxes_correlation(preprocessed)).first()[0]
+        return cls.choose(preprocessed, options, DepartureFrequency.fit(preprocessed), correlation)
+
+    @classmethod
+    def choose(
+        cls,
+        preprocessed: DataFrame,
+        options: PreparationOptions,
+        departures: DepartureFrequency,
+        taxes_correlation: float | None,
     ) -> "MatrixLayout":
-        """Choose the features of the preprocessed training offers. Category ``counts``, if given, save a pass."""
-        departures = DepartureFrequency.fit(preprocessed, counts=counts)
-        dropped = options.drop
-        if {c.TAXES, "price_from_median"} <= set(preprocessed.columns):
-            dropped += pruning.prune_taxes(preprocessed, options.taxes_threshold).dropped
+        """Like :meth:`fit`, from statistics that are at hand."""
+        redundant = [c.TAXES] if abs(taxes_correlation or 0) > options.taxes_threshold else []
         widened = departures.transform(preprocessed)
-        return cls(departures, widened.select(*feature_columns(widened, dropped)).schema)
+        return cls(departures, widened.select(*feature_columns(widened, [*options.drop, *redundant])).schema)
 
     def transform(self, preprocessed: DataFrame) -> DataFrame:
         """The keys, the label if there is one, and exactly the training features in training order."""
@@ -181,9 +251,18 @@ class Preparation:
 
     def transform(self, offers: DataFrame) -> DataFrame:
         """The matrix of any raw offers: keys, the label if there is one, and the kept features as numbers."""
-        encoded = _encode(self.encoder, self.layout.transform(self.preprocessor.transform(offers)))
+        encoded = self.encode(self.preprocessor.derive(offers))
         return encoded.select(*present(encoded, KEYS), *self.features)
 
+    def encode(self, derived: DataFrame) -> DataFrame:
+        """From the preprocessor's derived offers, the keys and all features as numbers, pruned ones included."""
+        return _encode(self.encoder, self.layout.transform(self.preprocessor.finish(derived)))
+
+    @property
+    def categorical(self) -> list[str]:
+        """The features whose numbers are unordered labels."""
+        return [name for name in self.features if name in self.encoder.categorical]
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the preparation to a new folder."""
         self.layout.departures.save(f"{folder}/departures")
@@ -219,17 +298,36 @@ class PreparedOffers:
     @property
     def categorical(self) -> list[str]:
         """The features whose numbers are unordered labels."""
-        return [name for name in self.preparation.features if name in self.preparation.encoder.categorical]
+        return self.preparation.categorical
 
 
 def prepare_training(
-    train: DataFrame, calendar: DataFrame | None = None, options: PreparationOptions = DEFAULT_OPTIONS
+    train: DataFrame,
+    calendar: DataFrame | None = None,
+    options: PreparationOptions = DEFAULT_OPTIONS,
+    scoring: DataFrame | None = None,
 ) -> PreparedOffers:
-    """Preprocess, lay out, encode and prune the training offers, learning each step from them."""
-    preprocessor, preprocessed = Preprocessor.fit_transform(train, calendar, options.drop)
+    """Preprocess, lay out, encode and prune the training offers, learning each step from them.
+
+    The raw ``scoring`` offers only lend their labels: a value that training lacks then gets a code of its own, and
+    is not taken for null.
+    """
+    draft = Preprocessor.draft(train, holiday_days(calendar), options.preprocessing_drop)
+    return prepare_derived(DerivedOffers.store(draft, train), options, scoring)
+
+
+def prepare_derived(
+    derived: DerivedOffers, options: PreparationOptions = DEFAULT_OPTIONS, scoring: DataFrame | None = None
+) -> PreparedOffers:
+    """The steps of :func:`prepare_training` that follow the derivation of features."""
+    preprocessor, preprocessed = derived.preprocessor, derived.preprocessed
     text = columns_of_type(preprocessed, T.StringType, excluding=(*c.NON_FEATURES, *options.drop))
-    encoder = CategoryEncoder.fit(preprocessed, names=text)
-    layout = MatrixLayout.fit(preprocessed, options, encoder.frequencies.counts)
+    categories = None if scoring is None else missing.categorise_profile(missing.fill_categories(scoring))
+    encoder = CategoryEncoder.fit(
+        preprocessed, categories, text, by_frequency=options.frequency_encoded, threshold=options.max_categories
+    )
+    departures = DepartureFrequency.fit(preprocessed, counts=encoder.frequencies.counts)
+    layout = MatrixLayout.choose(preprocessed, options, departures, derived.taxes_correlation)
     encoded = _encode(encoder, layout.transform(preprocessed))
     cleaning = pruning.clean_features(
         encoded, layout.features.names, options.low_variance_threshold, options.correlation_threshold
@@ -239,6 +337,11 @@ def prepare_training(
     return PreparedOffers(preparation, matrix, cleaning.report)
 
 
+def _taxes_correlation(offers: DataFrame) -> Column:
+    has_both = set(_TAXES_AND_PRICE) <= set(columns_of_type(offers, T.NumericType))
+    return correlation_of(*_TAXES_AND_PRICE) if has_both else F.lit(None).cast("double")
+
+
 def _encode(encoder: CategoryEncoder, laid_out: DataFrame) -> DataFrame:
     encoded = encoder.transform(laid_out)
     return coerce_numeric(encoded, feature_columns(encoded, drop=numeric_columns(encoded)))

@@ -40,7 +40,7 @@ def hit_rate_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HitRate@3 of the offers that have a held-out score: per fold, averaged over folds, and pooled."""
     tables = open_folder(spark, data_dir)
-    return metrics.fold_report(tables.train_offers.join(tables.holdout_scores, c.ID))
+    return metrics.fold_report(tables.train_offers.join(tables.holdout_scores, c.ID), tables.train_offers)
 
 
 def hit_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farerank import columns as c
+from farerank.learning.explanation import explain
 from farerank.learning.importance import split_gains
 from farerank.learning.imported import ImportedEnsemble
+from farerank.learning.params import RankerParams
+from farerank.learning.refit import refit_leaves
 from farerank.operators.sampling import DEFAULT_FOLDS
 from farerank.operators.scores import rank_by_score
 from farerank.queries.inputs import open_folder
+from farerank.sources.storage import scratch_path
+from farerank.sources.tables import Tables
 
 
 def score_with_imported_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +31,22 @@ def imported_tree_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imported ensemble's HitRate@3 on the training offers after each tree, to show how many to keep."""
     tables = open_folder(spark, data_dir)
     return ImportedEnsemble.of(tables.tree_nodes, tables.train_offers).learning_curve(tables.train_offers)
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature of the imported ensemble adds to each scoring offer's score, against the training average."""
+    tables = open_folder(spark, data_dir)
+    return explain(tables.tree_nodes, tables.scoring_offers, background=tables.train_offers)
+
+
+def refit_imported_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: RankerParams = RankerParams()
+) -> DataFrame:
+    """Relearn the imported ensemble's leaf values from the training offers, and list each leaf's offers and value.
+
+    The refitted ensemble is written to ``output_dir`` as its ``tree_nodes`` table.
+    """
+    tables, output = open_folder(spark, data_dir), Tables(spark, output_dir or scratch_path(spark, "refitted"))
+    refitted = refit_leaves(tables.tree_nodes, tables.train_offers, params)
+    refitted.drop("n_offers").write.parquet(output.path("tree_nodes"))
+    return refitted.where("feature IS NULL").select("node_id", c.FOLD, "tree_no", "n_offers", "leaf_value")

@@ -1,6 +1,7 @@
 """Loading, sampling and auditing the offer tables."""
 
-import logging
+import sys
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +15,23 @@ from farerank.queries.inputs import offer_tables, open_folder
 from farerank.session import run_together
 from farerank.sources.storage import scratch_path
 
-log = logging.getLogger(__name__)
-
 # Columns that scoring offers need not supply, although training has them.
 UNALIGNED_COLUMNS = (*c.TRAVELLER_PROFILE, c.LOYALTY, "free_cancel")
 
 
-def load_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed columns of all training and scoring offers, unparsed, with null for every missing number."""
+def _print_small_searches(count: int) -> None:
+    print(f"Training searches too small for the metric: {count}", file=sys.stderr)
+
+
+def load_offers(
+    spark: SparkSession, data_dir: str, report: Callable[[int], object] = _print_small_searches
+) -> DataFrame:
+    """The listed columns of all training and scoring offers, unparsed, with null for every missing number.
+
+    ``report`` is told how many training searches are too small for the metric; by default, standard error is.
+    """
     loaded = offer_tables(spark, data_dir)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Training searches too small for the metric: %d", loaded.count_small_searches())
+    report(loaded.count_small_searches())
     return stack_sides(loaded.train, loaded.scoring)
 
 

@@ -25,14 +25,25 @@ from farerank.plans.preparation import (
     prepare_training,
 )
 from farerank.queries.inputs import offer_tables, open_folder, scored_offers
-from farerank.sources.offers import read_offers
+from farerank.sources.offers import LISTED_COLUMNS, read_offers
 from farerank.sources.storage import scratch_path
-
-# A short run: few trees at a high rate. Pass ``RankerParams()`` for the full one.
-SHORT_RUN = RankerParams(tree_limit=10, learning_rate=0.4)
-
-# A run that is long enough, for its patience, to stop by itself.
-STOPPING_RUN = replace(SHORT_RUN, tree_limit=40, patience=4)
+from farerank.sources.tables import Tables
+
+# The default parameters at ten times the rate, so that validation ends training after some hundred trees and not
+# some thousand. Pass ``RankerParams()`` for the slower, slightly better run.
+QUICK_RUN = RankerParams(learning_rate=0.3)
+
+# For a ranker that keeps all its trees, and so needs to be told when to stop.
+FIXED_RUN = replace(QUICK_RUN, tree_limit=100, learning_rate=0.15)
+
+# A run with two more text columns: the aircraft is encoded by frequency and the fare brand by label.
+OWN_COLUMNS = (c.AIRCRAFT, c.FARE_FAMILY)
+OWN_OPTIONS = PreparationOptions(
+    drop=("is_most_expensive", "free_cancel"),
+    frequency_encoded=(*c.AIRPORTS_AND_CARRIERS, c.AIRCRAFT),
+    taxes_threshold=1.0,
+    correlation_threshold=0.95,
+)
 
 
 def preprocess_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +70,14 @@ def clean_features(
     """
     prepared = _prepared(spark, data_dir, options)
     if output_dir:
-        open_folder(spark, data_dir).write_offers(output_dir, prepared.preparation.transform)
+        output, scoring = Tables(spark, output_dir), offer_tables(spark, data_dir).scoring
+        prepared.matrix.write.parquet(output.path("train_offers"))
+        prepared.preparation.transform(scoring).write.parquet(output.path("scoring_offers"))
     return prepared.verdicts
 
 
 def train_ranker(
-    spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN, ranker_dir: str | None = None
+    spark: SparkSession, data_dir: str, params: RankerParams = FIXED_RUN, ranker_dir: str | None = None
 ) -> DataFrame:
     """Train one ranker on four of five folds, keeping all its trees, and score every training offer.
 
@@ -76,7 +89,7 @@ def train_ranker(
 
 
 def early_stopping(
-    spark: SparkSession, data_dir: str, params: RankerParams = STOPPING_RUN, ranker_dir: str | None = None
+    spark: SparkSession, data_dir: str, params: RankerParams = QUICK_RUN, ranker_dir: str | None = None
 ) -> DataFrame:
     """Train one ranker until its held-out HitRate@3 stops improving, and return the learning curve.
 
@@ -86,13 +99,13 @@ def early_stopping(
     return ranker.learning_curve(spark)
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str, params: RankerParams = QUICK_RUN) -> DataFrame:
     """Score and rank every training offer with the ranker that held out its search."""
     _, validation = ranking.fit_ranking_model(*_offers_and_calendar(spark, data_dir), params)
     return rank_by_score(validation.out_of_fold_scores())
 
 
-def feature_importance(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, params: RankerParams = QUICK_RUN) -> DataFrame:
     """Rank the features by the split gain that they earn in the five fold rankers."""
     _, validation = ranking.fit_ranking_model(*_offers_and_calendar(spark, data_dir), params)
     return validation.feature_importance().drop("n_splits")
@@ -101,7 +114,7 @@ def feature_importance(spark: SparkSession, data_dir: str, params: RankerParams
 def cross_validate_ranker(
     spark: SparkSession,
     data_dir: str,
-    params: RankerParams = SHORT_RUN,
+    params: RankerParams = QUICK_RUN,
     n_folds: int = DEFAULT_FOLDS,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -118,24 +131,42 @@ def cross_validate_ranker(
 
 
 def rank_offers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: RankerParams = SHORT_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: RankerParams = QUICK_RUN
 ) -> DataFrame:
     """The whole run: learn from all training offers, then write and return every scoring offer's rank."""
-    tables = open_folder(spark, data_dir)
-    run = ranking.rank_offers(
-        spark,
-        tables.path("train_offers"),
-        tables.path("scoring_offers"),
-        output_dir or scratch_path(spark, "ranking"),
-        calendar_path=tables.path("holiday_calendar"),
-        train_fraction=1.0,
-        params=params,
+    return _whole_run(spark, data_dir, output_dir, params).ranking
+
+
+def rank_with_own_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    params: RankerParams = QUICK_RUN,
+    extra_columns: Sequence[str] = OWN_COLUMNS,
+    options: PreparationOptions = OWN_OPTIONS,
+) -> DataFrame:
+    """The whole run with further columns and other preparation settings. The ranking is written as usual.
+
+    Each scoring offer is returned with the numbers that its ``extra_columns`` became, how many features the model
+    has and how many of them are labels, and its score and rank.
+    """
+    run = _whole_run(spark, data_dir, output_dir, params, columns=(*LISTED_COLUMNS, *extra_columns), options=options)
+    preparation = run.model.preparation
+    scoring = read_offers(spark, open_folder(spark, data_dir).path("scoring_offers"), preparation.preprocessor.inputs)
+    shown = [name for name in extra_columns if name in preparation.layout.features.names]
+    return rank_by_score(run.model.score(scoring, shown)).select(
+        c.ID,
+        c.SEARCH,
+        *shown,
+        F.lit(len(preparation.features)).alias("n_features"),
+        F.lit(len(preparation.categorical)).alias("n_categorical"),
+        c.SCORE,
+        F.col(c.RANK).alias(c.LABEL),
     )
-    return run.ranking
 
 
 def score_with_saved_ranker(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, params: RankerParams = SHORT_RUN
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, params: RankerParams = QUICK_RUN
 ) -> DataFrame:
     """Fit and save a model, then rank the scoring offers with the loaded copy, beside the original's scores."""
     tables, offers = open_folder(spark, data_dir), offer_tables(spark, data_dir)
@@ -148,7 +179,7 @@ def score_with_saved_ranker(
 
 
 def resume_training(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, params: RankerParams = SHORT_RUN
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, params: RankerParams = QUICK_RUN
 ) -> DataFrame:
     """Cross-validate in two sittings, stopping after two folds, and report each fold and whether it was reused."""
     prepared = _prepared(spark, data_dir)
@@ -162,20 +193,20 @@ def tune_ranker(
     data_dir: str,
     depths: Sequence[int] = (4, 8),
     leaf_sizes: Sequence[int] = (25, 100),
-    params: RankerParams = SHORT_RUN,
+    params: RankerParams = QUICK_RUN,
 ) -> DataFrame:
     """The cross-validated HitRate@3 of each combination of tree depth and leaf size, and which is best."""
     prepared = _prepared(spark, data_dir)
     return selection.tune_tree_shape(prepared.matrix, params, depths, leaf_sizes, categorical=prepared.categorical)
 
 
-def eliminate_features(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
+def eliminate_features(spark: SparkSession, data_dir: str, params: RankerParams = QUICK_RUN) -> DataFrame:
     """Which features can be dropped before the cross-validated HitRate@3 suffers."""
     prepared = _prepared(spark, data_dir)
     return selection.eliminate_features(prepared.matrix, params, categorical=prepared.categorical)
 
 
-def backtest_ranker(spark: SparkSession, data_dir: str, params: RankerParams = SHORT_RUN) -> DataFrame:
+def backtest_ranker(spark: SparkSession, data_dir: str, params: RankerParams = QUICK_RUN) -> DataFrame:
     """For each of the last three months, how a ranker from earlier months does against cheapest-first."""
     return backtest(*_offers_and_calendar(spark, data_dir), params)
 
@@ -193,6 +224,22 @@ def linear_ranker_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "feature string, weight double, n_pairs bigint")
 
 
+def _whole_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None, params: RankerParams, **preparation: object
+) -> ranking.RankingRun:
+    tables = open_folder(spark, data_dir)
+    return ranking.rank_offers(
+        spark,
+        tables.path("train_offers"),
+        tables.path("scoring_offers"),
+        output_dir or scratch_path(spark, "ranking"),
+        calendar_path=tables.path("holiday_calendar"),
+        train_fraction=1.0,
+        params=params,
+        **preparation,
+    )
+
+
 def _offers_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = open_folder(spark, data_dir)
     return read_offers(spark, tables.path("train_offers")), tables.holiday_calendar

@@ -1,4 +1,4 @@
-"""Size limits that choose between a simple plan and a skew-proof one. They never change a result."""
+"""Sizes that decide how work is divided, and whether a plan must be skew-proof. They never change a result."""
 
 import math
 
@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.farerank.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.farerank.maxBroadcastBytes"
+TABLE_BUCKETS = "spark.farerank.tableBuckets"
+MAX_BATCH_BYTES = "spark.farerank.maxBatchBytes"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -23,7 +25,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """Enough partitions to keep every core busy on ``n_rows`` rows, up to what the session is sized for."""
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / max_group_rows(spark)))
-    return min(wanted, shuffle_partitions(spark))
+def partitions_for(spark: SparkSession, n_rows: int, n_groups: int = 1) -> int:
+    """Enough partitions to keep every core busy, and to give none more than ``n_groups`` full groups of rows."""
+    n_cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(n_cores, math.ceil(n_rows / max_group_rows(spark) / n_groups))
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """The number of parts that a new incremental table is divided into."""
+    return int(spark.conf.get(TABLE_BUCKETS, None) or shuffle_partitions(spark))
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files a stream takes at once. The rest waits for the following batches."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, None) or shuffle_partitions(spark) * 64 * 1024 * 1024)

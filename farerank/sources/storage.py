@@ -7,12 +7,12 @@ so nothing that a job depends on is lost with an executor.
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
@@ -59,12 +59,18 @@ def materialise(table: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
-def checkpoint(table: DataFrame) -> DataFrame:
-    """Cut the lineage of ``table`` with a reliable checkpoint, keeping its partitions as they are."""
-    spark = table.sparkSession
+def materialise_measuring(table: DataFrame, label: str, aggregates: Sequence[Column]) -> tuple[DataFrame, list]:
+    """Like :func:`materialise`, and also the values of ``aggregates``, which are taken while the rows are written."""
+    observation, named = Observation(), {f"aggregate_{index}": value for index, value in enumerate(aggregates)}
+    stored = materialise(table.observe(observation, *(value.alias(name) for name, value in named.items())), label)
+    found = observation.get
+    return stored, [found[name] for name in named]
+
+
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Give reliable checkpoints a place in shared storage, unless they have one."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
-    return table.checkpoint()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -32,15 +32,15 @@ def count_hits(offers, scores):
     return hits
 
 
-def lambdas(offers, scores, cutoff):
-    """Each offer's gradient and hessian for NDCG at the cutoff, from every pair."""
+def lambdas(offers, scores):
+    """Each offer's gradient and hessian, from every pair."""
     result = {offer["Id"]: np.zeros(2) for offer in offers}
     for search in by_search(offers):
-        pay = [1 / math.log2(place + 2) if place < cutoff else 0 for place in range(len(search))]
+        pay = [1 / math.log2(place + 2) for place in range(len(search))]
         earned = {offer["Id"]: amount for offer, amount in zip(ranked(search, scores), pay)}
         ideal = sum(pay[: sum(offer["selected"] == 1 for offer in search)])
         for chosen, rival in ((a["Id"], b["Id"]) for a, b in pairs(search)):
-            weight = abs(earned[chosen] - earned[rival]) / ideal * min(1, cutoff / len(search))
+            weight = abs(earned[chosen] - earned[rival]) / ideal
             misordered = 1 / (1 + math.exp(min(scores[chosen] - scores[rival], 700)))
             result[chosen] += weight * misordered * np.array([1, 1 - misordered])
             result[rival] += weight * misordered * np.array([-1, 1 - misordered])

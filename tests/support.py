@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -92,6 +93,19 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(result.collect(), expected)
 
 
+@contextmanager
+def jobs_run(spark):
+    """A list that holds, once the block ends, the ids of all Spark jobs that this thread started in it."""
+    group, context, jobs = uuid.uuid4().hex, spark.sparkContext, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 

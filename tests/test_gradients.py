@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from farerank import settings
-from farerank.learning import gradients
+from farerank.learning import gradients, objective
 from farerank.operators import skew
 from tests import brute_force
 from tests.support import numbered, session_settings
@@ -16,23 +16,39 @@ from tests.support import numbered, session_settings
 def scored(spark):
     draw = random.Random(11)
     searches = ["crowded"] * 700 + ["unanimous"] * 40 + [f"s{draw.randrange(20)}" for _ in range(200)]
-    scores = [draw.choice([0.0, 1.0, -1e30, *[draw.gauss()] * 3]) for _ in searches]
+    scores = [draw.choice([0.0, 1.0, -1e30, draw.gauss(0, 1e4), *[draw.gauss()] * 3]) for _ in searches]
     rows = [(s, int(s == "unanimous" or draw.random() < 0.4), score) for s, score in zip(searches, scores)]
     return numbered(spark, "ranker_id string, selected bigint, score double", *rows)
 
 
 @pytest.mark.parametrize(
-    ("max_hot_keys", "max_chosen", "max_group_rows"),
-    [(0, 32, 1000), (100, 32, 1000), (100, 1, 100), (1, 1, 10)],
-    ids=["pair by pair", "stand-ins where dense", "stand-ins and slices", "more hot keys than are tracked"],
+    ("max_listed", "max_chosen", "max_group_rows"),
+    [(100, 1000, 1000), (100, 32, 1000), (2, 1, 100)],
+    ids=["pair by pair", "by series where crowded", "in bands, with more crowded searches than are listed"],
 )
-def test_gradients_match_the_sum_over_all_pairs(spark, scored, monkeypatch, max_hot_keys, max_chosen, max_group_rows):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+def test_gradients_match_the_sum_over_all_pairs(spark, scored, monkeypatch, max_listed, max_chosen, max_group_rows):
+    def pair_by_pair(offers):
+        assert offers.where("is_chosen").groupBy("ranker_id").count().where(f"count > {max_chosen}").isEmpty()
+        return unchecked(offers)
+
+    unchecked = gradients._pair_by_pair
+    monkeypatch.setattr(gradients, "_pair_by_pair", pair_by_pair)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed)
     monkeypatch.setattr(gradients, "MAX_CHOSEN", max_chosen)
-    monkeypatch.setattr(gradients, "MAX_SCORES_PER_UNIT", max_chosen)
     with session_settings(spark, {settings.MAX_GROUP_ROWS: max_group_rows}):
         actual = sorted(gradients.lambdarank_gradients(scored).collect())
     offers = [row.asDict() for row in scored.collect()]
-    expected = brute_force.lambdas(offers, {offer["Id"]: offer["score"] for offer in offers}, cutoff=len(offers))
+    expected = brute_force.lambdas(offers, {offer["Id"]: offer["score"] for offer in offers})
     assert [row.Id for row in actual] == list(expected)
     np.testing.assert_allclose([row[2:] for row in actual], list(expected.values()), rtol=1e-10, atol=1e-14)
+
+
+@pytest.mark.parametrize("spread", [0.01, 1e6])
+def test_billions_of_pairs_are_summed_without_being_listed(spread):
+    draw, n = np.random.default_rng(0), 100_000
+    ranking = objective.Ranking(-np.sort(draw.normal(0, spread, n)), draw.random(n) < 0.5, np.arange(n))
+    found, discounts = objective.lambda_gradients(ranking), ranking.discounts
+    for offer in draw.choice(np.flatnonzero(ranking.chosen), 5):
+        misordered = 0.5 - 0.5 * np.tanh((ranking.scores[offer] - ranking.scores) / 2)
+        push = misordered * np.abs(discounts[offer] - discounts) * ~ranking.chosen / discounts[: ranking.chosen.sum()].sum()
+        assert found[:, offer] == pytest.approx([push.sum(), push @ (1 - misordered)], rel=1e-9, abs=1e-15)

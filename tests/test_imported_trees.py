@@ -1,12 +1,19 @@
-"""Imported ensembles: the way down a tree, and ensembles that are too large to send at once."""
+"""Imported ensembles: the way down a tree, explaining and refitting, and ensembles too large to send at once."""
 
+import math
+from itertools import permutations
+
+import numpy as np
 import pytest
 
 from farerank import settings
 from farerank.learning.imported import ImportedEnsemble
+from farerank.learning.params import RankerParams
 from farerank.queries import imported, imported_sql
 from farerank.sources.tables import Tables
-from tests.support import assert_matches_sql, numbered, session_settings, values
+from tests import brute_force
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, numbered, session_settings, values
 
 NODES = "fold int, tree_no int, node_no int, feature string, threshold double, missing_left boolean, leaf_value double"
 
@@ -42,3 +49,99 @@ def test_the_curve_ends_when_patience_runs_out(spark, tiny_data):
     tables = Tables(spark, tiny_data)
     curve = ImportedEnsemble.of(tables.tree_nodes, tables.train_offers).learning_curve(tables.train_offers, patience=3)
     assert values(curve, "is_best", by="tree_no")[-4:] == [True, False, False, False]
+
+
+def is_number(value):
+    return type(value) in (int, float) and math.isfinite(value)
+
+
+def next_node(tree, node, offer):
+    split = tree[node]
+    value = offer.get(split["feature"])
+    comparable = is_number(value) and is_number(split["threshold"])
+    return 2 * node + (not (value <= split["threshold"] if comparable else split["missing_left"]))
+
+
+def path_of(tree, offer):
+    path = [1]
+    while tree.get(path[-1], {}).get("feature") is not None:
+        path.append(next_node(tree, path[-1], offer))
+    return path
+
+
+def trees_and_offers(spark, data_dir):
+    tables, trees = Tables(spark, data_dir), {}
+    for node in tables.tree_nodes.orderBy("fold", "tree_no").collect():
+        trees.setdefault((node.fold, node.tree_no), {})[node.node_no] = node.asDict()
+    return trees, *([row.asDict() for row in table.collect()] for table in (tables.train_offers, tables.scoring_offers))
+
+
+@pytest.fixture(scope="module")
+def few_trees(tmp_path_factory):
+    tables, names = odd_tables(), {"Id": "totalPrice", "TOTALPRICE": "taxes", "sex": "selected", "searchRoute": ""}
+    nodes = [node for node in tables["tree_nodes"] if node["tree_no"] < 24]
+    for node in nodes:
+        node["feature"] = (names | {"absent": "taxes"}).get(node.get("feature"), node.get("feature"))
+    fewer = {"tree_nodes": nodes, "scoring_offers": tables["scoring_offers"][:12]}
+    return write_tables(tmp_path_factory.mktemp("few-trees"), tables | fewer)
+
+
+@pytest.mark.parametrize("broadcast_limit", [2**20, 4000])
+def test_contributions_are_the_mean_change_over_all_orders_of_the_features(spark, few_trees, broadcast_limit):
+    trees, train, scoring = trees_and_offers(spark, few_trees)
+    arrivals = {key: [node for offer in train for node in path_of(tree, offer)] for key, tree in trees.items()}
+    features = {node["feature"] for tree in trees.values() for node in tree.values()} - {None}
+
+    def expected(key, offer, known, node=1):
+        tree, count = trees[key], arrivals[key].count
+        if tree.get(node, {}).get("feature") is None:
+            return value if is_number(value := tree.get(node, {}).get("leaf_value")) else 0
+        if tree[node]["feature"] in known:
+            return expected(key, offer, known, next_node(tree, node, offer))
+        shares = {child: count(child) / count(node) if count(node) else 0.5 for child in (2 * node, 2 * node + 1)}
+        return sum(share * expected(key, offer, known, child) for child, share in shares.items())
+
+    rows, orders = [], list(permutations(features))
+    subsets = {frozenset(order[:n]) for order in orders for n in range(len(features) + 1)}
+    for offer in scoring:
+        score = {known: sum(expected(key, offer, known) for key in trees) / 3 for known in subsets}
+        for name in features:
+            earlier = [frozenset(order[: order.index(name)]) for order in orders]
+            change = np.mean([score[known | {name}] - score[known] for known in earlier])
+            rows.append((offer["Id"], name, float(change), score[frozenset()]))
+    with session_settings(spark, {settings.MAX_BROADCAST_BYTES: broadcast_limit}):
+        assert_same_rows(imported.explain_scores(spark, few_trees).collect(), rows)
+
+
+def test_contributions_and_the_base_add_up_to_the_score(spark, tiny_data):
+    summed = imported.explain_scores(spark, tiny_data).groupBy("Id", "base_score").sum("contribution").collect()
+    scores = imported.score_with_imported_trees(spark, tiny_data).select("Id", "score").collect()
+    assert_same_rows([(offer, base + total) for offer, base, total in summed], scores)
+
+
+def test_refitted_leaves_are_newton_steps_on_all_pairs(spark, few_trees, tmp_path):
+    trees, train, _ = trees_and_offers(spark, few_trees)
+    params, rows, scores = RankerParams(learning_rate=0.4, l1=0.05, l2=2.0), [], {}
+    for (fold, tree_no), tree in trees.items():
+        current = scores.setdefault(fold, {offer["Id"]: 0.0 for offer in train})
+        lambdas = brute_force.lambdas(train, current)
+        for number, leaf in ((number, node) for number, node in tree.items() if node["feature"] is None):
+            inside = [offer["Id"] for offer in train if path_of(tree, offer)[-1] == number]
+            gradient, hessian = sum((lambdas[offer] for offer in inside), np.zeros(2))
+            value = float(0.4 * np.sign(gradient) * max(abs(gradient) - 0.05, 0) / (hessian + 2.0))
+            current.update({offer: current[offer] + value for offer in inside})
+            rows.append((leaf["node_id"], fold, tree_no, len(inside), value))
+    assert_same_rows(imported.refit_imported_trees(spark, few_trees, str(tmp_path), params).collect(), rows)
+    assert any(row[-1] for row in rows)
+
+    before, after = (Tables(spark, folder).tree_nodes for folder in (few_trees, str(tmp_path)))
+    assert after.dtypes == before.dtypes and after.count() == before.count()
+    assert before.where("feature IS NOT NULL").exceptAll(after).isEmpty()
+    written = after.where("feature IS NULL").select("node_id", "leaf_value")
+    assert_same_rows(written.collect(), [(row[0], row[-1]) for row in rows])
+
+
+def test_without_trees_or_offers_there_is_nothing_to_explain_or_learn(spark, empty_data, tmp_path):
+    assert imported.explain_scores(spark, empty_data).collect() == []
+    only_trees = write_tables(tmp_path, {"tree_nodes": odd_tables()["tree_nodes"][:20]})
+    assert {row[-2:] for row in imported.refit_imported_trees(spark, only_trees).collect()} == {(0, 0.0)}

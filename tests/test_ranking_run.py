@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,16 +16,17 @@ from farerank import columns as c
 from farerank.learning.params import RankerParams
 from farerank.learning.ranker import Ranker
 from farerank.operators import audits, metrics
+from farerank.operators.frames import small_table
 from farerank.operators.sampling import sample_searches
 from farerank.operators.scores import best_score_first, cheapest_first, rank_offers_by
-from farerank.plans import ranking
+from farerank.plans import backtest, preparation, ranking
 from farerank.queries import training
 from farerank.sources.offers import read_offers
 from farerank.sources.tables import Tables
 from tests import brute_force
 from tests.support import assert_same_rows, values
 
-SHORT = replace(training.SHORT_RUN, tree_limit=4)
+SHORT = replace(training.QUICK_RUN, tree_limit=4)
 SHORTEST = RankerParams(tree_limit=2, learning_rate=0.5, max_depth=2)
 
 
@@ -132,7 +134,7 @@ def test_a_run_on_empty_tables_writes_an_empty_ranking(spark, empty_data):
     assert training.rank_offers(spark, empty_data, params=SHORTEST).collect() == []
 
 
-def test_the_backtest_counts_only_the_past_as_training(spark, tiny_data):
+def test_the_backtest_derives_features_once_and_fits_only_on_the_past(spark, tiny_data, monkeypatch):
     offers = [row.asDict() for row in Tables(spark, tiny_data).train_offers.collect()]
     by_month = {}
     for search in brute_force.by_search(offers):
@@ -141,7 +143,13 @@ def test_the_backtest_counts_only_the_past_as_training(spark, tiny_data):
     prices = {offer[c.ID]: offer[c.PRICE] for offer in offers}
     cheapness = {key: -math.inf if p is None or not math.isfinite(p) else -p for key, p in prices.items()}
 
+    derive, prepare = Mock(wraps=preparation.add_offer_features), Mock(wraps=preparation.prepare_derived)
+    monkeypatch.setattr(preparation, "add_offer_features", derive)
+    monkeypatch.setattr(backtest, "prepare_derived", prepare)
     rows = training.backtest_ranker(spark, tiny_data, SHORTEST).collect()
+    assert derive.call_count == 1
+    fitted_on = (call.args[0].table.select(c.SEARCH).distinct().count() for call in prepare.call_args_list)
+    assert sorted(fitted_on) == [row.n_train_searches for row in rows]
     assert [row.test_month for row in rows] == [date(2025, month, 1) for month in (8, 9, 10)]
     for row in rows:
         searches = by_month[row.test_month]
@@ -162,6 +170,20 @@ def test_the_command_line_fits_scores_and_checks(spark, tiny_data, tmp_path):
     assert list(headers) == ["Id,ranker_id,selected"]
 
 
+def test_the_command_line_takes_columns_drop_lists_encoders_and_thresholds(spark, odd_data, tmp_path):
+    verdicts = [("log_price", True), (c.PRICE, False)]
+    small_table(spark, verdicts, "feature string, dropped boolean").write.parquet(f"{tmp_path}/eliminated")
+    chosen = {"drop": ["is_cheapest", "absent"], "frequency_encoded": [c.AIRCRAFT], "max_categories": 13}
+    thresholds = {"taxes_threshold": 0.0, "correlation_threshold": 1.1}
+    arguments = [f"--train={Tables(spark, odd_data).path('train_offers')}", f"--model={tmp_path}/models", "--folds=2"]
+    arguments += [f"--preparation={json.dumps(chosen | thresholds)}", f"--drop-eliminated={tmp_path}/eliminated"]
+    assert cli.main(["fit", *arguments, '--params={"tree_limit": 1}', "--extra-columns", c.AIRCRAFT, c.FARE_FAMILY]) == 0
+    fitted = ranking.RankingModel.load(spark, f"{tmp_path}/models").preparation
+    assert {c.AIRCRAFT, c.PRICE, "is_one_way", "has_return"} <= set(fitted.features)
+    assert not {"is_cheapest", "log_price", c.TAXES} & set(fitted.features)
+    assert set(fitted.categorical) == {c.FARE_FAMILY, *c.AIRPORTS_AND_CARRIERS} - {c.OUTBOUND_AIRPORT}
+
+
 def test_the_command_line_runs_a_ready_made_job(spark, tiny_data, tmp_path):
     arguments = ["job", "feature_bins", f"--data={tiny_data}", '--arguments={"n_bins": 4}', f"--result={tmp_path}/cuts"]
     assert cli.main(arguments) == 0
