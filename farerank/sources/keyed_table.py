@@ -1,28 +1,44 @@
 """A Parquet table that takes upserts, for the incremental jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farerank import settings
 from farerank.operators.frames import small_table
 from farerank.operators.lookups import Lookup
 from farerank.sources import storage
 
-# Once a reader would have to merge this many folders, the table is written out whole.
+# Once a reader would have to merge this many folders for a bucket, that bucket is written out whole.
 COMPACTION_INTERVAL = 20
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-_VERSION = "_version"
+_CHANGES, _COMPACTED, _COMMIT = "changes", "compacted", "commit"
+_VERSION, _BUCKET = "_version", "bucket"
+
+
+class _Commit(NamedTuple):
+    """What a version consists of: for each bucket, the folders that hold rows of it."""
+
+    version: int
+    folders: list[list[str]]
+
+    def paths(self, buckets: Iterable[int]) -> list[str]:
+        return [f"{folder}/{_BUCKET}={bucket}" for bucket in buckets for folder in self.folders[bucket]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per key, stored as a folder of changed rows per version; a key's latest version counts.
 
-    Nothing is ever overwritten or removed, and a folder counts only once Spark has marked it complete. A writer
+    Rows are hashed into buckets by the columns ``placed_by``, by default the keys, which must never change for a key.
+    Reading some of their values opens only the buckets of those, and a bucket is compacted only once it has itself
+    changed often. The number of buckets is ``spark.farerank.tableBuckets`` at the first write.
+
+    Nothing is ever overwritten or removed, and a version counts only once its commit is marked complete. A writer
     that dies therefore leaves the previous version intact, and writing a version again does no harm.
     """
 
@@ -30,67 +46,99 @@ class KeyedTable:
     folder: str
     schema: str
     keys: Sequence[str]
+    placed_by: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows``, which have distinct keys, as the changes of ``version``, and return them as stored."""
-        stored = self._write(rows, _CHANGES, version)
-        if len(self._parts()) >= COMPACTION_INTERVAL:
-            self._write(self.read(), _SNAPSHOT, version)
-        return stored
+        commit = _Commit(version, self._commit(before=version).folders)
+        changes, touched = self._write(rows, _CHANGES, commit)
+        for bucket in touched:
+            commit.folders[bucket].append(changes)
+        if worn := [bucket for bucket in touched if len(commit.folders[bucket]) >= COMPACTION_INTERVAL]:
+            compacted, _ = self._write(self._current(commit, worn), _COMPACTED, commit)
+            for bucket in worn:
+                commit.folders[bucket] = [compacted]
+
+        record = self._new_path(_COMMIT, version)
+        storage.write_json(self.spark, f"{record}/commit.json", commit._asdict())
+        storage.mark_complete(self.spark, record)
+        return self._scan([f"{changes}/{_BUCKET}={bucket}" for bucket in touched]).drop(_VERSION)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a version.
 
-        With ``matching``, only rows that agree with one of its rows on all its columns, which must be columns that
-        never change for a key. They are picked out before anything is shuffled.
+        With ``matching``, only rows that agree with one of its rows on the columns that place them.
         """
-        parts = self._parts(before)
-        if not parts:
-            return small_table(self.spark, [], self.schema)
-        rows = self._scan([f"{self.folder}/{name}" for name in parts])
-        if matching is not None:
-            rows = Lookup.of(matching.distinct()).join(rows, matching.columns, "left_semi")
-        if len(parts) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return rows.drop(_VERSION)
+        commit = self._commit(before)
+        if matching is None or not any(commit.folders):
+            return self._current(commit, range(len(commit.folders)))
+        wanted = Lookup.of(matching.select(*self._placing).distinct())
+        buckets = [row[0] for row in wanted.table.select(self._bucket(commit)).distinct().collect()]
+        return self._current(commit, buckets, wanted)
 
     def next_version(self) -> int:
         """The version after the latest complete one."""
-        return max(map(_version_of, self._parts()), default=-1) + 1
+        return self._commit().version + 1
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that a snapshot has replaced, for whoever does the housekeeping.
+        """Folders that compaction has replaced or that a writer left unfinished, for whoever does the housekeeping.
 
         Those of the version before the latest are still needed, should the latest be replayed.
         """
-        needed = self._parts(before=self.next_version() - 1)
-        oldest = min(map(_version_of, needed), default=0)
-        return [f"{self.folder}/{name}" for name in self._names() if _version_of(name) < oldest]
+        previous = self._commit(before=self._commit().version)
+        older = [name for name in self._names() if _version_of(name) < previous.version]
+        stored = {path for name in older for path in self._bucket_folders(name) or [name]}
+        return [f"{self.folder}/{path}" for path in sorted(stored - set(previous.paths(range(len(previous.folders)))))]
+
+    @property
+    def _placing(self) -> list[Column]:
+        fields = T.StructType.fromDDL(self.schema)
+        return [F.col(name).cast(fields[name].dataType) for name in self.placed_by or self.keys]
+
+    def _bucket(self, commit: _Commit) -> Column:
+        return F.pmod(F.xxhash64(*self._placing), F.lit(len(commit.folders)))
+
+    def _current(self, commit: _Commit, buckets: Collection[int], wanted: Lookup | None = None) -> DataFrame:
+        rows = self._scan(commit.paths(buckets))
+        if wanted:
+            rows = wanted.join(rows, wanted.table.columns, "left_semi")
+        if any(len(commit.folders[bucket]) > 1 for bucket in buckets):
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return rows.drop(_VERSION)
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
-        path = storage.unique_path(self.folder, f"{version:012d}-{kind}")
-        columns = (F.col(field.name).cast(field.dataType) for field in T.StructType.fromDDL(self.schema))
-        rows.select(*columns, F.lit(version).cast("bigint").alias(_VERSION)).write.parquet(path)
-        return self._scan([path]).drop(_VERSION)
+    def _write(self, rows: DataFrame, kind: str, commit: _Commit) -> tuple[str, list[int]]:
+        """Returns the name of the new folder, and the buckets that it has rows of."""
+        path = self._new_path(kind, commit.version)
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in T.StructType.fromDDL(self.schema)))
+        placed = typed.withColumns({_VERSION: F.lit(commit.version).cast("bigint"), _BUCKET: self._bucket(commit)})
+        # Rebalancing gives a bucket one file, or several if a hot search has made it large.
+        placed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        name = path.rpartition("/")[2]
+        return name, [int(folder.rpartition("=")[2]) for folder in self._bucket_folders(name)]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {_VERSION} bigint").parquet(*paths)
+        schema = f"{self.schema}, {_VERSION} bigint"
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
+
+    def _new_path(self, kind: str, version: int) -> str:
+        return storage.unique_path(self.folder, f"{version:012d}-{kind}")
 
     def _names(self) -> list[str]:
         return [name for name in storage.list_names(self.spark, self.folder) if name.partition("-")[0].isdigit()]
 
-    def _parts(self, before: int | None = None) -> list[str]:
-        """One complete folder per version, from the newest back to the latest snapshot."""
-        parts = {}
+    def _bucket_folders(self, name: str) -> list[str]:
+        entries = storage.list_names(self.spark, f"{self.folder}/{name}")
+        return [f"{name}/{entry}" for entry in entries if entry.startswith(f"{_BUCKET}=")]
+
+    def _commit(self, before: int | None = None) -> _Commit:
         for name in reversed(self._names()):
-            version = _version_of(name)
-            is_wanted = version not in parts and (before is None or version < before)
+            is_wanted = f"-{_COMMIT}-" in name and (before is None or _version_of(name) < before)
             if is_wanted and storage.is_complete(self.spark, f"{self.folder}/{name}"):
-                parts[version] = name
-                if f"-{_SNAPSHOT}-" in name:
-                    break
-        return list(parts.values())
+                return _Commit(**storage.read_json(self.spark, f"{self.folder}/{name}/commit.json"))
+        return _Commit(-1, [[] for _ in range(settings.table_buckets(self.spark))])
 
 
 def _version_of(name: str) -> int:

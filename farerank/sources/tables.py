@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from farerank import settings
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -73,8 +75,11 @@ class Tables:
 def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear under ``path``, read against a declared schema."""
+    """The Parquet files that appear under ``path``, read against a declared schema.
+
+    A backlog is worked off in batches of ``spark.farerank.maxBatchBytes``, or of ``files_per_batch``.
+    """
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", settings.max_batch_bytes(spark)).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -5,14 +5,18 @@ stopped: Spark replays an unfinished batch under the same number, and every job
 computed from the versions before it. No job has a watermark, because no row is ever too late to count.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farerank.sources.storage import short_lived_tables
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -45,10 +49,24 @@ def start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -
 def start_batches(
     stream: DataFrame, store: Callable[[DataFrame, int], object], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``store``, along with the batch's number."""
+    """Hand each batch's new or changed rows to ``store``, along with the batch's number.
+
+    State is never evicted, so it is kept in RocksDB and off the heap, unless the session names a store of its own.
+    """
 
     def process(batch: DataFrame, number: int) -> None:
         with short_lived_tables(batch.sparkSession):
             store(batch, number)
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(process), f"{folder}/checkpoint", interval)
+    with _default_setting(stream.sparkSession, STATE_STORE, ROCKSDB):
+        return start(stream.writeStream.outputMode("update").foreachBatch(process), f"{folder}/checkpoint", interval)
+
+
+@contextmanager
+def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need to hold only until then."""
+    with ExitStack() as undo:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            undo.callback(spark.conf.unset, key)
+        yield

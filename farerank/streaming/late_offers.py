@@ -20,7 +20,7 @@ _INPUTS = (c.ID, c.SEARCH, c.PRICE)
 
 def price_feature_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored features. They keep each price, since a late offer changes the rows of its whole search."""
-    return KeyedTable(spark, folder, PRICE_FEATURES, [c.ID])
+    return KeyedTable(spark, folder, PRICE_FEATURES, [c.ID], placed_by=[c.SEARCH])
 
 
 def merge_offers(table: KeyedTable, batch: DataFrame) -> None:
@@ -31,7 +31,7 @@ def merge_offers(table: KeyedTable, batch: DataFrame) -> None:
     """
     arrived = batch.select(*_INPUTS)
     with short_lived_tables(batch.sparkSession):
-        stored = table.read(matching=arrived.select(c.SEARCH)).select(*_INPUTS)
+        stored = table.read(matching=arrived).select(*_INPUTS)
         offers = stored.join(arrived, c.ID, "left_anti").unionByName(arrived)
         table.upsert(compare_within_search(offers, by_price), table.next_version())
 

@@ -8,11 +8,12 @@ from farerank.functions.numbers import finite, share
 from farerank.operators import metrics
 from farerank.operators.frames import union_all
 from farerank.sources.keyed_table import KeyedTable
+from farerank.sources.storage import materialise
 from farerank.streaming.jobs import StreamJob, start_batches
 
 DAY = "request_day"
 SCORED_OFFERS = "Id bigint, ranker_id string, selected bigint, requestDate timestamp_ntz, score double"
-OUTCOMES = "ranker_id string, request_day date, n_offers bigint, chosen_rank int"
+DIRECTORY = "Id bigint, ranker_id string, score double"
 DAILY_HIT_RATES = "request_day date, n_searches bigint, n_eligible bigint, n_hits bigint, hit_rate double"
 
 _COUNTS = ("n_searches", "n_eligible", "n_hits")
@@ -23,38 +24,41 @@ def track_daily_hit_rate(offers: DataFrame, scores: DataFrame, folder: str, inte
 
     A late offer or score can change its search's outcome and even its day. Each batch therefore takes the old
     outcomes of the searches that it touches out of their days' counts, and puts the new ones in.
+
+    Spark keeps no state. Offers are stored once, by search. A directory by ``Id`` leads a score to its offer's
+    search, and holds the score only while that offer has yet to arrive.
     """
     spark = offers.sparkSession
-    scored_offers = KeyedTable(spark, f"{folder}/offers", SCORED_OFFERS, [c.ID])
-    outcomes = KeyedTable(spark, f"{folder}/searches", OUTCOMES, [c.SEARCH])
+    directory = KeyedTable(spark, f"{folder}/directory", DIRECTORY, [c.ID])
+    scored_offers = KeyedTable(spark, f"{folder}/offers", SCORED_OFFERS, [c.ID], placed_by=[c.SEARCH])
     days = KeyedTable(spark, f"{folder}/days", DAILY_HIT_RATES, [DAY])
 
     def store(batch: DataFrame, version: int) -> None:
-        touched = scored_offers.upsert(batch.where(F.isnotnull(c.SEARCH)), version).select(c.SEARCH)
-        first_day = F.min(c.REQUEST_TIME).cast("date")
-        current = metrics.outcomes_from_scores(scored_offers.read(matching=touched), details={DAY: first_day})
-        replaced = _daily_counts(outcomes.read(matching=touched, before=version), sign=-1)
-        changes = _daily_counts(outcomes.upsert(current, version), sign=1).unionByName(replaced)
-        revised = (
-            days.read(matching=changes.select(DAY), before=version)
-            .drop("hit_rate")
-            .unionByName(changes)
-            .groupBy(DAY)
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        )
+        arrived = materialise(_one_row_per_offer(batch, directory.read(matching=batch, before=version)), "arrived")
+        directory.upsert(arrived.withColumn(c.SCORE, F.when(F.isnull(c.SEARCH), F.col(c.SCORE))), version)
+        placed = arrived.where(F.isnotnull(c.SEARCH)).withColumn("changed", F.lit(True))
+        before = materialise(scored_offers.read(matching=placed, before=version), "before")
+        after = materialise(_one_row_per_offer(before, placed), "after")
+        scored_offers.upsert(after.where("changed"), version)
+
+        changes = materialise(_daily_counts(after, sign=1).unionByName(_daily_counts(before, sign=-1)), "changes")
+        counted = days.read(matching=changes, before=version).drop("hit_rate").unionByName(changes)
+        revised = counted.groupBy(DAY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
         days.upsert(revised.withColumn("hit_rate", share(F.col("n_hits"), F.col("n_eligible"))), version)
 
-    query = start_batches(_pair_up(offers, scores), store, folder, interval)
+    labels = offers.select(c.ID, c.SEARCH, c.LABEL, c.REQUEST_TIME)
+    halves = union_all([labels, scores.select(c.ID, finite(c.SCORE).alias(c.SCORE))])
+    query = start_batches(halves, store, folder, interval)
     return StreamJob([query], lambda: days.read().where(F.col("n_searches") > 0))
 
 
-def _pair_up(offers: DataFrame, scores: DataFrame) -> DataFrame:
-    """An outer join of the two streams on ``Id`` that waits for ever, which Spark's stream joins cannot do."""
-    facts = (c.SEARCH, c.LABEL, c.REQUEST_TIME)
-    halves = union_all([offers.select(c.ID, *facts), scores.select(c.ID, finite(c.SCORE).alias(c.SCORE))])
-    return halves.groupBy(c.ID).agg(*(F.max(name).alias(name) for name in (*facts, c.SCORE)))
+def _one_row_per_offer(*parts: DataFrame) -> DataFrame:
+    """Put together what the parts know of each offer."""
+    rows = union_all(parts)
+    return rows.groupBy(c.ID).agg(*(F.max(name).alias(name) for name in rows.columns if name != c.ID))
 
 
-def _daily_counts(outcomes: DataFrame, sign: int) -> DataFrame:
+def _daily_counts(scored: DataFrame, sign: int) -> DataFrame:
+    outcomes = metrics.outcomes_from_scores(scored, details={DAY: F.min(c.REQUEST_TIME).cast("date")})
     counts = metrics.hit_rate(outcomes.where(F.isnotnull(DAY)), by=[DAY])
     return counts.select(DAY, *((sign * F.col(name)).alias(name) for name in _COUNTS))

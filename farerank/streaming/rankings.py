@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame
 from farerank import columns as c
 from farerank.learning.imported import ImportedEnsemble
 from farerank.operators.groups import first_rows
-from farerank.operators.lookups import Lookup
 from farerank.operators.metrics import TOP_K
 from farerank.operators.scores import average_folds, best_score_first, latest_fold_scores, rank_by_score
 from farerank.sources.keyed_table import KeyedTable
-from farerank.sources.storage import materialise
+from farerank.sources.storage import materialise, scratch_path
 from farerank.streaming.jobs import StreamJob, start_batches
 
+SEARCHES = "Id bigint, ranker_id string"
 FOLD_SCORES = "Id bigint, ranker_id string, fold int, scored_at timestamp_ntz, score double"
 RANKING = "Id bigint, ranker_id string, score double, selected int"
 SHORTLISTS = "ranker_id string, place int, Id bigint, score double"
@@ -22,15 +22,18 @@ _OFFER = (c.ID, c.SEARCH)
 def track_ranking(log: DataFrame, offers: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Rank the offers that have been scored, while a stream of fold scores arrives late, twice or corrected.
 
-    ``offers`` is a table that gives each ``Id`` its search; scores of other ids are ignored.
+    ``offers`` is a table that gives each ``Id`` its search; scores of other ids are ignored. It is read once, as the
+    job starts, into an index of which each batch needs only a part.
     """
-    fold_scores = KeyedTable(offers.sparkSession, f"{folder}/fold-scores", FOLD_SCORES, [c.ID, c.FOLD])
-    ranking = KeyedTable(offers.sparkSession, f"{folder}/ranking", RANKING, [c.ID])
+    spark = offers.sparkSession
+    fold_scores = KeyedTable(spark, f"{folder}/fold-scores", FOLD_SCORES, [c.ID, c.FOLD], placed_by=[c.SEARCH])
+    ranking = KeyedTable(spark, f"{folder}/ranking", RANKING, [c.ID], placed_by=[c.SEARCH])
+    searches = KeyedTable(spark, scratch_path(spark, "searches-by-offer"), SEARCHES, [c.ID])
+    searches.upsert(offers, 0)
 
     def store(batch: DataFrame, version: int) -> None:
-        scored_offers = Lookup.of(batch.select(c.ID).distinct()).join(offers.select(*_OFFER), [c.ID], "left_semi")
-        arrived = materialise(scored_offers.join(latest_fold_scores(batch), c.ID), "arrived")
-        known = fold_scores.read(matching=arrived.select(c.SEARCH), before=version)
+        arrived = materialise(searches.read(matching=batch).join(latest_fold_scores(batch), c.ID), "arrived")
+        known = fold_scores.read(matching=arrived, before=version)
         touched = fold_scores.upsert(latest_fold_scores(known.unionByName(arrived), _OFFER), version)
         ranking.upsert(rank_by_score(average_folds(touched, _OFFER)).withColumnRenamed(c.RANK, c.LABEL), version)
 
@@ -41,10 +44,12 @@ def track_best_offers(
     offers: DataFrame, ensemble: ImportedEnsemble, folder: str, n_best: int = TOP_K, interval: str | None = None
 ) -> StreamJob:
     """Score a stream of offers, and keep each search's ``n_best`` ready to show."""
-    shortlists = KeyedTable(offers.sparkSession, f"{folder}/shortlists", SHORTLISTS, [c.SEARCH, "place"])
+    shortlists = KeyedTable(
+        offers.sparkSession, f"{folder}/shortlists", SHORTLISTS, [c.SEARCH, "place"], placed_by=[c.SEARCH]
+    )
 
     def store(batch: DataFrame, version: int) -> None:
-        listed = shortlists.read(matching=batch.select(c.SEARCH), before=version).drop("place")
+        listed = shortlists.read(matching=batch, before=version).drop("place")
         contenders = listed.unionByName(ensemble.score(batch))
         shortlists.upsert(first_rows(contenders, [c.SEARCH], best_score_first(), n_best, "place"), version)
 

@@ -2,23 +2,25 @@
 
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from farerank import columns as c
+from farerank import settings
 from farerank.queries import incremental, incremental_sql
 from farerank.sources import keyed_table, schemas
 from farerank.sources.keyed_table import KeyedTable
-from farerank.sources.tables import stream_parquet
+from farerank.sources.tables import Tables, stream_parquet
 from farerank.streaming.late_offers import merge_offers, price_feature_table
+from farerank.streaming.monitoring import track_daily_hit_rate
 from farerank.streaming.offers import track_search_stats
 from tests.odd_tables import SCHEMAS, odd_tables
 from tests.support import assert_matches_sql, numbered, session_settings, values
 
 N_DELIVERIES = 3
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Each query with its SQL and the tables that it reads as streams.
 STREAMS = {
@@ -68,17 +70,30 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, monkeypatch):
     data_dir = tmp_path / "data"
     deliver(data_dir, 0, ["scoring_offers"])
     offers = stream_parquet(spark, f"{data_dir}/scoring_offers.parquet", schemas.SCORING_OFFERS, files_per_batch=1)
-    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
-        job = track_search_stats(offers, str(tmp_path / "output"), interval="100 milliseconds")
+    job = track_search_stats(offers, str(tmp_path / "output"), interval="100 milliseconds")
     try:
         for delivery in range(1, N_DELIVERIES):
             deliver(data_dir, delivery, ["scoring_offers"])
         job.queries[0].processAllAvailable()
         assert_matches_sql(job.read(), incremental_sql.SEARCH_STATS, data_dir)
+        (state,) = job.queries[0].recentProgress[0].stateOperators
+        assert "rocksdbSstFileSize" in state.customMetrics
     finally:
         job.stop()
 
 
+def test_a_backlog_is_worked_off_in_batches_without_any_state(spark, tmp_path):
+    for delivery in range(2):
+        deliver(tmp_path / "data", delivery, ["train_offers", "holdout_scores"])
+    tables = Tables(spark, str(tmp_path / "data"))
+    with session_settings(spark, {settings.MAX_BATCH_BYTES: 1}):
+        offers = tables.stream("train_offers", schemas.TRAIN_OFFERS)
+        scores = tables.stream("holdout_scores", schemas.HOLDOUT_SCORES)
+    job = track_daily_hit_rate(offers, scores, str(tmp_path / "output"))
+    assert_matches_sql(job.finish(), incremental_sql.DAILY_HIT_RATES, tables.folder)
+    assert [progress.stateOperators for progress in job.queries[0].recentProgress] == [[], []]
+
+
 def test_offers_with_unreadable_text_are_also_kept_raw(spark, tiny_data, tmp_path):
     clean = incremental.stream_offer_cleaning(spark, tiny_data, str(tmp_path))
     raw = spark.read.parquet(f"{tiny_data}/scoring_offers.parquet")
@@ -99,6 +114,28 @@ def test_a_late_offer_refreshes_its_own_search_only(spark, tmp_path):
     assert values(spark.read.parquet(str(second_batch)), c.ID) == [1, 3]
 
 
+def test_a_batch_of_one_search_reads_and_compacts_a_small_part_of_the_table(spark, tmp_path, monkeypatch):
+    def n_rows(files):
+        return sum(pq.read_metadata(urlparse(str(file)).path).num_rows for file in files)
+
+    def watched_scan(table, paths):
+        rows = scan(table, paths)
+        scanned.update(rows.inputFiles())
+        return rows
+
+    offers = spark.range(20_001).selectExpr("id AS Id", "string(id % 2000) AS ranker_id", "double(-id) AS totalPrice")
+    table = price_feature_table(spark, str(tmp_path))
+    with session_settings(spark, {settings.TABLE_BUCKETS: 50}):
+        merge_offers(table, offers.where("Id < 20000"))
+    scanned, scan = set(), KeyedTable._scan
+    monkeypatch.setattr(KeyedTable, "_scan", watched_scan)
+    monkeypatch.setattr(keyed_table, "COMPACTION_INTERVAL", 2)
+    merge_offers(table, offers.where("Id = 20000"))
+    assert 0 < n_rows(tmp_path.glob("*-compacted-*/*/*.parquet")) < n_rows(scanned) < 20_000 / 25
+    assert table.read().count() == 20_001
+    assert values(table.read().where("ranker_id = '0'"), "price_rank") == list(range(11, 0, -1))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), "Id bigint, word string", ["Id"])
@@ -107,18 +144,18 @@ def table(spark, tmp_path):
 def test_a_half_written_version_is_invisible(spark, table, tmp_path):
     table.upsert(numbered(spark, "word string", "kept"), 0)
     table.upsert(numbered(spark, "word string", "lost", "lost"), 1)
-    (marker,) = tmp_path.glob("*1-changes-*/_SUCCESS")
+    (marker,) = tmp_path.glob("*1-commit-*/_SUCCESS")
     marker.unlink()
     assert values(table.read(), "word") == ["kept"]
     assert table.next_version() == 1
 
 
-def test_snapshots_keep_every_version_readable(spark, table, monkeypatch):
+def test_compaction_keeps_every_version_readable(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "COMPACTION_INTERVAL", 3)
     for version in range(4):
         table.upsert(numbered(spark, "word string", *[f"v{version}"] * (4 - version)), version)
     assert values(table.read(), "word") == ["v3", "v2", "v1", "v0"]
     assert values(table.read(before=2), "word") == ["v1", "v1", "v1", "v0"]
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    obsolete = {Path(folder).name for folder in table.obsolete_folders()}
-    assert (len(in_use), len(obsolete), in_use & obsolete) == (2, 2, set())
+    versions = (table.read(), table.read(before=3))
+    in_use = {str(Path(urlparse(file).path).parent) for version in versions for file in version.inputFiles()}
+    assert table.obsolete_folders() and not in_use & set(table.obsolete_folders())
