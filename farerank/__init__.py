@@ -1,3 +1,3 @@
 """Prepare, rank and evaluate the competing offers of flight searches on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
