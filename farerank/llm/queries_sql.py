@@ -28,7 +28,7 @@ HIGHEST_INNER_PRODUCTS = """
 WITH components AS (
     SELECT vec_id, floor(64 * unnest(embedding)::DOUBLE) AS weight, generate_subscripts(embedding, 1) AS term
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT query.vec_id AS query_id, other.vec_id, sum(query.weight * other.weight)::BIGINT AS score
     FROM components query JOIN components other ON query.term = other.term AND query.vec_id <> other.vec_id
