@@ -129,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--columns", nargs="+", default=LISTED_COLUMNS, help="columns to read, if not the usual ones")
     training.add_argument("--extra-columns", nargs="+", default=(), help="further columns to use as features")
     training.add_argument(
-        "--preparation", type=preparation, default="{}", help='drop list, encoders and thresholds, as in {"drop": ["x"]}'
+        "--preparation", type=preparation, default="{}", help='drop list, encoders, thresholds, as in {"drop": ["x"]}'
     )
     training.add_argument("--drop-eliminated", help="a result of eliminate_features whose dropped features go too")
     training.add_argument("--resume-dir", help="keep the training's progress here, and carry on from it")

@@ -58,7 +58,8 @@ def explain(nodes: DataFrame, offers: DataFrame, background: DataFrame) -> DataF
 
 def _count_arrivals(background: DataFrame, features: Sequence[str], trees: Sequence[Tree]) -> list[Counter]:
     """For each tree, how many offers reach each of its nodes."""
-    counted = background.select(vector(features)).mapInArrow(partial(_count_ends, features, trees), "end bigint, n bigint")
+    vectors = background.select(vector(features))
+    counted = vectors.mapInArrow(partial(_count_ends, features, trees), "end bigint, n bigint")
     totals = dict(counted.groupBy("end").sum("n").collect())
     arrivals = [Counter() for _ in trees]
     ends = ((counts, node) for counts, tree in zip(arrivals, trees) for node in tree.ends)

@@ -48,7 +48,8 @@ def test_billions_of_pairs_are_summed_without_being_listed(spread):
     draw, n = np.random.default_rng(0), 100_000
     ranking = objective.Ranking(-np.sort(draw.normal(0, spread, n)), draw.random(n) < 0.5, np.arange(n))
     found, discounts = objective.lambda_gradients(ranking), ranking.discounts
+    ideal = discounts[: ranking.chosen.sum()].sum()
     for offer in draw.choice(np.flatnonzero(ranking.chosen), 5):
         misordered = 0.5 - 0.5 * np.tanh((ranking.scores[offer] - ranking.scores) / 2)
-        push = misordered * np.abs(discounts[offer] - discounts) * ~ranking.chosen / discounts[: ranking.chosen.sum()].sum()
+        push = misordered * np.abs(discounts[offer] - discounts) * ~ranking.chosen / ideal
         assert found[:, offer] == pytest.approx([push.sum(), push @ (1 - misordered)], rel=1e-9, abs=1e-15)

@@ -177,7 +177,8 @@ def test_the_command_line_takes_columns_drop_lists_encoders_and_thresholds(spark
     thresholds = {"taxes_threshold": 0.0, "correlation_threshold": 1.1}
     arguments = [f"--train={Tables(spark, odd_data).path('train_offers')}", f"--model={tmp_path}/models", "--folds=2"]
     arguments += [f"--preparation={json.dumps(chosen | thresholds)}", f"--drop-eliminated={tmp_path}/eliminated"]
-    assert cli.main(["fit", *arguments, '--params={"tree_limit": 1}', "--extra-columns", c.AIRCRAFT, c.FARE_FAMILY]) == 0
+    arguments += ['--params={"tree_limit": 1}', "--extra-columns", c.AIRCRAFT, c.FARE_FAMILY]
+    assert cli.main(["fit", *arguments]) == 0
     fitted = ranking.RankingModel.load(spark, f"{tmp_path}/models").preparation
     assert {c.AIRCRAFT, c.PRICE, "is_one_way", "has_return"} <= set(fitted.features)
     assert not {"is_cheapest", "log_price", c.TAXES} & set(fitted.features)

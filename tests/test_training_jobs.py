@@ -13,6 +13,7 @@ from farerank.sources.tables import Tables
 from tests import brute_force
 
 SHORT = replace(training.QUICK_RUN, tree_limit=3)
+OFFER = "Id bigint, ranker_id string"
 FOLDS = [f"fold_{fold}" for fold in range(1, 6)]
 
 
@@ -39,7 +40,7 @@ def kept_features(spark, small_data):
 @pytest.fixture(scope="module")
 def out_of_fold(spark, small_data):
     scored = training.out_of_fold_scores(spark, small_data, SHORT)
-    assert schema_of(scored) == "Id bigint, ranker_id string, selected bigint, fold int, score double, predicted_rank int"
+    assert schema_of(scored) == f"{OFFER}, selected bigint, fold int, score double, predicted_rank int"
     return [row.asDict() for row in scored.collect()]
 
 
@@ -122,7 +123,7 @@ def test_by_default_validation_ends_training_fifty_rounds_after_the_best(spark,
 def test_a_run_with_own_features_has_one_vocabulary_for_both_tables(spark, odd_data, tmp_path):
     ranked = training.rank_with_own_features(spark, odd_data, str(tmp_path), SHORT)
     added = f"{c.AIRCRAFT} double, fareFamily double, n_features int, n_categorical int"
-    assert schema_of(ranked) == f"Id bigint, ranker_id string, {added}, score double, selected int"
+    assert schema_of(ranked) == f"{OFFER}, {added}, score double, selected int"
     offers = [row.asDict() for row in ranked.collect()]
     assert_ranked_by_score(offers, c.LABEL)
     assert {offer["n_categorical"] for offer in offers} == {1}

@@ -54,10 +54,8 @@ def test_label_audit(run):
 
 def test_small_searches_are_audited_and_reported_on_loading(run, capsys):
     tables = {"train_offers": offers([c.SEARCH], *"a" * 10, *"b" * 11, "c"), "scoring_offers": offers([c.SEARCH], "b")}
-    assert_same_rows(
-        run(loading.group_size_audit, **tables),
-        [("train", "a", 10, True, 2), ("train", "b", 11, False, 2), ("train", "c", 1, True, 2), ("scoring", "b", 1, True, 1)],
-    )
+    train = [("train", "a", 10, True, 2), ("train", "b", 11, False, 2), ("train", "c", 1, True, 2)]
+    assert_same_rows(run(loading.group_size_audit, **tables), [*train, ("scoring", "b", 1, True, 1)])
     assert len(run(loading.load_offers, **tables)) == 23
     assert "too small for the metric: 2\n" in capsys.readouterr().err
 
@@ -148,7 +146,8 @@ def scored_searches(tmp_path_factory):
     for search, (company, route, chosen, its_scores, prices) in searches.items():
         for place, (score, price) in enumerate(zip(its_scores, prices, strict=True), start=1):
             owner = {c.COMPANY: company, c.ROUTE: route} if place == 1 else {c.COMPANY: 1, c.ROUTE: "other"}
-            train.append({c.ID: len(train) + 1, c.SEARCH: search, c.LABEL: int(place in chosen), c.PRICE: price} | owner)
+            offer = {c.ID: len(train) + 1, c.SEARCH: search, c.LABEL: int(place in chosen), c.PRICE: price}
+            train.append(offer | owner)
             scores += [] if score is None else [{c.ID: len(train), c.FOLD: 1, c.SCORE: score}]
     return write_tables(tmp_path_factory.mktemp("scored"), {"train_offers": train, "holdout_scores": scores})
 
