@@ -58,7 +58,8 @@ class PieceModel:
     def surfaces(self) -> Ragged:
         """The bytes that each id stands for. Control ids stand for none."""
         known = {i: piece.encode() for i, piece in self.pieces.items()}
-        known |= {i: bytes([byte]) for byte, i in enumerate(self.byte_ids)} | {self.unknown_id: UNKNOWN_SURFACE.encode()}
+        known |= {i: bytes([byte]) for byte, i in enumerate(self.byte_ids)}
+        known[self.unknown_id] = UNKNOWN_SURFACE.encode()
         return Ragged.of_bytes(pa.array([known.get(i, b"") for i in range(len(self.scores))]))
 
     def joined_bytes(self) -> np.ndarray:

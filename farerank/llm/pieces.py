@@ -59,7 +59,8 @@ class _Codec:
         self._longest = int(self._index.lengths.max())
         self._unknown_id, self._byte_ids = model.unknown_id, np.array(model.byte_ids, np.int32)
         self._surfaces, self._joined = model.surfaces(), model.joined_bytes()
-        self._scores = np.append(np.where(self._rules.can_form if self._rules else True, model.scores, -np.inf), -np.inf)
+        usable = self._rules.can_form if self._rules else True
+        self._scores = np.append(np.where(usable, model.scores, -np.inf), -np.inf)
         self._scores[model.unknown_id] = min(model.scores) - UNKNOWN_PENALTY
 
     def start_encoding(self) -> BatchFunction:

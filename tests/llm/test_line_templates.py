@@ -49,7 +49,8 @@ def test_a_template_must_recur_in_enough_different_texts(spark):
 
 def test_the_first_text_and_its_copies_may_keep_a_template(spark):
     rows = [(None, "a\npage 1"), (1, "b\npage 2"), (2, "c\npage 3"), (3, "b\npage 2")]
-    assert cleaned(spark, rows, TemplateSettings(min_documents=3, keep_first=True)) == ["a", "b\npage 2", "c", "b\npage 2"]
+    options = TemplateSettings(min_documents=3, keep_first=True)
+    assert cleaned(spark, rows, options) == ["a", "b\npage 2", "c", "b\npage 2"]
 
 
 def test_awkward_rows(spark, tight_limits):

@@ -73,7 +73,8 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
 
 def test_long_chains_and_large_stars_are_single_components(spark):
     shuffled = random.Random(0).sample(range(1000, 3000), 2000)
-    links = [(i, i + 1) for i in range(300)] + list(zip(shuffled, shuffled[1:])) + [(9999, i) for i in range(5000, 6000)]
+    links = [(i, i + 1) for i in range(300)] + list(zip(shuffled, shuffled[1:]))
+    links += [(9999, i) for i in range(5000, 6000)]
     roots = connected_components(small_table(spark, [*links, (7, 7)], "left bigint, right bigint")).collect()
     expected = {0: range(1, 301), 1000: range(1001, 3000), 5000: [*range(5001, 6000), 9999]}
     assert sorted(map(tuple, roots)) == sorted((node, root) for root, nodes in expected.items() for node in nodes)

@@ -61,7 +61,10 @@ def test_viterbi_finds_a_path_as_cheap_as_any(model):
     for unit, restored in zip(units, model.characters.restore(pa.array(units)).to_strings().to_pylist()):
         readings, costs = deobfuscation._lattice(Ragged.of_code_points(pa.array([unit])))
         options = [[arc for arc in zip(*place) if arc[1] < np.inf] for place in zip(readings, costs)]
-        paths = [("".join(chr(c) for c, _ in path if c >= 0), sum(cost for _, cost in path)) for path in product(*options)]
+        paths = [
+            ("".join(chr(read) for read, _ in path if read >= 0), sum(cost for _, cost in path))
+            for path in product(*options)
+        ]
         cheapest = min(cost + cost_of_text(text) for text, cost in paths)
         assert min(cost + cost_of_text(text) for text, cost in paths if text == restored) == pytest.approx(cheapest)
 
