@@ -1,17 +1,26 @@
 """Shuffling one small entry per word of a corpus, without paying for a Spark row each.
 
 An entry is a key of a few bytes, and the document and position where it was found. The entries that a batch sends to
-one bucket travel as a single row, with their numbers in the narrowest integers that hold them.
+one bucket travel as a single row, with their numbers in the narrowest integers that hold them. If there are so many
+buckets that such a row would be nearly empty, entries first travel to a range of buckets, and are packed again there.
 """
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
+from farerank import settings
 from farerank.llm.arrays import Ragged, starts_run
 
+MAX_DIRECT_BUCKETS = 16 * 1024
+
 PACK = pa.schema(
     {
         "bucket": pa.int64(),
@@ -21,6 +30,7 @@ PACK = pa.schema(
         "keys": pa.binary(),
         "doc_ids": pa.binary(),
         "positions": pa.binary(),
+        "buckets_further": pa.binary(),
     }
 )
 
@@ -48,37 +58,63 @@ class Entries(NamedTuple):
         return numbers, np.flatnonzero(starts_run(np.maximum.accumulate(numbers)))
 
 
-def pack(entries: Entries, buckets: np.ndarray, role: int) -> pa.RecordBatch:
-    """One row for each bucket that gets an entry."""
-    order = np.argsort(_narrow(buckets), kind="stable")
-    entries, buckets = entries.pick(order), buckets[order]
-    offsets = np.append(np.flatnonzero(starts_run(buckets)), len(buckets))
-    least = entries.doc_ids.min() if len(order) else 0
-    columns = (entries.keys, _narrow((entries.doc_ids - least).view(np.uint64)), _narrow(entries.positions))
-    n_packs = len(offsets) - 1
-    header = [buckets[offsets[:-1]], np.full(n_packs, role), np.diff(offsets), np.full(n_packs, least)]
-    return pa.record_batch([*header, *(Ragged(column, offsets).to_binary() for column in columns)], schema=PACK)
+@dataclass(frozen=True)
+class Exchange:
+    """Brings entries to buckets 0 to ``n_buckets - 1``."""
+
+    n_buckets: int
+    stride: int
+
+    @classmethod
+    def between(cls, n_buckets: int) -> "Exchange":
+        """An exchange in one step, or in two of about equal fan-out."""
+        return cls(n_buckets, 1 if n_buckets <= MAX_DIRECT_BUCKETS else math.isqrt(n_buckets))
+
+    def pack(self, entries: Entries, hashes: np.ndarray, role: int) -> pa.RecordBatch:
+        """Rows of ``PACK`` that send each entry to the bucket of its hash."""
+        return _pack(entries, (hashes % self.n_buckets).astype(np.int64), role, self.stride)
+
+    def deliver(self, packs: DataFrame) -> GroupedData:
+        """Shuffle what :meth:`pack` made into one group per bucket. Buckets are dealt out to the tasks in turn."""
+        if self.stride > 1:
+            packs = packs.hint("rebalance", "bucket").sortWithinPartitions("bucket").mapInArrow(_forward, packs.schema)
+        n_tasks = settings.shuffle_partitions(packs.sparkSession)
+        addressed = packs.drop("buckets_further").withColumn("task", (F.col("bucket") % n_tasks).cast("int"))
+        return addressed.repartitionById(n_tasks, "task").groupBy("task", "bucket")
 
 
-def unpack(packs: pa.Table, role: int, key_bytes: int) -> Entries:
-    """The entries of those rows that have ``role``."""
+def unpack(packs: pa.Table, role: int, key_bytes: int = -1) -> Entries:
+    """The entries of those rows that have ``role``. Unless there may be none, ``key_bytes`` follows from them."""
     packs = packs.filter(pc.field("role") == role)
-    counts = packs["count"].to_numpy()
-    keys, doc_ids, positions = (Ragged.of_bytes(packs[name].combine_chunks()) for name in Entries._fields)
-    return Entries(
-        keys.values.reshape(counts.sum(), key_bytes),
-        _widen(doc_ids, counts) + np.repeat(packs["least_doc_id"].to_numpy(), counts),
-        _widen(positions, counts),
-    )
+    keys = Ragged.of_bytes(packs["keys"].combine_chunks()).values.reshape(packs["count"].to_numpy().sum(), key_bytes)
+    return Entries(keys, _widen(packs, "doc_ids", "least_doc_id"), _widen(packs, "positions"))
+
+
+def _pack(entries: Entries, buckets: np.ndarray, role: int, stride: int) -> pa.RecordBatch:
+    order = np.argsort(_narrow(buckets // stride), kind="stable")
+    entries, (ranges, further) = entries.pick(order), np.divmod(buckets[order], stride)
+    offsets = np.append(np.flatnonzero(starts_run(ranges)), len(ranges))
+    least, n_packs = entries.doc_ids.min() if len(order) else 0, len(offsets) - 1
+    header = [ranges[offsets[:-1]] * stride, np.full(n_packs, role), np.diff(offsets), np.full(n_packs, least)]
+    columns = (entries.keys, *map(_narrow, ((entries.doc_ids - least).view(np.uint64), entries.positions, further)))
+    return pa.record_batch([*header, *(Ragged(column, offsets).to_binary() for column in columns)], schema=PACK)
+
+
+def _forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for role in batch["role"].unique().to_pylist():
+            packs = pa.table(batch).filter(pc.field("role") == role)
+            yield _pack(unpack(packs, role), _widen(packs, "buckets_further", "bucket"), role, stride=1)
 
 
 def _narrow(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
-def _widen(packed: Ragged, counts: np.ndarray) -> np.ndarray:
+def _widen(packs: pa.Table, name: str, counted_from: str | None = None) -> np.ndarray:
+    packed, counts = Ragged.of_bytes(packs[name].combine_chunks()), packs["count"].to_numpy()
     numbers, widths = np.empty(counts.sum(), np.uint64), packed.lengths // counts
     for width in np.unique(widths):
         same = widths == width
         numbers[np.repeat(same, counts)] = packed.values[np.repeat(same, packed.lengths)].view(f"u{width}")
-    return numbers.view(np.int64)
+    return numbers.view(np.int64) + (np.repeat(packs[counted_from].to_numpy(), counts) if counted_from else 0)

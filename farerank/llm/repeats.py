@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from farerank import settings
 from farerank.llm.arrays import Ragged, mix, offsets_of, ranges, rolling_hashes
 from farerank.llm.corpus import DOC_ID, TEXT, append_computed, document_key, free_name, text_or_empty, text_slices
-from farerank.llm.packs import PACK, Entries, pack, unpack
+from farerank.llm.packs import PACK, Entries, Exchange, unpack
 from farerank.llm.words import Words
 from farerank.operators.groups import Order, rank_within
 from farerank.operators.lookups import Lookup
@@ -68,13 +68,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     ship_package(spark)
     version, marks, was_null = (free_name(docs, name) for name in ("_version", "_marks", "_was_null"))
     versioned, n_bytes = _with_versions(docs, version)
-    search = _Search(window, max(math.ceil(n_bytes / BUCKET_BYTES), settings.shuffle_partitions(spark)))
+    exchange = Exchange.between(max(math.ceil(n_bytes / BUCKET_BYTES), settings.shuffle_partitions(spark)))
+    search = _Search(window, exchange)
 
     texts = versioned.where(F.isnotnull(DOC_ID)).select(
         F.col(DOC_ID).cast("bigint").alias(DOC_ID), F.col(version).alias("version"), text_or_empty().alias(TEXT)
     )
-    anchors = _marks(texts, search.send_blocks, _match_blocks)
-    repeated = _marks(anchors.join(texts, [DOC_ID, "version"], "inner"), search.send_extensions, _match_extensions)
+    anchored = _marks(texts, search.send_blocks, exchange, _match_blocks).join(texts, [DOC_ID, "version"], "inner")
+    repeated = _marks(anchored, search.send_extensions, exchange, _match_extensions)
 
     marked = Lookup(repeated.table.toDF(DOC_ID, version, marks), repeated.n_bytes).join(versioned, [DOC_ID, version])
     flagged = marked.withColumn(was_null, F.isnull(TEXT))
@@ -98,7 +99,7 @@ def _with_versions(docs: DataFrame, version: str) -> tuple[DataFrame, int]:
     return versioned.withColumn(version, F.coalesce(version, F.lit(0)).cast("bigint")), n_bytes
 
 
-def _marks(texts: DataFrame, send: Callable, match: Callable[[pa.Table], list[Entries]]) -> Lookup:
+def _marks(texts: DataFrame, send: Callable, exchange: Exchange, match: Callable[[pa.Table], list[Entries]]) -> Lookup:
     """Bring equal keys together, and gather the hits into a bitmap over the words of each document."""
 
     def hits(packs: pa.Table) -> pa.Table:
@@ -108,12 +109,8 @@ def _marks(texts: DataFrame, send: Callable, match: Callable[[pa.Table], list[En
         cell, bit = np.divmod(position, CELL_BITS)
         return pa.table({DOC_ID: doc_ids, "version": version, "cell": cell, "bits": 1 << bit})
 
-    n_tasks = settings.shuffle_partitions(texts.sparkSession)
     return Lookup.of(
-        texts.mapInArrow(send, from_arrow_schema(PACK))
-        .withColumn("task", (F.col("bucket") % n_tasks).cast("int"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "bucket")
+        exchange.deliver(texts.mapInArrow(send, from_arrow_schema(PACK)))
         .applyInArrow(hits, f"{DOC_ID} bigint, version bigint, cell bigint, bits bigint")
         .groupBy(DOC_ID, "version", "cell")
         .agg(F.bit_or("bits").alias("bits"))
@@ -149,7 +146,7 @@ class _Search:
     """What the executors do with a batch of texts in each of the three passes."""
 
     window: int
-    n_buckets: int
+    exchange: Exchange
 
     @property
     def block(self) -> int:
@@ -213,13 +210,13 @@ class _Search:
         return digests.view(np.uint8).reshape(-1, 16)
 
     def _by_key(self, entries: Entries, role: int, key_bytes: int) -> pa.RecordBatch:
-        buckets = entries.keys.view("<u4")[:, -1] % self.n_buckets
-        return pack(entries._replace(keys=entries.keys[:, :key_bytes]), buckets, role)
+        hashes = entries.keys.view("<u4")[:, -1]
+        return self.exchange.pack(entries._replace(keys=entries.keys[:, :key_bytes]), hashes, role)
 
     def _settled(self, entries: Entries) -> pa.RecordBatch:
         # Mixing in the number of entries spreads the copies of one row, which lie in different batches.
-        buckets = mix((entries.doc_ids ^ len(entries.doc_ids)).view(np.uint64)) % self.n_buckets
-        return pack(entries._replace(keys=entries.keys[:, :0]), buckets, SETTLED)
+        hashes = mix((entries.doc_ids ^ len(entries.doc_ids)).view(np.uint64))
+        return self.exchange.pack(entries._replace(keys=entries.keys[:, :0]), hashes, SETTLED)
 
 
 def _entries(keys: np.ndarray, batch: pa.RecordBatch, words: Words, rows: np.ndarray, starts: np.ndarray) -> Entries:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from farerank.llm import queries, queries_sql
+from farerank.llm import packs, queries, queries_sql
 from farerank.llm.repeats import remove_repeats
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -45,7 +45,8 @@ def test_texts_of_two_words_repeat_in_every_possible_way(spark, window, n_partit
     assert_matches_brute_force(remove_repeats(documents(spark, rows, n_partitions), window).collect(), rows, window)
 
 
-def test_a_passage_is_found_at_every_alignment_and_one_word_less_is_not(spark, tight_limits):
+def test_a_passage_is_found_at_every_alignment_and_one_word_less_is_not(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(packs, "MAX_DIRECT_BUCKETS", 4)
     rows = [(i, f"{prose(i, i)} {prose('long', 50)} {prose(-i - 1, 9)} {prose('short', 49)} end{i}") for i in range(60)]
     assert_matches_brute_force(remove_repeats(documents(spark, rows, 8)).collect(), rows, 50)
 
