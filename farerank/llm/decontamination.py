@@ -20,6 +20,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farerank import settings
 from farerank.llm.corpus import TEXT, document_key, free_name, text_or_empty
 from farerank.llm.expressions import indices, let
 from farerank.operators.lookups import Lookup
@@ -40,6 +41,9 @@ TOTAL, KNOWN = N_LANES, N_LANES + 1
 # Windows are grouped by where they start, so that no task needs the shingles of a whole document.
 MIN_TILE = 256
 
+# The Bloom filter that stands in for a benchmark too large to broadcast has this many words, or 24 MiB as a table.
+FILTER_WORDS = 2**20
+
 _TILE = ["doc", "width", "tile"]
 
 
@@ -146,6 +150,19 @@ class _Benchmark:
         """The number of window starts in a tile."""
         return max(self.reach, MIN_TILE)
 
+    def known(self, shingles: DataFrame) -> DataFrame:
+        """Those of the shingles that some item has, with their ``weight``.
+
+        If the weights have to be shuffled, a Bloom filter of a fixed size first turns most other shingles away.
+        """
+        if self.weights.n_bytes > settings.max_broadcast_bytes(shingles.sparkSession):
+            word = F.pmod("hash", F.lit(FILTER_WORDS)).alias("word")
+            bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (40, 48, 56)))
+            bloom = Lookup.of(self.weights.table.groupBy(word).agg(F.bit_or(bits).alias("bits")))
+            probed = bloom.join(shingles.select("*", word), ["word"], "inner")
+            shingles = probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("word", "bits")
+        return self.weights.join(shingles, ["hash"], "inner")
+
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, options: LeakSettings) -> DataFrame:
     items = _Benchmark.of(benchmark, options)
@@ -175,7 +192,7 @@ def _suspect_tiles(docs: DataFrame, items: _Benchmark, options: LeakSettings) ->
     earliest_start = F.greatest(position - items.reach + 1, F.lit(0))
     lightest = min((shape["lightest"] for shape in items.shapes), default=0)
     stretches = Lookup.of(
-        items.weights.join(everywhere, ["hash"], "inner")
+        items.known(everywhere)
         .withColumn("tile", F.explode(F.sequence(F.floor(earliest_start / items.tile), F.floor(position / items.tile))))
         .groupBy("doc", "width", "tile")
         .agg(
