@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,7 +20,10 @@ DOC_ID = "doc_id"
 TEXT = "text"
 
 # Texts are worked on in slices of this size, since the arrays made from them are some tens of times larger.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
+
+# By default Spark hands Python up to 64 MiB at once, of which the JVM and the worker each hold several copies.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BatchFunction = Callable[..., Sequence]
 
@@ -49,6 +52,13 @@ def append_fields(table: DataFrame, record: Column, names: Iterable[str]) -> Dat
     return table.withColumn(held, record).withColumns({name: F.col(held)[name] for name in names}).drop(held)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the executors this package, and have texts reach them in small batches unless the session says otherwise."""
+    ship_package(spark)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def append_computed(
     table: DataFrame, start_task: Callable[[], BatchFunction], schema: str, *inputs: Column
 ) -> DataFrame:
@@ -57,7 +67,7 @@ def append_computed(
     Each task calls ``start_task`` once. The function that it returns is given slices of the inputs as Arrow
     arrays, cut by the size of the first, and answers with one array for each column.
     """
-    ship_package(table.sparkSession)
+    prepare_workers(table.sparkSession)
     record = T.StructType.fromDDL(schema)
     fields = list(to_arrow_type(record))
 
@@ -85,4 +95,6 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _slices(values: pa.Array) -> Iterator[slice]:
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    return slices_by_weight(sizes.fill_null(0).to_numpy(), SLICE_BYTES)
+    yield from slices_by_weight(sizes.fill_null(0).to_numpy(), SLICE_BYTES)
+    # Arrow's allocator would keep the most that any batch ever needed, for as long as the worker lives.
+    pa.default_memory_pool().release_unused()

@@ -37,6 +37,7 @@ FULL_WEIGHT = 8
 # Each 64-bit sum counts the votes for two bits of a fingerprint. Two more hold all the weight, and the known weight.
 BITS, N_LANES = 64, 32
 TOTAL, KNOWN = N_LANES, N_LANES + 1
+BOTH_HALVES = 2**N_LANES + 1
 
 # Windows are grouped by where they start, so that no task needs the shingles of a whole document.
 MIN_TILE = 256
@@ -167,7 +168,9 @@ class _Benchmark:
 def _leaks(docs: DataFrame, benchmark: DataFrame, options: LeakSettings) -> DataFrame:
     items = _Benchmark.of(benchmark, options)
     tiles = materialise(_suspect_tiles(docs, items, options), "suspect-tiles")
-    probes = _windows(tiles, items, options).withColumn("probe", F.explode(_probes(options, 0)))
+    # Tiles are small in bytes but long in work, so Spark must not choose their partitions by size.
+    spread = tiles.repartition(settings.shuffle_partitions(docs.sparkSession), *_TILE)
+    probes = _windows(spread, items, options).withColumn("probe", F.explode(_probes(options, 0)))
     candidates = (
         items.index.join(probes, ["probe"], "inner")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= options.radius)
@@ -254,8 +257,7 @@ def _similarities(candidates: DataFrame, tiles: DataFrame, items: _Benchmark) ->
     start = F.col("first") + F.col("offset")
     pair = [*_TILE, "item", ITEM_ID, "mass", "start", "end"]
     counted = (
-        candidates.repartition(*_TILE)
-        .distinct()
+        candidates.distinct()
         .join(tiles.drop("sums").hint("merge"), _TILE)
         .withColumns({"start": start, "end": start + F.col("length") + F.col("width") - 1})
         .select(*pair, F.inline(F.slice("shingles", F.col("offset") + 1, F.col("length"))))
@@ -287,22 +289,24 @@ def _weight() -> Column:
 
 def _votes() -> list[Column]:
     """What a shingle adds to each sum. Its ``weight`` is null if no item has it."""
-    two_bits = (F.shiftrightunsigned("hash", lane).bitwiseAND(2**N_LANES + 1) for lane in range(N_LANES))
+    two_bits = (F.shiftrightunsigned("hash", lane).bitwiseAND(BOTH_HALVES) for lane in range(N_LANES))
     return [*(bits * _weight() for bits in two_bits), _weight(), F.coalesce("weight", F.lit(0))]
 
 
 def _fingerprint(sums: Column) -> Column:
     """The bits that have more than half of the weight."""
 
-    def majorities(held: Column) -> Column:
+    def majorities(held: Column, lift: Column) -> Column:
         def append(bits: Column, votes: Column) -> Column:
-            # With this much added, a count sets bit 30 of its half exactly if it is a majority.
-            lifted = votes + (2 ** (N_LANES - 2) - 1 - F.shiftright(held[TOTAL], 1)) * (2**N_LANES + 1)
-            return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(lifted, N_LANES - 2).bitwiseAND(2**N_LANES + 1))
+            return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(votes + lift, N_LANES - 2).bitwiseAND(BOTH_HALVES))
 
         return F.aggregate(F.slice(held, 1, N_LANES), F.lit(0).cast("bigint"), append)
 
-    return let(sums, majorities)
+    def lift_for(held: Column) -> Column:
+        """With this much added, a count sets bit 30 of its half exactly if it is a majority."""
+        return (2 ** (N_LANES - 2) - 1 - F.shiftright(held[TOTAL], 1)) * BOTH_HALVES
+
+    return let(sums, lambda held: let(lift_for(held), lambda lift: majorities(held, lift)))
 
 
 def _probes(options: LeakSettings, n_errors: int) -> Column:

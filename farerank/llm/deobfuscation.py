@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farerank.llm.arrays import Ragged, offsets_of, ranges, starts_run
-from farerank.llm.corpus import TEXT, BatchFunction, append_computed, text_or_empty, text_slices
+from farerank.llm.corpus import TEXT, BatchFunction, append_computed, prepare_workers, text_or_empty, text_slices
 from farerank.llm.words import WordCache, Words
-from farerank.session import ship_package
 
 RESTORED = "restored"
 
@@ -71,7 +70,7 @@ class CharacterModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> "CharacterModel":
         """Count the trigrams of all texts, and interpolate them with bigrams and single symbols."""
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         partial_counts = docs.select(text_or_empty().alias(TEXT)).mapInArrow(_count_trigrams, "cell bigint, n double")
         totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts = np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), N_SYMBOLS**3).reshape([N_SYMBOLS] * 3)

@@ -25,12 +25,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from farerank import settings
 from farerank.llm.arrays import Ragged, mix, offsets_of, ranges, rolling_hashes
-from farerank.llm.corpus import DOC_ID, TEXT, append_computed, document_key, free_name, text_or_empty, text_slices
+from farerank.llm.corpus import (
+    DOC_ID,
+    TEXT,
+    append_computed,
+    document_key,
+    free_name,
+    prepare_workers,
+    text_or_empty,
+    text_slices,
+)
 from farerank.llm.packs import PACK, Entries, Exchange, unpack
 from farerank.llm.words import Words
 from farerank.operators.groups import Order, rank_within
 from farerank.operators.lookups import Lookup
-from farerank.session import ship_package
 from farerank.sources.storage import materialise
 
 WINDOW_WORDS = 50
@@ -65,7 +73,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     version, marks, was_null = (free_name(docs, name) for name in ("_version", "_marks", "_was_null"))
     versioned, n_bytes = _with_versions(docs, version)
     exchange = Exchange.between(max(math.ceil(n_bytes / BUCKET_BYTES), settings.shuffle_partitions(spark)))

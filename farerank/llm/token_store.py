@@ -26,11 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from farerank.llm.arrays import Ragged, slices_by_weight
-from farerank.llm.corpus import DOC_ID, TEXT, text_or_empty, text_slices
+from farerank.llm.corpus import DOC_ID, TEXT, prepare_workers, text_or_empty, text_slices
 from farerank.llm.elias_fano import EliasFano
 from farerank.llm.tokenising import TextEncoder
 from farerank.operators.lookups import Lookup
-from farerank.session import ship_package
 
 SEGMENT_IDS = 256 * 1024
 PART_BYTES = 64 * 1024 * 1024
@@ -71,7 +70,7 @@ def write_token_store(
     Other columns are not read. An empty table gives an empty store.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     texts = docs.select(F.col(DOC_ID).cast("bigint").alias(DOC_ID), text_or_empty().alias(TEXT))
     n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length(TEXT), F.lit(0)) + ROW_OVERHEAD_BYTES)).first()[0] or 0
@@ -110,7 +109,7 @@ def read_token_store(
     ``ids`` is an array, or with ``packed`` the bytes of little-endian 32-bit integers. ``between`` asks for an
     inclusive range of ``doc_id``; other segments are then skipped, and only the wanted boundaries are decoded.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     segments = _read_segments(spark, path)
     if between:
         segments = segments.where((F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1]))

@@ -37,7 +37,7 @@ MIN_TOXIC_EXAMPLES = 2
 TELLING_SHARE, TELLING_SURPRISE = 0.85, 14.0
 
 # Examples count once if they have the same label and the same smallest hash of a run of this many words.
-COPY_SHINGLE_WORDS = 2
+COPY_SHINGLE_WORDS = 3
 
 # A text without any cue is never rejected, however toxic the examples are.
 MAX_BASE_RATE = 0.5
@@ -68,7 +68,7 @@ class ToxicityModel:
         or on a tie "toxic". Null labels and ids are ignored. Without examples, no text reaches the threshold.
         """
         characters = CharacterModel.fit(docs)
-        examples = materialise(_examples(docs, labels, label, max_labelled), "toxicity-examples")
+        examples = _examples(docs, labels, label, max_labelled)
         n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         candidates = _candidates(examples, characters, n_toxic, n_clean)
         names, clean_counts = [row.cue for row in candidates], np.array([row.n_clean for row in candidates], float)
@@ -111,14 +111,16 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, label: str, max_labelled: int) -> DataFrame:
+    """The texts to learn from. Both broadcasts hold at most ``max_labelled`` ids."""
     marks = labels.select(DOC_ID, F.col(label).cast("int").alias("mark")).dropna()
     known = marks.groupBy(DOC_ID).agg(F.avg("mark").alias("mark")).join(docs.select(DOC_ID).distinct(), DOC_ID)
     drawn = F.broadcast(known.orderBy(F.xxhash64(DOC_ID), DOC_ID).limit(max_labelled))
     texts = docs.select(DOC_ID, text_or_empty().alias(TEXT)).join(drawn, DOC_ID)
-    one_per_id = texts.groupBy(DOC_ID, "mark").agg(F.min(TEXT).alias(TEXT))
+    one_per_id = texts.groupBy(DOC_ID, (F.col("mark") >= 0.5).alias("toxic")).agg(F.min(TEXT).alias(TEXT))
     signed = append_computed(one_per_id, lambda: _smallest_hashes, "signature bigint", F.col(TEXT))
-    copies = signed.groupBy("signature", (F.col("mark") >= 0.5).alias("toxic"))
-    return copies.agg(F.min(DOC_ID).alias(DOC_ID), F.min_by(TEXT, DOC_ID).alias(TEXT)).drop("signature")
+    signed = materialise(signed, "toxicity-examples")
+    firsts = signed.groupBy("signature", "toxic").agg(F.min(DOC_ID).alias(DOC_ID))
+    return signed.join(F.broadcast(firsts), DOC_ID, "left_semi")
 
 
 def _smallest_hashes(texts: pa.Array) -> list[np.ndarray]:

@@ -95,7 +95,10 @@ class WordCache:
     def _rows_of(self, distinct: pa.Array) -> np.ndarray:
         if self._words.nbytes + self._answers.values.nbytes + self._answers.offsets.nbytes > self._max_bytes:
             self._clear()
-        rows = pc.index_in(distinct, value_set=self._words).fill_null(-1).to_numpy().astype(np.int64)
+        # Arrow builds its hash table anew for every call, so it is given the smaller side.
+        places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         unseen = np.flatnonzero(rows < 0)
         if len(unseen):
             rows[unseen] = len(self._words) + np.arange(len(unseen))
