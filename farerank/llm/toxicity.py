@@ -2,7 +2,8 @@
 
 Texts are first restored by :mod:`farerank.llm.deobfuscation`. The score is then a noisy-or over *cues*, which are
 words and beginnings of words: each cue that a text holds makes it toxic with a chance of its own. One insult thus
-counts as much in a book as in a line, and length alone never raises a score.
+counts as much in a book as in a line, and length alone never raises a score. A cue that stands alone in its text has a
+second chance of its own, because some cues are harmless words as well.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -39,6 +40,9 @@ TELLING_SHARE, TELLING_SURPRISE = 0.85, 14.0
 # Examples count once if they have the same label and the same smallest hash of a run of this many words.
 COPY_SHINGLE_WORDS = 3
 
+# Before any example shows what a cue means on its own, its usual strength counts as this many of them.
+LONE_PRIOR_EXAMPLES = 3
+
 # A text without any cue is never rejected, however toxic the examples are.
 MAX_BASE_RATE = 0.5
 
@@ -50,11 +54,13 @@ class ToxicityModel:
     Attributes:
         characters: The model of the corpus under which texts are restored.
         cues: For each cue, the chance that it makes a text toxic. A whole word ends with a space.
+        lone_cues: The same chances for a text in which the cue occurs once and no other cue does.
         base_rate: The score of a text without any cue.
     """
 
     characters: CharacterModel
     cues: Mapping[str, float]
+    lone_cues: Mapping[str, float]
     base_rate: float
 
     @classmethod
@@ -75,13 +81,13 @@ class ToxicityModel:
 
         def start_matching() -> BatchFunction:
             match = _matcher(characters, names)
-            return lambda texts: [match(texts).to_lists()]
+            return lambda texts: [_distinct(match(texts)).to_lists()]
 
         found = append_computed(examples.where("toxic"), start_matching, "cues array<smallint>", F.col(TEXT))
         held = found.select(DOC_ID, "cues").toArrow().sort_by(DOC_ID)["cues"].combine_chunks()
         strengths, base_rate = fit_noisy_or(Ragged.of_lists(held), clean_counts, n_clean, _telling(candidates))
         cues = {names[cue]: float(strengths[cue]) for cue in np.flatnonzero(strengths)}
-        return cls(characters, cues, min(base_rate, MAX_BASE_RATE))
+        return cls(characters, cues, _lone_strengths(examples, characters, cues), min(base_rate, MAX_BASE_RATE))
 
     def score(self, docs: DataFrame, output: str = SCORE) -> DataFrame:
         """Append the chance, from 0 to 1, that each text is toxic. Nothing but the text is read or shuffled.
@@ -91,14 +97,17 @@ class ToxicityModel:
         empty.
         """
         evidence = -np.log1p(-np.array(list(self.cues.values())))
+        lone_evidence = -np.log1p(-np.array([self.lone_cues[cue] for cue in self.cues]))
 
         def start_scoring() -> BatchFunction:
             match = _matcher(self.characters, list(self.cues))
 
             def scores(texts: pa.Array) -> list[np.ndarray]:
-                found = match(texts)
-                totals = np.bincount(found.owners, evidence[found.values], len(texts))
-                return [1 - (1 - self.base_rate) * np.exp(-totals)]
+                occurrences = match(texts)
+                found = _distinct(occurrences)
+                is_alone = occurrences.lengths[found.owners] == 1
+                weights = np.where(is_alone, lone_evidence[found.values], evidence[found.values])
+                return [1 - (1 - self.base_rate) * np.exp(-np.bincount(found.owners, weights, len(texts)))]
 
             return scores
 
@@ -154,17 +163,41 @@ def _candidates(examples: DataFrame, characters: CharacterModel, n_toxic: int, n
 def _telling(candidates: Sequence[Row]) -> np.ndarray:
     """The strength of each candidate that speaks for itself, and 0 for the others.
 
-    Insults come in company, so the likelihood alone would pick a few and find the rest needless. Of several
-    beginnings of one word, only the longest that loses no toxic example is kept.
+    Insults come in company, so the likelihood alone would pick a few and find the rest needless. Of two
+    beginnings of one word, the shorter is kept if the examples that it adds are mostly toxic, and else the longer.
     """
     shares = {row.cue: row.n_toxic / (row.n_toxic + row.n_clean + 1) for row in candidates}
     telling = [row for row in candidates if shares[row.cue] >= TELLING_SHARE and row.surprise >= TELLING_SURPRISE]
-    too_short = {(row.cue[:-1], row.n_toxic) for row in telling if not row.cue.endswith(" ")}
-    kept = {row.cue for row in telling if (row.cue, row.n_toxic) not in too_short}
+    margins = {row.cue: row.n_toxic - row.n_clean for row in telling}
+    too_short = {cue[:-1] for cue in margins if not cue.endswith(" ") and margins[cue] >= margins.get(cue[:-1], 0)}
+    kept = set(margins) - too_short
     kept -= {cue for cue in kept if any(cue[:length] in kept for length in range(len(cue)))}
     return np.array([share * (cue in kept) for cue, share in shares.items()])
 
 
+def _lone_strengths(examples: DataFrame, characters: CharacterModel, cues: Mapping[str, float]) -> dict[str, float]:
+    """For each cue, the smoothed share of toxic examples among those in which it stands alone."""
+    names = list(cues)
+
+    def start_matching() -> BatchFunction:
+        match = _matcher(characters, names)
+
+        def lone_cue(texts: pa.Array) -> list[pa.Array]:
+            found = match(texts)
+            return [found.keep(found.lengths[found.owners] == 1).to_lists()]
+
+        return lone_cue
+
+    matched = append_computed(examples, start_matching, "lone array<smallint>", F.col(TEXT))
+    counts = matched.select(F.explode("lone").alias("cue"), "toxic").groupBy("cue")
+    seen = {names[cue]: (n_toxic, n) for cue, n_toxic, n in counts.agg(F.count_if("toxic"), F.count("*")).collect()}
+
+    def share(strength: float, n_toxic: int, n_examples: int) -> float:
+        return (n_toxic + LONE_PRIOR_EXAMPLES * strength) / (n_examples + LONE_PRIOR_EXAMPLES)
+
+    return {cue: share(strength, *seen.get(cue, (0, 0))) for cue, strength in cues.items()}
+
+
 def _count_cues(characters: CharacterModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     restore = characters.start_restoring()
     for batch in text_slices(batches):
@@ -189,7 +222,7 @@ def _cues(restored: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def _matcher(characters: CharacterModel, wanted: Sequence[str]) -> Callable[[pa.Array], Ragged]:
-    """A function that gives each text the positions in ``wanted`` of the cues that it holds once restored."""
+    """A function that gives each text the position in ``wanted`` of every occurrence of a cue, once restored."""
     value_set = pa.array(wanted, pa.string())
 
     def match_units(units: pa.Array) -> Ragged:
@@ -198,12 +231,11 @@ def _matcher(characters: CharacterModel, wanted: Sequence[str]) -> Callable[[pa.
         return _distinct_per_row(rows[places >= 0], places[places >= 0], len(units))
 
     known = WordCache(match_units)
+    return lambda texts: known.apply(*split_units(texts))
 
-    def match(texts: pa.Array) -> Ragged:
-        found = known.apply(*split_units(texts))
-        return _distinct_per_row(found.owners, found.values, len(texts))
 
-    return match
+def _distinct(occurrences: Ragged) -> Ragged:
+    return _distinct_per_row(occurrences.owners, occurrences.values, len(occurrences))
 
 
 def _distinct_per_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> Ragged:

@@ -75,6 +75,15 @@ def test_an_insult_counts_however_disguised_and_however_long_the_text(spark, mod
     assert max(scores(spark, model, ["a good book", prose(1000, 50_000)])) < 0.1
 
 
+def test_a_cue_that_is_also_a_harmless_word_needs_company(spark):
+    endings = ["trash trash"] * 90 + ["trash"] * 10 + ["loser"] * 60 + ["lose"] * 6 + [""] * 400
+    texts = [f"{prose(i, 20)} {ending}" for i, ending in enumerate(endings)]
+    labels = [(i, int(ending in ("trash trash", "loser") or i == 160)) for i, ending in enumerate(endings)]
+    model = ToxicityModel.fit(documents(spark, texts), small_table(spark, labels, LABELS))
+    assert max(scores(spark, model, ["take out the trash", "lose one, lose all"])) < THRESHOLD
+    assert min(scores(spark, model, ["trash, utter tr4sh", "loser"])) >= THRESHOLD
+
+
 def test_awkward_rows(spark, model):
     given = with_clashing_columns(documents(spark, [*awkward_rows(), (20, "moron")]), "score")
     rows = model.score(given).collect()
