@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from farerank.llm.arrays import Ragged, slices_by_weight
 from farerank.llm.corpus import DOC_ID, TEXT, prepare_workers, text_or_empty, text_slices
 from farerank.llm.elias_fano import EliasFano
-from farerank.llm.tokenising import TextEncoder
+from farerank.llm.tokenising import shared_encoder
 from farerank.operators.lookups import Lookup
 
 SEGMENT_IDS = 256 * 1024
@@ -77,7 +77,7 @@ def write_token_store(
     n_parts = max(math.ceil(n_bytes / part_bytes), spark.sparkContext.defaultParallelism)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, offset = TextEncoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, offset = shared_encoder(definition), TaskContext.get().partitionId(), 0
         for batch in text_slices(batches):
             ids = encoder.encode(batch[TEXT])
             ended = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))

@@ -2,7 +2,7 @@
 
 import os
 import string
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import batched
 
 import numpy as np
@@ -16,9 +16,11 @@ TOKENIZER_DIR = "TOKENIZER_DIR"
 
 WORDS_PER_CALL = 512
 
-IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
-IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
-# The last byte but one, in UTF-8, of every white space character beyond ASCII.
+LINE_FEED = 0x0A
+# Special tokens are spelled with the marks that are left out here.
+IS_PUNCTUATION = np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in "|>]_"])
+# The first byte and the last but one, in UTF-8, of every white space character beyond ASCII.
+WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
@@ -34,7 +36,9 @@ class TextEncoder:
     """Gives whole texts the ids that the tokenizer does, without added special tokens, truncation or padding."""
 
     def __init__(self, definition: str):
-        self._tokenizer = _load(definition)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._cache = WordCache(self._encode_each) if _encodes_words_apart(self._tokenizer) else None
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -54,23 +58,35 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def shared_encoder(definition: str) -> TextEncoder:
+    """One encoder per process, so that a task starts with the words that the tasks before it have seen."""
+    return TextEncoder(definition)
+
+
+@cache
+def _ends_word() -> np.ndarray:
+    """For the last two bytes of a text, whether they are sure to end a letter or digit."""
+    ends = np.zeros((256, 256), bool)
+    ends[:, list((string.ascii_letters + string.digits).encode())] = True
+    for letter in filter(str.isalpha, map(chr, range(0x80, 0x800))):
+        ends[tuple(letter.encode())] = True
+    return ends
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level pre-tokenizer always splits, whatever stands further left or right.
 
-    They are before white space that follows anything else, and before punctuation that follows a letter or digit.
+    They are before white space that follows anything else, before punctuation that follows a letter or digit, and
+    after a line feed that has no white space on either side.
     """
     cuts = np.zeros(len(data), bool)
     places = np.flatnonzero(is_white_space(data[1:]) | IS_PUNCTUATION.take(data[1:])) + 1
-    before = data[places - 1]
-    maybe_space = (before <= SPACE) | ((before >= 0x80) & np.isin(data[places - 2], WIDE_SPACE_BYTES))
-    cuts[places] = np.where(IS_PUNCTUATION[data[places]], IS_ALPHANUMERIC[before], ~maybe_space)
+    earlier, before, here = data[places - 2], data[places - 1], data[places]
+    maybe_space = (before <= SPACE) | ((before >= 0x80) & np.isin(earlier, WIDE_SPACE_BYTES))
+    cuts[places] = np.where(IS_PUNCTUATION[here], _ends_word()[earlier, before], ~maybe_space)
+
+    new_lines = np.flatnonzero(cuts[:-1] & (data[:-1] == LINE_FEED)) + 1
+    cuts[new_lines] = (data[new_lines] > SPACE) & ~np.isin(data[new_lines], WIDE_SPACE_LEADS)
     return cuts
 
 

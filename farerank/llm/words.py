@@ -75,13 +75,16 @@ class Words:
 class WordCache:
     """Applies ``compute``, which turns words into rows of numbers, to texts, and remembers its answers.
 
-    Most words of a text have been seen before, so this saves most of the work. It starts afresh when it is full.
+    Most words of a text have been seen before, so this saves most of the work. When it is full, it forgets the half
+    of its words that the fewest batches asked for.
     """
 
     def __init__(self, compute: Callable[[pa.Array], Ragged], max_bytes: int = CACHE_BYTES):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._clear()
+        self._words = pa.array([], pa.string())
+        self._answers = compute(self._words)
+        self._uses = np.zeros(0, np.int32)
 
     def apply(self, texts: Ragged, starts_word: np.ndarray) -> Ragged:
         """Cut the texts before each byte that ``starts_word`` marks, and join the answers for each text's words."""
@@ -93,13 +96,14 @@ class WordCache:
         return self._answers.take(rows).merge_rows(np.searchsorted(offsets, texts.offsets))
 
     def _rows_of(self, distinct: pa.Array) -> np.ndarray:
-        if self._words.nbytes + self._answers.values.nbytes + self._answers.offsets.nbytes > self._max_bytes:
-            self._clear()
+        while len(self._words) and self._n_bytes > self._max_bytes:
+            self._forget_rare_words()
         # Arrow builds its hash table anew for every call, so it is given the smaller side.
         places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         rows = np.full(len(distinct), -1)
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         unseen = np.flatnonzero(rows < 0)
+        self._uses = np.pad(self._uses + (places >= 0), (0, len(unseen)))
         if len(unseen):
             rows[unseen] = len(self._words) + np.arange(len(unseen))
             new_words = distinct.take(unseen)
@@ -107,6 +111,12 @@ class WordCache:
             self._words = pa.concat_arrays([self._words, new_words])
         return rows
 
-    def _clear(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._answers = self._compute(self._words)
+    @property
+    def _n_bytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._answers.values, self._answers.offsets, self._uses))
+
+    def _forget_rare_words(self) -> None:
+        kept = np.argsort(self._uses, kind="stable")[(len(self._uses) + 1) // 2 :]
+        self._words, self._answers = self._words.take(kept), self._answers.take(kept)
+        # Halving the counts lets the words of a new language or topic displace the old ones.
+        self._uses = self._uses[kept] // 2
