@@ -2,8 +2,8 @@
 
 Texts are first restored by :mod:`farerank.llm.deobfuscation`. The score is then a noisy-or over *cues*, which are
 words and beginnings of words: each cue that a text holds makes it toxic with a chance of its own. One insult thus
-counts as much in a book as in a line, and length alone never raises a score. A cue that stands alone in its text has a
-second chance of its own, because some cues are harmless words as well.
+counts as much in a book as in a line. *Ambiguous* cues, which clean texts use as well, are judged together by
+:mod:`farerank.llm.cue_density`, and add one more such chance.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farerank.llm.arrays import Ragged, offsets_of, rolling_hashes, starts_run
 from farerank.llm.corpus import DOC_ID, TEXT, BatchFunction, append_computed, free_name, text_or_empty, text_slices
+from farerank.llm.cue_density import DensityModel, Usage
 from farerank.llm.deobfuscation import CharacterModel, split_units
 from farerank.llm.noisy_or import fit_noisy_or
 from farerank.llm.words import WordCache, Words
@@ -34,18 +35,23 @@ PREFIX_LENGTHS = (4, 5, 6, 7, 8)
 N_CANDIDATES = 2048
 MIN_TOXIC_EXAMPLES = 2
 
-# A cue speaks for itself if this share of its examples is toxic, and chance is that many nats less likely.
-TELLING_SHARE, TELLING_SURPRISE = 0.85, 14.0
+# A cue is telling if toxic examples have this share of its forms, which are the different words of a text that have it.
+TELLING_SHARE = 0.6
+
+# Chance must also be this many nats less likely, by its forms and by its examples.
+FORMS_SURPRISE, EXAMPLES_SURPRISE = 14.0, 7.0
+
+# A telling cue is ambiguous if more than this share of its examples is clean.
+AMBIGUOUS_SHARE = 0.02
 
 # Examples count once if they have the same label and the same smallest hash of a run of this many words.
 COPY_SHINGLE_WORDS = 3
 
-# Before any example shows what a cue means on its own, its usual strength counts as this many of them.
-LONE_PRIOR_EXAMPLES = 3
-
 # A text without any cue is never rejected, however toxic the examples are.
 MAX_BASE_RATE = 0.5
 
+_COUNTS = ("n_toxic", "n_clean", "toxic_forms", "clean_forms")
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -54,13 +60,15 @@ class ToxicityModel:
     Attributes:
         characters: The model of the corpus under which texts are restored.
         cues: For each cue, the chance that it makes a text toxic. A whole word ends with a space.
-        lone_cues: The same chances for a text in which the cue occurs once and no other cue does.
+        ambiguous_cues: The cues that clean texts use as well.
+        density: The judge of how a text uses those.
         base_rate: The score of a text without any cue.
     """
 
     characters: CharacterModel
     cues: Mapping[str, float]
-    lone_cues: Mapping[str, float]
+    ambiguous_cues: Sequence[str]
+    density: DensityModel
     base_rate: float
 
     @classmethod
@@ -77,17 +85,18 @@ class ToxicityModel:
         examples = _examples(docs, labels, label, max_labelled)
         n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         candidates = _candidates(examples, characters, n_toxic, n_clean)
-        names, clean_counts = [row.cue for row in candidates], np.array([row.n_clean for row in candidates], float)
-
-        def start_matching() -> BatchFunction:
-            match = _matcher(characters, names)
-            return lambda texts: [_distinct(match(texts)).to_lists()]
-
-        found = append_computed(examples.where("toxic"), start_matching, "cues array<smallint>", F.col(TEXT))
-        held = found.select(DOC_ID, "cues").toArrow().sort_by(DOC_ID)["cues"].combine_chunks()
-        strengths, base_rate = fit_noisy_or(Ragged.of_lists(held), clean_counts, n_clean, _telling(candidates))
+        telling = _telling(candidates)
+        ambiguous = [row.cue for row in telling if row.n_clean > AMBIGUOUS_SHARE * (row.n_toxic + row.n_clean)]
+        plain = {row.cue: row.n_toxic / (row.n_toxic + row.n_clean + 1) for row in telling if row.cue not in ambiguous}
+        density = _fit_density(examples, characters, list(plain), ambiguous)
+
+        others = [row for row in candidates if not any(_overlap(row.cue, cue) for cue in ambiguous)]
+        names, clean_counts = [row.cue for row in others], np.array([row.n_clean for row in others], float)
+        held = _cues_of_unexplained(examples, characters, names, ambiguous, density)
+        given = np.array([plain.get(name, 0.0) for name in names])
+        strengths, base_rate = fit_noisy_or(held, clean_counts, n_clean, given)
         cues = {names[cue]: float(strengths[cue]) for cue in np.flatnonzero(strengths)}
-        return cls(characters, cues, _lone_strengths(examples, characters, cues), min(base_rate, MAX_BASE_RATE))
+        return cls(characters, cues, ambiguous, density, min(base_rate, MAX_BASE_RATE))
 
     def score(self, docs: DataFrame, output: str = SCORE) -> DataFrame:
         """Append the chance, from 0 to 1, that each text is toxic. Nothing but the text is read or shuffled.
@@ -97,17 +106,14 @@ class ToxicityModel:
         empty.
         """
         evidence = -np.log1p(-np.array(list(self.cues.values())))
-        lone_evidence = -np.log1p(-np.array([self.lone_cues[cue] for cue in self.cues]))
 
         def start_scoring() -> BatchFunction:
-            match = _matcher(self.characters, list(self.cues))
+            match = _matcher(self.characters, list(self.cues), self.ambiguous_cues)
 
             def scores(texts: pa.Array) -> list[np.ndarray]:
-                occurrences = match(texts)
-                found = _distinct(occurrences)
-                is_alone = occurrences.lengths[found.owners] == 1
-                weights = np.where(is_alone, lone_evidence[found.values], evidence[found.values])
-                return [1 - (1 - self.base_rate) * np.exp(-np.bincount(found.owners, weights, len(texts)))]
+                found, usage = match(texts)
+                spared_by_cues = np.exp(-np.bincount(found.owners, evidence[found.values], len(texts)))
+                return [1 - (1 - self.base_rate) * spared_by_cues * (1 - self.density.chances(usage))]
 
             return scores
 
@@ -144,98 +150,156 @@ def _smallest_hashes(texts: pa.Array) -> list[np.ndarray]:
 def _candidates(examples: DataFrame, characters: CharacterModel, n_toxic: int, n_clean: int) -> list[Row]:
     """The cues that are most clearly more common in toxic examples, by a likelihood-ratio test."""
     usual = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
-    toxic, clean = F.col("n_toxic"), F.col("n_clean")
 
-    def surprise(count: Column, expected_share: float) -> Column:
-        return F.coalesce(count * F.log(count / (toxic + clean) / expected_share), F.lit(0.0))
+    def surprise(toxic: Column, clean: Column) -> Column:
+        def term(count: Column, expected_share: float) -> Column:
+            return F.coalesce(count * F.log(count / (toxic + clean) / expected_share), F.lit(0.0))
+
+        return term(toxic, usual) + term(clean, 1 - usual)
 
+    toxic, clean, toxic_forms, clean_forms = map(F.col, _COUNTS)
+    schema = ", ".join(["cue string", *(f"{name} bigint" for name in _COUNTS)])
     return (
-        examples.mapInArrow(partial(_count_cues, characters), "cue string, n_toxic bigint, n_clean bigint")
+        examples.mapInArrow(partial(_count_cues, characters), schema)
         .groupBy("cue")
-        .agg(F.sum(toxic).alias("n_toxic"), F.sum(clean).alias("n_clean"))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         .where((toxic >= MIN_TOXIC_EXAMPLES) & (toxic > usual * (toxic + clean)))
-        .withColumn("surprise", surprise(toxic, usual) + surprise(clean, 1 - usual))
+        .withColumns({"surprise": surprise(toxic, clean), "forms_surprise": surprise(toxic_forms, clean_forms)})
         .orderBy(F.desc("surprise"), "cue")
         .take(N_CANDIDATES)
     )
 
 
-def _telling(candidates: Sequence[Row]) -> np.ndarray:
-    """The strength of each candidate that speaks for itself, and 0 for the others.
+def _telling(candidates: Sequence[Row]) -> list[Row]:
+    """The candidates that speak for themselves, and of several beginnings of one word only the clearest.
 
-    Insults come in company, so the likelihood alone would pick a few and find the rest needless. Of two
-    beginnings of one word, the shorter is kept if the examples that it adds are mostly toxic, and else the longer.
+    Insults come in company, so the likelihood alone would pick a few and find the rest needless.
     """
-    shares = {row.cue: row.n_toxic / (row.n_toxic + row.n_clean + 1) for row in candidates}
-    telling = [row for row in candidates if shares[row.cue] >= TELLING_SHARE and row.surprise >= TELLING_SURPRISE]
-    margins = {row.cue: row.n_toxic - row.n_clean for row in telling}
-    too_short = {cue[:-1] for cue in margins if not cue.endswith(" ") and margins[cue] >= margins.get(cue[:-1], 0)}
-    kept = set(margins) - too_short
-    kept -= {cue for cue in kept if any(cue[:length] in kept for length in range(len(cue)))}
-    return np.array([share * (cue in kept) for cue, share in shares.items()])
+    chosen = []
+    for row in sorted(candidates, key=lambda row: (-row.forms_surprise, row.cue.endswith(" "), -len(row.cue))):
+        is_clear = row.surprise >= EXAMPLES_SURPRISE and row.forms_surprise >= FORMS_SURPRISE
+        is_toxic = row.toxic_forms >= TELLING_SHARE * (row.toxic_forms + row.clean_forms)
+        if is_clear and is_toxic and not any(_overlap(row.cue, other.cue) for other in chosen):
+            chosen.append(row)
+    return chosen
+
+
+def _overlap(cue: str, other: str) -> bool:
+    return cue.startswith(other) or other.startswith(cue)
 
 
-def _lone_strengths(examples: DataFrame, characters: CharacterModel, cues: Mapping[str, float]) -> dict[str, float]:
-    """For each cue, the smoothed share of toxic examples among those in which it stands alone."""
-    names = list(cues)
+def _fit_density(
+    examples: DataFrame, characters: CharacterModel, plain: Sequence[str], ambiguous: Sequence[str]
+) -> DensityModel:
+    """Learn from the examples whose only cues are ambiguous. Only their ids, labels and usage are collected."""
 
     def start_matching() -> BatchFunction:
-        match = _matcher(characters, names)
+        match = _matcher(characters, plain, ambiguous)
 
-        def lone_cue(texts: pa.Array) -> list[pa.Array]:
-            found = match(texts)
-            return [found.keep(found.lengths[found.owners] == 1).to_lists()]
+        def describe(texts: pa.Array) -> list[np.ndarray]:
+            found, usage = match(texts)
+            return [found.lengths, *usage]
 
-        return lone_cue
+        return describe
 
-    matched = append_computed(examples, start_matching, "lone array<smallint>", F.col(TEXT))
-    counts = matched.select(F.explode("lone").alias("cue"), "toxic").groupBy("cue")
-    seen = {names[cue]: (n_toxic, n) for cue, n_toxic, n in counts.agg(F.count_if("toxic"), F.count("*")).collect()}
+    schema = ", ".join(f"{name} bigint" for name in ("n_plain", *Usage._fields))
+    described = append_computed(examples, start_matching, schema, F.col(TEXT))
+    in_doubt = described.where((F.col("n_plain") == 0) & (F.col("n_uses") > 0))
+    table = in_doubt.select(DOC_ID, "toxic", *Usage._fields).toArrow().sort_by(DOC_ID)
+    return DensityModel.fit(Usage(*(table[name].to_numpy() for name in Usage._fields)), table["toxic"].to_numpy())
 
-    def share(strength: float, n_toxic: int, n_examples: int) -> float:
-        return (n_toxic + LONE_PRIOR_EXAMPLES * strength) / (n_examples + LONE_PRIOR_EXAMPLES)
 
-    return {cue: share(strength, *seen.get(cue, (0, 0))) for cue, strength in cues.items()}
+def _cues_of_unexplained(
+    examples: DataFrame,
+    characters: CharacterModel,
+    wanted: Sequence[str],
+    ambiguous: Sequence[str],
+    density: DensityModel,
+) -> Ragged:
+    """Which of the ``wanted`` cues each toxic example has, unless its ambiguous cues reject it already."""
+
+    def start_matching() -> BatchFunction:
+        match = _matcher(characters, wanted, ambiguous)
+
+        def describe(texts: pa.Array) -> list:
+            found, usage = match(texts)
+            return [found.to_lists(), density.chances(usage)]
+
+        return describe
+
+    found = append_computed(examples.where("toxic"), start_matching, "cues array<smallint>, chance double", F.col(TEXT))
+    table = found.where(F.col("chance") < THRESHOLD).select(DOC_ID, "cues").toArrow().sort_by(DOC_ID)
+    return Ragged.of_lists(table["cues"].combine_chunks())
 
 
 def _count_cues(characters: CharacterModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     restore = characters.start_restoring()
     for batch in text_slices(batches):
-        rows, cues = _cues(*restore(batch[TEXT]))
+        rows, words = _words(*restore(batch[TEXT]))
+        spellings = words.dictionary_encode()
+        forms = _distinct_per_row(rows, spellings.indices.to_numpy(), len(batch))
+        bearers, cues = _cues(spellings.dictionary.take(forms.values))
         numbered = cues.dictionary_encode()
-        held = _distinct_per_row(rows, numbered.indices.to_numpy(), len(batch))
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[held.owners]
-        counts = [np.bincount(held.values[side], minlength=len(numbered.dictionary)) for side in (is_toxic, ~is_toxic)]
-        yield pa.record_batch([numbered.dictionary, *counts], ["cue", "n_toxic", "n_clean"])
+        rows, numbers = forms.owners[bearers], numbered.indices.to_numpy()
+        held = _distinct_per_row(rows, numbers, len(batch))
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        counts = [
+            np.bincount(values[side[owners]], minlength=len(numbered.dictionary))
+            for owners, values in ((held.owners, held.values), (rows, numbers))
+            for side in (is_toxic, ~is_toxic)
+        ]
+        yield pa.record_batch([numbered.dictionary, *counts], ["cue", *_COUNTS])
+
+
+def _words(restored: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """For every run of letters in the texts, the number of its text, and the run itself."""
+    split = pc.split_pattern_regex(restored, r"[^\pL\pM]+")
+    is_word = pc.not_equal(split.flatten(), "")
+    return pc.list_parent_indices(split).filter(is_word).to_numpy(), split.flatten().filter(is_word)
 
 
-def _cues(restored: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The cues of all words of the texts, and for each the number of its text."""
-    split = pc.split_pattern_regex(restored, r"[^\pL\pM]+")
-    words, rows = split.flatten(), pc.list_parent_indices(split).to_numpy()
+def _cues(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """For every cue of the words, the number of its word, and the cue itself."""
     lengths = pc.utf8_length(words).to_numpy()
-    owners, cues = [rows[lengths > 0]], [pc.binary_join_element_wise(words.filter(lengths > 0), "", " ")]
+    bearers, cues = [np.arange(len(words))], [pc.binary_join_element_wise(words, "", " ")]
     for length in PREFIX_LENGTHS:
-        owners.append(rows[lengths >= length])
-        cues.append(pc.utf8_slice_codeunits(words.filter(lengths >= length), 0, length))
-    return np.concatenate(owners), pa.concat_arrays(cues)
+        bearers.append(np.flatnonzero(lengths >= length))
+        cues.append(pc.utf8_slice_codeunits(words.take(bearers[-1]), 0, length))
+    return np.concatenate(bearers), pa.concat_arrays(cues)
 
 
-def _matcher(characters: CharacterModel, wanted: Sequence[str]) -> Callable[[pa.Array], Ragged]:
-    """A function that gives each text the position in ``wanted`` of every occurrence of a cue, once restored."""
-    value_set = pa.array(wanted, pa.string())
+def _matcher(
+    characters: CharacterModel, wanted: Sequence[str], ambiguous: Sequence[str]
+) -> Callable[[pa.Array], tuple[Ragged, Usage]]:
+    """A function that tells which ``wanted`` cues each restored text has, and how it uses the ``ambiguous`` ones."""
+    value_set = pa.array([*wanted, *ambiguous], pa.string())
 
     def match_units(units: pa.Array) -> Ragged:
-        rows, cues = _cues(characters.restore(units).to_strings())
+        """For each unit, pairs of a cue's position and a hash of the word that has it."""
+        rows, words = _words(characters.restore(units).to_strings())
+        bearers, cues = _cues(words)
         places = pc.index_in(cues, value_set=value_set).fill_null(-1).to_numpy()
-        return _distinct_per_row(rows[places >= 0], places[places >= 0], len(units))
+        hits = np.flatnonzero(places >= 0)
+        hits = hits[np.argsort(bearers[hits])]
+        spelled = Ragged.of_bytes(words.take(bearers[hits]))
+        forms = rolling_hashes(spelled.values, spelled.offsets[:-1], spelled.offsets[1:])
+        pairs = np.column_stack([places[hits].astype(np.uint32), forms.astype(np.uint32)])
+        return Ragged(pairs, offsets_of(np.bincount(rows[bearers[hits]], minlength=len(units))))
 
     known = WordCache(match_units)
-    return lambda texts: known.apply(*split_units(texts))
-
 
-def _distinct(occurrences: Ragged) -> Ragged:
-    return _distinct_per_row(occurrences.owners, occurrences.values, len(occurrences))
+    def match(texts: pa.Array) -> tuple[Ragged, Usage]:
+        hits = known.apply(*split_units(texts))
+        rows, (places, forms) = hits.owners, hits.values.T
+        is_wanted = places < len(wanted)
+        usage = Usage(
+            n_uses=np.bincount(rows[~is_wanted], minlength=len(texts)),
+            n_forms=_distinct_per_row(rows[~is_wanted], forms[~is_wanted], len(texts)).lengths,
+            n_bytes=pc.binary_length(texts).to_numpy(),
+        )
+        return _distinct_per_row(rows[is_wanted], places[is_wanted], len(texts)), usage
+
+    return match
 
 
 def _distinct_per_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> Ragged:

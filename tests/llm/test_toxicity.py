@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 
 from farerank.llm import deobfuscation, queries
 from farerank.llm.arrays import Ragged
+from farerank.llm.cue_density import DensityModel, Usage
 from farerank.llm.toxicity import THRESHOLD, ToxicityModel
 from farerank.operators.frames import small_table
-from tests.llm.support import assert_clashing_columns_kept, awkward_rows, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_kept,
+    awkward_rows,
+    documents,
+    invented_words,
+    prose,
+    with_clashing_columns,
+)
 
 INSULTS = ("idiot", "stupid", "loser", "moron")
 
@@ -84,6 +92,36 @@ def test_a_cue_that_is_also_a_harmless_word_needs_company(spark):
     assert min(scores(spark, model, ["trash, utter tr4sh", "loser"])) >= THRESHOLD
 
 
+def test_an_ambiguous_stem_counts_by_its_density_even_in_unseen_forms(spark):
+    def text(seed, n_words, n_slurs):
+        return " ".join([prose(seed, n_words), *(f"grox{end}" for end in invented_words(f"end{seed}", n_slurs))])
+
+    draw = random.Random(1)
+    toxic = [text(i, draw.randint(20, 120), draw.randint(2, 6)) for i in range(40)]
+    clean = [text(i, draw.randint(1000, 3000), draw.randint(1, 3)) for i in range(40, 70)]
+    texts = [*toxic, *clean, *(text(i, 50, 0) for i in range(70, 400))]
+    labels = [(i, int(i < len(toxic))) for i in range(len(texts))]
+    model = ToxicityModel.fit(documents(spark, texts), small_table(spark, labels, LABELS))
+    assert model.ambiguous_cues == ["grox"]
+    assert min(scores(spark, model, [text(500, 60, 3), f"{prose(501, 40)} gr0xpapa g r o x t o"])) >= THRESHOLD
+    assert max(scores(spark, model, [text(502, 2000, 2), text(503, 50_000, 20)])) < 0.1
+
+
+def test_the_density_model_recovers_the_chances_that_drew_its_labels():
+    draw = np.random.default_rng(0)
+    n_forms = draw.integers(1, 6, 20_000)
+    usage = Usage(n_forms + draw.integers(0, 4, 20_000), n_forms, draw.integers(100, 50_000, 20_000))
+    chances = DensityModel(np.array([0.5, 1.5, -1.0, 3.0])).chances(usage)
+    fitted = DensityModel.fit(usage, draw.random(20_000) < chances)
+    assert fitted.chances(usage) == pytest.approx(chances, abs=0.05)
+
+
+def test_without_examples_an_ambiguous_cue_needs_company():
+    untrained = DensityModel.fit(Usage(*np.zeros((3, 0), int)), np.zeros(0, bool))
+    empty, once, thrice = untrained.chances(Usage(*np.array([[0, 1, 3], [0, 1, 2], [0, 2000, 2000]])))
+    assert empty == 0 < once < THRESHOLD < thrice
+
+
 def test_awkward_rows(spark, model):
     given = with_clashing_columns(documents(spark, [*awkward_rows(), (20, "moron")]), "score")
     rows = model.score(given).collect()
