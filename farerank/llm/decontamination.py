@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from farerank import settings
 from farerank.llm.corpus import TEXT, document_key, free_name, text_or_empty
 from farerank.llm.expressions import indices, let
+from farerank.llm.screening import screened_join
 from farerank.operators.lookups import Lookup
 from farerank.sources.storage import materialise
 
@@ -42,9 +43,6 @@ BOTH_HALVES = 2**N_LANES + 1
 # Windows are grouped by where they start, so that no task needs the shingles of a whole document.
 MIN_TILE = 256
 
-# The Bloom filter that stands in for a benchmark too large to broadcast has this many words, or 24 MiB as a table.
-FILTER_WORDS = 2**20
-
 _TILE = ["doc", "width", "tile"]
 
 
@@ -86,7 +84,7 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakSettings = Le
     leak = F.struct(ITEM_ID, "similarity", "start", "end")
     found = _leaks(docs, benchmark, options).groupBy(F.col("doc").alias(key))
     listed = Lookup.of(found.agg(F.sort_array(F.collect_list(leak)).alias(LEAKS)))
-    flagged = listed.join(docs.drop(LEAKS).withColumn(key, document_key()), [key]).drop(key)
+    flagged = screened_join(listed, docs.drop(LEAKS).withColumn(key, document_key()), [key]).drop(key)
     return flagged.withColumn(LEAKS, F.coalesce(LEAKS, F.array()))
 
 
@@ -94,7 +92,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, options: LeakSettin
     """The rows in which :func:`flag_leaks` finds nothing, unchanged."""
     key = free_name(docs, "_key")
     leaking = Lookup.of(_leaks(docs, benchmark, options).select(F.col("doc").alias(key)).distinct())
-    return leaking.join(docs.withColumn(key, document_key()), [key], "left_anti").drop(key)
+    return screened_join(leaking, docs.withColumn(key, document_key()), [key], "left_anti").drop(key)
 
 
 @dataclass(frozen=True)
@@ -151,19 +149,6 @@ class _Benchmark:
         """The number of window starts in a tile."""
         return max(self.reach, MIN_TILE)
 
-    def known(self, shingles: DataFrame) -> DataFrame:
-        """Those of the shingles that some item has, with their ``weight``.
-
-        If the weights have to be shuffled, a Bloom filter of a fixed size first turns most other shingles away.
-        """
-        if self.weights.n_bytes > settings.max_broadcast_bytes(shingles.sparkSession):
-            word = F.pmod("hash", F.lit(FILTER_WORDS)).alias("word")
-            bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (40, 48, 56)))
-            bloom = Lookup.of(self.weights.table.groupBy(word).agg(F.bit_or(bits).alias("bits")))
-            probed = bloom.join(shingles.select("*", word), ["word"], "inner")
-            shingles = probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("word", "bits")
-        return self.weights.join(shingles, ["hash"], "inner")
-
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, options: LeakSettings) -> DataFrame:
     items = _Benchmark.of(benchmark, options)
@@ -195,7 +180,7 @@ def _suspect_tiles(docs: DataFrame, items: _Benchmark, options: LeakSettings) ->
     earliest_start = F.greatest(position - items.reach + 1, F.lit(0))
     lightest = min((shape["lightest"] for shape in items.shapes), default=0)
     stretches = Lookup.of(
-        items.known(everywhere)
+        screened_join(items.weights, everywhere, ["hash"], "inner")
         .withColumn("tile", F.explode(F.sequence(F.floor(earliest_start / items.tile), F.floor(position / items.tile))))
         .groupBy("doc", "width", "tile")
         .agg(
@@ -208,7 +193,7 @@ def _suspect_tiles(docs: DataFrame, items: _Benchmark, options: LeakSettings) ->
         .agg(F.collect_list(F.struct("width", "tile", "first", "last")).alias("stretches"))
     )
 
-    suspects = stretches.join(texts, ["doc"], "inner").dropDuplicates(["doc"])
+    suspects = screened_join(stretches, texts, ["doc"], "inner").dropDuplicates(["doc"])
     cut = suspects.select("doc", _words().alias("words"), "stretches").select("doc", "words", F.inline("stretches"))
     nearby = _with_shingles(cut, F.sequence("first", F.least("last", n_shingles - 1)), options)
     rows = items.weights.join(nearby.withColumn("n_shingles", n_shingles).drop("words"), ["hash"])

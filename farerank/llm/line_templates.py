@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farerank.llm.corpus import DOC_ID, TEXT, document_key, free_name
 from farerank.llm.expressions import indices, let
+from farerank.llm.screening import screened_join
 from farerank.operators.lookups import Lookup
 from farerank.sources.storage import materialise
 
@@ -80,7 +81,8 @@ def drop_template_lines(
     if count_lines:
         results["n_lines"] = F.when(F.col(TEXT) != "", n_breaks + 1).otherwise(0).cast("bigint")
         results["n_lines_dropped"] = F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint")
-    return numbers.join(docs.withColumn(key, document_key()), [key]).withColumns(results).drop(key, dropped)
+    marked = screened_join(numbers, docs.withColumn(key, document_key()), [key])
+    return marked.withColumns(results).drop(key, dropped)
 
 
 def _lines() -> Column:
@@ -132,7 +134,7 @@ def _examples(texts: DataFrame, lines: DataFrame) -> DataFrame:
     def fetch(all_lines: Column) -> Column:
         return F.transform("wanted", lambda shape: shape.withField("line", all_lines[shape["line_no"]]))
 
-    sources = wanted.join(texts, ["doc"], "inner").select(F.inline(let(_lines(), fetch)))
+    sources = screened_join(wanted, texts, ["doc"], "inner").select(F.inline(let(_lines(), fetch)))
     return materialise(_with_tokens(sources.drop("line_no").dropDuplicates(_SHAPE)), "shapes")
 
 

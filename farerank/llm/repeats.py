@@ -36,6 +36,7 @@ from farerank.llm.corpus import (
     text_slices,
 )
 from farerank.llm.packs import PACK, Entries, Exchange, unpack
+from farerank.llm.screening import screened_join
 from farerank.llm.words import Words
 from farerank.operators.groups import Order, rank_within
 from farerank.operators.lookups import Lookup
@@ -82,11 +83,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts = versioned.where(F.isnotnull(DOC_ID)).select(
         F.col(DOC_ID).cast("bigint").alias(DOC_ID), F.col(version).alias("version"), text_or_empty().alias(TEXT)
     )
-    anchored = _marks(texts, search.send_blocks, exchange, _match_blocks).join(texts, [DOC_ID, "version"], "inner")
+    anchors = _marks(texts, search.send_blocks, exchange, _match_blocks)
+    anchored = screened_join(anchors, texts, [DOC_ID, "version"], "inner")
     repeated = _marks(anchored, search.send_extensions, exchange, _match_extensions)
 
-    marked = Lookup(repeated.table.toDF(DOC_ID, version, marks), repeated.n_bytes).join(versioned, [DOC_ID, version])
-    flagged = marked.withColumn(was_null, F.isnull(TEXT))
+    cuts = Lookup(repeated.table.toDF(DOC_ID, version, marks), repeated.n_bytes)
+    flagged = screened_join(cuts, versioned, [DOC_ID, version]).withColumn(was_null, F.isnull(TEXT))
     cut = append_computed(flagged, lambda: search.cut, _RESULT, text_or_empty(), F.col(marks))
     return cut.withColumn(TEXT, F.when(~F.col(was_null), F.col(TEXT))).drop(version, marks, was_null)
 
