@@ -1,13 +1,14 @@
 """Finding benchmark items in documents, in built-in expressions only.
 
 1. **Fingerprint.** Every window of a document that is as long as some item gets the SimHash of its weighted shingles,
-   from the difference of two running sums.
+   from the difference of two running sums. Only *known* shingles vote, which are those that some item has, so the
+   words around a partial quotation do not blur it.
 2. **Look up.** Fingerprints are cut into blocks. One within ``radius`` bits of an item's has a block with at most
    ``radius // n_blocks`` wrong bits, and each item is indexed under all such variants of its blocks. An equi-join
    thus finds every fingerprint within the radius (multi-index hashing; Norouzi, Punjani and Fleet, 2012).
-3. **Verify.** The exact weighted Jaccard similarity of the shingles decides.
+3. **Verify.** The exact weighted containment decides: the share of the item's weight that the window holds.
 
-A window cannot pass the last step unless most of its shingles occur somewhere in the benchmark. So one pass first
+A window cannot pass the last step unless its known shingles weigh nearly as much as an item. So one pass first
 marks such shingles, and windows with too few of them are skipped. That changes no result, and spares all but a sliver
 of the corpus any shuffle.
 """
@@ -35,9 +36,9 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # A shingle weighs this much, less one for every doubling of the items that share it, so instructions count for little.
 FULL_WEIGHT = 8
 
-# Each 64-bit sum counts the votes for two bits of a fingerprint. Two more hold all the weight, and the known weight.
+# Each 64-bit sum counts the votes for two bits of a fingerprint. One more holds the weight of all votes.
 BITS, N_LANES = 64, 32
-TOTAL, KNOWN = N_LANES, N_LANES + 1
+TOTAL = N_LANES
 BOTH_HALVES = 2**N_LANES + 1
 
 # Windows are grouped by where they start, so that no task needs the shingles of a whole document.
@@ -52,15 +53,15 @@ class LeakSettings:
 
     Attributes:
         shingle_words: The words in a shingle. A shorter item is one shingle, and so must occur word for word.
-        min_similarity: The least weighted Jaccard similarity of a window and an item.
-        radius: The most bits in which their fingerprints may differ. At a similarity of 0.8 about 10 do, and more
-            than 17 less than once in a hundred.
+        min_similarity: The least share of the weight of an item's shingles that a window must hold.
+        radius: The most bits in which their fingerprints may differ. At a similarity of 0.8 about 10 do, or 13 if
+            the rest of the window quotes other items. Even then more than 23 do only about once in a thousand.
         n_blocks: The blocks of the index. Fewer make it larger and give fewer false candidates, with the same result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 17
+    radius: int = 23
     n_blocks: int = 6
 
     def __post_init__(self) -> None:
@@ -72,8 +73,9 @@ class LeakSettings:
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakSettings = LeakSettings()) -> DataFrame:
     """Append ``leaks``: for each item of ``benchmark`` that a text holds, its ``item_id`` and its best window.
 
-    That has a ``similarity``, and a ``start`` and an exclusive ``end`` in words; of equally good windows it is the
-    first. Words are runs of letters and digits in lower case. A text shorter than an item is compared as a whole.
+    That has a ``similarity``, which is the share of the item's weight that it holds, and a ``start`` and an exclusive
+    ``end`` in words; of equally good windows it is the first. Words are runs of letters and digits in lower case. A
+    text shorter than an item is compared as a whole.
 
     Null and empty texts, in either table, match nothing, and a text of any length is searched whole. Items with the
     same words are reported once, under their smallest id. Each row is judged by its text alone, so null ids and
@@ -174,8 +176,10 @@ def _suspect_tiles(docs: DataFrame, items: _Benchmark, options: LeakSettings) ->
     spelled = texts.select("doc", _words().alias("words")).withColumn("width", F.explode(widths))
     everywhere = _with_shingles(spelled, indices(n_shingles), options).select("doc", "width", "position", "hash")
 
-    # A window that starts in one tile may end in the next, and may hold this many unknown shingles.
-    slack = math.ceil(items.reach * (1 - options.min_similarity))
+    # A window that starts in one tile may end in the next. It can hold the most unknown shingles if those that it
+    # lacks of an item weigh 1, and those that it has weigh in full.
+    lacking = FULL_WEIGHT * (1 - options.min_similarity)
+    slack = math.ceil(items.reach * lacking / (lacking + options.min_similarity))
     position, tile_start = F.col("position"), F.col("tile") * items.tile
     earliest_start = F.greatest(position - items.reach + 1, F.lit(0))
     lightest = min((shape["lightest"] for shape in items.shapes), default=0)
@@ -208,7 +212,7 @@ def _suspect_tiles(docs: DataFrame, items: _Benchmark, options: LeakSettings) ->
             "first",
             "n_shingles",
             F.arrays_zip("rows.shingle", "rows.weight").alias("shingles"),
-            F.array_prepend("rows.sums", F.array_repeat(F.lit(0).cast("bigint"), KNOWN + 1)).alias("sums"),
+            F.array_prepend("rows.sums", F.array_repeat(F.lit(0).cast("bigint"), TOTAL + 1)).alias("sums"),
         )
     )
 
@@ -222,8 +226,7 @@ def _windows(tiles: DataFrame, items: _Benchmark, options: LeakSettings) -> Data
         length = F.least(shape["size"], "n_shingles")
 
         def could_pass(offset: Column) -> Column:
-            total, known = (sums[offset + length][lane] - sums[offset][lane] for lane in (TOTAL, KNOWN))
-            return known >= least * F.greatest(total, total + shape["lightest"] - known)
+            return sums[offset + length][TOTAL] - sums[offset][TOTAL] >= least * shape["lightest"]
 
         def window(offset: Column) -> Column:
             fingerprint = _fingerprint(F.zip_with(sums[offset + length], sums[offset], lambda end, start: end - start))
@@ -238,20 +241,22 @@ def _windows(tiles: DataFrame, items: _Benchmark, options: LeakSettings) -> Data
 
 
 def _similarities(candidates: DataFrame, tiles: DataFrame, items: _Benchmark) -> DataFrame:
-    """The weight of the shingles that a window and an item share, repeats counted, over that of those in either."""
+    """The weight of the shingles that a window and an item share, repeats counted, over that of the item."""
     start = F.col("first") + F.col("offset")
     pair = [*_TILE, "item", ITEM_ID, "mass", "start", "end"]
-    counted = (
+    in_windows = (
         candidates.distinct()
         .join(tiles.drop("sums").hint("merge"), _TILE)
         .withColumns({"start": start, "end": start + F.col("length") + F.col("width") - 1})
         .select(*pair, F.inline(F.slice("shingles", F.col("offset") + 1, F.col("length"))))
-        .groupBy(*pair, "shingle", "weight")
+    )
+    return (
+        items.counts.join(in_windows, ["item", "shingle"], "inner")
+        .groupBy(*pair, "shingle", "weight", "in_item")
         .agg(F.count("*").alias("in_window"))
+        .groupBy(*pair)
+        .agg((F.sum(F.col("weight") * F.least("in_window", "in_item")) / F.col("mass")).alias("similarity"))
     )
-    shared = F.sum(F.col("weight") * F.least("in_window", F.coalesce("in_item", F.lit(0))))
-    either = F.sum(F.col("weight") * F.col("in_window")) + F.col("mass") - shared
-    return items.counts.join(counted, ["item", "shingle"]).groupBy(*pair).agg((shared / either).alias("similarity"))
 
 
 def _words() -> Column:
@@ -269,13 +274,13 @@ def _with_shingles(rows: DataFrame, positions: Column, options: LeakSettings) ->
 
 
 def _weight() -> Column:
-    return F.coalesce("weight", F.lit(FULL_WEIGHT))
+    return F.coalesce("weight", F.lit(0))
 
 
 def _votes() -> list[Column]:
     """What a shingle adds to each sum. Its ``weight`` is null if no item has it."""
     two_bits = (F.shiftrightunsigned("hash", lane).bitwiseAND(BOTH_HALVES) for lane in range(N_LANES))
-    return [*(bits * _weight() for bits in two_bits), _weight(), F.coalesce("weight", F.lit(0))]
+    return [*(bits * _weight() for bits in two_bits), _weight()]
 
 
 def _fingerprint(sums: Column) -> Column:

@@ -35,7 +35,7 @@ def brute_force(texts, items, options):
     n_items = Counter(shingle for item in items for shingle in set(shingles(item)))
 
     def weighted(some):
-        return Counter({s: n * max(8 - int(math.log2(n_items[s] or 1)), 1) for s, n in Counter(some).items()})
+        return Counter({s: n * max(8 - int(math.log2(n_items[s])), 1) for s, n in Counter(some).items() if n_items[s]})
 
     def fingerprint(weights):
         hashed = [(xxhash.xxh64_intdigest(shingle, 42), weight) for shingle, weight in weights.items()]
@@ -47,7 +47,7 @@ def brute_force(texts, items, options):
         for doc_id, text in enumerate(map(shingles, texts)):
             for start in range(max(len(text) - len(item), 0) + 1) if wanted.keys() & set(text) else ():
                 window = weighted(text[start : start + len(item)])
-                similarity = (window & wanted).total() / (window | wanted).total()
+                similarity = (window & wanted).total() / wanted.total()
                 if similarity >= options.min_similarity and similarity > best.get((doc_id, item_id), (0,))[0]:
                     if sum(a != b for a, b in zip(fingerprint(window), fingerprint(wanted))) <= options.radius:
                         best[doc_id, item_id] = similarity, start
@@ -72,6 +72,21 @@ def test_edited_and_shortened_items_at_any_position(spark, options):
     assert 20 < len(found) < len(texts)
 
 
+def test_a_lost_shingle_counts_once(spark):
+    words = invented_words("item", 40)
+    quotations = [[*words[:20], "edit", *words[21:]], words[:20] + words[21:], words[:33], words[:32]]
+    texts = [" ".join([prose("before", 240), *quoted, prose("after", 30)]) for quoted in quotations]
+    rows = flag_leaks(documents(spark, texts), benchmark(spark, [(1, " ".join(words))])).orderBy("doc_id").collect()
+    assert [[leak.similarity for leak in row.leaks] for row in rows] == [[31 / 36], [31 / 36], [29 / 36], []]
+
+
+def test_an_item_is_found_without_the_instructions_that_all_items_share(spark):
+    items = [(i, f"{prose('instructions', 40)} {prose(i, 40)}") for i in range(130)]
+    text = f"{prose('before', 100)} {prose(7, 40)} {prose('after', 100)}"
+    (leak,) = flag_leaks(documents(spark, [text]), benchmark(spark, items)).first().leaks
+    assert tuple(leak) == (7, 36 * 8 / (40 * 8 + 36), 60, 140)
+
+
 def test_awkward_rows_and_items(spark, tight_limits):
     question, essay = "What is the capital of the Grand Duchy of Nowhere?", prose("essay", 600)
     items = [(2, question), (1, question.upper()), (3, None), (4, " ?"), (None, "Three short words"), (6, essay)]

@@ -59,6 +59,16 @@ def test_the_last_stage_encodes_every_row_that_is_left(results):
     assert results["sentencepiece"].where("round_trips").count() == results["decontamination"].count()
 
 
+def test_a_quoted_item_is_found_after_it_has_lost_a_line_as_boilerplate(spark, tmp_path):
+    item = f"{prose('opening', 31)}\nThe.\n{prose('closing', 8)}"
+    docs = [*((i, f"{prose(i, 30)}\nThe.") for i in range(12)), (12, f"{prose(12, 30)}\n{item}\n{prose(13, 30)}")]
+    folder, stages = write_folder(spark, tmp_path, docs, [], [(1, item)]), dict(corpus_pipeline.STAGES)
+    given = spark.read.parquet(f"{folder}/documents.parquet")
+    cleaned = materialise(stages["line_dedup"](spark, given, folder), "cleaned")
+    assert "The." not in cleaned.where("doc_id = 12").first().text
+    assert ids(stages["decontamination"](spark, cleaned, folder)) == set(range(12))
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], []))
     assert result.columns == ["doc_id", "n_tokens", "ids", "round_trips"] and result.isEmpty()
