@@ -1,7 +1,10 @@
 """Judging the cues that are harmless words as well.
 
-Any long text may hold one of them by chance. A toxic text holds them densely, often and in several forms, and a
+Any long text may hold one of them by chance. A toxic passage holds them densely, often and in several forms, and a
 logistic regression learns from the examples how much each of those signs is worth.
+
+The signs are measured in windows of fixed sizes that start at every use, and a text is as toxic as its worst window.
+A window may reach beyond the end of its text, so no amount of clean text around a passage changes its chance.
 """
 
 from dataclasses import dataclass
@@ -9,6 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from farerank.llm.arrays import Ragged, offsets_of, starts_run
+
+# From a few sentences to a page.
+WINDOW_BYTES = (256, 512, 1024, 2048)
+
 # The coefficients that hold until examples say otherwise: one use in a page is harmless, and several are not.
 PRIOR = np.array([-2.0, 1.0, 2.0, 6.0])
 
@@ -17,24 +25,51 @@ RIDGE = 0.05
 
 NEWTON_STEPS = 50
 
-# Densities are measured in different words per this many bytes.
+# Which window of an example is its worst depends on the coefficients, so the two are found in turn this many times.
+N_REFITS = 10
+
+# Densities are measured in uses per this many bytes.
 DENSITY_BYTES = 1000
 
 
 class Usage(NamedTuple):
-    """For each text, how often it has an ambiguous cue, in how many different words, and the text's size."""
+    """For each window, how often it has an ambiguous cue, in how many different words, and the window's size."""
 
     n_uses: np.ndarray
     n_forms: np.ndarray
     n_bytes: np.ndarray
 
     def signs(self) -> np.ndarray:
-        """The inputs of the regression. Those made of counts level off, so that a book is judged by density alone."""
+        """The inputs of the regression. Those made of counts level off, and the density does not."""
         n_uses, n_forms, n_bytes = np.maximum(self, 1)
-        density = np.log(n_forms * DENSITY_BYTES / n_bytes)
+        density = np.log(n_uses * DENSITY_BYTES / n_bytes)
         return np.column_stack([np.ones(len(density)), density, 1 - 1 / n_forms, 1 - 1 / n_uses])
 
 
+def measure_windows(rows: np.ndarray, positions: np.ndarray, forms: np.ndarray, n_texts: int) -> Ragged:
+    """For each text, the different usages of its windows, each as the three fields of :class:`Usage`.
+
+    The uses are given in reading order, by the number of their text, their position in bytes and their word's hash.
+    """
+    places, uses = positions + rows * (positions.max(initial=0) + max(WINDOW_BYTES)), np.arange(len(rows))
+    by_form = np.argsort(forms, kind="stable")
+    after_equal = np.zeros(len(uses), np.int64)
+    after_equal[by_form] = np.where(starts_run(forms[by_form]), 0, np.roll(by_form, 1) + 1)
+
+    def counts(first_windows: np.ndarray) -> np.ndarray:
+        """Each use counts in the windows from the given one up to that which it starts itself."""
+        return np.cumsum(np.bincount(first_windows, minlength=len(uses))) - uses
+
+    def of_size(size: int) -> np.ndarray:
+        in_reach = np.searchsorted(places, places - size, "right")
+        return np.array([rows, counts(in_reach), counts(np.maximum(in_reach, after_equal)), np.full(len(uses), size)])
+
+    windows = np.hstack([of_size(size) for size in WINDOW_BYTES])
+    windows = windows[:, np.lexsort(windows[::-1])]
+    windows = windows[:, starts_run(*windows)]
+    return Ragged(windows[1:].T, offsets_of(np.bincount(windows[0], minlength=n_texts)))
+
+
 @dataclass(frozen=True)
 class DensityModel:
     """One coefficient for each of the :meth:`Usage.signs`."""
@@ -43,7 +78,7 @@ class DensityModel:
 
     @classmethod
     def fit(cls, usage: Usage, is_toxic: np.ndarray) -> "DensityModel":
-        """Fit by Newton's method, on examples that each have an ambiguous cue."""
+        """Fit by Newton's method, on windows that each have an ambiguous cue."""
         signs = usage.signs()
         coefficients = PRIOR.copy()
         for _ in range(NEWTON_STEPS):
@@ -54,9 +89,33 @@ class DensityModel:
             coefficients += step / max(1.0, np.abs(step).max())
         return cls(coefficients)
 
+    @classmethod
+    def fit_texts(cls, windows: Ragged, is_toxic: np.ndarray) -> "DensityModel":
+        """Fit on the worst of the :func:`measure_windows` of each example. Of all refits, the likeliest is kept."""
+
+        def loss(model: DensityModel) -> float:
+            log_odds = model._log_odds(model.worst(windows))
+            return np.logaddexp(0, np.where(is_toxic, -log_odds, log_odds)).sum()
+
+        models = [cls(PRIOR)]
+        for _ in range(N_REFITS):
+            models.append(cls.fit(models[-1].worst(windows), is_toxic))
+        return min(models, key=loss)
+
+    def worst(self, windows: Ragged) -> Usage:
+        """The usage of each text's most toxic window; all zeros for a text without ambiguous cues."""
+        order = np.lexsort((self._log_odds(Usage(*windows.values.T)), windows.owners))
+        has_any = windows.lengths > 0
+        chosen = np.zeros((len(windows), len(Usage._fields)), np.int64)
+        chosen[has_any] = windows.values[order[windows.offsets[1:][has_any] - 1]]
+        return Usage(*chosen.T)
+
     def chances(self, usage: Usage) -> np.ndarray:
-        """The chance that its ambiguous cues make each text toxic; 0 for a text without any."""
-        return np.where(usage.n_uses > 0, _logistic((usage.signs() * self.coefficients).sum(axis=1)), 0.0)
+        """The chance that its ambiguous cues make each window toxic; 0 for a window without any."""
+        return np.where(usage.n_uses > 0, _logistic(self._log_odds(usage)), 0.0)
+
+    def _log_odds(self, usage: Usage) -> np.ndarray:
+        return (usage.signs() * self.coefficients).sum(axis=1)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 Texts are first restored by :mod:`farerank.llm.deobfuscation`. The score is then a noisy-or over *cues*, which are
 words and beginnings of words: each cue that a text holds makes it toxic with a chance of its own. One insult thus
 counts as much in a book as in a line. *Ambiguous* cues, which clean texts use as well, are judged together by
-:mod:`farerank.llm.cue_density`, and add one more such chance.
+:mod:`farerank.llm.cue_density`, and add one more such chance: that of the text's worst passage.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farerank.llm.arrays import Ragged, offsets_of, rolling_hashes, starts_run
 from farerank.llm.corpus import DOC_ID, TEXT, BatchFunction, append_computed, free_name, text_or_empty, text_slices
-from farerank.llm.cue_density import DensityModel, Usage
+from farerank.llm.cue_density import DensityModel, Usage, measure_windows
 from farerank.llm.deobfuscation import CharacterModel, split_units
 from farerank.llm.noisy_or import fit_noisy_or
 from farerank.llm.words import WordCache, Words
@@ -111,9 +111,10 @@ class ToxicityModel:
             match = _matcher(self.characters, list(self.cues), self.ambiguous_cues)
 
             def scores(texts: pa.Array) -> list[np.ndarray]:
-                found, usage = match(texts)
+                found, windows = match(texts)
                 spared_by_cues = np.exp(-np.bincount(found.owners, evidence[found.values], len(texts)))
-                return [1 - (1 - self.base_rate) * spared_by_cues * (1 - self.density.chances(usage))]
+                spared_by_density = 1 - self.density.chances(self.density.worst(windows))
+                return [1 - (1 - self.base_rate) * spared_by_cues * spared_by_density]
 
             return scores
 
@@ -191,22 +192,24 @@ def _overlap(cue: str, other: str) -> bool:
 def _fit_density(
     examples: DataFrame, characters: CharacterModel, plain: Sequence[str], ambiguous: Sequence[str]
 ) -> DensityModel:
-    """Learn from the examples whose only cues are ambiguous. Only their ids, labels and usage are collected."""
+    """Learn from the examples whose only cues are ambiguous. Only their ids, labels and usages are collected."""
+    n_fields = len(Usage._fields)
 
     def start_matching() -> BatchFunction:
         match = _matcher(characters, plain, ambiguous)
 
-        def describe(texts: pa.Array) -> list[np.ndarray]:
-            found, usage = match(texts)
-            return [found.lengths, *usage]
+        def describe(texts: pa.Array) -> list:
+            found, windows = match(texts)
+            return [found.lengths, Ragged(windows.values.ravel(), windows.offsets * n_fields).to_lists()]
 
         return describe
 
-    schema = ", ".join(f"{name} bigint" for name in ("n_plain", *Usage._fields))
-    described = append_computed(examples, start_matching, schema, F.col(TEXT))
-    in_doubt = described.where((F.col("n_plain") == 0) & (F.col("n_uses") > 0))
-    table = in_doubt.select(DOC_ID, "toxic", *Usage._fields).toArrow().sort_by(DOC_ID)
-    return DensityModel.fit(Usage(*(table[name].to_numpy() for name in Usage._fields)), table["toxic"].to_numpy())
+    described = append_computed(examples, start_matching, "n_plain bigint, usages array<int>", F.col(TEXT))
+    in_doubt = described.where((F.col("n_plain") == 0) & (F.size("usages") > 0))
+    table = in_doubt.select(DOC_ID, "toxic", "usages").toArrow().sort_by(DOC_ID)
+    usages = Ragged.of_lists(table["usages"].combine_chunks())
+    windows = Ragged(usages.values.reshape(-1, n_fields), usages.offsets // n_fields)
+    return DensityModel.fit_texts(windows, table["toxic"].to_numpy())
 
 
 def _cues_of_unexplained(
@@ -222,8 +225,8 @@ def _cues_of_unexplained(
         match = _matcher(characters, wanted, ambiguous)
 
         def describe(texts: pa.Array) -> list:
-            found, usage = match(texts)
-            return [found.to_lists(), density.chances(usage)]
+            found, windows = match(texts)
+            return [found.to_lists(), density.chances(density.worst(windows))]
 
         return describe
 
@@ -270,12 +273,12 @@ def _cues(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 def _matcher(
     characters: CharacterModel, wanted: Sequence[str], ambiguous: Sequence[str]
-) -> Callable[[pa.Array], tuple[Ragged, Usage]]:
+) -> Callable[[pa.Array], tuple[Ragged, Ragged]]:
     """A function that tells which ``wanted`` cues each restored text has, and how it uses the ``ambiguous`` ones."""
     value_set = pa.array([*wanted, *ambiguous], pa.string())
 
     def match_units(units: pa.Array) -> Ragged:
-        """For each unit, pairs of a cue's position and a hash of the word that has it."""
+        """For each cue of each unit, its number, a hash of the word that has it, and where in the unit that starts."""
         rows, words = _words(characters.restore(units).to_strings())
         bearers, cues = _cues(words)
         places = pc.index_in(cues, value_set=value_set).fill_null(-1).to_numpy()
@@ -283,21 +286,24 @@ def _matcher(
         hits = hits[np.argsort(bearers[hits])]
         spelled = Ragged.of_bytes(words.take(bearers[hits]))
         forms = rolling_hashes(spelled.values, spelled.offsets[:-1], spelled.offsets[1:])
-        pairs = np.column_stack([places[hits].astype(np.uint32), forms.astype(np.uint32)])
-        return Ragged(pairs, offsets_of(np.bincount(rows[bearers[hits]], minlength=len(units))))
+        owners, word_starts = rows[bearers[hits]], offsets_of(pc.binary_length(words).to_numpy() + 1)
+        shifts = word_starts[bearers[hits]] - word_starts[np.searchsorted(rows, owners)]
+        triples = np.column_stack([column.astype(np.uint32) for column in (places[hits], forms, shifts)])
+        return Ragged(triples, offsets_of(np.bincount(owners, minlength=len(units))))
 
     known = WordCache(match_units)
 
-    def match(texts: pa.Array) -> tuple[Ragged, Usage]:
-        hits = known.apply(*split_units(texts))
-        rows, (places, forms) = hits.owners, hits.values.T
+    def match(texts: pa.Array) -> tuple[Ragged, Ragged]:
+        spaced, starts_unit = split_units(texts)
+        units = Ragged(spaced.values, np.flatnonzero(np.append(starts_unit, True)))
+        hits = known.apply(units, starts_unit)
+        unit_starts, (places, forms, shifts) = units.offsets[hits.owners], hits.values.T
+        rows = np.searchsorted(spaced.offsets, unit_starts, "right") - 1
+        # A few letters take more bytes in lower case, which must not move a use past the next one.
+        positions = np.minimum(unit_starts + shifts, units.offsets[hits.owners + 1])
         is_wanted = places < len(wanted)
-        usage = Usage(
-            n_uses=np.bincount(rows[~is_wanted], minlength=len(texts)),
-            n_forms=_distinct_per_row(rows[~is_wanted], forms[~is_wanted], len(texts)).lengths,
-            n_bytes=pc.binary_length(texts).to_numpy(),
-        )
-        return _distinct_per_row(rows[is_wanted], places[is_wanted], len(texts)), usage
+        windows = measure_windows(rows[~is_wanted], positions[~is_wanted], forms[~is_wanted], len(texts))
+        return _distinct_per_row(rows[is_wanted], places[is_wanted], len(texts)), windows
 
     return match
 

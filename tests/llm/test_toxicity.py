@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farerank.llm import deobfuscation, queries
 from farerank.llm.arrays import Ragged
-from farerank.llm.cue_density import DensityModel, Usage
+from farerank.llm.cue_density import WINDOW_BYTES, DensityModel, Usage, measure_windows
 from farerank.llm.toxicity import THRESHOLD, ToxicityModel
 from farerank.operators.frames import small_table
 from tests.llm.support import (
@@ -92,19 +92,51 @@ def test_a_cue_that_is_also_a_harmless_word_needs_company(spark):
     assert min(scores(spark, model, ["trash, utter tr4sh", "loser"])) >= THRESHOLD
 
 
-def test_an_ambiguous_stem_counts_by_its_density_even_in_unseen_forms(spark):
-    def text(seed, n_words, n_slurs):
-        return " ".join([prose(seed, n_words), *(f"grox{end}" for end in invented_words(f"end{seed}", n_slurs))])
+def strewn(seed, n_words, n_slurs):
+    words = invented_words(seed, n_words)
+    for index, end in enumerate(invented_words(f"end{seed}", n_slurs)):
+        words[index * n_words // n_slurs] += f" grox{end}"
+    return " ".join(words)
 
+
+@pytest.fixture(scope="module")
+def stem_model(spark):
     draw = random.Random(1)
-    toxic = [text(i, draw.randint(20, 120), draw.randint(2, 6)) for i in range(40)]
-    clean = [text(i, draw.randint(1000, 3000), draw.randint(1, 3)) for i in range(40, 70)]
-    texts = [*toxic, *clean, *(text(i, 50, 0) for i in range(70, 400))]
+    toxic = [strewn(i, draw.randint(20, 120), draw.randint(2, 6)) for i in range(40)]
+    clean = [strewn(i, draw.randint(1000, 3000), draw.randint(1, 3)) for i in range(40, 70)]
+    texts = [*toxic, *clean, *(strewn(i, 50, 0) for i in range(70, 400))]
     labels = [(i, int(i < len(toxic))) for i in range(len(texts))]
-    model = ToxicityModel.fit(documents(spark, texts), small_table(spark, labels, LABELS))
-    assert model.ambiguous_cues == ["grox"]
-    assert min(scores(spark, model, [text(500, 60, 3), f"{prose(501, 40)} gr0xpapa g r o x t o"])) >= THRESHOLD
-    assert max(scores(spark, model, [text(502, 2000, 2), text(503, 50_000, 20)])) < 0.1
+    return ToxicityModel.fit(documents(spark, texts), small_table(spark, labels, LABELS))
+
+
+def test_an_ambiguous_stem_counts_by_its_density_even_in_unseen_forms(spark, stem_model):
+    assert stem_model.ambiguous_cues == ["grox"]
+    assert min(scores(spark, stem_model, [strewn(500, 60, 3), f"{prose(501, 40)} gr0xpapa g r o x t o"])) >= THRESHOLD
+    sparse = [strewn(502, 2000, 2), strewn(503, 50_000, 20), strewn(504, 5000, 5).replace(" ", ",")]
+    assert max(scores(spark, stem_model, sparse)) < 0.1
+
+
+def test_a_text_that_is_toxic_throughout_is_rejected_however_long(spark, stem_model):
+    texts = [f"{strewn(500, 60, 3)} " * 500, f"{'groxpa ' * 85}{prose(505, 600)}"]
+    assert min(scores(spark, stem_model, texts)) >= THRESHOLD
+
+
+def test_clean_text_around_a_toxic_passage_does_not_change_its_score(spark, stem_model):
+    passage = strewn(500, 60, 3)
+    padded = [f"{prose(506, n_before)} {passage} {prose(507, 5000 - n_before)}" for n_before in (0, 17, 2500, 5000)]
+    alone, *surrounded = scores(spark, stem_model, [passage, *padded])
+    assert alone >= THRESHOLD and surrounded == pytest.approx([alone] * len(padded))
+
+
+def test_windows_hold_the_uses_and_forms_that_counting_them_afresh_gives():
+    draw = random.Random(0)
+    texts = [[(at, draw.randrange(6)) for at in sorted(draw.sample(range(0, 6400, 32), i % 40))] for i in range(81)]
+    uses = np.array([(row, *use) for row, text in enumerate(texts) for use in text])
+    found = measure_windows(*uses.T, len(texts))
+    for row, text in enumerate(texts):
+        windows = product((at for at, _ in text), WINDOW_BYTES)
+        held = [([form for at, form in text if start <= at < start + size], size) for start, size in windows]
+        assert set(map(tuple, found.row(row))) == {(len(forms), len(set(forms)), size) for forms, size in held}
 
 
 def test_the_density_model_recovers_the_chances_that_drew_its_labels():
