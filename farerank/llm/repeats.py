@@ -7,8 +7,9 @@
    pair, so a passage that a million documents share costs a million comparisons.
 3. **Cut.** Overlapping windows that an earlier document has too are joined into maximal repeats, and cut out.
 
-Before either shuffle a batch settles what it can on its own, and it sends each key once. However common a key is, its
-bucket therefore gets one entry from each batch. Hits come back as one bitmap per document.
+Before either shuffle a batch settles what it can on its own. It sends each anchor once, and each window once for every
+different text of the smallest id that has it. However common a key is, its bucket therefore gets one entry from each
+batch whose ids are unique. Hits come back as one bitmap per document.
 """
 
 import math
@@ -151,6 +152,13 @@ def _has_earlier(entries: Entries) -> np.ndarray:
     return entries.doc_ids > earliest[numbers]
 
 
+def _once_per_version(entries: Entries) -> Entries:
+    """The first entry of each key and version. Entries with equal keys must have the same id."""
+    numbers, firsts = entries.key_numbers()
+    in_version = (entries.positions >> POSITION_BITS) * len(firsts) + numbers
+    return entries.pick(np.unique(in_version, return_index=True)[1])
+
+
 @dataclass(frozen=True)
 class _Search:
     """What the executors do with a batch of texts in each of the three passes."""
@@ -185,7 +193,7 @@ class _Search:
             entries = _entries(self._digests(words, starts), batch, words, rows, starts)
             settled = _has_earlier(entries)
             undecided = entries.pick(~settled)
-            yield self._by_key(undecided.pick(undecided.key_numbers()[1]), INDEXED, WINDOW_KEY_BYTES)
+            yield self._by_key(_once_per_version(undecided), INDEXED, WINDOW_KEY_BYTES)
             yield self._settled(entries.pick(settled))
 
     def cut(self, texts: pa.Array, marks: pa.Array) -> list:

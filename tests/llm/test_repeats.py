@@ -58,6 +58,13 @@ def test_a_repeat_counts_although_the_earliest_holder_of_its_anchor_lacks_the_re
     assert [row.n_removed for row in result.collect()] == [0, 0, 50]
 
 
+def test_all_texts_of_one_id_lose_a_passage_whose_earlier_holder_is_in_another_partition(spark):
+    passage = prose("passage", 50)
+    earlier, later = [(1, passage)], [(2, f"x {passage}"), (2, f"y y {passage} z {passage}"), (2, f"x {passage}")]
+    result = remove_repeats(documents(spark, earlier, 2).union(documents(spark, later, 1))).collect()
+    assert_matches_brute_force(result, earlier + later, 50)
+
+
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     texts = ["a b c d e . p q r", "Title\n\n a  b\tc d e\nmiddle,\n\tindented p q r"]
     row = remove_repeats(documents(spark, texts), window=3).where("doc_id = 1").first()
