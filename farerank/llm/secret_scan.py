@@ -36,18 +36,21 @@ class Pattern:
 class CharacterClass:
     """A run of ``members`` is reported if any ``window`` characters of it hold ``min_entropy`` bits each.
 
-    ``members`` is a bracket expression of ASCII characters.
+    ``members`` is a bracket expression of ASCII characters. Runs beyond ``max_length`` are left to other classes.
     """
 
     kind: str
     members: str
     window: int
     min_entropy: float
+    max_length: int | None = None
 
     @property
     def regex(self) -> str:
-        """Matches the runs that are long enough to hold a window."""
-        return f"{self.members}{{{self.window},}}"
+        """Matches the runs that are long enough to hold a window, and not too long."""
+        if self.max_length is None:
+            return f"{self.members}{{{self.window},}}"
+        return f"(?<!{self.members}){self.members}{{{self.window},{self.max_length}}}(?!{self.members})"
 
     @property
     def alphabet(self) -> str:
@@ -64,12 +67,16 @@ PATTERNS = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "[0-9a-fA-F]", window=20, min_entropy=3.0),
     CharacterClass("entropy_base64", "[a-zA-Z0-9+/_-]", window=24, min_entropy=4.0),
+    CharacterClass("entropy_short_base64", "[a-zA-Z0-9+/_-]", window=16, min_entropy=3.4, max_length=23),
+    CharacterClass("entropy_base36", "[a-z0-9]", window=16, min_entropy=3.2),
+    CharacterClass("entropy_base32", "[A-Z2-7]", window=16, min_entropy=3.1),
 )
 
 # Strings that look random but are not secret.
 ALLOW_LIST = (
     r"^[0-9]+$",  # numbers
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[/_-]|[0-9]{1,4}+(?:[/_-]|$))++$",  # words, identifiers and paths
+    r"^(?!(?=[A-Z2-7]++$).*[B-DF-HJ-NP-TV-XZ]{6})"  # unless they are base32 with six consonants in a row:
+    r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[/_-]|[0-9]{1,4}+(?:[/_-]|$))++$",  # words, identifiers and paths
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"(?i)example|placeholder|changeme|dummy|sample",  # documentation
     r"(?i)abcdefgh|01234567",  # alphabets

@@ -68,6 +68,17 @@ def test_a_random_stretch_is_found_inside_a_dull_run(spark):
     assert findings(spark, [f"é {'z' * 200}{MADE_UP_KEY}{'z' * 200}"]) == [[("entropy_base64", 2, 433)]]
 
 
+def test_short_keys_and_keys_of_small_alphabets_are_found(spark):
+    alphabets = [string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567"]
+    shapes = [(alphabet, length) for alphabet in alphabets for length in (16, 20, 24, 32)]
+    shapes += [(string.ascii_letters + string.digits + "+/", length) for length in (16, 23)]
+    draw = random.Random(2)
+    keys = ["".join(draw.choices(alphabet, k=length)) for alphabet, length in shapes for _ in range(100)]
+    found = findings(spark, [f"é {key}." for key in keys])
+    is_whole = [any(span[1:] == (2, 2 + len(key)) for span in spans) for key, spans in zip(keys, found)]
+    assert min(sum(is_whole[first : first + 100]) for first in range(0, len(keys), 100)) >= 90
+
+
 def test_the_allow_list_suppresses_entropy_findings_only(spark):
     harmless = [
         "TheQuickBrownFoxJumpsOverLazyDogs",
