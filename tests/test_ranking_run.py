@@ -11,7 +11,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from farerank import cli
+from farerank import cli, settings
 from farerank import columns as c
 from farerank.learning.params import RankerParams
 from farerank.learning.ranker import Ranker
@@ -24,7 +24,7 @@ from farerank.queries import training
 from farerank.sources.offers import read_offers
 from farerank.sources.tables import Tables
 from tests import brute_force
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, physical_plan, session_settings, values
 
 SHORT = replace(training.QUICK_RUN, tree_limit=4)
 SHORTEST = RankerParams(tree_limit=2, learning_rate=0.5, max_depth=2)
@@ -198,3 +198,13 @@ def test_the_command_line_passes_parameters_to_a_training_job(spark, tiny_data,
     is_best = values(spark.read.parquet(f"{tmp_path}/curve"), "is_best", by="round_no")
     assert is_best[-3:] == [True, False, False]
     assert len(Ranker.load(spark, f"{tmp_path}/ranker").trees) == len(is_best) - 2
+
+
+def test_the_backtest_reads_the_past_without_a_join(spark, tiny_data, monkeypatch):
+    monkeypatch.setattr(backtest, "prepare_derived", prepare := Mock(side_effect=InterruptedError))
+    offers = read_offers(spark, Tables(spark, tiny_data).path("train_offers"))
+    with session_settings(spark, {settings.MAX_BROADCAST_BYTES: 0}), pytest.raises(InterruptedError):
+        backtest.backtest(offers, None, SHORTEST, n_months=1)
+    past = prepare.call_args.args[0].table
+    assert "Join" not in physical_plan(past)
+    assert 0 < past.count() < offers.count()
