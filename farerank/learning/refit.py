@@ -4,6 +4,7 @@ Choosing splits takes a pass over the offers for every level of every tree; a le
 round for all folds together. So trees can be grown elsewhere, or on a sample, and then be fitted to all offers.
 """
 
+from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farerank import columns as c
+from farerank.learning.binning import LAST_EDGE, Bins
 from farerank.learning.blocks import Block, PackedOffers
 from farerank.learning.imported import ImportedEnsemble
-from farerank.learning.params import RankerParams
-from farerank.learning.scoreboard import Scoreboard, Standings, Sums, Update
+from farerank.learning.params import MAX_BINS, RankerParams
+from farerank.learning.scoreboard import Scoreboard, Standings, Sums
 from farerank.learning.trees import FeatureValues, Tree
 from farerank.operators.frames import small_table
 
@@ -32,37 +34,59 @@ def refit_leaves(nodes: DataFrame, offers: DataFrame, params: RankerParams) -> D
     LambdaRank objective under the learning rate and the two penalties of ``params``; a leaf without offers gets 0.
     """
     ensemble = ImportedEnsemble.of(nodes, offers)
-    values = _ExactValues(ensemble.features)
+    values = _SplitValues.of(ensemble)
     packed = PackedOffers.of(offers.withColumn(c.FOLD, F.lit(1)), values.features, values.encode)
     with closing(Scoreboard(packed, values.decode, exact_sums=False)) as scoreboard:
-        rows = list(_refitted_leaves(ensemble, scoreboard, params))
+        rows = list(_refitted_leaves(ensemble, values, scoreboard, params))
     leaves = small_table(nodes.sparkSession, rows, "fold int, tree_no int, node_no int, n_offers bigint, _value double")
     refitted = nodes.join(leaves, _LEAF, "left").withColumn("leaf_value", F.coalesce("_value", "leaf_value"))
     return refitted.select(*nodes.columns, "n_offers")
 
 
 @dataclass(frozen=True)
-class _ExactValues:
-    """Stores features unbinned, since imported trees may split them anywhere."""
+class _SplitValues:
+    """Stores as much of each feature as the ensemble can tell apart.
 
-    features: tuple[str, ...]
+    Attributes:
+        bins: The features that are stored as the gap between two thresholds that a value falls in.
+        exact: Those with too many thresholds for a byte, which are stored as they are.
+    """
+
+    bins: Bins
+    exact: tuple[str, ...]
+
+    @classmethod
+    def of(cls, ensemble: ImportedEnsemble) -> "_SplitValues":
+        thresholds = F.collect_set("threshold")
+        splits = ensemble.nodes.where(F.col("feature").isin(list(ensemble.features)))
+        found = sorted(splits.groupBy("feature").agg(F.when(F.size(thresholds) < MAX_BINS, thresholds)).collect())
+        edges = {name: np.union1d(few, [LAST_EDGE]) for name, few in found if few is not None}
+        return cls(Bins(edges, frozenset()), tuple(name for name in ensemble.features if name not in edges))
+
+    @property
+    def features(self) -> list[str]:
+        return [*self.bins.features, *self.exact]
 
     def encode(self, values: FeatureValues, n_rows: int) -> np.ndarray:
-        by_offer = np.array([values[name] for name in self.features]).reshape(-1, n_rows).T
-        return np.ascontiguousarray(by_offer).view(np.uint8).T
+        by_offer = np.array([values[name] for name in self.exact]).reshape(len(self.exact), n_rows).T
+        return np.vstack([self.bins.encode(values, n_rows), np.ascontiguousarray(by_offer).view(np.uint8).T])
 
     def decode(self, encoded: np.ndarray) -> FeatureValues:
-        return dict(zip(self.features, np.ascontiguousarray(encoded.T).view(np.float64).T.copy()))
+        """What the trees read once they have been through ``bins.on_numbers``."""
+        exact = np.ascontiguousarray(encoded[self.bins.n_bytes :].T).view(np.float64).T.copy()
+        return ChainMap(dict(zip(self.exact, exact)), self.bins.numbers(encoded))
 
 
-def _refitted_leaves(ensemble: ImportedEnsemble, scoreboard: Scoreboard, params: RankerParams) -> Iterator[tuple]:
+def _refitted_leaves(
+    ensemble: ImportedEnsemble, values: _SplitValues, scoreboard: Scoreboard, params: RankerParams
+) -> Iterator[tuple]:
     pending: dict[int, list[Tree]] = {}
     for part in ensemble.trees_in_parts():
         for tree_no, keys in groupby(part, lambda key: key[0]):
-            trees = {fold: part[tree_no, fold] for _, fold in keys}
-            updates = {fold: Update(pending.get(fold, [])) for fold in {*pending, *trees}}
-            _, sums = scoreboard.update(updates, partial(_sums_by_leaf, trees, _ExactValues(ensemble.features)))
-            pending = {fold: [] for fold in updates}
+            trees = {fold: values.bins.on_numbers(part[tree_no, fold]) for _, fold in keys}
+            added = {fold: pending.get(fold, []) for fold in {*pending, *trees}}
+            sums = scoreboard.advance(added, partial(_sums_by_leaf, trees, values))
+            pending = {fold: [] for fold in added}
             for fold, tree in trees.items():
                 gradient, hessian, n_offers = sums.get(fold, np.zeros((3, len(tree.leaves))))
                 pull = params.learning_rate * np.sign(gradient) * np.maximum(np.abs(gradient) - params.l1, 0)
@@ -73,7 +97,7 @@ def _refitted_leaves(ensemble: ImportedEnsemble, scoreboard: Scoreboard, params:
                     yield fold, tree_no, node_no, int(count), step
 
 
-def _sums_by_leaf(trees: Mapping[int, Tree], values: _ExactValues, blocks: Iterable[tuple[Block, Standings]]) -> Sums:
+def _sums_by_leaf(trees: Mapping[int, Tree], values: _SplitValues, blocks: Iterable[tuple[Block, Standings]]) -> Sums:
     """For each fold, the gradient, the hessian and the number of the offers in each leaf of its tree."""
     sums = {fold: np.zeros((3, len(tree.leaves))) for fold, tree in trees.items()}
     for block, standings in blocks:
