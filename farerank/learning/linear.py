@@ -42,7 +42,7 @@ def trade_off_features(offers: DataFrame) -> DataFrame:
     comfort = blocks.policy_compliance(stored) | blocks.baggage_flags(stored) | blocks.loyalty(stored)
     own = blocks.travel_time() | comfort
     described = parse_offers(offers).select(c.ID, c.SEARCH, c.LABEL, c.PRICE, *named(own))
-    compared = compare_within_search(described, by_price, by_duration)
+    compared = compare_within_search(described, by_price, by_duration, n_offers=offers.count())
     return compared.fillna(1.0, "price_pct_rank").select(c.ID, c.SEARCH, c.LABEL, *TRADE_OFFS)
 
 

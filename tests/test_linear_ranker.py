@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farerank import settings
 from farerank.learning import linear
@@ -41,3 +42,11 @@ def test_it_beats_cheapest_first_on_other_offers(spark, tiny_data, small_data):
 def test_without_pairs_all_weights_are_zero(spark, empty_data):
     rows = training.linear_ranker_weights(spark, empty_data).collect()
     assert list(map(tuple, rows)) == [(name, 0.0, 0) for name in TRADE_OFFS]
+
+
+def test_the_offers_are_compared_in_tasks_of_bounded_size(spark, small_data):
+    offers = Tables(spark, small_data).train_offers
+    with session_settings(spark, {settings.MAX_GROUP_ROWS: 200}):
+        matrix = trade_off_features(offers.withColumn("ranker_id", F.col("Id") % 2000))
+        sizes = matrix.rdd.glom().map(len).collect()
+    assert sum(sizes) == offers.count() and max(sizes) < 1500
