@@ -66,8 +66,10 @@ def pair_correlation(table: DataFrame, first: str, second: str) -> DataFrame:
 
 def correlation_of(first: str, second: str) -> Column:
     """The aggregate that gives the signed correlation of two columns, or null if either is constant."""
-    has_both = as_number(first).isNotNull() & as_number(second).isNotNull()
-    x, y = F.when(has_both, as_number(first)), F.when(has_both, as_number(second))
+    # The aggregates below evaluate their arguments dozens of times per row, so these are kept short.
+    a, b = F.col(first).cast("double"), F.col(second).cast("double")
+    has_both = (F.abs(a) < float("inf")) & (F.abs(b) < float("inf"))
+    x, y = F.when(has_both, a), F.when(has_both, b)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(both_vary, _pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
 

@@ -6,6 +6,7 @@ exactly the same columns with the same meaning.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,14 @@ from farerank.operators import missing, pruning
 from farerank.operators.correlation import correlation_of
 from farerank.operators.encoding import CategoryEncoder, DepartureFrequency
 from farerank.operators.features import add_offer_features, add_trip_features, holiday_days
-from farerank.operators.frames import columns_of_type, nullify_non_finite, numeric_columns, present, require_columns
+from farerank.operators.frames import (
+    columns_of_type,
+    nullify_non_finite,
+    numeric_columns,
+    present,
+    quoted,
+    require_columns,
+)
 from farerank.operators.parsing import coerce_numeric, normalise_timestamps
 from farerank.operators.profiling import HIGH_CARDINALITY
 from farerank.operators.schema import align_to, feature_columns
@@ -78,6 +86,9 @@ KEYS = (c.ID, c.SEARCH, c.LABEL)
 # Taxes are redundant if these two correlate too strongly.
 _TAXES_AND_PRICE = (c.TAXES, "price_from_median")
 
+# One aggregate notes the nulls of this many columns, a bit for each. A count per column costs several times as much.
+_COLUMNS_PER_MASK = 16
+
 
 @dataclass(frozen=True)
 class PreparationOptions:
@@ -199,12 +210,17 @@ class DerivedOffers:
 
     @staticmethod
     def _measures(derived: DataFrame) -> list[Column]:
-        return [_taxes_correlation(derived), F.count("*"), *map(F.count, derived.columns)]
+        masks = (
+            " | ".join(f"IF({quoted(name)} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(names))
+            for names in batched(derived.columns, _COLUMNS_PER_MASK)
+        )
+        return [_taxes_correlation(derived), *(F.expr(f"coalesce(bit_or({mask}), 0)") for mask in masks)]
 
     @classmethod
     def _measured(cls, draft: Preprocessor, stored: DataFrame, measures: Sequence) -> "DerivedOffers":
-        taxes_correlation, n_rows, *n_values = measures
-        flagged = [name for name, count in zip(stored.columns, n_values) if count < n_rows and name not in KEYS]
+        taxes_correlation, *masks = measures
+        has_null = (mask >> bit & 1 for mask in masks for bit in range(_COLUMNS_PER_MASK))
+        flagged = [name for name, is_incomplete in zip(stored.columns, has_null) if is_incomplete and name not in KEYS]
         return cls(stored, replace(draft, flagged=flagged), taxes_correlation)
 
 
