@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from farerank import settings
@@ -57,3 +58,16 @@ def test_passes_read_a_cache_that_needs_no_unpacking(spark, data, monkeypatch):
     monkeypatch.setattr(scoreboard.Scoreboard, "total", noting_the_cache)
     train_rankers(data, [Candidate(PARAMS, 1)])
     assert ready and all(ready)
+
+
+def test_passes_carry_only_the_features_that_a_candidate_may_use(matrix, data, monkeypatch):
+    few, total, n_bytes = Candidate(PARAMS, 1, ["price", "brand"]), scoreboard.Scoreboard.total, set()
+    expected, _ = train_rankers(data, [few, Candidate(PARAMS, 1)])
+
+    def measuring_the_blocks(board, summary):
+        n_bytes.add(total(board, lambda pairs: {0: np.sum([block.features.size for block, _ in pairs])})[0])
+        return total(board, summary)
+
+    monkeypatch.setattr(scoreboard.Scoreboard, "total", measuring_the_blocks)
+    assert train_rankers(data, [few]) == [expected]
+    assert data.bins.n_bytes == 3 and n_bytes == {matrix.count()}
