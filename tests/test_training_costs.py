@@ -1,6 +1,7 @@
 """Training avoids needless work, and still gives the same rankers."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -71,3 +72,19 @@ def test_passes_carry_only_the_features_that_a_candidate_may_use(matrix, data, m
     monkeypatch.setattr(scoreboard.Scoreboard, "total", measuring_the_blocks)
     assert train_rankers(data, [few]) == [expected]
     assert data.bins.n_bytes == 3 and n_bytes == {matrix.count()}
+
+
+def test_passes_for_deep_trees_do_not_carry_the_gradients_of_shallow_ones(spark, data, monkeypatch):
+    candidates = [Candidate(replace(PARAMS, max_depth=depth), 1) for depth in (3, 1)]
+    alone = [ranker for candidate in candidates for ranker in train_rankers(data, [candidate])]
+    total, carried = scoreboard.Scoreboard.total, set()
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def noting_the_models(board, summary):
+        carried.update(total(board, lambda pairs: {model: 1 for _, standings in pairs for model in standings}))
+        return total(board, summary)
+
+    monkeypatch.setattr(scoreboard.Scoreboard, "total", noting_the_models)
+    assert train_rankers(data, candidates) == alone
+    assert carried == {0}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
