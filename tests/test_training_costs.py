@@ -2,15 +2,18 @@
 
 import random
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from farerank import settings
 from farerank.learning import blocks, scoreboard
+from farerank.learning.binning import Bins
 from farerank.learning.boosting import Candidate, train_rankers
 from farerank.learning.params import RankerParams
 from farerank.learning.training_set import TrainingSet
+from farerank.plans.cross_validation import cross_validate, resume_cross_validation
 from tests.support import numbered, session_settings
 
 FEATURES = ("price", "hours", "miles", "brand")
@@ -88,3 +91,12 @@ def test_passes_for_deep_trees_do_not_carry_the_gradients_of_shallow_ones(spark,
     assert train_rankers(data, candidates) == alone
     assert carried == {0}
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_a_restart_does_not_look_for_the_bins_again(matrix, tmp_path, monkeypatch):
+    offers, params = matrix.drop("fold"), replace(PARAMS, tree_limit=1)
+    expected = cross_validate(offers, params, 2, ["brand"]).rankers
+    monkeypatch.setattr(Bins, "fit", fit := Mock(wraps=Bins.fit))
+    resume_cross_validation(offers, str(tmp_path), params, 2, ["brand"], max_new_folds=1)
+    assert resume_cross_validation(offers, str(tmp_path), params, 2, ["brand"]).rankers == expected
+    assert fit.call_count == 1
