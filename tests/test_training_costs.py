@@ -13,8 +13,9 @@ from farerank.learning.binning import Bins
 from farerank.learning.boosting import Candidate, train_rankers
 from farerank.learning.params import RankerParams
 from farerank.learning.training_set import TrainingSet
+from farerank.operators.sampling import fold_lookup
 from farerank.plans.cross_validation import cross_validate, resume_cross_validation
-from tests.support import numbered, session_settings
+from tests.support import numbered, physical_plan, session_settings
 
 FEATURES = ("price", "hours", "miles", "brand")
 PARAMS = RankerParams(tree_limit=2, learning_rate=0.5, max_depth=3, min_leaf_rows=5, l1=0.1, patience=None)
@@ -100,3 +101,18 @@ def test_a_restart_does_not_look_for_the_bins_again(matrix, tmp_path, monkeypatc
     resume_cross_validation(offers, str(tmp_path), params, 2, ["brand"], max_new_folds=1)
     assert resume_cross_validation(offers, str(tmp_path), params, 2, ["brand"]).rankers == expected
     assert fit.call_count == 1
+
+
+def test_packing_encodes_each_offer_once_and_holds_back_no_wide_rows(spark, matrix, data, monkeypatch):
+    bins, n_encoded = data.bins, spark.sparkContext.accumulator(0)
+
+    def encode(features, n_rows):
+        n_encoded.add(n_rows)
+        return bins.encode(features, n_rows)
+
+    monkeypatch.setattr(blocks, "_shuffle_into_blocks", shuffle := Mock(wraps=blocks._shuffle_into_blocks))
+    with session_settings(spark, {settings.MAX_BROADCAST_BYTES: 0}):
+        packed = blocks.PackedOffers.of(matrix, bins.features, encode, fold_lookup(matrix, 2))
+    assert "ArrowEvalPython" not in physical_plan(shuffle.call_args.args[0])
+    assert n_encoded.value == matrix.count()
+    assert packed.n_eligible == {1: 25, 2: 25}
