@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 from unittest.mock import Mock
 
 import numpy as np
@@ -12,10 +13,12 @@ from farerank.learning import blocks, scoreboard
 from farerank.learning.binning import Bins
 from farerank.learning.boosting import Candidate, train_rankers
 from farerank.learning.params import RankerParams
+from farerank.learning.ranker import Ranker, with_out_of_fold_score
 from farerank.learning.training_set import TrainingSet
+from farerank.learning.trees import Split
 from farerank.operators.sampling import fold_lookup
 from farerank.plans.cross_validation import cross_validate, resume_cross_validation
-from tests.support import numbered, physical_plan, session_settings
+from tests.support import numbered, physical_plan, session_settings, values
 
 FEATURES = ("price", "hours", "miles", "brand")
 PARAMS = RankerParams(tree_limit=2, learning_rate=0.5, max_depth=3, min_leaf_rows=5, l1=0.1, patience=None)
@@ -116,3 +119,12 @@ def test_packing_encodes_each_offer_once_and_holds_back_no_wide_rows(spark, matr
     assert "ArrowEvalPython" not in physical_plan(shuffle.call_args.args[0])
     assert n_encoded.value == matrix.count()
     assert packed.n_eligible == {1: 25, 2: 25}
+
+
+def test_a_fold_is_scored_over_several_arrow_batches_at_once(spark, matrix):
+    # A made-up tree, whose prediction is the number of offers that it is given together.
+    tree = SimpleNamespace(n_bytes=1, splits={1: Split("price", 0.0, True)}, predict=lambda batch: len(batch["price"]))
+    rankers = [Ranker((tree,), PARAMS, FEATURES, fold, 0, (0,)) for fold in (1, 2)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        found = values(with_out_of_fold_score(matrix.repartition(1), rankers), "fold", "score")
+    assert set(found) == {(1, 17 * 12), (2, 17 * 12), (3, None)}
