@@ -1,12 +1,15 @@
 """Training avoids needless work, and still gives the same rankers."""
 
+import pickle
 import random
+from contextlib import closing
 from dataclasses import replace
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from farerank import settings
 from farerank.learning import blocks, scoreboard
@@ -17,6 +20,7 @@ from farerank.learning.ranker import Ranker, with_out_of_fold_score
 from farerank.learning.training_set import TrainingSet
 from farerank.learning.trees import Split
 from farerank.operators.sampling import fold_lookup
+from farerank.operators.search_features import by_duration, by_price, compare_within_search
 from farerank.plans.cross_validation import cross_validate, resume_cross_validation
 from tests.support import numbered, physical_plan, session_settings, values
 
@@ -128,3 +132,39 @@ def test_a_fold_is_scored_over_several_arrow_batches_at_once(spark, matrix):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
         found = values(with_out_of_fold_score(matrix.repartition(1), rankers), "fold", "score")
     assert set(found) == {(1, 17 * 12), (2, 17 * 12), (3, None)}
+
+
+@pytest.mark.parametrize("n_copies", [1, 9], ids=["at once", "in stages"])
+def test_large_sums_are_collected_compressed_and_stay_exact(data, monkeypatch, n_copies):
+    collect, sizes = RDD.collect, []
+
+    def measuring_the_results(items):
+        results = collect(items)
+        sizes.extend(len(pickle.dumps(result)) for result in results)
+        return results
+
+    def mostly_empty(n_offers):
+        sums = np.zeros(400_000)
+        sums[::10] = np.arange(40_000) * n_offers * scoreboard.GRADIENT_STEP
+        return sums
+
+    copies = blocks.one_by_one(data.offers.blocks.context.union([data.offers.blocks] * n_copies))
+    monkeypatch.setattr(RDD, "collect", measuring_the_results)
+    with closing(scoreboard.Scoreboard(replace(data.offers, blocks=copies), data.bins.numbers, True)) as board:
+        found = board.total(lambda pairs: {0: mostly_empty(sum(len(block) for block, _ in pairs))})
+    np.testing.assert_array_equal(found[0], mostly_empty(n_copies * data.offers.n_offers))
+    assert 0 < max(sizes) < 2**20
+
+
+def test_offers_pass_through_three_windows_to_be_compared_by_price_and_duration(spark):
+    rows = [("s", 30.0, 60.0), ("s", 10.0, 90.0), ("s", None, 60.0), ("s", 10.0, None)]
+    offers = numbered(spark, "ranker_id string, totalPrice double, total_duration double", *rows)
+    compared = compare_within_search(offers, by_price, by_duration)
+    assert physical_plan(compared).count("Window [") == 3
+    shown = ("group_size", "price_rank", "price_pct_rank", "price_from_median", "duration_pct_rank")
+    assert values(compared, *shown, "duration_diff_from_min") == [
+        (4, 3, 1.0, 20.0, 0.5, 0.0),
+        (4, 1, 0.5, 0.0, 1.0, 30.0),
+        (4, None, None, None, 0.5, 0.0),
+        (4, 2, 0.5, 0.0, None, None),
+    ]
