@@ -2,6 +2,7 @@
 
 import pickle
 import random
+import threading
 from contextlib import closing
 from dataclasses import replace
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ import pytest
 from pyspark import RDD
 
 from farerank import settings
-from farerank.learning import blocks, scoreboard
+from farerank.learning import blocks, boosting, scoreboard
 from farerank.learning.binning import Bins
 from farerank.learning.boosting import Candidate, train_rankers
 from farerank.learning.params import RankerParams
@@ -22,6 +23,8 @@ from farerank.learning.trees import Split
 from farerank.operators.sampling import fold_lookup
 from farerank.operators.search_features import by_duration, by_price, compare_within_search
 from farerank.plans.cross_validation import cross_validate, resume_cross_validation
+from farerank.plans.ranking import RankingModel
+from farerank.queries import training
 from tests.support import numbered, physical_plan, session_settings, values
 
 FEATURES = ("price", "hours", "miles", "brand")
@@ -168,3 +171,38 @@ def test_offers_pass_through_three_windows_to_be_compared_by_price_and_duration(
         (4, None, None, None, 0.5, 0.0),
         (4, 2, 0.5, 0.0, None, None),
     ]
+
+
+def test_the_folds_of_a_large_table_take_turns_and_give_the_same_rankers(data, monkeypatch):
+    candidates = [Candidate(PARAMS, fold) for fold in (1, 2, 3)]
+    expected = train_rankers(data, candidates)
+    grow_trees, both, teams = boosting._grow_trees, threading.Barrier(2), set()
+
+    def once_both_are_ready(board, runs):
+        teams.add(tuple(run.held_out for run in runs))
+        both.wait(timeout=60 if len(runs) < len(candidates) else 0)
+        grow_trees(board, runs)
+
+    monkeypatch.setattr(boosting, "_grow_trees", once_both_are_ready)
+    assert train_rankers(replace(data, offers=replace(data.offers, n_offers=10**7)), candidates) == expected
+    assert teams == {(1, 3), (2,)}
+
+
+def test_a_team_that_fails_stops_the_other(data):
+    lengthy, finished = replace(PARAMS, tree_limit=40, max_depth=2), []
+
+    def failing_to_save(ranker):
+        finished.append(ranker.held_out)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        train_rankers(data, [Candidate(lengthy, 1), Candidate(replace(PARAMS, tree_limit=1), 2)], failing_to_save)
+    assert finished == [2]
+
+
+def test_a_run_with_own_features_scores_its_offers_once(spark, odd_data, tmp_path, monkeypatch):
+    score = Mock(wraps=RankingModel.score)
+    monkeypatch.setattr(RankingModel, "score", lambda *arguments: score(*arguments))
+    ranked = training.rank_with_own_features(spark, odd_data, str(tmp_path), replace(PARAMS, tree_limit=1))
+    assert score.call_count == 1
+    assert "ArrowEvalPython" not in physical_plan(ranked) and "Exchange" not in physical_plan(ranked)
