@@ -206,3 +206,57 @@ def test_a_run_with_own_features_scores_its_offers_once(spark, odd_data, tmp_pat
     ranked = training.rank_with_own_features(spark, odd_data, str(tmp_path), replace(PARAMS, tree_limit=1))
     assert score.call_count == 1
     assert "ArrowEvalPython" not in physical_plan(ranked) and "Exchange" not in physical_plan(ranked)
+
+
+def as_if_large(data):
+    return replace(data, offers=replace(data.offers, n_offers=10**7))
+
+
+def test_the_levels_of_a_large_table_read_only_features_and_gradients(spark, data, monkeypatch):
+    candidates = [Candidate(PARAMS, 1), Candidate(replace(PARAMS, row_fraction=0.7), 2), Candidate(PARAMS)]
+    expected, total, carried = train_rankers(data, candidates), scoreboard.Scoreboard.total, set()
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def arrays(pairs):
+        parts = [part for block, each in pairs for part in (vars(block), *(own._asdict() for own in each.values()))]
+        return {name: 1 for part in parts for name, value in part.items() if isinstance(value, np.ndarray)}
+
+    def noting_the_arrays(board, summary):
+        carried.update(total(board, arrays))
+        return total(board, summary)
+
+    monkeypatch.setattr(scoreboard.Scoreboard, "total", noting_the_arrays)
+    assert train_rankers(as_if_large(data), candidates) == expected
+    assert carried == {"features", "gradients", "learns_from"}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_a_large_table_resumes_and_recovers_a_lost_cache_from_checkpointed_scores(spark, data, monkeypatch):
+    params = replace(PARAMS, tree_limit=3)
+    begun, expected = train_rankers(data, [Candidate(replace(params, tree_limit=1), 1), Candidate(params, 1)])
+    total, checkpoints = scoreboard.Scoreboard.total, set()
+
+    def after_losing_the_cache(board, summary):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            checkpoints.add(cached.isCheckpointed())
+            cached.unpersist(True)
+        return total(board, summary)
+
+    monkeypatch.setattr(scoreboard, "CHECKPOINT_INTERVAL", 2)
+    monkeypatch.setattr(scoreboard.Scoreboard, "total", after_losing_the_cache)
+    assert train_rankers(as_if_large(data), [Candidate(params, 1, progress=begun)]) == [expected]
+    assert True in checkpoints
+
+
+def test_a_held_out_fold_has_blocks_of_its_own_and_gets_no_gradients(spark, matrix):
+    folds, candidates = fold_lookup(matrix, 2), [Candidate(PARAMS, 1), Candidate(PARAMS, 2)]
+    expected = train_rankers(TrainingSet.build(matrix, PARAMS, ["brand"], folds), candidates)
+    with session_settings(spark, {settings.MAX_GROUP_ROWS: 100}):
+        apart = TrainingSet.build(matrix, PARAMS, ["brand"], folds)
+
+    def n_with_gradients(pairs):
+        return {0: sum(len(block) for block, standings in pairs if standings[0].gradients is not None)}
+
+    with closing(scoreboard.Scoreboard(apart.offers, apart.bins.numbers, True)) as board:
+        assert board.update({0: scoreboard.Update([], held_out=1)}, n_with_gradients)[1] == {0: 25 * 12}
+    assert train_rankers(apart, candidates) == train_rankers(as_if_large(apart), candidates) == expected
